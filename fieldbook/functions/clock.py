@@ -18,14 +18,18 @@ SECONDS_PER_DAY = 86_400
 _ORIGIN = datetime.min
 
 
+def stamp_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+
 def stamp(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return F.expr(stamp_sql(moment))
 
 
 def tick(column: str, length: str) -> Column:
     """The number of the interval of ``length``, such as ``"30 MINUTE"``, that holds a timestamp."""
-    return F.call_function("div", F.col(column) - stamp(_ORIGIN), F.expr(f"INTERVAL {length}"))
+    return F.expr(f"({column} - {stamp_sql(_ORIGIN)}) div INTERVAL {length}")
 
 
 def date_of_day_tick(day: Column) -> Column:

@@ -40,14 +40,14 @@ def wave_or_none() -> Column:
     return F.coalesce("wave_id", F.lit(NO_WAVE))
 
 
-def time_variance(actual: Column, estimate: Column) -> Column:
+def time_variance(actual: str, estimate: str) -> Column:
     """Minutes taken beyond the estimate."""
-    return (actual - estimate).cast("double")
+    return F.expr(f"double({actual} - {estimate})")
 
 
-def time_ratio(actual: Column, estimate: Column) -> Column:
+def time_ratio(actual: str, estimate: str) -> Column:
     """Actual over estimated time. An estimate of 0 gives 0, whatever the actual time."""
-    return F.when(estimate == 0, 0.0).otherwise(actual.cast("double") / estimate.cast("double"))
+    return F.expr(f"if({estimate} = 0, 0D, double({actual}) / double({estimate}))")
 
 
 def any_differs(pairs: Iterable[tuple[str, str]]) -> Column:

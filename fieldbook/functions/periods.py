@@ -18,7 +18,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldbook.functions.clock import day_of, stamp
+from fieldbook.functions.clock import day_of, stamp, stamp_sql
 
 WEEK = timedelta(days=7)
 WEEK_SPAN = timedelta(days=6)
@@ -32,17 +32,22 @@ class Period:
     end: datetime | None = None
 
     def contains(self, column: str) -> Column:
-        if self.end is None:
-            return F.col(column) >= stamp(self.start)
-        return F.col(column).between(stamp(self.start), stamp(self.end))
+        return F.expr(self._condition(column))
 
-    def total(self, value: Column, by: str) -> Column:
-        """The sum of ``value`` over the rows dated in the period. All other rows add 0."""
-        return F.sum(F.when(self.contains(by), value).otherwise(0))
+    def share(self, value: str, by: str) -> Column:
+        """``value`` for a row that is dated in the period, and 0 for any other, also an undated one."""
+        return F.expr(f"if({self._condition(by)}, {value}, 0)")
+
+    def total(self, value: str, by: str) -> Column:
+        return F.sum(self.share(value, by))
 
     def count(self, by: str) -> Column:
         return F.count_if(self.contains(by))
 
+    def _condition(self, column: str) -> str:
+        since = f"{column} >= {stamp_sql(self.start)}"
+        return since if self.end is None else f"{since} AND {column} <= {stamp_sql(self.end)}"
+
 
 def _months(year: int, first: int, last: int) -> Period:
     return Period(datetime(year, first, 1), datetime(year, last, calendar.monthrange(year, last)[1]))

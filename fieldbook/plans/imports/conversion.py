@@ -12,18 +12,18 @@ from fieldbook.plans.imports.delivery import source_folders
 from fieldbook.plans.imports.manifest import resolve_entries
 from fieldbook.runtime import materialize, scratch_folder
 from fieldbook.sources.delimited import write_csv_files
-from fieldbook.sources.files import read_rows
+from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.tables import read_table
 
 
-def workbook_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _workbook_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_entries(read_table(spark, data_dir, "import_manifest")).where("reader = 'workbook'")
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
     """Every cell with a value on the active sheet of each sound workbook, by its address in the sheet."""
-    rows = materialize(read_rows(workbook_entries(spark, data_dir), source_folders(spark, data_dir, folders)), "sheets")
+    rows = materialize(read_rows(_workbook_entries(spark, data_dir), source_folders(spark, data_dir, folders)), "sheets")
     return (
         lookup(rows, without_nulls(rows, "problem").select("import_id"), ["import_id"], "left_anti")
         .select("import_id", "sheet_name", "row_no", F.posexplode("cells").alias("col_no", "value"))
@@ -65,6 +65,18 @@ def workbooks_to_csv(
     spark: SparkSession, data_dir: str, folders: SourceFolders | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Convert each workbook's active sheet to a CSV file of its stored values, below ``output_dir``."""
-    entries = workbook_entries(spark, data_dir)
+    entries = _workbook_entries(spark, data_dir)
     rows = read_rows(entries, source_folders(spark, data_dir, folders))
     return sheets_to_csv(entries, rows, Folder(output_dir or scratch_folder(spark, "csv")))
+
+
+def workbook_displayed_text(
+    spark: SparkSession, data_dir: str, folders: SourceFolders | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Like :func:`workbooks_to_csv`, with numbers and dates as a spreadsheet program shows them.
+
+    Such files are for people to read; they may have lost digits and seconds that a load would need.
+    """
+    entries = _workbook_entries(spark, data_dir)
+    rows = read_rows(entries, source_folders(spark, data_dir, folders), ReadOptions(as_displayed=True))
+    return sheets_to_csv(entries, rows, Folder(output_dir or scratch_folder(spark, "csv")))

@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from fieldbook.functions.text import sql_name, sql_string
 from fieldbook.operators.tasks import run_for_effect
-from fieldbook.sources.warehouse import Change, Warehouse
+from fieldbook.sources.warehouse import Change, UnknownTable, Warehouse
 
 Procedures = Mapping[str, Callable[[Change], object]]
 
@@ -55,7 +55,7 @@ def run_hook(sql: str | None, warehouse: Warehouse, change: Change, procedures:
             procedures[call["name"]](change)
         else:
             _run_sql(sql, warehouse, change)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, UnknownTable) as error:
         reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
         raise HookError(str(reason).strip().partition("\n")[0]) from error
 

@@ -24,11 +24,12 @@ from fieldbook.functions.clock import stamp
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import Delivery, Inbox
 from fieldbook.plans.imports.hooks import HookError, Procedures, run_hook, tables_in_reach
+from fieldbook.plans.jobs.load import load_stored_export
 from fieldbook.plans.monitoring.runs import run_totals
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF
+from fieldbook.sources.files import ReadOptions
 from fieldbook.sources.folders import SourceFolders
-from fieldbook.sources.tables import schema_of
 from fieldbook.sources.warehouse import Change, Warehouse
 
 
@@ -56,7 +57,7 @@ class ImportRun:
 
     def logged(self, table: str) -> DataFrame:
         """This run's rows of the ledger or of one of the logs."""
-        return self.warehouse.table(table).where(F.col("run_id") == self.run_id)
+        return self._own(self.warehouse.table(table))
 
     def unsettled(self, inbox: Inbox) -> DataFrame:
         """The inbox's entries that this run has neither loaded nor rejected."""
@@ -82,8 +83,8 @@ class ImportRun:
         with self.warehouse.change() as change:
             for name, target in inbox.targets.items():
                 change.create(name, target.schema)
-            change.create(run_log.LEDGER_TABLE, StructType.fromDDL(run_log.LEDGER_SCHEMA))
-            change.create(run_log.AUDIT_TABLE, StructType.fromDDL(f"{schema_of('load_audit')}, import_id bigint, step_no int"))
+            for name, schema in run_log.SCHEMAS.items():
+                change.create(name, StructType.fromDDL(schema))
             start = run_log.run_event(self._spark, self.run_id, "run_start", self._as_of)
             change.append(run_log.AUDIT_TABLE, start.withColumn("seq", F.lit(1)))
             change.marks[self._mark] = "started"
@@ -113,14 +114,19 @@ class ImportRun:
         end = run_log.run_event(self._spark, self.run_id, "run_end", self.now())
         events = run_log.in_sequence(run_log.entry_events(ledger).unionByName(end), first=2)
         with self.warehouse.change() as change:
-            audit, errors = run_together(
-                self._spark,
-                lambda: change.append(run_log.AUDIT_TABLE, events),
-                lambda: change.append(run_log.ERROR_TABLE, run_log.error_rows(ledger, self.run_id)),
-            )
-            change.append(run_log.SUMMARY_TABLE, run_totals(audit, errors))
+            log_events = partial(change.append, run_log.AUDIT_TABLE, events)
+            audit, _ = run_together(self._spark, log_events, partial(self.log_errors, change))
+            change.append(run_log.SUMMARY_TABLE, run_totals(audit, self._own(change.table(run_log.ERROR_TABLE))))
             change.marks[self._mark] = "finished"
 
+    def log_errors(self, change: Change) -> None:
+        """Add the failures that the error log does not have yet."""
+        failures = run_log.error_rows(self.logged(run_log.LEDGER_TABLE), self.run_id)
+        change.append(run_log.ERROR_TABLE, failures.join(self.logged(run_log.ERROR_TABLE), "import_id", "left_anti"))
+
+    def _own(self, log: DataFrame) -> DataFrame:
+        return log.where(F.col("run_id") == self.run_id)
+
     def _load_together(self, delivery: Delivery, entries: DataFrame, tables: Iterable[str]) -> None:
         with self.warehouse.change() as change:
             appends = [partial(self._append, change, table, delivery.accepted(table, entries)) for table in tables]
@@ -159,8 +165,12 @@ class ImportRun:
 
 
 def import_run(spark: SparkSession, as_of: datetime = AS_OF, warehouse: Warehouse | None = None) -> ImportRun:
-    """The day's import into a warehouse, by default an empty scratch one."""
-    return ImportRun(warehouse or Warehouse.scratch(spark), run_log.run_id_of("import", as_of), as_of)
+    """The day's import into a warehouse, by default an empty scratch one.
+
+    A hook ``CALL load_new_jobs()`` runs the job load on the warehouse's tables, as part of its entry.
+    """
+    procedures = {"load_new_jobs": partial(load_stored_export, as_of=as_of)}
+    return ImportRun(warehouse or Warehouse.scratch(spark), run_log.run_id_of("import", as_of), as_of, procedures)
 
 
 def manifest_import(
@@ -169,9 +179,14 @@ def manifest_import(
     as_of: datetime = AS_OF,
     folders: SourceFolders | None = None,
     warehouse: Warehouse | None = None,
+    legacy_workbooks: bool = False,
 ) -> DataFrame:
-    """Import the whole manifest and return each entry's outcome. A failed entry stops no other."""
-    return import_run(spark, as_of, warehouse).run(Inbox.open(spark, data_dir, folders)).outcomes()
+    """Import the whole manifest and return each entry's outcome. A failed entry stops no other.
+
+    Binary xls workbooks are rejected unless ``legacy_workbooks`` is set.
+    """
+    inbox = replace(Inbox.open(spark, data_dir, folders), options=ReadOptions(legacy_workbooks=legacy_workbooks))
+    return import_run(spark, as_of, warehouse).run(inbox).outcomes()
 
 
 def import_audit_trail(
@@ -184,3 +199,14 @@ def import_audit_trail(
     """Import the whole manifest and return each entry's way through it, from the stored log."""
     audit = import_run(spark, as_of, warehouse).run(Inbox.open(spark, data_dir, folders)).logged(run_log.AUDIT_TABLE)
     return audit.where("import_id IS NOT NULL").select("import_id", "step_no", "stage", "n_rows")
+
+
+def import_notice(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    folders: SourceFolders | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Import the whole manifest and return the run's stored summary, for a scheduler to send on."""
+    return import_run(spark, as_of, warehouse).run(Inbox.open(spark, data_dir, folders)).logged(run_log.SUMMARY_TABLE)

@@ -56,12 +56,16 @@ def import_restart(spark: SparkSession, data_dir: str, folders: SourceFolders |
     import_run(spark, warehouse=warehouse).load(inbox.where(F.col("import_id") <= halfway))
     for _ in range(2):
         import_run(spark, warehouse=warehouse).run(inbox)
+    return target_sizes(warehouse, inbox)
+
+
+def target_sizes(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
+    """Each target's name, number of rows and number of distinct rows."""
     final = warehouse.snapshot()
-    return union_all(row_counts(final.table(name), name) for name in inbox.targets)
+    return union_all(_row_counts(final.table(name), name) for name in inbox.targets)
 
 
-def row_counts(table: DataFrame, name: str) -> DataFrame:
-    """One row with a table's name, its number of rows and its number of distinct rows."""
+def _row_counts(table: DataFrame, name: str) -> DataFrame:
     return (
         table.groupBy(*table.columns)
         .agg(F.count("*").alias("_n_copies"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import stamp
 from fieldbook.operators.joins import without_nulls
+from fieldbook.sources.tables import schema_of
 
 LEDGER_TABLE = "import_ledger"
 AUDIT_TABLE = "load_audit"
@@ -31,9 +32,13 @@ OUTCOME_COLUMNS = {
     "message": "string",
     "raw_record": "string",
 }
-LEDGER_SCHEMA = "run_id string, began_at timestamp_ntz, settled_at timestamp_ntz, version bigint, " + ", ".join(
-    f"{name} {data_type}" for name, data_type in OUTCOME_COLUMNS.items()
-)
+_OUTCOME_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in OUTCOME_COLUMNS.items())
+
+SCHEMAS = {
+    LEDGER_TABLE: f"run_id string, began_at timestamp_ntz, settled_at timestamp_ntz, version bigint, {_OUTCOME_SCHEMA}",
+    AUDIT_TABLE: f"{schema_of('load_audit')}, import_id bigint, step_no int",
+    ERROR_TABLE: f"{schema_of('load_errors')}, import_id bigint",
+}
 
 # An entry's events in order, each with the condition under which the entry reaches it.
 _EVENTS = {

@@ -21,3 +21,18 @@ SELECT import_id, concat(file_path, file_name) AS local_path, if(path IS NULL, '
 FROM {_ENTRIES} LEFT JOIN landing_files ON path = source_path WHERE is_remote"""
 
 EXPORT_DATABASE_APPEND_SQL = "SELECT * FROM job_export"
+
+STAFF_DATABASE_APPEND_SQL = "SELECT * FROM managers"
+
+_RESOLVED = f"import_manifest JOIN ({MANIFEST_SOURCES_SQL}) USING (import_id)"
+
+PLANNED_LOADS_SQL = f"SELECT import_id, name, is_remote, source_path, reader, target_table FROM {_RESOLVED}"
+
+DECLARED_FILE_TYPES_SQL = f"""
+SELECT lower(file_type) AS file_type, reader, count(*) AS n_entries FROM {_RESOLVED} GROUP BY 1, 2"""
+
+DELIVERED_STEMS_SQL = f"SELECT stem, count(*) AS n_entries FROM {_RESOLVED} GROUP BY stem"
+
+HOOK_USAGE_SQL = f"SELECT target_table, has_pre_sql, has_post_sql, count(*) AS n_entries FROM {_RESOLVED} GROUP BY ALL"
+
+SPECIMEN_ROW_SQL = "FROM rate_cards ORDER BY card_id LIMIT 1"

@@ -45,7 +45,7 @@ def card_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "est_minutes",
         F.col("mean").alias("mean_minutes"),
         F.col("median").alias("median_minutes"),
-        time_ratio(F.col("mean"), F.col("est_minutes")).alias("ratio"),
+        time_ratio("mean", "est_minutes").alias("ratio"),
     )
 
 

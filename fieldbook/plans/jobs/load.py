@@ -8,7 +8,7 @@ or without an id, therefore gets in again on every run. ``lookback_days=None`` c
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +32,15 @@ def guard_cutoff(today: Column, lookback_days: int) -> Column:
     return F.date_sub(today, lookback_days).cast("timestamp_ntz")
 
 
-def is_recently_due(as_of: date, lookback_days: int | None = LOOKBACK_DAYS) -> Column:
+def is_recently_due(as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS) -> Column:
     """Whether a stored row keeps its job from being loaded again."""
     if lookback_days is None:
         return F.lit(True)
-    return F.col("due_date") > guard_cutoff(F.lit(date(as_of.year, as_of.month, as_of.day)), lookback_days)
+    return F.col("due_date") > guard_cutoff(F.lit(as_of.date()), lookback_days)
 
 
 def not_yet_held(
-    job_export: DataFrame, stored: DataFrame, as_of: date, lookback_days: int | None = LOOKBACK_DAYS
+    job_export: DataFrame, stored: DataFrame, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS
 ) -> DataFrame:
     """The export rows that the guard lets through."""
     return lacking_key(job_export, stored.where(is_recently_due(as_of, lookback_days)), ["job_id"])
@@ -66,7 +66,7 @@ def append_new_jobs(
     job_export: DataFrame,
     rate_cards: DataFrame,
     overrides: DataFrame,
-    as_of: date,
+    as_of: datetime,
     lookback_days: int | None = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Run the job load as part of a change, and return the rows that it appends."""
@@ -74,6 +74,11 @@ def append_new_jobs(
     return change.append(JOB_TABLE, one_row_per_job(not_yet_held(priced, change.table(JOB_TABLE), as_of, lookback_days)))
 
 
+def load_stored_export(change: Change, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS) -> DataFrame:
+    """:func:`append_new_jobs` with the export, cards and overrides that the change itself sees."""
+    return append_new_jobs(change, *map(change.table, LOAD_TABLES), as_of, lookback_days)
+
+
 def with_job_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     """The given warehouse or a scratch one. If it has no job table yet, it gets a copy."""
     return (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, JOB_TABLE)
@@ -82,7 +87,7 @@ def with_job_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 def load_new_jobs(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: datetime = AS_OF,
     lookback_days: int | None = LOOKBACK_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:

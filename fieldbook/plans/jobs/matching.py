@@ -82,10 +82,14 @@ def with_card(rows: DataFrame, rate_cards: DataFrame, overrides: DataFrame) -> D
     return lookup(rows, _winning_cards(rows, card_offers(rate_cards, overrides)), WAVE_KEY, nulls_match=True)
 
 
+def agreed_fees(rate_cards: DataFrame) -> DataFrame:
+    """Each card's fees under their names in the job table."""
+    return rate_cards.selectExpr("card_id", *[f"{source} AS {fee}" for fee, source in FEE_SOURCES.items()])
+
+
 def with_prices(rows: DataFrame, rate_cards: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Like :func:`with_card`, with the card's fees under their names in the job table."""
-    fees = rate_cards.select("card_id", *[F.col(source).alias(fee) for fee, source in FEE_SOURCES.items()])
-    prices = lookup(_winning_cards(rows, card_offers(rate_cards, overrides)), fees, ["card_id"])
+    """Like :func:`with_card`, with the card's :func:`agreed_fees`."""
+    prices = lookup(_winning_cards(rows, card_offers(rate_cards, overrides)), agreed_fees(rate_cards), ["card_id"])
     return lookup(rows, prices, WAVE_KEY, nulls_match=True)
 
 

@@ -239,3 +239,37 @@ numbered AS (
 SELECT job_id, status, min(exported_at) AS valid_from,
        lead(valid_from) OVER (PARTITION BY job_id ORDER BY valid_from) AS valid_to, count(*) AS n_exports
 FROM numbered GROUP BY job_id, status, stretch"""
+
+# The job load's single steps.
+
+CARD_FEES_SQL = f"SELECT card_id, {_FEES} FROM rate_cards c"
+
+CARD_WAVES_SQL = "SELECT card_id, wave_id, coalesce(wave_id, -1) AS compared_wave FROM rate_cards"
+
+SINGLE_CARD_SURVEYS_SQL = """
+SELECT client_id, survey_id, card_id FROM rate_cards QUALIFY count(*) OVER (PARTITION BY client_id, survey_id) = 1"""
+
+OFFERED_CARDS_SQL = f"""
+SELECT j.job_id, j.client_id, j.survey_id, j.wave_id, m.card_id
+FROM job_export j LEFT JOIN ({_matches("job_export")}) m ON {_SAME_WAVE}"""
+
+OFFERED_BY_WAVE_SQL = f"{OFFERED_CARDS_SQL} WHERE by_wave"
+
+OFFERED_AS_ONLY_CARD_SQL = f"{OFFERED_CARDS_SQL} WHERE by_only_card"
+
+OFFERED_BY_WAVE_OVERRIDE_SQL = f"{OFFERED_CARDS_SQL} WHERE by_wave_override"
+
+OFFERED_BY_CLIENT_OVERRIDE_SQL = f"{OFFERED_CARDS_SQL} WHERE by_client_override"
+
+FIRST_JOB_LOAD_SQL = _job_rows("job_export")
+
+CHOSEN_CARDS_SQL = f"SELECT job_id, client_id, survey_id, wave_id, card_id FROM ({FIRST_JOB_LOAD_SQL})"
+
+UNGUARDED_ROWS_SQL = f"FROM job_export ANTI JOIN (FROM loaded_jobs WHERE due_date > {_CUTOFF}) USING (job_id)"
+
+STORED_CONTACTS_SQL = """
+SELECT job_id, phone1[:20] AS phone1, phone2[:20] AS phone2, shopper_state[:30] AS shopper_state FROM job_export"""
+
+JOBS_DUE_PER_DAY_SQL = f"""
+SELECT due_date::DATE AS due_day, count(*) AS n_rows, count(*) FILTER (due_date > {_CUTOFF}) AS n_guarding
+FROM loaded_jobs GROUP BY due_day"""

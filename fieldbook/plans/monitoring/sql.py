@@ -49,3 +49,9 @@ SELECT run_id, seq, name, n_rows, median(n_rows) OVER recent AS usual_rows,
 FROM (SELECT DISTINCT * FROM load_audit WHERE stage = 'imported' AND name IS NOT NULL AND n_rows IS NOT NULL)
 WINDOW recent AS (PARTITION BY name ORDER BY logged_at, run_id, seq ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER recent >= 3 AND direction IS NOT NULL"""
+
+RUN_SUBJECTS_SQL = f"SELECT run_id, subject FROM ({RUN_SUMMARY_SQL})"
+
+ERROR_LINES_SQL = """
+SELECT run_id, concat(file_name, ': line: ', coalesce(row_index, 0), ' Source: ', source, ': ', message) AS line
+FROM load_errors"""

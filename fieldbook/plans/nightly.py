@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import ImportRun
 from fieldbook.plans.imports.run_log import run_id_of
-from fieldbook.plans.jobs.load import JOB_TABLE, LOAD_TABLES, append_new_jobs
+from fieldbook.plans.jobs.load import JOB_TABLE, LOAD_TABLES, load_stored_export
 from fieldbook.plans.scorecard.credits import SCORECARD_TABLES
 from fieldbook.plans.scorecard.scorecard import SCORECARD_VIEW, build_scorecard
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
@@ -36,16 +36,13 @@ def nightly_run(
     warehouse = (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, JOB_TABLE, *LOAD_TABLES, *SCORECARD_TABLES)
     run = ImportRun(warehouse, run_id_of("night", as_of), as_of)
 
-    def load_jobs(change: Change) -> None:
-        append_new_jobs(change, *map(change.table, LOAD_TABLES), as_of, lookback_days)
-
     def publish_scorecard(change: Change) -> None:
         change.replace(SCORECARD_VIEW, build_scorecard(*map(change.table, SCORECARD_TABLES), as_of))
 
     if not warehouse.mark(f"{run.run_id} import"):
         run.load(Inbox.open(spark, data_dir, folders).for_targets(*DELIVERED_TABLES))
         warehouse.once(f"{run.run_id} import")
-    warehouse.once(f"{run.run_id} job load", load_jobs)
+    warehouse.once(f"{run.run_id} job load", lambda change: load_stored_export(change, as_of, lookback_days))
     warehouse.once(f"{run.run_id} scorecard", publish_scorecard)
     if not run.is_finished():
         run.finish()

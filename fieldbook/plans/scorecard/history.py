@@ -66,7 +66,7 @@ def weekly_measures(
             _in_week("credited", "est_minutes"),
             _in_week("credited", "finished"),
         )
-        .withColumn("ratio", time_ratio(F.col("minutes"), F.col("est_minutes")))
+        .withColumn("ratio", time_ratio("minutes", "est_minutes"))
     )
     stored = materialize(estimates_as_doubles(measures), "weeks")
     return with_ranks(stored, "mgr_id", {"ratio_rank": "ratio"}, within=["as_of"])
@@ -106,7 +106,7 @@ def monthly_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) ->
         positive_monthly_sum(timecards, worked_minutes(), "minutes")
         .join(positive_monthly_sum(credited, F.col("est_minutes"), "est_minutes"), ["month", "mgr_id"])
         .join(reviewing_staff(managers), "mgr_id")
-        .withColumn("ratio", time_ratio(F.col("minutes"), F.col("est_minutes")))
+        .withColumn("ratio", time_ratio("minutes", "est_minutes"))
     )
     leaders = top_per_key(estimates_as_doubles(competitors), ["month"], ["ratio"], places, "place", ties=True)
     return leaders.select("month", "mgr_id", "minutes", "est_minutes", "ratio", F.col("place").cast("bigint"))

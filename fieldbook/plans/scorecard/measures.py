@@ -39,8 +39,8 @@ def minute_totals(timecards: DataFrame, periods: dict[str, Period]) -> DataFrame
 
     ``minutes_ytd`` is by convention the sum over all timecards, of whatever year.
     """
-    minutes = F.col("minutes")
-    totals = {name: period.total(minutes, "out_stamp") for name, period in periods.items()} | {"ytd": F.sum(minutes)}
+    totals = {name: period.total("minutes", "out_stamp") for name, period in periods.items()}
+    totals["ytd"] = F.sum("minutes")
     return (
         timecards.withColumn("minutes", worked_minutes())
         .groupBy("mgr_id")
@@ -52,7 +52,7 @@ def credit_totals(credited: DataFrame, periods: dict[str, Period]) -> DataFrame:
     """Each manager's finished credits, and the estimated minutes of all their credits."""
     return credited.groupBy("mgr_id").agg(
         *[
-            period.total(F.col(value), "out_stamp").alias(f"{prefix}_{name}")
+            period.total(value, "out_stamp").alias(f"{prefix}_{name}")
             for prefix, value in (("finished", "n_finished"), ("est_minutes", "est_minutes"))
             for name, period in periods.items()
         ]

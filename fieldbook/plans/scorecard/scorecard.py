@@ -33,6 +33,36 @@ class CostRates:
     per_hour: Decimal = Decimal("18.00")
 
 
+def staff_measures(
+    managers: DataFrame,
+    timecards: DataFrame,
+    job_export: DataFrame,
+    rate_cards: DataFrame,
+    as_of: datetime,
+    quality_survey_id: int = QUALITY_SURVEY_ID,
+    first_weekday: int = calendar.SUNDAY,
+) -> DataFrame:
+    """Every reviewer with their errors, credits and minutes, and how the minutes compare with estimates."""
+    periods = work_periods(as_of, first_weekday)
+    comparisons = {
+        f"{measure}_{name}": compare(f"minutes_{name}", f"est_minutes_{name}")
+        for measure, compare in (("variance", time_variance), ("ratio", time_ratio))
+        for name in periods
+    }
+    return (
+        reviewing_staff(managers)
+        .join(error_totals(job_export, as_of, quality_survey_id), "mgr_id", "left")
+        .join(credit_totals(credited_jobs(timecards, job_export, rate_cards), periods), "mgr_id", "left")
+        .join(minute_totals(timecards, periods), "mgr_id", "left")
+        .withColumns(comparisons)
+    )
+
+
+def without_costs(measures: DataFrame) -> DataFrame:
+    """Add the cost columns as typed nulls, so that the scorecard has the same schema with and without rates."""
+    return measures.selectExpr("*", *[f"CAST(NULL AS bigint) AS {name}" for name in COST_COLUMNS])
+
+
 def build_scorecard(
     managers: DataFrame,
     timecards: DataFrame,
@@ -50,25 +80,13 @@ def build_scorecard(
     first. The cost columns are null unless ``cost_rates`` are given.
     """
     periods = work_periods(as_of, first_weekday)
-    measures = (
-        reviewing_staff(managers)
-        .join(error_totals(job_export, as_of, quality_survey_id), "mgr_id", "left")
-        .join(credit_totals(credited_jobs(timecards, job_export, rate_cards), periods), "mgr_id", "left")
-        .join(minute_totals(timecards, periods), "mgr_id", "left")
-        .withColumns(
-            {
-                f"{measure}_{name}": compare(F.col(f"minutes_{name}"), F.col(f"est_minutes_{name}"))
-                for measure, compare in (("variance", time_variance), ("ratio", time_ratio))
-                for name in periods
-            }
-        )
-    )
+    measures = staff_measures(managers, timecards, job_export, rate_cards, as_of, quality_survey_id, first_weekday)
     ranks = {"error_rank": "errors_ytd"} | {f"rank_{name}": f"ratio_{name}" for name in periods}
     if cost_rates:
         measures = _with_costs(measures, cost_rates)
         ranks["total_rank"] = "total_cost"
     else:
-        measures = measures.withColumns(dict.fromkeys(COST_COLUMNS, F.lit(None).cast("bigint")))
+        measures = without_costs(measures)
     return with_ranks(materialize(estimates_as_doubles(measures), "measures"), "mgr_id", ranks).select(
         "mgr_id",
         "first_name",

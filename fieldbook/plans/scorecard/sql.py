@@ -7,15 +7,15 @@ last_timecard AS (
     SELECT job_id, mgr_id, out_stamp FROM timecards
     QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY out_stamp DESC NULLS LAST, mgr_id NULLS FIRST) = 1
 ),
-credits AS (
+closed AS (
     SELECT t.job_id, t.mgr_id, t.out_stamp, e.export_row, c.card_id, c.est_minutes,
            CASE WHEN e.status = 'hold b' THEN c.release_flag = 1
                 ELSE e.status IN ('finalized', 'client finalized', 'emailed', 'locked') END IS TRUE AS finished
     FROM (SELECT *, lower(rtrim(job_status, ' ')) AS status, row_number() OVER () AS export_row FROM job_export) e
     JOIN rate_cards c ON c.survey_id = e.survey_id AND (c.wave_id = e.wave_id OR lower(rtrim(c.rollup_type, ' ')) = 's')
     JOIN last_timecard t ON t.job_id = e.job_id
-    WHERE t.mgr_id IN (SELECT mgr_id FROM reviewing)
-)"""
+),
+credits AS (FROM closed WHERE mgr_id IN (SELECT mgr_id FROM reviewing))"""
 
 # The periods' inclusive bounds on Wednesday 2000-11-15 at 14:30.
 _WORK_PERIODS = {
@@ -158,3 +158,100 @@ SELECT mgr_id, date_trunc('month', out_stamp)::DATE AS month, sum(w.minutes)::BI
               OR dayname(out_stamp) = 'Sunday' AND out_stamp::TIME < TIME '14:30:00', w.minutes, 0))::BIGINT
            AS week_gap_minutes
 FROM worked w JOIN reviewing USING (mgr_id) WHERE w.minutes IS NOT NULL GROUP BY ALL"""
+
+# The scorecard's single steps.
+
+
+def _minutes_by(keys: str) -> str:
+    return f"""
+WITH {_SHARED} SELECT {keys}, count(*) AS n_timecards, sum(minutes)::BIGINT AS minutes FROM worked GROUP BY ALL"""
+
+
+ALL_TIMECARDS_SQL = "FROM timecards"
+
+REVIEWER_ROSTER_SQL = f"WITH {_SHARED} FROM reviewing"
+
+BLANK_COST_SHEET_SQL = f"""
+SELECT mgr_id, first_name, last_name, error_cost, productivity_cost, total_cost, total_rank
+FROM ({REVIEWER_SCORECARD_SQL})"""
+
+QUALITY_ERROR_VIEW_SQL = "SELECT user_loc_id AS mgr_id, job_date FROM job_export WHERE survey_id = 5731"
+
+TIMECARD_MINUTES_SQL = f"WITH {_SHARED} FROM worked"
+
+FUTURE_TIMECARDS_SQL = "SELECT *, TIMESTAMP '2000-11-15 14:30:00' AS as_of FROM timecards WHERE out_stamp > as_of"
+
+LAST_WEEKS_TIMECARDS_SQL = "FROM timecards WHERE out_stamp BETWEEN '2000-11-05 14:30:00' AND '2000-11-11 14:30:00'"
+
+TIMECARD_SHARES_SQL = f"""
+WITH {_SHARED} SELECT *, {_each("if(out_stamp {within}, minutes, 0) AS minutes_{p}", but="ytd")} FROM worked"""
+
+PERIOD_EXTENTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS period, TIMESTAMP '{start}' AS starts, nullif(TIMESTAMP '{end}', 'infinity') AS ends,
+       count(*) AS n_timecards
+FROM timecards WHERE out_stamp BETWEEN '{start}' AND '{end}'"""
+    for name, (start, end) in (_WORK_PERIODS | _ERROR_PERIODS).items()
+)
+
+MINUTES_BY_MONTH_SQL = _minutes_by("year(out_stamp)::INT AS year, month(out_stamp)::INT AS month")
+
+MINUTES_BY_YEAR_SQL = _minutes_by("mgr_id, date_trunc('year', out_stamp)::DATE AS year_start")
+
+MINUTES_BY_MONTH_END_SQL = _minutes_by("last_day(out_stamp) AS last_day, out_stamp > last_day(out_stamp) AS is_lost")
+
+MINUTES_BY_WEEKDAY_SQL = _minutes_by("(dayofweek(out_stamp) + 1)::INT AS weekday")
+
+_WEEK_START = "time_bucket(INTERVAL 7 DAY, out_stamp, TIMESTAMP '2000-11-12 14:30:00')"
+
+MINUTES_BY_WEEK_SQL = _minutes_by(f"if(out_stamp <= {_WEEK_START} + INTERVAL 6 DAY, {_WEEK_START}, NULL) AS week_start")
+
+ERROR_AGES_SQL = f"SELECT *, DATE '2000-11-15' - job_date::DATE AS days_ago FROM ({QUALITY_ERROR_VIEW_SQL})"
+
+JOB_CLOSERS_SQL = f"WITH {_SHARED} FROM last_timecard"
+
+CLOSED_EXPORT_ROWS_SQL = f"""
+WITH {_SHARED}
+SELECT job_id, survey_id, wave_id, job_status, mgr_id, out_stamp
+FROM job_export JOIN last_timecard USING (job_id) JOIN reviewing USING (mgr_id)"""
+
+COVERING_CARDS_SQL = """
+SELECT e.job_id, e.survey_id, e.wave_id, e.job_status, c.card_id, c.est_minutes, c.release_flag FROM job_export e
+JOIN rate_cards c ON c.survey_id = e.survey_id AND (c.wave_id = e.wave_id OR lower(rtrim(c.rollup_type, ' ')) = 's')"""
+
+STATUS_SPELLINGS_SQL = """
+SELECT job_status, count(*) AS n_rows,
+       lower(rtrim(job_status, ' ')) IN ('finalized', 'client finalized', 'emailed', 'locked') AS finished
+FROM job_export GROUP BY job_status"""
+
+FINISHED_BY_RELEASE_SQL = f"""
+SELECT status, release_flag, (s.finished OR status = 'hold b' AND release_flag = 1) IS TRUE AS finished,
+       count(*) AS n_pairs
+FROM (SELECT *, lower(rtrim(job_status, ' ')) AS status FROM ({COVERING_CARDS_SQL}))
+LEFT JOIN ({STATUS_SPELLINGS_SQL}) s USING (job_status) GROUP BY 1, 2, 3"""
+
+MANAGER_TOTAL_MINUTES_SQL = f"WITH {_SHARED} SELECT mgr_id, minutes_ytd AS minutes FROM ({_MINUTES})"
+
+MANAGER_PERIOD_MINUTES_SQL = f"WITH {_SHARED} SELECT * EXCLUDE (minutes_ytd) FROM ({_MINUTES})"
+
+_EVERYONES_CREDITS = f"(WITH {_SHARED} {_PRODUCTIVITY.replace('FROM credits', 'FROM closed')})"
+
+MANAGER_FINISHED_JOBS_SQL = f"SELECT mgr_id, {_each('finished_{p}')} FROM {_EVERYONES_CREDITS}"
+
+MANAGER_ESTIMATES_SQL = f"SELECT mgr_id, {_each('est_minutes_{p}')} FROM {_EVERYONES_CREDITS}"
+
+MANAGER_ERROR_COUNTS_SQL = f"SELECT * EXCLUDE (days_since_error) FROM ({_ERRORS})"
+
+MANAGER_ERROR_RECENCY_SQL = f"SELECT mgr_id, days_since_error FROM ({_ERRORS})"
+
+UNRANKED_SCORECARD_SQL = f"""
+SELECT * EXCLUDE (error_rank, {_each("rank_{p}")}, error_cost, productivity_cost, total_cost, total_rank)
+FROM ({REVIEWER_SCORECARD_SQL})"""
+
+REVIEWER_VARIANCES_SQL = f"SELECT mgr_id, {_each('variance_{p}')} FROM ({REVIEWER_SCORECARD_SQL})"
+
+REVIEWER_RATIOS_SQL = f"SELECT mgr_id, {_each('ratio_{p}')} FROM ({REVIEWER_SCORECARD_SQL})"
+
+REVIEWER_RATIO_RANKS_SQL = f"SELECT mgr_id, {_each('ratio_{p}')}, {_each('rank_{p}')} FROM ({REVIEWER_SCORECARD_SQL})"
+
+REVIEWER_ERROR_RANKS_SQL = f"SELECT mgr_id, errors_ytd, error_rank FROM ({REVIEWER_ERRORS_SQL})"

@@ -7,10 +7,9 @@ into parts, and the parts are spread over the cluster by their size.
 from __future__ import annotations
 
 import hashlib
-import io
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,28 +18,35 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.tasks import flat_map, run_for_effect, spread
 from fieldbook.runtime import checkpoint, scratch_folder, ship_with_tasks
+from fieldbook.sources.cell_formats import displayed
 from fieldbook.sources.delimited import read_csv, split_at_rows
 from fieldbook.sources.folders import BUFFER_BYTES, Folder, SourceFolders, stays_inside
+from fieldbook.sources.legacy_workbooks import LEGACY_SIGNATURE, LegacyWorkbook
 from fieldbook.sources.workbooks import DAMAGE, Workbook, as_table
 
 ship_with_tasks(__name__)
 
-# For sizing tasks, in bytes of CSV: what it costs to open a file, and to read a byte of a workbook.
+# In bytes of CSV: a task's share, what it costs to open a file, and to read a byte of a workbook.
+_TASK_COST = 64 << 20
 _OPEN_COST = 64 << 10
 _WORKBOOK_COST = 20
 
 _FILE = "import_id bigint, target_table string, reader string, is_remote boolean, source_path string"
-_ROW = "cells array<string>, sheet_name string, row_no int, formats array<string>, problem string, detail string"
+_ROW = "cells array<string>, sheet_name string, row_no int, problem string, detail string"
 
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """How files are read. ``part_bytes`` is about what one task reads."""
+    """How files are read.
+
+    A CSV file is cut into parts of about ``part_bytes``. With ``as_displayed`` a workbook's cells have
+    their formats applied. With ``legacy_workbooks`` binary xls files are read rather than rejected.
+    """
 
     part_bytes: int = 32 << 20
     headers_only: bool = False
-    with_formats: bool = False
-    open_workbook: Callable = Workbook
+    as_displayed: bool = False
+    legacy_workbooks: bool = False
 
 
 def lay_out(landing_files: DataFrame, location: str | None = None) -> SourceFolders:
@@ -108,7 +114,7 @@ def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) ->
     is_large = (is_csv & (F.col("n_bytes") > options.part_bytes)).eqNullSafe(True) & F.lit(not options.headers_only)
     cost = F.col("n_bytes") * F.when(is_csv, 1).otherwise(_WORKBOOK_COST) + _OPEN_COST
     total_cost, any_large = files.agg(F.sum(cost), F.bool_or(is_large)).first()
-    n_tasks = math.ceil((total_cost or 0) / options.part_bytes)
+    n_tasks = math.ceil((total_cost or 0) / _TASK_COST)
     parts = files.where(~is_large).withColumns({"part": F.lit(0).cast("bigint"), "part_end": F.col("n_bytes")})
     if any_large:
         parts = parts.unionByName(split_at_rows(files.where(is_large), folders, options.part_bytes, n_tasks))
@@ -118,17 +124,20 @@ def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) ->
 def _csv_rows(file: pa.NativeFile, start: int, end: int, options: ReadOptions) -> Iterator[tuple]:
     rows = itertools.islice(read_csv(file, start, end), 1 if options.headers_only else None)
     for position, cells in enumerate(rows, 1 if start else 0):
-        yield position, cells, None, None, None, None, None
+        yield position, cells, None, None, None, None
 
 
 def _workbook_rows(file: pa.NativeFile, options: ReadOptions) -> Iterator[tuple]:
+    content = file.read()
+    is_legacy = options.legacy_workbooks and content.startswith(LEGACY_SIGNATURE)
     try:
-        book = options.open_workbook(io.BytesIO(file.read()))
+        book = LegacyWorkbook(content) if is_legacy else Workbook(content)
         for position, (row_no, cells, formats) in enumerate(as_table(book.rows())):
             if position == 0 or not options.headers_only:
-                yield position, cells, book.sheet_name, row_no, formats if options.with_formats else None, None, None
+                shown = list(map(displayed, cells, formats)) if options.as_displayed else cells
+                yield position, shown, book.sheet_name, row_no, None, None
     except DAMAGE as damage:
-        yield None, None, None, None, None, "unreadable", f"not a sound workbook: {damage}"
+        yield None, None, None, None, "unreadable", f"not a sound workbook: {damage}"
 
 
 def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions = ReadOptions()) -> DataFrame:
@@ -143,7 +152,7 @@ def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions =
 
     def read(import_id, target_table, reader, is_remote, source_path, part, part_end) -> Iterator[tuple]:
         if part_end is None:
-            yield import_id, target_table, part, None, None, None, None, None, "missing", f"no file at {source_path}"
+            yield import_id, target_table, part, None, None, None, None, "missing", f"no file at {source_path}"
             return
         with folders.of(is_remote).open(source_path) as file:
             for row in _csv_rows(file, part, part_end, options) if reader == "csv" else _workbook_rows(file, options):

@@ -1,0 +1,179 @@
+"""Reading the active sheet of a binary xls workbook (BIFF8, see [MS-XLS] and [MS-CFB]) inside a task.
+
+Only cell values are decoded. Such a sheet has at most 65,536 rows of 256 cells.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+from collections import defaultdict
+from collections.abc import Iterator
+
+from fieldbook.runtime import ship_with_tasks
+from fieldbook.sources.cell_formats import BOOLEAN_FORMAT, BUILT_IN_FORMATS, date_text, is_date_format
+from fieldbook.sources.workbooks import SheetRows
+
+ship_with_tasks(__name__)
+
+LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
+
+# The kinds of record that bear on cell values, by their number in the file.
+_KINDS = {
+    0x0006: "formula",
+    0x000A: "end",
+    0x0022: "date system",
+    0x002F: "password",
+    0x003C: "continuation",
+    0x003D: "window",
+    0x0085: "sheet",
+    0x00BD: "packed numbers",
+    0x00E0: "style",
+    0x00FC: "shared strings",
+    0x00FD: "shared string",
+    0x0203: "number",
+    0x0204: "string",
+    0x0205: "boolean or error",
+    0x0207: "formula text",
+    0x027E: "packed numbers",
+    0x041E: "format",
+    0x0809: "begin",
+}
+_ERRORS = {0x00: "#NULL!", 0x07: "#DIV/0!", 0x0F: "#VALUE!", 0x17: "#REF!", 0x1D: "#NAME?", 0x24: "#NUM!", 0x2A: "#N/A"}
+_BIFF8 = 0x0600
+
+
+def _integers(data: bytes) -> tuple[int, ...]:
+    return struct.unpack(f"<{len(data) // 4}i", data)
+
+
+def _chained(sectors: bytes, size: int, links: tuple[int, ...], sector: int) -> bytes:
+    """The bytes of a chain of sectors, in which ``links`` names each sector's successor."""
+    pieces = {}
+    while sector >= 0:
+        if sector in pieces:
+            raise ValueError("a chain of sectors runs in a circle")
+        pieces[sector] = sectors[sector * size : (sector + 1) * size]
+        sector = links[sector]
+    return b"".join(pieces.values())
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """The workbook's records, taken out of the container that holds them."""
+    shift, first_entry, small_limit, first_small_link, more = struct.unpack_from("<H16xi4xIi4xi", content, 30)
+    size = {9: 512, 12: 4096}[shift]
+    sectors = content[size:]
+    link_sectors = list(_integers(content[76:512]))
+    while more >= 0 and len(link_sectors) * size < len(sectors):
+        *listed, more = _integers(sectors[more * size : (more + 1) * size])
+        link_sectors += listed
+    links = _integers(b"".join(sectors[at * size : (at + 1) * size] for at in link_sectors if at >= 0))
+    entries = list(struct.iter_unpack("<64sH50xiI4x", _chained(sectors, size, links, first_entry)))
+    start, length = {name[: used - 2].decode("utf-16-le"): place for name, used, *place in entries}["Workbook"]
+    if length >= small_limit:
+        return _chained(sectors, size, links, start)[:length]
+    small_links = _integers(_chained(sectors, size, links, first_small_link))
+    return _chained(_chained(sectors, size, links, entries[0][2]), 64, small_links, start)[:length]
+
+
+class _Record:
+    """A record's fields in turn, across the continuation records that follow it."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.size = len(pieces[0])
+        self._pieces = [io.BytesIO(piece) for piece in reversed(pieces)]
+
+    def read(self, layout: str) -> tuple:
+        size = struct.calcsize(f"<{layout}")
+        data = self._pieces[-1].read(size)
+        while len(data) < size:
+            self._pieces.pop()
+            data += self._pieces[-1].read(size - len(data))
+        return struct.unpack(f"<{layout}", data)
+
+    def text(self, length_layout: str = "H") -> str:
+        """A string, which says anew in each continuation whether its characters take one byte or two."""
+        length, flags = self.read(f"{length_layout}B")
+        extras = (4 * self.read("H")[0] if flags & 8 else 0) + (self.read("I")[0] if flags & 4 else 0)
+        units = b""
+        while True:
+            missing, piece = 2 * length - len(units), self._pieces[-1]
+            units += piece.read(missing) if flags & 1 else piece.read(missing // 2).decode("latin-1").encode("utf-16-le")
+            if len(units) == 2 * length:
+                self.read(f"{extras}x")
+                return units.decode("utf-16-le", "replace")
+            (flags,) = self.read("B")
+
+
+def _records(stream: bytes, offset: int) -> Iterator[tuple[str, _Record]]:
+    """The records of the section that begins at ``offset``, without those of charts inside it."""
+    if struct.unpack_from("<4xH", stream, offset)[0] != _BIFF8:
+        raise ValueError("the workbook is of an older kind than BIFF8")
+    depth = 0
+    while True:
+        kind, pieces = _KINDS.get(struct.unpack_from("<H", stream, offset)[0]), []
+        while not pieces or _KINDS.get(int.from_bytes(stream[offset : offset + 2], "little")) == "continuation":
+            end = offset + 4 + struct.unpack_from("<2xH", stream, offset)[0]
+            pieces.append(stream[offset + 4 : end])
+            offset = end
+        depth += (kind == "begin") - (kind == "end")
+        if depth == 0:
+            return
+        if depth == 1 and kind not in (None, "begin", "end"):
+            yield kind, _Record(pieces)
+
+
+def _unpacked(packed: int) -> float:
+    number = packed >> 2 if packed & 2 else struct.unpack("<d", struct.pack("<ii", 0, packed & ~3))[0]
+    return number / (100 if packed & 1 else 1)
+
+
+class LegacyWorkbook:
+    """An xls file, opened at its active sheet. Its rows are like those of an xlsx file."""
+
+    def __init__(self, content: bytes):
+        self._stream = _workbook_stream(content)
+        settings = defaultdict(list)
+        for kind, record in _records(self._stream, 0):
+            settings[kind].append(record)
+        if settings["password"]:
+            raise ValueError("the workbook is encrypted")
+        sheet = settings["sheet"][settings["window"][0].read("10xH")[0]]
+        self._offset, self.sheet_name = sheet.read("I2x")[0], sheet.text("B")
+        self._from_1904 = any(record.read("H")[0] for record in settings["date system"])
+        self._strings = [record.text() for record in settings["shared strings"] for _ in range(record.read("4xI")[0])]
+        codes = BUILT_IN_FORMATS | {record.read("H")[0]: record.text() for record in settings["format"]}
+        used = [codes.get(record.read("2xH")[0], "General") for record in settings["style"]]
+        self._styles = [(code, is_date_format(code)) for code in used]
+
+    def rows(self) -> SheetRows:
+        sheet, row, column = defaultdict(dict), 0, 0
+        for kind, record in _records(self._stream, self._offset):
+            if kind != "formula text":
+                row, column = record.read("HH")
+            sheet[row + 1].update(enumerate(self._cells(kind, record), column))
+        return iter(sorted(sheet.items()))
+
+    def _cells(self, kind: str, record: _Record) -> list[tuple[str, str | None]]:
+        if kind == "formula text":
+            return [(record.text(), None)]
+        if kind == "packed numbers":
+            pairs = [record.read("Hi") for _ in range((record.size - 4) // 6)]
+            return [self._number(style, _unpacked(packed)) for style, packed in pairs]
+        (style,) = record.read("H")
+        if kind in ("string", "shared string"):
+            return [(record.text() if kind == "string" else self._strings[record.read("I")[0]], None)]
+        if kind == "boolean or error":
+            return [self._flag(*record.read("B?"))]
+        (value,) = record.read("8s")
+        if not value.endswith(b"\xff\xff"):
+            return [self._number(style, struct.unpack("<d", value)[0])]
+        return [self._flag(value[2], value[0] == 2)] if value[0] in (1, 2) else []
+
+    def _number(self, style: int, value: float) -> tuple[str, str]:
+        (code, is_date), text = self._styles[style], repr(value).removesuffix(".0")
+        return date_text(text, self._from_1904) if is_date else text, code
+
+    @staticmethod
+    def _flag(value: int, is_error: bool) -> tuple[str, str | None]:
+        return (_ERRORS[value], None) if is_error else (str(value), BOOLEAN_FORMAT)

@@ -30,6 +30,10 @@ class ConcurrentChange(RuntimeError):
     """Another writer published first. Nothing of the change that raised this is visible."""
 
 
+class UnknownTable(LookupError):
+    """The warehouse has no table of the given name."""
+
+
 class Snapshot:
     """The tables and marks of a warehouse at one version."""
 
@@ -43,10 +47,10 @@ class Snapshot:
         return sorted(self._tables)
 
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def folders(self, name: str) -> list[str]:
-        return self._tables[name]["folders"]
+        return self._entry(name)["folders"]
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """A table's rows. ``schema`` selects other stored columns than the table's own."""
@@ -61,6 +65,11 @@ class Snapshot:
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "marks": self.marks, "tables": self._tables})
 
+    def _entry(self, name: str) -> dict:
+        if name not in self._tables:
+            raise UnknownTable(f"there is no table named {name}")
+        return self._tables[name]
+
 
 class Change(Snapshot):
     """The next version while it is being made. It sees its own writes; nobody else does."""
@@ -144,8 +153,10 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Publish everything done in the block in one step, or nothing if the block raises."""
         change = Change(self.spark, self._state(self._latest_version()), self.root)
+        untouched = change.to_json()
         yield change
-        self._publish(change)
+        if change.to_json() != untouched:
+            self._publish(change)
 
     def once(self, step: str, action: Callable[[Change], object] | None = None) -> None:
         """Make a change and mark ``step`` as done with it, unless it is done already."""

@@ -6,80 +6,44 @@ rows are passed on as they are parsed.
 
 from __future__ import annotations
 
-import math
+import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import IO
 from xml.etree import ElementTree
 
 from fieldbook.runtime import ship_with_tasks
+from fieldbook.sources.cell_formats import BOOLEAN_FORMAT, BUILT_IN_FORMATS, date_text, is_date_format
 
 ship_with_tasks(__name__)
 
-# What reading a damaged workbook raises. Errors of the file system are left to Spark's retries.
-DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, SyntaxError, LookupError, ValueError, RuntimeError)
-
-# The display format of true and false, in the notation of number formats.
-BOOLEAN_FORMAT = '"TRUE";"TRUE";"FALSE"'
-
-# The number formats that the standard predefines, by id.
-BUILT_IN_FORMATS = {
-    0: "General",
-    1: "0",
-    2: "0.00",
-    3: "#,##0",
-    4: "#,##0.00",
-    9: "0%",
-    10: "0.00%",
-    11: "0.00E+00",
-    14: "m/d/yyyy",
-    15: "d-mmm-yy",
-    16: "d-mmm",
-    17: "mmm-yy",
-    18: "h:mm AM/PM",
-    19: "h:mm:ss AM/PM",
-    20: "h:mm",
-    21: "h:mm:ss",
-    22: "m/d/yyyy h:mm",
-    37: "#,##0 ;(#,##0)",
-    38: "#,##0 ;[Red](#,##0)",
-    39: "#,##0.00;(#,##0.00)",
-    40: "#,##0.00;[Red](#,##0.00)",
-    45: "mm:ss",
-    46: "[h]:mm:ss",
-    47: "mm:ss.0",
-}
+# What decoding the bytes of a damaged workbook raises.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    struct.error,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 _MAX_COLUMNS = 16_384
 _MAX_ROWS = 1_048_576
 
-# Quoted text, escaped characters, colours and conditions: the parts of a format that are no fields.
-_FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 # A sheet's rows: each row's number, and the text and display format of its cells by column from 0.
 SheetRows = Iterator[tuple[int, dict[int, tuple[str, str | None]]]]
 
 
-def is_date_format(code: str) -> bool:
-    return bool(set(_FORMAT_DECORATION.sub("", code).lower()) & set("ymdhs"))
-
-
-def date_text(serial: str, from_1904: bool) -> str:
-    """A day number as a timestamp, to the nearest second; as it stands if it is no possible date."""
-    try:
-        days = float(serial)
-        # The 1900 system counts a 29 February 1900 that never was.
-        origin = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
-        return (origin + timedelta(seconds=math.floor(days * 86_400 + 0.5))).isoformat(" ")
-    except (OverflowError, ValueError):
-        return serial
-
-
 def _unescaped(text: str) -> str:
     def decode(escapes: re.Match) -> str:
         return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
@@ -97,8 +61,8 @@ def _column_index(address: str) -> int:
 class Workbook:
     """An xlsx file, opened at its active sheet."""
 
-    def __init__(self, file: IO[bytes]):
-        self._archive = zipfile.ZipFile(file)
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
         if damaged := self._archive.testzip():
             raise ValueError(f"the part {damaged} is damaged")
         main = dict(self._related("").values())["officeDocument"]

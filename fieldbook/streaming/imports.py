@@ -13,7 +13,6 @@ from fieldbook.functions.measures import or_zero
 from fieldbook.operators.joins import lookup, union_all, without_nulls
 from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import ImportRun
-from fieldbook.plans.imports.run_log import run_id_of
 from fieldbook.plans.monitoring.runs import LOAD_KEY, LOG_TABLES
 from fieldbook.runtime import checkpoint
 from fieldbook.settings import AS_OF
@@ -23,6 +22,9 @@ from fieldbook.sources.warehouse import Warehouse
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob, start_batches
 
+# The stream is one run that never ends, so its id bears no date.
+LANDING_RUN = "landing"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,8 +33,7 @@ def arrivals(spark: SparkSession, folder: Folder, files_per_batch: int) -> DataF
     folder.make()
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    uri_path = F.url_decode(F.replace(F.regexp_replace("path", r"\A\w+:(//)?", ""), F.lit("+"), F.lit("%2B")))
-    below_base = F.substr(uri_path, F.instr(uri_path, folder.prefix) + len(folder.prefix))
+    below_base = F.substr("path", F.instr("path", folder.prefix) + len(folder.prefix))
     return files.load(folder.location).select(below_base.alias("source_path"))
 
 
@@ -52,6 +53,8 @@ def watch_folders(run: ImportRun, inbox: Inbox, files_per_batch: int = 100_000,
         unreported = (F.col("n_bytes") == 0) | F.col("source_path").rlike("(^|/)[._]")
         landed = lookup(present, batch.groupBy("source_path").count(), ["source_path"]).where(F.isnotnull("count") | unreported)
         run.load(replace(inbox, entries=checkpoint(waiting.join(landed, "import_id", "left_semi"))))
+        with run.warehouse.change() as change:
+            run.log_errors(change)
 
     watched = {folder.location: folder for folder in (inbox.folders.local, inbox.folders.remote)}
     stream = union_all(arrivals(run.warehouse.spark, folder, files_per_batch) for folder in watched.values())
@@ -70,7 +73,7 @@ def stream_file_import(
     An entry's rows are counted in its target, where they are stored with the entry that brought them.
     """
     inbox = Inbox.open(spark, data_dir, folders)
-    run = ImportRun(warehouse or Warehouse.scratch(spark), run_id_of("landing", as_of), as_of)
+    run = ImportRun(warehouse or Warehouse.scratch(spark), LANDING_RUN, as_of)
     watch_folders(run, inbox).awaitTermination()
     final = run.warehouse.snapshot()
     stored = union_all(final.table(name, "run_id string, import_id bigint") for name in inbox.targets)

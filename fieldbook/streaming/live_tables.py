@@ -42,8 +42,13 @@ class LiveTable:
         return self.merge(tables.table(self.name))
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
-        change.append(self.name, self.merge(rows))
+        self.add(change, self.merge(rows))
+
+    def add(self, change: Change, merged: DataFrame) -> DataFrame:
+        """Upsert rows that are already down to one per key, and return them as they were stored."""
+        stored = change.append(self.name, merged)
         self.compact(change, beyond=COMPACT_AFTER)
+        return stored
 
     def compact(self, change: Change, beyond: int = 1) -> None:
         """Store one row per key, if the table has more than ``beyond`` folders."""

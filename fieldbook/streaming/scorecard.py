@@ -18,7 +18,7 @@ from fieldbook.settings import QUALITY_SURVEY_ID
 from fieldbook.sources.tables import read_table, read_tables
 from fieldbook.sources.warehouse import Change
 from fieldbook.streaming.inputs import replay
-from fieldbook.streaming.live_tables import COMPACT_AFTER, LiveTable, StreamJob
+from fieldbook.streaming.live_tables import LiveTable, StreamJob
 
 
 def _combined_by(combine: Callable, *keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -74,7 +74,7 @@ def total_credits(timecard_stream: DataFrame, managers: DataFrame, job_export: D
             .join(holders.selectExpr("job_id", "struct(mgr_id, out_stamp) AS old"), "job_id", "left")
             .where(F.isnull("old") | _outlasts_old())
         )
-        postings = change.append(CREDIT_HOLDERS.name, handovers).selectExpr(
+        postings = CREDIT_HOLDERS.add(change, handovers).selectExpr(
             "stack(2, mgr_id, 1, old.mgr_id, -1) AS (mgr_id, sign)", "n_credits", "n_finished", "est_minutes"
         )
         differences = postings.selectExpr(
@@ -85,7 +85,6 @@ def total_credits(timecard_stream: DataFrame, managers: DataFrame, job_export: D
             "nvl2(est_minutes, sign, 0) AS n_estimated",
         )
         CREDIT_TOTALS.upsert(change, of_reviewing_staff(differences, managers))
-        CREDIT_HOLDERS.compact(change, beyond=COMPACT_AFTER)
 
     return StreamJob(without_nulls(timecard_stream, "job_id").drop("in_stamp"), CREDIT_TOTALS, apply)
 

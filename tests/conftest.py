@@ -5,7 +5,7 @@ import pytest
 
 from fieldbook.runtime import build_session
 from fieldbook.sources.warehouse import Warehouse
-from tests import awkward
+from tests import awkward, awkward_files
 from tests.support import write_tables
 
 
@@ -47,12 +47,12 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1), **awkward_files.tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"), target_columns=awkward_files.target_columns())
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -1,13 +1,16 @@
 """Building small tables and comparing results."""
 
+import itertools
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fieldbook.sources.tables import COLUMNS, table_path
 
@@ -43,6 +46,11 @@ def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def variant_of(data_dir, folder, **changed):
+    """A copy of a data folder in which some tables have other rows."""
+    return write_tables(folder, **{name: table_rows(data_dir, name) for name in COLUMNS} | changed)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         for name in COLUMNS:
@@ -89,3 +97,23 @@ def configured(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at_publish(warehouse, number, published=False):
+    """Expect the block to be stopped at its nth change, just before or just after that is published."""
+    publish, calls = warehouse._publish, itertools.count(1)
+
+    def stopping(change):
+        is_last = next(calls) == number
+        if published or not is_last:
+            publish(change)
+        if is_last:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(warehouse, "_publish", stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
