@@ -74,7 +74,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument("--remote-folder", help="the base of remote paths (default: the local folder)")
         elif parameter.annotation in _OPTIONS:
             flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+            default = "now" if name == "as_of" else parameter.default
+            parser.add_argument(flag, default=default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import minutes_between
 from fieldbook.functions.text import folded
-from fieldbook.settings import FINISHED_STATUSES, NO_WAVE, RELEASABLE_STATUS
+from fieldbook.settings import FINISHED_STATUSES, RELEASABLE_STATUS
 
 # Sketches of distinct values keep the 2**14 smallest hashes. They are exact up to that many values,
 # have a standard error of 0.8% beyond, and depend on neither the order of rows nor their repeats.
@@ -35,11 +35,6 @@ def is_finished() -> Column:
     return F.coalesce(has_finished_status() | released, F.lit(False))
 
 
-def wave_or_none() -> Column:
-    """The wave, with both ways of writing "no wave" made equal."""
-    return F.coalesce("wave_id", F.lit(NO_WAVE))
-
-
 def time_variance(actual: str, estimate: str) -> Column:
     """Minutes taken beyond the estimate."""
     return F.expr(f"double({actual} - {estimate})")
@@ -50,6 +45,11 @@ def time_ratio(actual: str, estimate: str) -> Column:
     return F.expr(f"if({estimate} = 0, 0D, double({actual}) / double({estimate}))")
 
 
+def whole_time_ratio(actual: str, estimate: str) -> Column:
+    """:func:`time_ratio` without its fraction, as a database with whole-number estimates reports it."""
+    return F.expr(f"if({estimate} = 0, 0D, double({actual} div {estimate}))")
+
+
 def any_differs(pairs: Iterable[tuple[str, str]]) -> Column:
     """Whether any two paired columns differ. Null equals null and differs from every value."""
     return F.expr(" OR ".join(f"{left} IS DISTINCT FROM {right}" for left, right in pairs))

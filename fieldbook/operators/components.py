@@ -45,10 +45,10 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    proposals = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b").mapInArrow(
-        _propose, "node bigint, merged_into bigint"
-    )
-    return proposals.groupBy("node").agg(F.expr(f"min_by(merged_into, xxhash64({seed}, merged_into))").alias("merged_into"))
+    """For each node with an edge, the best of the tasks' proposals."""
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    proposals = hashed.mapInArrow(_propose, "node bigint, merged_into bigint")
+    return proposals.groupBy("node").agg(F.expr(f"min_by(merged_into, xxhash64({seed}, merged_into)) AS merged_into"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

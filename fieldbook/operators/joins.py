@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -47,8 +45,3 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, repeats included. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a table of a few numeric columns if its counted ``n_rows`` allow; else leave it to a shuffle."""
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table

@@ -23,7 +23,8 @@ def _workbook_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
     """Every cell with a value on the active sheet of each sound workbook, by its address in the sheet."""
-    rows = materialize(read_rows(_workbook_entries(spark, data_dir), source_folders(spark, data_dir, folders)), "sheets")
+    folders = source_folders(spark, data_dir, folders)
+    rows = materialize(read_rows(_workbook_entries(spark, data_dir), folders), "sheets")
     return (
         lookup(rows, without_nulls(rows, "problem").select("import_id"), ["import_id"], "left_anti")
         .select("import_id", "sheet_name", "row_no", F.posexplode("cells").alias("col_no", "value"))

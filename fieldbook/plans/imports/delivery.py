@@ -24,12 +24,8 @@ from fieldbook.sources.tables import read_table
 from fieldbook.sources.targets import FAULT_TYPE, Target, per_target, read_targets
 
 # For each verdict that rejects an entry: the stage at which its load fails, and who objects.
-REJECTIONS = {
-    "missing": ("fetch", "transfer"),
-    "unreadable": ("convert", "workbook"),
-    "unknown_target": ("load", "manifest"),
-    "bad_records": ("load", "reader"),
-}
+FAILED_STAGES = {"missing": "fetch", "unreadable": "convert", "unknown_target": "load", "bad_records": "load"}
+ERROR_SOURCES = {"missing": "transfer", "unreadable": "workbook", "unknown_target": "manifest", "bad_records": "reader"}
 
 FAULT_WORDING = {
     "width": "wrong number of cells",
@@ -80,6 +76,24 @@ def _looked_up(table: dict[str, str], key: str) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(text) for pair in table.items() for text in pair]), key)
 
 
+def _error_columns() -> dict[str, Column]:
+    """Why an entry is rejected, from its verdict and from what reading found. All null for a sound file."""
+    verdict = F.col("verdict")
+    fault = F.concat_ws(": ", "first_bad.fault.column_name", _looked_up(FAULT_WORDING, "first_bad.fault.reason"))
+    message = (
+        F.when(verdict == "bad_records", fault)
+        .when(verdict == "unknown_target", run_on(F.lit("no target table named "), "target_table"))
+        .otherwise(F.col("detail"))
+    )
+    return {
+        "failed_stage": _looked_up(FAILED_STAGES, "verdict"),
+        "source": _looked_up(ERROR_SOURCES, "verdict"),
+        "message": message,
+        "row_index": F.when(verdict == "bad_records", F.col("row_index")),
+        "raw_record": F.when(verdict == "bad_records", F.to_json("first_bad.cells")),
+    }
+
+
 def _records_before_part() -> Column:
     """For one row per part of a file, with its ``n_records``: how many the earlier parts hold."""
     earlier = Window.partitionBy("import_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,23 +124,11 @@ class Delivery:
             .when(F.col("n_records") > 0, "ready")
             .otherwise("empty")
         )
-        first_fault = F.concat_ws(": ", "first_bad.fault.column_name", _looked_up(FAULT_WORDING, "first_bad.fault.reason"))
-        message = (
-            F.when(~is_read, F.col("detail"))
-            .when(~is_known, run_on(F.lit("no target table named "), "target_table"))
-            .when(F.col("n_bad") > 0, first_fault)
-        )
-        judged = files.withColumn("verdict", verdict).withColumns(
-            {
-                "n_records": F.when(is_read, or_zero("n_records")),
-                "n_bad": F.when(is_read & is_known, or_zero("n_bad")),
-                "failed_stage": _looked_up({key: stage for key, (stage, _) in REJECTIONS.items()}, "verdict"),
-                "source": _looked_up({key: source for key, (_, source) in REJECTIONS.items()}, "verdict"),
-                "message": message,
-                "row_index": F.when(is_read, F.col("row_index")),
-                "raw_record": F.when(is_read, F.to_json("first_bad.cells")),
-            }
-        )
+        counts = {
+            "n_records": F.when(is_read, or_zero("n_records")),
+            "n_bad": F.when(is_read & is_known, or_zero("n_bad")),
+        }
+        judged = files.withColumn("verdict", verdict).withColumns(counts | _error_columns())
         return materialize(judged.drop("problem", "detail", "first_bad"), "verdicts")
 
     def _findings(self) -> DataFrame:

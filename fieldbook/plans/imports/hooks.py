@@ -4,16 +4,21 @@ A hook runs in a scratch database in which the tables that it names stand in for
 What it leaves there becomes part of the pending change, and is published or dropped with it.
 
 ``TRUNCATE`` and ``INSERT`` name the one table that they write. They read all others through views,
-and nothing is copied. Any other statement, such as a ``BEGIN ... END`` script, gets a copy of each
-table that it names. ``CALL name()`` runs a Python procedure on the pending change instead.
+and nothing is copied. Any other statement, such as a ``BEGIN ... END`` script or an insert that
+reads its own target, gets a copy of each table that it names. ``CALL name()`` runs a Python
+procedure on the pending change instead.
+
+Tables that a hook names together with their database lie outside the warehouse, and what it does
+to them cannot be undone.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -45,56 +50,79 @@ def tables_in_reach(sql: str | None, tables: Iterable[str]) -> set[str]:
     return {table for table in tables if sql and (_CALL.fullmatch(sql) or _mentions(sql, table))}
 
 
-def run_hook(sql: str | None, warehouse: Warehouse, change: Change, procedures: Procedures) -> None:
-    """Apply a hook to the tables of a pending change. A blank hook does nothing."""
-    if not sql or sql.isspace():
-        return
-    call = _CALL.fullmatch(sql)
-    try:
-        if call and call["name"] in procedures:
-            procedures[call["name"]](change)
-        else:
-            _run_sql(sql, warehouse, change)
-    except (PySparkException, Py4JJavaError, UnknownTable) as error:
-        reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-        raise HookError(str(reason).strip().partition("\n")[0]) from error
-
-
-def _run_sql(sql: str, warehouse: Warehouse, change: Change) -> None:
-    named = tables_in_reach(sql, change.names())
-    single = _SINGLE_WRITE.match(sql)
-    written = {table for table in named if not single or table.lower() == single["table"].lower()}
-    copied = {table for table in written if not single or _mentions(sql, table) > 1}
-    folder = change.new_folder()
-    with _scratch_database(warehouse.spark, folder) as session:
-        for table in named - written:
-            change.seen_from(session).table(table).createOrReplaceTempView(sql_name(table))
-        for table in written:
-            session.catalog.dropTempView(table)
-            session.sql(f"CREATE TABLE {sql_name(table)} ({change.schema(table).toDDL()}) USING parquet")
-        for table in copied:
-            change.seen_from(session).table(table).write.insertInto(sql_name(table))
-        outcome = session.sql(sql)
-        if outcome.columns:
-            run_for_effect(outcome)
-        for table in written:
-            if not single and session.table(sql_name(table)).schema != change.schema(table):
-                raise HookError(f"a hook may change the rows of {table}, but not its columns")
-            if table in copied or not single["adds"]:
-                change.truncate(table)
+class HookRunner:
+    """Applies hooks to the pending changes of one warehouse."""
+
+    def __init__(self, warehouse: Warehouse, procedures: Procedures | None = None):
+        self._warehouse = warehouse
+        self._procedures = procedures or {}
+
+    def run(self, sql: str | None, change: Change) -> None:
+        """A blank hook does nothing. One that fails raises :class:`HookError`."""
+        if not sql or sql.isspace():
+            return
+        call, write = _CALL.fullmatch(sql), _SINGLE_WRITE.match(sql)
+        named = {table.lower(): table for table in tables_in_reach(sql, change.names())}
+        written = write and named.get(write["table"].lower())
+        try:
+            if call and call["name"] in self._procedures:
+                self._procedures[call["name"]](change)
+            elif call:
+                raise HookError(f"there is no procedure named {call['name']}")
+            elif written and _mentions(sql, written) == 1:
+                self._run_single_write(sql, change, named.values(), written, keeps_rows=bool(write["adds"]))
+            else:
+                self._run_on_copies(sql, change, named.values())
+        except (PySparkException, Py4JJavaError, UnknownTable) as error:
+            reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+            raise HookError(str(reason).strip().partition("\n")[0]) from error
+
+    def _run_single_write(self, sql: str, change: Change, named: Iterable[str], written: str, keeps_rows: bool) -> None:
+        """The written table starts empty, and its files then join or replace those of the real one."""
+        folder = change.new_folder()
+        with self._scratch_database(folder):
+            for table in set(named) - {written}:
+                change.seen_from(self._session).table(table).createOrReplaceTempView(sql_name(table))
+            self._create_like(change, written)
+            self._session.sql(sql)
             kept = change.new_folder()
-            warehouse.move(f"{folder}/{table.lower()}", kept)
-            change.attach(table, kept)
-
-
-@contextmanager
-def _scratch_database(spark: SparkSession, folder: str) -> Iterator[SparkSession]:
-    """A copy of the session, with its settings and functions, whose current database is a new one."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    database = f"hook_{uuid.uuid4().hex}"
-    session.sql(f"CREATE DATABASE {database} LOCATION {sql_string(folder)}")
-    try:
-        session.catalog.setCurrentDatabase(database)
-        yield session
-    finally:
-        session.sql(f"DROP DATABASE {database} CASCADE")
+            self._warehouse.move(f"{folder}/{written.lower()}", kept)
+        if not keeps_rows:
+            change.truncate(written)
+        change.attach(written, kept)
+
+    def _run_on_copies(self, sql: str, change: Change, named: Collection[str]) -> None:
+        """Every table in the scratch database, also one that the hook creates, replaces the real one."""
+        with self._scratch_database(change.new_folder()):
+            for table in named:
+                self._create_like(change, table)
+                change.seen_from(self._session).table(table).write.insertInto(sql_name(table))
+            if (answer := self._session.sql(sql)).columns:
+                run_for_effect(answer)
+            left = {table.name: table.name for table in self._session.catalog.listTables() if not table.isTemporary}
+            for table in (left | {table.lower(): table for table in named}).values():
+                rows = self._session.table(sql_name(table))
+                if table in named and rows.schema != change.schema(table):
+                    raise HookError(f"a hook may change the rows of {table}, but not its columns")
+                change.replace(table, rows)
+
+    def _create_like(self, change: Change, table: str) -> None:
+        self._session.catalog.dropTempView(table)
+        self._session.sql(f"CREATE TABLE {sql_name(table)} ({change.schema(table).toDDL()}) USING parquet")
+
+    @cached_property
+    def _session(self) -> SparkSession:
+        """A copy of the caller's session: it has their settings and functions, but views of its own."""
+        spark = self._warehouse.spark
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+    @contextmanager
+    def _scratch_database(self, folder: str) -> Iterator[None]:
+        database = f"hook_{uuid.uuid4().hex}"
+        self._session.sql(f"CREATE DATABASE {database} LOCATION {sql_string(folder)}")
+        try:
+            self._session.catalog.setCurrentDatabase(database)
+            yield
+        finally:
+            self._session.catalog.setCurrentDatabase("default")
+            self._session.sql(f"DROP DATABASE {database} CASCADE")

@@ -21,20 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldbook.functions.clock import stamp
+from fieldbook.operators.ranges import ranges_of
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import Delivery, Inbox
-from fieldbook.plans.imports.hooks import HookError, Procedures, run_hook, tables_in_reach
+from fieldbook.plans.imports.hooks import HookError, HookRunner, Procedures, tables_in_reach
 from fieldbook.plans.jobs.load import load_stored_export
-from fieldbook.plans.monitoring.runs import run_totals
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF
 from fieldbook.sources.files import ReadOptions
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.warehouse import Change, Warehouse
 
+# About how many entries are read and published together, and so how much work a stop can cost.
+ENTRIES_PER_STEP = 1_000_000
 
-class _Rejected(Exception):
-    """An entry's file cannot be loaded, so whatever its first hook did is abandoned."""
+
+class _EntryFailed(Exception):
+    """Abandons an entry's change. ``findings`` are the columns of its outcome that the failure sets."""
+
+    def __init__(self, **findings: str | None):
+        super().__init__(findings)
+        self.findings = findings
+
+
+def _tables_reached(entry: Row, tables: list[str]) -> set[str]:
+    """Those of the tables that an entry or its hooks might read or write."""
+    by_hooks = tables_in_reach(entry.sql_before, tables) | tables_in_reach(entry.sql_after, tables)
+    return by_hooks | {table for table in tables if table == entry.target_table}
 
 
 class ImportRun:
@@ -44,7 +57,7 @@ class ImportRun:
         self.warehouse = warehouse
         self.run_id = run_id
         self._spark = warehouse.spark
-        self._procedures = procedures or {}
+        self._hooks = HookRunner(warehouse, procedures)
         self._mark = f"import run {run_id}"
         self._as_of, self._started = as_of, time.monotonic()
 
@@ -57,7 +70,7 @@ class ImportRun:
 
     def logged(self, table: str) -> DataFrame:
         """This run's rows of the ledger or of one of the logs."""
-        return self._own(self.warehouse.table(table))
+        return self.warehouse.table(table).where(F.col("run_id") == self.run_id)
 
     def unsettled(self, inbox: Inbox) -> DataFrame:
         """The inbox's entries that this run has neither loaded nor rejected."""
@@ -89,34 +102,24 @@ class ImportRun:
             change.append(run_log.AUDIT_TABLE, start.withColumn("seq", F.lit(1)))
             change.marks[self._mark] = "started"
 
-    def load(self, inbox: Inbox) -> None:
-        """Settle the inbox's entries that this run has not settled yet."""
+    def load(self, inbox: Inbox, entries_per_step: int = ENTRIES_PER_STEP) -> None:
+        """Settle the inbox's entries that this run has not settled yet, a range of ids at a time."""
         self.start(inbox)
-        began_at = self.now()
-        delivery = Delivery(replace(inbox, entries=self.unsettled(inbox)))
-        entries = delivery.entries.withColumn("began_at", stamp(began_at))
-        waiting = entries.where("NOT runs_hooks")
-        first_with_rows = dict(waiting.where("verdict = 'ready'").groupBy("target_table").min("import_id").collect())
-        for entry in entries.where("runs_hooks").orderBy("import_id").toLocalIterator():
-            earlier = [table for table, import_id in first_with_rows.items() if import_id < entry.import_id]
-            reached = {entry.target_table} & set(earlier)
-            reached |= tables_in_reach(entry.sql_before, earlier) | tables_in_reach(entry.sql_after, earlier)
-            if reached:
-                is_due = F.col("target_table").isin(*reached) & (F.col("import_id") < entry.import_id)
-                self._load_together(delivery, waiting.where(is_due), reached)
-                waiting = waiting.where(~is_due.eqNullSafe(True))
-            self._load_with_hooks(delivery, entries, entry)
-        self._load_together(delivery, waiting, first_with_rows)
+        for step in ranges_of(self.unsettled(inbox), "import_id", entries_per_step):
+            self._load_step(replace(inbox, entries=step))
 
     def finish(self) -> None:
         """Write the entries' events, the errors, the run's end and its summary."""
-        ledger = self.logged(run_log.LEDGER_TABLE)
-        end = run_log.run_event(self._spark, self.run_id, "run_end", self.now())
+        ledger, ended_at = self.logged(run_log.LEDGER_TABLE), self.now()
+        end = run_log.run_event(self._spark, self.run_id, "run_end", ended_at)
         events = run_log.in_sequence(run_log.entry_events(ledger).unionByName(end), first=2)
         with self.warehouse.change() as change:
-            log_events = partial(change.append, run_log.AUDIT_TABLE, events)
-            audit, _ = run_together(self._spark, log_events, partial(self.log_errors, change))
-            change.append(run_log.SUMMARY_TABLE, run_totals(audit, self._own(change.table(run_log.ERROR_TABLE))))
+            run_together(
+                self._spark,
+                lambda: change.append(run_log.AUDIT_TABLE, events),
+                lambda: self.log_errors(change),
+                lambda: change.append(run_log.SUMMARY_TABLE, run_log.summary(ledger, self.run_id, ended_at)),
+            )
             change.marks[self._mark] = "finished"
 
     def log_errors(self, change: Change) -> None:
@@ -124,37 +127,55 @@ class ImportRun:
         failures = run_log.error_rows(self.logged(run_log.LEDGER_TABLE), self.run_id)
         change.append(run_log.ERROR_TABLE, failures.join(self.logged(run_log.ERROR_TABLE), "import_id", "left_anti"))
 
-    def _own(self, log: DataFrame) -> DataFrame:
-        return log.where(F.col("run_id") == self.run_id)
+    def _load_step(self, inbox: Inbox) -> None:
+        began_at = self.now()
+        delivery = Delivery(inbox)
+        entries = delivery.entries.withColumn("began_at", stamp(began_at))
+        waiting = entries.where("NOT runs_hooks")
+        # One row per target table: the first entry without hooks that has rows for it.
+        first_ids = dict(waiting.where("verdict = 'ready'").groupBy("target_table").min("import_id").collect())
+        for entry in entries.where("runs_hooks").orderBy("import_id").toLocalIterator():
+            earlier = [table for table, import_id in first_ids.items() if import_id < entry.import_id]
+            if reached := _tables_reached(entry, earlier):
+                is_due = F.col("target_table").isin(*reached) & (F.col("import_id") < entry.import_id)
+                self._load_together(delivery, waiting.where(is_due), reached)
+                waiting = waiting.where(~is_due.eqNullSafe(True))
+            self._load_alone(delivery, entries.where(F.col("import_id") == entry.import_id), entry)
+        self._load_together(delivery, waiting, first_ids)
 
     def _load_together(self, delivery: Delivery, entries: DataFrame, tables: Iterable[str]) -> None:
+        """Settle entries without hooks in one change, with one write per table."""
         with self.warehouse.change() as change:
             appends = [partial(self._append, change, table, delivery.accepted(table, entries)) for table in tables]
             run_together(self._spark, partial(self._settle, change, entries), *appends)
 
-    def _load_with_hooks(self, delivery: Delivery, entries: DataFrame, entry: Row) -> None:
-        is_this = F.col("import_id") == entry.import_id
-        outcome = entries.where(is_this)
-        stage = "pre_sql"
+    def _load_alone(self, delivery: Delivery, outcome: DataFrame, entry: Row) -> None:
+        """Settle an entry with hooks. If anything fails, only the failure is published."""
         try:
             with self.warehouse.change() as change:
                 if entry.failed_stage not in ("fetch", "convert"):
-                    run_hook(entry.sql_before, self.warehouse, change, self._procedures)
+                    self._run_hook(change, "pre_sql", entry.sql_before)
                 if entry.failed_stage:
-                    raise _Rejected
-                records = delivery.fitting(entry.target_table).where(is_this)
-                append = partial(self._append, change, entry.target_table, records)
-                run_together(self._spark, append, partial(self._settle, change, outcome))
-                stage = "post_sql"
-                run_hook(entry.sql_after, self.warehouse, change, self._procedures)
-            return
-        except _Rejected:
-            pass
+                    raise _EntryFailed()
+                records = delivery.fitting(entry.target_table).where(F.col("import_id") == entry.import_id)
+                run_together(
+                    self._spark,
+                    lambda: self._append(change, entry.target_table, records),
+                    lambda: self._settle(change, outcome),
+                )
+                self._run_hook(change, "post_sql", entry.sql_after)
+        except _EntryFailed as failure:
+            findings = {name: F.lit(value) for name, value in failure.findings.items()}
+            with self.warehouse.change() as change:
+                self._settle(change, outcome.withColumns(findings))
+
+    def _run_hook(self, change: Change, stage: str, sql: str | None) -> None:
+        try:
+            self._hooks.run(sql, change)
         except HookError as error:
-            failure = {"failed_stage": stage, "source": "hook", "message": str(error), "row_index": None, "raw_record": None}
-            outcome = outcome.withColumns({name: F.lit(value) for name, value in failure.items()})
-        with self.warehouse.change() as change:
-            self._settle(change, outcome)
+            raise _EntryFailed(
+                failed_stage=stage, source="hook", message=str(error), row_index=None, raw_record=None
+            ) from error
 
     def _append(self, change: Change, table: str, records: DataFrame) -> None:
         change.append(table, records.drop("part", "position").withColumn("run_id", F.lit(self.run_id)))

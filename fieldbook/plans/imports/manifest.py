@@ -56,7 +56,10 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     manifest, landing_files = read_tables(spark, data_dir, "import_manifest", "landing_files")
     digests = landing_files.select(
-        "path", "modified_at", F.length("content").cast("bigint").alias("n_bytes"), F.sha2("content", 256).alias("digest")
+        "path",
+        "modified_at",
+        F.length("content").cast("bigint").alias("n_bytes"),
+        F.sha2("content", 256).alias("digest"),
     )
     files = materialize(digests, "digests")
     resent = (

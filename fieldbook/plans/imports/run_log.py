@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import stamp
 from fieldbook.operators.joins import without_nulls
+from fieldbook.plans.monitoring.runs import as_notice
 from fieldbook.sources.tables import schema_of
 
 LEDGER_TABLE = "import_ledger"
@@ -43,12 +44,12 @@ SCHEMAS = {
 # An entry's events in order, each with the condition under which the entry reaches it.
 _EVENTS = {
     "begin": "true",
-    "pre_sql": "has_pre_sql AND stopped_at NOT IN ('fetch', 'convert')",
-    "load": "stopped_at IN ('load', 'post_sql', 'the end')",
-    "imported": "stopped_at IN ('post_sql', 'the end')",
-    "post_sql": "has_post_sql AND stopped_at IN ('post_sql', 'the end')",
-    "committed": "stopped_at = 'the end'",
-    "failed": "stopped_at <> 'the end'",
+    "pre_sql": "has_pre_sql AND (failed_stage IS NULL OR failed_stage NOT IN ('fetch', 'convert'))",
+    "load": "failed_stage IS NULL OR failed_stage IN ('load', 'post_sql')",
+    "imported": "failed_stage IS NULL OR failed_stage = 'post_sql'",
+    "post_sql": "has_post_sql AND (failed_stage IS NULL OR failed_stage = 'post_sql')",
+    "committed": "failed_stage IS NULL",
+    "failed": "failed_stage IS NOT NULL",
 }
 
 
@@ -78,19 +79,15 @@ def error_rows(outcomes: DataFrame, run_id: str) -> DataFrame:
 def entry_events(ledger: DataFrame) -> DataFrame:
     """The stages that each entry went through, numbered from 1 in ``step_no``."""
     reached = ", ".join(f"if({condition}, '{stage}', NULL)" for stage, condition in _EVENTS.items())
-    return (
-        ledger.withColumn("stopped_at", F.coalesce("failed_stage", F.lit("the end")))
-        .selectExpr("*", f"posexplode(array_compact(array({reached}))) AS (n_before, stage)")
-        .selectExpr(
-            "run_id",
-            "if(stage = 'begin', began_at, settled_at) AS logged_at",
-            "name",
-            "file_name",
-            "stage",
-            "if(stage = 'imported', n_records, NULL) AS n_rows",
-            "import_id",
-            "n_before + 1 AS step_no",
-        )
+    return ledger.selectExpr("*", f"posexplode(array_compact(array({reached}))) AS (n_before, stage)").selectExpr(
+        "run_id",
+        "if(stage = 'begin', began_at, settled_at) AS logged_at",
+        "name",
+        "file_name",
+        "stage",
+        "if(stage = 'imported', n_records, NULL) AS n_rows",
+        "import_id",
+        "n_before + 1 AS step_no",
     )
 
 
@@ -105,6 +102,18 @@ def run_event(spark: SparkSession, run_id: str, stage: str, moment: datetime) ->
     )
 
 
+def summary(ledger: DataFrame, run_id: str, ended_at: datetime) -> DataFrame:
+    """The run's notice, with the same figures as its audit and error logs."""
+    return as_notice(
+        ledger.agg(
+            F.lit(run_id).alias("run_id"),
+            stamp(ended_at).alias("ended_at"),
+            F.expr(f"sum(n_records) FILTER (WHERE {_EVENTS['imported']})").alias("n_rows"),
+            F.count("failed_stage").alias("n_errors"),
+        )
+    )
+
+
 def in_sequence(events: DataFrame, first: int) -> DataFrame:
     """Add a ``seq`` that rises with time from ``first`` on. It has gaps, so that tasks need not agree."""
     ordered = events.orderBy("logged_at", F.asc_nulls_last("import_id"), "step_no")

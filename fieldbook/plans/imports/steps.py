@@ -158,6 +158,8 @@ def plain_load_funnel(spark: SparkSession, data_dir: str, folders: SourceFolders
     return stages.agg(F.count("*").alias("n_events"), F.sum("n_rows").alias("n_rows"))
 
 
-def staff_database_append(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "managers") -> DataFrame:
+def staff_database_append(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "managers"
+) -> DataFrame:
     """Try the way to a database with the smallest table: append the staff list and read it back."""
     return copy_to_database(read_table(spark, data_dir, "managers"), url, table)

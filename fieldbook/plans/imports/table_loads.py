@@ -16,10 +16,11 @@ from fieldbook.operators.dedup import first_per_key
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import Delivery, Inbox
 from fieldbook.plans.jobs.load import append_new_jobs, with_job_table
+from fieldbook.plans.jobs.matching import read_price_list
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
 from fieldbook.sources.folders import SourceFolders
-from fieldbook.sources.tables import COLUMNS, read_tables
+from fieldbook.sources.tables import COLUMNS
 from fieldbook.sources.warehouse import Change, Warehouse
 
 
@@ -112,11 +113,11 @@ def export_files_to_jobs(
 
     Returns the jobs that were appended.
     """
-    rate_cards, overrides = read_tables(spark, data_dir, "rate_cards", "match_overrides")
+    prices = read_price_list(spark, data_dir)
 
     def reload(change: Change, delivery: Delivery) -> DataFrame:
         change.replace("job_export", delivery.accepted("job_export"))
-        return append_new_jobs(change, change.table("job_export"), rate_cards, overrides, as_of, lookback_days)
+        return append_new_jobs(change, change.table("job_export"), prices, as_of, lookback_days)
 
     warehouse = with_job_table(spark, data_dir, warehouse)
     return load_table(Inbox.open(spark, data_dir, folders), "job_export", warehouse, as_of, reload)

@@ -22,7 +22,7 @@ LEARN_BEFORE = datetime(2000, 10, 15)
 
 # Ever narrower groups of similar jobs, each with the number of jobs that it needs before its own
 # mean counts as much as the prediction from the wider groups.
-SIMILAR_JOBS = {("pay_band",): 20, ("estimate_band",): 20, ("survey_id",): 4}
+SIMILAR_JOBS = {("pay_band",): 20, ("estimate_band",): 20, ("survey_id",): 4, ("survey_id", "pay_band"): 20}
 
 
 def card_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,10 @@ def review_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     return (
         lookup(jobs, review_minutes(timecards), ["job_id"], "inner")
         .groupBy("survey_id")
-        .agg(F.count("*").alias("n_jobs"), F.percentile_approx("minutes", list(QUANTILES.values()), accuracy).alias("q"))
+        .agg(
+            F.count("*").alias("n_jobs"),
+            F.percentile_approx("minutes", list(QUANTILES.values()), accuracy).alias("q"),
+        )
         .select("survey_id", "n_jobs", *[F.col("q")[index].alias(name) for index, name in enumerate(QUANTILES)])
     )
 
@@ -67,8 +70,11 @@ def _band(value: Column) -> Column:
 
 
 def _job_features(job_export: DataFrame, rate_cards: DataFrame) -> DataFrame:
-    jobs = job_export.groupBy("job_id").agg(F.min("survey_id").alias("survey_id"), _band(F.max("job_pay")).alias("pay_band"))
-    estimates = rate_cards.where("est_minutes > 0").groupBy("survey_id").agg(_band(F.avg("est_minutes")).alias("estimate_band"))
+    jobs = job_export.groupBy("job_id").agg(
+        F.min("survey_id").alias("survey_id"), _band(F.max("job_pay")).alias("pay_band")
+    )
+    estimated = rate_cards.where("est_minutes > 0")
+    estimates = estimated.groupBy("survey_id").agg(_band(F.avg("est_minutes")).alias("estimate_band"))
     return lookup(jobs, estimates, ["survey_id"])
 
 

@@ -50,7 +50,8 @@ def shopper_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("shopper_id").alias("lowest"), F.max("shopper_id").alias("highest"))
         .where("lowest < highest")
     )
-    links = lookup(without_nulls(numbers, "number"), shared, ["number"], "inner").select("shopper_id", "lowest").distinct()
+    sharers = lookup(without_nulls(numbers, "number"), shared, ["number"], "inner")
+    links = sharers.select("shopper_id", "lowest").distinct()
     accounts = with_component(numbers.select("shopper_id").distinct(), "shopper_id", links)
     groups = accounts.groupBy("component").agg(F.min("shopper_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(accounts, groups, ["component"], nulls_match=True).drop("component")

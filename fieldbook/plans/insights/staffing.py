@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import day_of
 from fieldbook.functions.measures import or_zero, worked_minutes
-from fieldbook.operators.joins import broadcast_if_few, lookup, without_nulls
+from fieldbook.operators.joins import lookup, without_nulls
+from fieldbook.operators.tasks import spread
 from fieldbook.plans.scorecard.credits import reviewing_staff
 from fieldbook.runtime import checkpoint, materialize
 from fieldbook.sources.tables import read_tables
@@ -27,26 +28,41 @@ _MEMORY_TIMECARDS = 400
 # The number of recent periods through which the trend of the total workload is drawn.
 _TREND_PERIODS = 6
 
-_PASSES_PER_CHECKPOINT = 2
+# The most factors that are broadcast: about 30 MB as a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+_PAIRS_PER_TASK = 5_000_000
+_PASSES_PER_CHECKPOINT = 4
 
 
 def fit_speed_factors(pairs: DataFrame, n_passes: int) -> DataFrame:
     """Fit minutes per timecard as a manager's ``factor`` times a survey's level, by alternating passes.
 
-    ``pairs`` has the ``n_timecards`` and ``minutes`` of each manager and survey, and is read twice per pass.
+    ``pairs`` has the ``n_timecards`` and ``minutes`` of each manager and survey. While one side is few
+    enough to broadcast, no member of the other has more pairs than that. The pairs are then kept
+    partitioned by the other side, which is refitted without a shuffle.
     """
-    sizes = pairs.agg(*[F.count_distinct(key).alias(key) for key in ("mgr_id", "survey_id")]).first()
-
-    def refit(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        weighted = lookup(pairs, broadcast_if_few(others, sizes[other_key]), [other_key])
+    sides = {"mgr_id": "survey_id", "survey_id": "mgr_id"}
+    sizes = pairs.agg(F.count("*").alias("n_pairs"), *[F.count_distinct(key).alias(key) for key in sides]).first()
+    grouped = {
+        key: spread(pairs, key, at_least=sizes.n_pairs // _PAIRS_PER_TASK).persist()
+        for key, other_key in sides.items()
+        if sizes[other_key] <= MAX_BROADCAST_ROWS
+    }
+
+    def refit(key: str, others: DataFrame) -> DataFrame:
+        on = [sides[key]]
+        weighted = grouped[key].join(F.broadcast(others), on, "left") if key in grouped else lookup(pairs, others, on)
         return weighted.groupBy(key).agg(F.expr("sum(minutes) / sum(n_timecards * factor) AS factor"))
 
     totals = pairs.groupBy("mgr_id").agg(F.sum("n_timecards").alias("n_timecards"), F.sum("minutes").alias("minutes"))
     factors = totals.select("mgr_id", F.lit(1.0).alias("factor"))
-    for number in range(1, n_passes + 1):
-        factors = refit("mgr_id", "survey_id", refit("survey_id", "mgr_id", factors))
-        if number % _PASSES_PER_CHECKPOINT == 0:
+    for n_left in reversed(range(n_passes)):
+        factors = refit("mgr_id", refit("survey_id", factors))
+        if n_left % _PASSES_PER_CHECKPOINT == 0:
             factors = checkpoint(factors)
+    for cached in grouped.values():
+        cached.unpersist()
     return totals.join(factors, "mgr_id")
 
 

@@ -16,9 +16,9 @@ from fieldbook.functions.clock import day_of, stamp
 from fieldbook.functions.text import folded
 from fieldbook.operators.joins import without_nulls
 from fieldbook.plans.jobs.load import guard_cutoff, one_row_per_job
-from fieldbook.plans.jobs.matching import with_prices
+from fieldbook.plans.jobs.matching import read_price_list, with_prices
 from fieldbook.settings import LOOKBACK_DAYS
-from fieldbook.sources.tables import EXPORT_COLUMNS, read_table, read_tables, schema_of
+from fieldbook.sources.tables import EXPORT_COLUMNS, read_table, schema_of
 from fieldbook.sources.warehouse import Warehouse
 
 REBUILT_JOB_TABLE = "rebuilt_jobs"
@@ -64,7 +64,7 @@ def job_load_backfill(
     spark: SparkSession,
     data_dir: str,
     lookback_days: int = LOOKBACK_DAYS,
-    exports_per_step: int = 6,
+    exports_per_step: int = 13,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rebuild the job table as if the job load had run on the day of every archived export.
@@ -72,7 +72,7 @@ def job_load_backfill(
     Each step stores its rows together with how far it got, so a run that was stopped goes on from
     there, and a later run loads only newer exports.
     """
-    archive, rate_cards, overrides = read_tables(spark, data_dir, "export_archive", "rate_cards", "match_overrides")
+    archive, prices = read_table(spark, data_dir, "export_archive"), read_price_list(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
     with warehouse.change() as change:
         change.create(REBUILT_JOB_TABLE, StructType.fromDDL(f"exported_at timestamp_ntz, {schema_of('loaded_jobs')}"))
@@ -81,7 +81,7 @@ def job_load_backfill(
     for start in range(0, len(pending), exports_per_step):
         step = pending[start : start + exports_per_step]
         exports = archive.where(F.col("exported_at").between(stamp(step[0]), stamp(step[-1])))
-        offered = one_row_per_job(with_prices(exports, rate_cards, overrides), within=["exported_at"])
+        offered = one_row_per_job(with_prices(exports, prices), within=["exported_at"])
         with warehouse.change() as change:
             change.append(REBUILT_JOB_TABLE, replay_loads(offered, change.table(REBUILT_JOB_TABLE), lookback_days))
             change.marks[_BACKFILL_MARK] = step[-1].isoformat()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.measures import any_differs, or_zero, wave_or_none
+from fieldbook.functions.measures import any_differs, or_zero
 from fieldbook.operators.joins import having_key, lookup, union_all, without_nulls
 from fieldbook.plans.jobs.load import LOAD_TABLES
-from fieldbook.plans.jobs.matching import WAVE_KEY, with_card
+from fieldbook.plans.jobs.matching import COMPARED_WAVE, WAVE_KEY, price_list, with_prices
 from fieldbook.sources.tables import FEE_SOURCES, read_table, read_tables
 
 # The columns in which an export row must equal an override of each scope.
@@ -21,7 +21,7 @@ def rate_card_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     waves = job_export.groupBy(*WAVE_KEY).agg(
         F.count("*").alias("n_rows"), F.count_distinct("job_id").alias("n_jobs"), F.min("due_date").alias("first_due")
     )
-    gaps = with_card(waves, rate_cards, overrides).where("card_id IS NULL")
+    gaps = with_prices(waves, price_list(rate_cards, overrides)).where("card_id IS NULL")
     survey = ["client_id", "survey_id"]
     reason = (
         F.when(F.isnull("client_id") | F.isnull("survey_id"), "missing_key")
@@ -35,7 +35,7 @@ def shadowed_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that lose their wave to a card with a lower id, and whether that changes the fees."""
     rate_cards = read_table(spark, data_dir, "rate_cards")
     fees = FEE_SOURCES.values()
-    cards = without_nulls(rate_cards, "client_id", "survey_id").withColumn("wave_id", wave_or_none())
+    cards = without_nulls(rate_cards, "client_id", "survey_id").withColumn("wave_id", F.expr(COMPARED_WAVE))
     contested = (
         cards.groupBy(*WAVE_KEY)
         .agg(F.min(F.struct("card_id", *fees)).alias("winner"), F.count("*").alias("n_cards"))
@@ -57,7 +57,7 @@ def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each override: whether it can apply, the export rows it covers, and those that get its card."""
     job_export, rate_cards, overrides = read_tables(spark, data_dir, *LOAD_TABLES)
     waves = having_key(job_export, overrides, ["client_id"]).groupBy(*WAVE_KEY).count()
-    outcomes = with_card(waves, rate_cards, overrides).withColumnRenamed("card_id", "winner")
+    outcomes = with_prices(waves, price_list(rate_cards, overrides)).withColumnRenamed("card_id", "winner")
     cards = rate_cards.select("card_id", F.struct("client_id", "survey_id").alias("card"))
     state = (
         F.when(F.isnull("card"), "no_card")

@@ -106,10 +106,12 @@ def profile(table: DataFrame) -> DataFrame:
             count(*) - count({column}) AS n_null,
             bigint({f"count_if({column} = '')" if is_text else "NULL"}) AS n_empty,
             bigint({f"max(length({column}))" if is_text else "NULL"}) AS max_length,
-            theta_sketch_estimate(theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})) AS n_distinct
+            theta_sketch_estimate(theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS}))
+                AS n_distinct
         )""")
 
-    return table.agg(F.array(*[figures(*column) for column in table.dtypes]).alias("columns")).select(F.inline("columns"))
+    measured = table.agg(F.array(*[figures(*column) for column in table.dtypes]).alias("columns"))
+    return measured.select(F.inline("columns"))
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import lacking_key, union_all, without_nulls
-from fieldbook.plans.jobs.matching import with_prices
-from fieldbook.runtime import run_together
+from fieldbook.plans.jobs.matching import price_list, read_price_list, with_prices
+from fieldbook.runtime import materialize, run_together
 from fieldbook.settings import AS_OF, CONTACT_WIDTHS, LOOKBACK_DAYS
-from fieldbook.sources.tables import EXPORT_COLUMNS, JOB_COLUMNS, read_tables
+from fieldbook.sources.tables import EXPORT_COLUMNS, JOB_COLUMNS, read_table
 from fieldbook.sources.warehouse import Change, Warehouse
 
 JOB_TABLE = "loaded_jobs"
@@ -62,21 +62,21 @@ def one_row_per_job(priced: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def append_new_jobs(
-    change: Change,
-    job_export: DataFrame,
-    rate_cards: DataFrame,
-    overrides: DataFrame,
-    as_of: datetime,
-    lookback_days: int | None = LOOKBACK_DAYS,
+    change: Change, job_export: DataFrame, prices: DataFrame, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Run the job load as part of a change, and return the rows that it appends."""
-    priced = with_prices(job_export, rate_cards, overrides)
-    return change.append(JOB_TABLE, one_row_per_job(not_yet_held(priced, change.table(JOB_TABLE), as_of, lookback_days)))
+    """Run the job load as part of a change, and return the rows that it appends.
+
+    The guard is written after the pricing, but Spark moves it in front, so only the few new rows
+    take part in the later shuffles.
+    """
+    new_rows = not_yet_held(with_prices(job_export, prices), change.table(JOB_TABLE), as_of, lookback_days)
+    return change.append(JOB_TABLE, one_row_per_job(new_rows))
 
 
 def load_stored_export(change: Change, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """:func:`append_new_jobs` with the export, cards and overrides that the change itself sees."""
-    return append_new_jobs(change, *map(change.table, LOAD_TABLES), as_of, lookback_days)
+    job_export, rate_cards, overrides = map(change.table, LOAD_TABLES)
+    return append_new_jobs(change, job_export, price_list(rate_cards, overrides), as_of, lookback_days)
 
 
 def with_job_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
@@ -92,8 +92,9 @@ def load_new_jobs(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Append the export's new jobs to the job table, all or none, and return them."""
+    job_export, prices = read_table(spark, data_dir, "job_export"), read_price_list(spark, data_dir)
     with with_job_table(spark, data_dir, warehouse).change() as change:
-        return append_new_jobs(change, *read_tables(spark, data_dir, *LOAD_TABLES), as_of, lookback_days)
+        return append_new_jobs(change, job_export, prices, as_of, lookback_days)
 
 
 def job_load_exactly_once(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -101,12 +102,12 @@ def job_load_exactly_once(spark: SparkSession, data_dir: str, warehouse: Warehou
 
     Export rows without a job id could never be recognised again, so they go to a side table.
     """
-    job_export, rate_cards, overrides = read_tables(spark, data_dir, *LOAD_TABLES)
+    job_export, prices = read_table(spark, data_dir, "job_export"), read_price_list(spark, data_dir)
     identified = without_nulls(job_export, "job_id")
     with with_job_table(spark, data_dir, warehouse).change() as change:
         appended, _ = run_together(
             spark,
-            lambda: append_new_jobs(change, identified, rate_cards, overrides, AS_OF, lookback_days=None),
+            lambda: append_new_jobs(change, identified, prices, AS_OF, lookback_days=None),
             lambda: change.replace(UNIDENTIFIED_EXPORT_TABLE, job_export.where("job_id IS NULL")),
         )
         return appended
@@ -117,11 +118,12 @@ def job_load_rerun(
 ) -> DataFrame:
     """Rehearse a retry on a copy: how often each exported job is stored before and after two loads."""
     warehouse = with_job_table(spark, data_dir, None)
-    job_export, rate_cards, overrides = read_tables(spark, data_dir, *LOAD_TABLES)
+    job_export = read_table(spark, data_dir, "job_export")
+    prices = materialize(read_price_list(spark, data_dir), "prices")
     states = {"exported": job_export, "stored_before": warehouse.table(JOB_TABLE)}
     for state in ("stored_after_first", "stored_after_second"):
         with warehouse.change() as change:
-            append_new_jobs(change, job_export, rate_cards, overrides, as_of, lookback_days)
+            append_new_jobs(change, job_export, prices, as_of, lookback_days)
         states[state] = warehouse.table(JOB_TABLE)
     sightings = union_all(rows.select("job_id", F.lit(1).alias(state)) for state, rows in states.items())
     counts = sightings.groupBy("job_id").agg(*[F.count(state).alias(state) for state in states])

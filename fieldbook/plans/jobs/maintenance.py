@@ -9,9 +9,9 @@ from fieldbook.functions.measures import any_differs
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import lacking_key, lookup, union_all, without_nulls
 from fieldbook.plans.jobs.load import JOB_TABLE, with_cut_contacts, with_job_table
-from fieldbook.plans.jobs.matching import WAVE_KEY, with_prices
+from fieldbook.plans.jobs.matching import WAVE_KEY, read_price_list, with_prices
 from fieldbook.runtime import run_together
-from fieldbook.sources.tables import FEE_SOURCES, read_table, read_tables
+from fieldbook.sources.tables import FEE_SOURCES, read_table
 from fieldbook.sources.warehouse import Warehouse
 
 UNIDENTIFIED_JOB_TABLE = "jobs_without_id"
@@ -53,11 +53,11 @@ def jobs_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def reprice_unmatched_jobs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give the stored jobs that have no rate card the one that matches today, and return those rows."""
-    rate_cards, overrides = read_tables(spark, data_dir, "rate_cards", "match_overrides")
     with with_job_table(spark, data_dir, warehouse).change() as change:
         stored = change.table(JOB_TABLE)
-        unpriced = stored.where("card_id IS NULL").withColumn("old", F.struct(*FEE_SOURCES)).drop("card_id", *FEE_SOURCES)
-        retried = with_prices(unpriced, rate_cards, overrides).withColumns(
+        without_card = stored.where("card_id IS NULL")
+        unpriced = without_card.withColumn("old", F.struct(*FEE_SOURCES)).drop("card_id", *FEE_SOURCES)
+        retried = with_prices(unpriced, read_price_list(spark, data_dir)).withColumns(
             {fee: F.expr(f"if(card_id IS NULL, old.{fee}, {fee})") for fee in FEE_SOURCES}
             | {"repriced": F.col("card_id").isNotNull()}
         )

@@ -18,79 +18,84 @@ runs on the distinct waves, not on the jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.measures import wave_or_none
 from fieldbook.operators.joins import lookup, union_all
+from fieldbook.settings import NO_WAVE
 from fieldbook.sources.tables import FEE_SOURCES, read_tables
 
 WAVE_KEY = ["client_id", "survey_id", "wave_id"]
-RULES = ("by_wave", "by_only_card", "by_wave_override", "by_client_override")
+COMPARED_WAVE = f"coalesce(wave_id, {NO_WAVE})"
+
+# The client, survey and wave that each rule compares. What a rule ignores is 0 on both sides.
+RULES = {
+    "by_wave": ("client_id", "survey_id", COMPARED_WAVE),
+    "by_only_card": ("client_id", "survey_id", "0L"),
+    "by_wave_override": ("client_id", "survey_id", "wave_id"),
+    "by_client_override": ("client_id", "0L", "0L"),
+}
 
 _OFFER_KEY = ["rule", "rule_client", "rule_survey", "rule_wave"]
 
 
-def _offer_key(rule: str) -> list[Column]:
-    """What a rule compares. Parts that it ignores are 0 on both sides."""
-    survey, wave = {
-        "by_wave": (F.col("survey_id"), wave_or_none()),
-        "by_only_card": (F.col("survey_id"), F.lit(0)),
-        "by_wave_override": (F.col("survey_id"), F.col("wave_id")),
-        "by_client_override": (F.lit(0), F.lit(0)),
-    }[rule]
-    return [part.alias(name) for name, part in zip(_OFFER_KEY, (F.lit(rule), F.col("client_id"), survey, wave))]
+def _offer_key(rule: str) -> list[str]:
+    return [f"{part} AS {name}" for name, part in zip(_OFFER_KEY, (f"'{rule}'", *RULES[rule]))]
+
+
+def priced_cards(rate_cards: DataFrame) -> DataFrame:
+    """Each card's keys and its ``price``: its id and its fees under their names in the job table.
+
+    Prices compare by the id, which comes first, so the lowest price is that of the winning card.
+    """
+    fees = ", ".join(f"{source} AS {fee}" for fee, source in FEE_SOURCES.items())
+    return rate_cards.selectExpr("card_id", *WAVE_KEY, f"struct(card_id, {fees}) AS price")
 
 
 def only_cards(rate_cards: DataFrame) -> DataFrame:
-    """The clients' surveys that have exactly one card, with its id."""
-    surveys = rate_cards.groupBy("client_id", "survey_id").agg(F.min("card_id").alias("card_id"), F.count("*").alias("n"))
-    return surveys.where("n = 1").drop("n")
+    """The clients' surveys that have exactly one card, with its ``price``."""
+    surveys = priced_cards(rate_cards).groupBy("client_id", "survey_id")
+    return surveys.agg(F.min("price").alias("price"), F.count("*").alias("n")).where("n = 1").drop("n")
 
 
 def card_offers(rate_cards: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Every ``card_id`` that a ``rule`` offers, under the key of the jobs that it is offered to."""
-    own_card = ["card_id", "client_id", "survey_id"]
+    """Every ``price`` that a ``rule`` offers, under the key of the jobs that it is offered to."""
+    cards, own_card = priced_cards(rate_cards), ["card_id", "client_id", "survey_id"]
     offered = {
-        "by_wave": rate_cards,
+        "by_wave": cards,
         "by_only_card": only_cards(rate_cards),
-        "by_wave_override": overrides.where("scope = 'wave'").join(rate_cards.select(*own_card), own_card),
-        "by_client_override": overrides.where("scope = 'client'").join(rate_cards.select("card_id"), "card_id"),
+        "by_wave_override": overrides.where("scope = 'wave'").join(cards.drop("wave_id"), own_card),
+        "by_client_override": overrides.where("scope = 'client'").join(cards.drop(*WAVE_KEY), "card_id"),
     }
-    return union_all(cards.select(*_offer_key(rule), "card_id") for rule, cards in offered.items())
-
-
-def _offers_to_waves(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    keys = F.inline(F.array(*[F.struct(*_offer_key(rule)) for rule in RULES]))
-    return lookup(rows.select(*WAVE_KEY).distinct().select(*WAVE_KEY, keys), offers, _OFFER_KEY, "inner")
+    return union_all(rows.selectExpr(*_offer_key(rule), "price") for rule, rows in offered.items())
 
 
-def with_candidates(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each row once per card on offer, with a flag per rule; or once with a null ``card_id``."""
-    flags = [F.bool_or(F.col("rule") == rule).alias(rule) for rule in RULES]
-    candidates = _offers_to_waves(rows, offers).groupBy(*WAVE_KEY, "card_id").agg(*flags)
-    return lookup(rows, candidates, WAVE_KEY, nulls_match=True).fillna(False, RULES)
+def price_list(rate_cards: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The lowest offer under each key: all that pricing needs to know of the cards and overrides."""
+    return card_offers(rate_cards, overrides).groupBy(*_OFFER_KEY).agg(F.min("price").alias("price"))
 
 
-def _winning_cards(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    lowest = F.min("card_id").alias("card_id")
-    return _offers_to_waves(rows, offers.groupBy(*_OFFER_KEY).agg(lowest)).groupBy(*WAVE_KEY).agg(lowest)
+def read_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    return price_list(*read_tables(spark, folder, "rate_cards", "match_overrides"))
 
 
-def with_card(rows: DataFrame, rate_cards: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Add the ``card_id`` that prices each row, null if no rule offers one."""
-    return lookup(rows, _winning_cards(rows, card_offers(rate_cards, overrides)), WAVE_KEY, nulls_match=True)
+def _offers_to_waves(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    keys = ", ".join(f"struct({', '.join(_offer_key(rule))})" for rule in RULES)
+    waves = rows.select(*WAVE_KEY).distinct()
+    return lookup(waves.selectExpr("*", f"inline(array({keys}))"), offers, _OFFER_KEY, "inner")
 
 
-def agreed_fees(rate_cards: DataFrame) -> DataFrame:
-    """Each card's fees under their names in the job table."""
-    return rate_cards.selectExpr("card_id", *[f"{source} AS {fee}" for fee, source in FEE_SOURCES.items()])
+def with_candidates(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each row once per card on offer, with a flag per rule; or once with a null ``card_id``."""
+    flags = [F.expr(f"bool_or(rule = '{rule}') AS {rule}") for rule in RULES]
+    candidates = _offers_to_waves(rows, offers).groupBy(*WAVE_KEY, "price.card_id").agg(*flags)
+    return lookup(rows, candidates, WAVE_KEY, nulls_match=True).fillna(False, list(RULES))
 
 
-def with_prices(rows: DataFrame, rate_cards: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Like :func:`with_card`, with the card's :func:`agreed_fees`."""
-    prices = lookup(_winning_cards(rows, card_offers(rate_cards, overrides)), agreed_fees(rate_cards), ["card_id"])
-    return lookup(rows, prices, WAVE_KEY, nulls_match=True)
+def with_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``card_id`` and fees that a :func:`price_list` gives each row, all null if it offers none."""
+    winners = _offers_to_waves(rows, prices).groupBy(*WAVE_KEY).agg(F.min("price").alias("price"))
+    return lookup(rows, winners.select(*WAVE_KEY, "price.*"), WAVE_KEY, nulls_match=True)
 
 
 def card_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ _SAME_WAVE = " AND ".join(f"m.{key} IS NOT DISTINCT FROM j.{key}" for key in ("c
 
 
 def _with_best_card(jobs: str) -> str:
-    return f"SELECT j.*, (SELECT min(m.card_id) FROM ({_matches(jobs)}) m WHERE {_SAME_WAVE}) AS best_card FROM {jobs} j"
+    return f"""
+SELECT j.*, (SELECT min(m.card_id) FROM ({_matches(jobs)}) m WHERE {_SAME_WAVE}) AS best_card FROM {jobs} j"""
 
 
 def _job_rows(jobs: str, within: str = "") -> str:

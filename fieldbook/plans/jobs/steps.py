@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import day_of
-from fieldbook.functions.measures import wave_or_none
 from fieldbook.plans.jobs import load, matching
 from fieldbook.plans.jobs.matching import WAVE_KEY
 from fieldbook.settings import AS_OF, CONTACT_WIDTHS
@@ -18,17 +17,19 @@ from fieldbook.sources.warehouse import Warehouse
 
 def card_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fees that each card gives to a stored job."""
-    return matching.agreed_fees(read_table(spark, data_dir, "rate_cards"))
+    return matching.priced_cards(read_table(spark, data_dir, "rate_cards")).select("price.*")
 
 
 def card_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's wave as it was entered and as it is compared."""
-    return read_table(spark, data_dir, "rate_cards").select("card_id", "wave_id", wave_or_none().alias("compared_wave"))
+    rate_cards = read_table(spark, data_dir, "rate_cards")
+    return rate_cards.selectExpr("card_id", "wave_id", f"{matching.COMPARED_WAVE} AS compared_wave")
 
 
 def single_card_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients' surveys whose only card prices all their waves."""
-    return matching.only_cards(read_table(spark, data_dir, "rate_cards"))
+    surveys = matching.only_cards(read_table(spark, data_dir, "rate_cards"))
+    return surveys.select("client_id", "survey_id", "price.card_id")
 
 
 def _offered(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
@@ -63,7 +64,8 @@ def offered_by_client_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.one_row_per_job(matching.with_prices(*read_tables(spark, data_dir, *load.LOAD_TABLES)))
+    job_export, prices = read_table(spark, data_dir, "job_export"), matching.read_price_list(spark, data_dir)
+    return load.one_row_per_job(matching.with_prices(job_export, prices))
 
 
 def chosen_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,17 @@ def error_line() -> Column:
     )
 
 
+def as_notice(runs: DataFrame) -> DataFrame:
+    """Word runs, given when they ``ended_at``, their ``n_rows`` and their ``n_errors``, where null is none."""
+    return runs.select(
+        "run_id",
+        F.concat(F.lit(SUBJECT_PREFIX), F.date_format(day_of("ended_at"), SUBJECT_DATE_FORMAT)).alias("subject"),
+        or_zero("n_rows").alias("rows_imported"),
+        or_zero("n_errors").alias("n_errors"),
+        F.when(F.col("n_errors") > 0, FINISHED_WITH_ERRORS).otherwise(FINISHED).alias("headline"),
+    )
+
+
 def run_totals(audit: DataFrame, errors: DataFrame) -> DataFrame:
     """Each finished run's dated ``subject``, ``rows_imported``, ``n_errors`` and ``headline``."""
     runs = (
@@ -53,17 +64,8 @@ def run_totals(audit: DataFrame, errors: DataFrame) -> DataFrame:
             F.expr("sum(n_rows) FILTER (WHERE stage = 'imported')").alias("n_rows"),
         )
     )
-    return (
-        without_nulls(runs, "ended_at")
-        .join(errors.groupBy("run_id").count(), "run_id", "left")
-        .select(
-            "run_id",
-            F.concat(F.lit(SUBJECT_PREFIX), F.date_format(day_of("ended_at"), SUBJECT_DATE_FORMAT)).alias("subject"),
-            or_zero("n_rows").alias("rows_imported"),
-            or_zero("count").alias("n_errors"),
-            F.when(F.col("count") > 0, FINISHED_WITH_ERRORS).otherwise(FINISHED).alias("headline"),
-        )
-    )
+    failures = errors.groupBy("run_id").agg(F.count("*").alias("n_errors"))
+    return as_notice(without_nulls(runs, "ended_at").join(failures, "run_id", "left"))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

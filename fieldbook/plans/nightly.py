@@ -33,7 +33,8 @@ def nightly_run(
     nothing. Tables that the warehouse lacks start as copies of those in ``data_dir``. A stage is
     recorded together with its rows, so starting the same night again does only what is left.
     """
-    warehouse = (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, JOB_TABLE, *LOAD_TABLES, *SCORECARD_TABLES)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.with_copies(data_dir, JOB_TABLE, *LOAD_TABLES, *SCORECARD_TABLES)
     run = ImportRun(warehouse, run_id_of("night", as_of), as_of)
 
     def publish_scorecard(change: Change) -> None:

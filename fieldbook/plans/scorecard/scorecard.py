@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.measures import or_zero, time_ratio, time_variance
+from fieldbook.functions.measures import or_zero, time_ratio, time_variance, whole_time_ratio
 from fieldbook.functions.periods import error_periods, work_periods
 from fieldbook.operators.ranking import with_ranks
 from fieldbook.plans.scorecard.credits import SCORECARD_TABLES, credited_jobs, reviewing_staff
@@ -33,25 +33,35 @@ class CostRates:
     per_hour: Decimal = Decimal("18.00")
 
 
+@dataclass(frozen=True)
+class ScorecardRules:
+    """What may differ from one office's scorecard to another's. Without rates the costs stay null."""
+
+    quality_survey_id: int = QUALITY_SURVEY_ID
+    first_weekday: int = calendar.SUNDAY
+    whole_ratios: bool = False
+    cost_rates: CostRates | None = None
+
+
 def staff_measures(
     managers: DataFrame,
     timecards: DataFrame,
     job_export: DataFrame,
     rate_cards: DataFrame,
     as_of: datetime,
-    quality_survey_id: int = QUALITY_SURVEY_ID,
-    first_weekday: int = calendar.SUNDAY,
+    rules: ScorecardRules = ScorecardRules(),
 ) -> DataFrame:
     """Every reviewer with their errors, credits and minutes, and how the minutes compare with estimates."""
-    periods = work_periods(as_of, first_weekday)
+    periods = work_periods(as_of, rules.first_weekday)
+    ratio = whole_time_ratio if rules.whole_ratios else time_ratio
     comparisons = {
         f"{measure}_{name}": compare(f"minutes_{name}", f"est_minutes_{name}")
-        for measure, compare in (("variance", time_variance), ("ratio", time_ratio))
+        for measure, compare in (("variance", time_variance), ("ratio", ratio))
         for name in periods
     }
     return (
         reviewing_staff(managers)
-        .join(error_totals(job_export, as_of, quality_survey_id), "mgr_id", "left")
+        .join(error_totals(job_export, as_of, rules.quality_survey_id), "mgr_id", "left")
         .join(credit_totals(credited_jobs(timecards, job_export, rate_cards), periods), "mgr_id", "left")
         .join(minute_totals(timecards, periods), "mgr_id", "left")
         .withColumns(comparisons)
@@ -69,21 +79,17 @@ def build_scorecard(
     job_export: DataFrame,
     rate_cards: DataFrame,
     as_of: datetime,
-    *,
-    quality_survey_id: int = QUALITY_SURVEY_ID,
-    first_weekday: int = calendar.SUNDAY,
-    cost_rates: CostRates | None = None,
+    rules: ScorecardRules = ScorecardRules(),
 ) -> DataFrame:
     """The 38 columns of the scorecard as of a clock, which sets the periods but hides no rows.
 
-    A reviewer without errors, credits or timecards has null in those measures, and null ranks
-    first. The cost columns are null unless ``cost_rates`` are given.
+    A reviewer without errors, credits or timecards has null in those measures, and null ranks first.
     """
-    periods = work_periods(as_of, first_weekday)
-    measures = staff_measures(managers, timecards, job_export, rate_cards, as_of, quality_survey_id, first_weekday)
+    periods = work_periods(as_of, rules.first_weekday)
+    measures = staff_measures(managers, timecards, job_export, rate_cards, as_of, rules)
     ranks = {"error_rank": "errors_ytd"} | {f"rank_{name}": f"ratio_{name}" for name in periods}
-    if cost_rates:
-        measures = _with_costs(measures, cost_rates)
+    if rules.cost_rates:
+        measures = _with_costs(measures, rules.cost_rates)
         ranks["total_rank"] = "total_cost"
     else:
         measures = without_costs(measures)
@@ -118,7 +124,7 @@ def reviewer_scorecard(
 ) -> DataFrame:
     """Publish the scorecard as a view of the session, and return it."""
     tables = read_tables(spark, data_dir, *SCORECARD_TABLES)
-    build_scorecard(*tables, as_of, quality_survey_id=quality_survey_id).createOrReplaceTempView(view)
+    build_scorecard(*tables, as_of, ScorecardRules(quality_survey_id)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -130,4 +136,4 @@ def reviewer_cost_ranking(
     Errors cost a flat rate each. Productivity cost is the pay for the scorecard's year-to-date
     minutes beyond their estimate, and is negative for a reviewer who beat it. Missing measures add 0.
     """
-    return build_scorecard(*read_tables(spark, data_dir, *SCORECARD_TABLES), as_of, cost_rates=rates)
+    return build_scorecard(*read_tables(spark, data_dir, *SCORECARD_TABLES), as_of, ScorecardRules(cost_rates=rates))

@@ -245,7 +245,9 @@ MANAGER_ERROR_COUNTS_SQL = f"SELECT * EXCLUDE (days_since_error) FROM ({_ERRORS}
 MANAGER_ERROR_RECENCY_SQL = f"SELECT mgr_id, days_since_error FROM ({_ERRORS})"
 
 UNRANKED_SCORECARD_SQL = f"""
-SELECT * EXCLUDE (error_rank, {_each("rank_{p}")}, error_cost, productivity_cost, total_cost, total_rank)
+SELECT mgr_id, first_name, last_name, {_each("errors_{p}", _ERROR_PERIODS)}, days_since_error,
+       {_each("finished_{p}")}, {_each("est_minutes_{p}")}, {_each("minutes_{p}")},
+       {_each("variance_{p}")}, {_each("ratio_{p}")}
 FROM ({REVIEWER_SCORECARD_SQL})"""
 
 REVIEWER_VARIANCES_SQL = f"SELECT mgr_id, {_each('variance_{p}')} FROM ({REVIEWER_SCORECARD_SQL})"

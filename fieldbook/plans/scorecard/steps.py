@@ -209,7 +209,8 @@ def manager_error_recency(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def unranked_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every reviewer's measures, with null wherever there was nothing to measure."""
-    return measures.estimates_as_doubles(staff_measures(*read_tables(spark, data_dir, *credits.SCORECARD_TABLES), as_of))
+    tables = read_tables(spark, data_dir, *credits.SCORECARD_TABLES)
+    return measures.estimates_as_doubles(staff_measures(*tables, as_of))
 
 
 def reviewer_variances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -22,7 +22,7 @@ def daily_coverage(timecards: DataFrame) -> DataFrame:
         without_nulls(timecards, "mgr_id")
         .select("mgr_id", tick("in_stamp", "1 SECOND").alias("opens"), tick("out_stamp", "1 SECOND").alias("closes"))
         .where("closes > opens")
-        .withColumn("day", F.expr(f"explode(sequence(opens div {SECONDS_PER_DAY}, (closes - 1) div {SECONDS_PER_DAY}))"))
+        .selectExpr("*", f"explode(sequence(opens div {SECONDS_PER_DAY}, (closes - 1) div {SECONDS_PER_DAY})) AS day")
     )
     midnight = F.col("day") * SECONDS_PER_DAY
     opening = F.struct(F.greatest("opens", midnight).alias("second"), F.lit(1).alias("step"))

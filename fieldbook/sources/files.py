@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.functions.measures import or_zero
 from fieldbook.operators.tasks import flat_map, run_for_effect, spread
 from fieldbook.runtime import checkpoint, scratch_folder, ship_with_tasks
 from fieldbook.sources.cell_formats import displayed
@@ -28,9 +29,11 @@ ship_with_tasks(__name__)
 
 # In bytes of CSV: a task's share, what it costs to open a file, and to read a byte of a workbook.
 _TASK_COST = 64 << 20
-_OPEN_COST = 64 << 10
+_OPEN_COST = 8 << 10
 _WORKBOOK_COST = 20
 
+_SMALLEST_USEFUL_PART = 4 << 20
+
 _FILE = "import_id bigint, target_table string, reader string, is_remote boolean, source_path string"
 _ROW = "cells array<string>, sheet_name string, row_no int, problem string, detail string"
 
@@ -39,7 +42,7 @@ _ROW = "cells array<string>, sheet_name string, row_no int, problem string, deta
 class ReadOptions:
     """How files are read.
 
-    A CSV file is cut into parts of about ``part_bytes``. With ``as_displayed`` a workbook's cells have
+    A CSV file is cut into parts of at most about ``part_bytes``. With ``as_displayed`` a workbook's cells have
     their formats applied. With ``legacy_workbooks`` binary xls files are read rather than rejected.
     """
 
@@ -58,7 +61,7 @@ def lay_out(landing_files: DataFrame, location: str | None = None) -> SourceFold
             file.write(content)
         yield (path,)
 
-    run_for_effect(flat_map(landing_files.select("path", "content"), write, "path string"))
+    run_for_effect(flat_map(spread(landing_files.select("path", "content"), "path"), write, "path string"))
     return folders
 
 
@@ -111,13 +114,17 @@ def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) ->
     """The ranges of bytes to read, spread over as many tasks as their total size calls for."""
     files = checkpoint(locate(entries, folders))
     is_csv = F.col("reader") == "csv"
-    is_large = (is_csv & (F.col("n_bytes") > options.part_bytes)).eqNullSafe(True) & F.lit(not options.headers_only)
     cost = F.col("n_bytes") * F.when(is_csv, 1).otherwise(_WORKBOOK_COST) + _OPEN_COST
-    total_cost, any_large = files.agg(F.sum(cost), F.bool_or(is_large)).first()
-    n_tasks = math.ceil((total_cost or 0) / _TASK_COST)
-    parts = files.where(~is_large).withColumns({"part": F.lit(0).cast("bigint"), "part_end": F.col("n_bytes")})
-    if any_large:
-        parts = parts.unionByName(split_at_rows(files.where(is_large), folders, options.part_bytes, n_tasks))
+    divisible_bytes = or_zero(F.when(is_csv & F.lit(not options.headers_only), F.col("n_bytes")))
+    total_cost, largest = files.agg(or_zero(F.sum(cost)), or_zero(F.max(divisible_bytes))).first()
+    n_tasks = math.ceil(total_cost / _TASK_COST)
+    share_of_core = total_cost // entries.sparkSession.sparkContext.defaultParallelism
+    part_bytes = min(options.part_bytes, max(_SMALLEST_USEFUL_PART, share_of_core // 2))
+    parts = files.where(divisible_bytes <= part_bytes).selectExpr("*", "0L AS part", "n_bytes AS part_end")
+    if largest > part_bytes:
+        large = files.where(divisible_bytes > part_bytes)
+        parts = parts.unionByName(split_at_rows(large, folders, part_bytes, n_tasks))
+    # Sorted by target, the staged rows let a reader of one target skip the pages of the others.
     return spread(parts.drop("n_bytes"), at_least=n_tasks).sortWithinPartitions("target_table", "import_id", "part")
 
 

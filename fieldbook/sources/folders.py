@@ -28,7 +28,8 @@ _MAX_NAME_BYTES = 255
 def stays_inside(path: str) -> bool:
     """Whether ``path`` is a plain relative path, which cannot lead out of a folder."""
     names = path.split("/")
-    return "\0" not in path and all(name not in ("", ".", "..") and len(name.encode()) <= _MAX_NAME_BYTES for name in names)
+    is_possible = "\0" not in path and all(len(name.encode()) <= _MAX_NAME_BYTES for name in names)
+    return is_possible and {"", ".", ".."}.isdisjoint(names)
 
 
 class Folder:
@@ -36,7 +37,7 @@ class Folder:
 
     def __init__(self, location: str):
         self.location = str(location)
-        if re.match(r"(?!file:)\w+://", self.location):
+        if re.match(r"(?!file:)[\w+]+://", self.location):
             self._files, self._base = FileSystem.from_uri(re.sub(r"\As3a://", "s3://", self.location))
         else:
             self._files, self._base = LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:(//)?", "", self.location))

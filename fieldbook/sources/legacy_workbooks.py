@@ -98,7 +98,10 @@ class _Record:
         units = b""
         while True:
             missing, piece = 2 * length - len(units), self._pieces[-1]
-            units += piece.read(missing) if flags & 1 else piece.read(missing // 2).decode("latin-1").encode("utf-16-le")
+            if flags & 1:
+                units += piece.read(missing)
+            else:
+                units += piece.read(missing // 2).decode("latin-1").encode("utf-16-le")
             if len(units) == 2 * length:
                 self.read(f"{extras}x")
                 return units.decode("utf-16-le", "replace")

@@ -6,8 +6,8 @@ Spark SQL expressions over that array, so they run in the JVM.
 
 from __future__ import annotations
 
-import itertools
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -105,17 +105,11 @@ class Target:
 
 def read_targets(target_columns: DataFrame) -> dict[str, Target]:
     """The targets by name. Their definitions are schemas, not data, and do not grow with the tables."""
-    rows = sorted(target_columns.collect(), key=lambda row: (row.table_name, row.ordinal))
-    return {
-        name: Target(
-            name,
-            tuple(
-                TargetColumn(ordinal, row.column_name, row.data_type, row.max_length, row.is_nullable, row.default_value)
-                for ordinal, row in enumerate(columns, 1)
-            ),
-        )
-        for name, columns in itertools.groupby(rows, lambda row: row.table_name)
-    }
+    columns = defaultdict(list)
+    for row in sorted(target_columns.collect(), key=lambda row: (row.table_name, row.ordinal)):
+        rules = (row.data_type, row.max_length, row.is_nullable, row.default_value)
+        columns[row.table_name].append(TargetColumn(len(columns[row.table_name]) + 1, row.column_name, *rules))
+    return {name: Target(name, tuple(own)) for name, own in columns.items()}
 
 
 def per_target(targets: dict[str, Target], expression: Callable[[Target], str], data_type: str) -> Column:

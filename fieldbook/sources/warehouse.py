@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldbook.functions.text import sql_name
-from fieldbook.runtime import scratch_folder
+from fieldbook.runtime import no_rows, scratch_folder
 from fieldbook.sources.tables import read_table, table_path
 
 
@@ -56,7 +56,7 @@ class Snapshot:
         """A table's rows. ``schema`` selects other stored columns than the table's own."""
         if self.folders(name):
             return self.spark.read.schema(schema or self.schema(name)).parquet(*self.folders(name))
-        return self.spark.createDataFrame([], schema or self.schema(name)).limit(0)
+        return no_rows(self.spark, schema or self.schema(name))
 
     def seen_from(self, session: SparkSession) -> Snapshot:
         """The same tables, for use in another session."""
@@ -120,8 +120,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root: str = self._files.makeQualified(self._path(str(root))).toString()
+        self.root = self._in_full(str(root))
+        self._files = self._file_system(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -136,7 +136,7 @@ class Warehouse:
         with self.change() as change:
             for name in set(names) - set(change.names()):
                 change.create(name, read_table(self.spark, data_dir, name).schema)
-                change.attach(name, table_path(data_dir, name))
+                change.attach(name, self._in_full(table_path(data_dir, name)))
         return self
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -172,6 +172,12 @@ class Warehouse:
         if self._files.exists(target) or not self._files.rename(self._path(source), target):
             raise ConcurrentChange(f"could not publish {destination}")
 
+    def _file_system(self, location: str):
+        return self._path(location).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _in_full(self, location: str) -> str:
+        return self._file_system(location).makeQualified(self._path(location)).toString()
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:08d}.json"
 

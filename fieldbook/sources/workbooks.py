@@ -108,13 +108,15 @@ class Workbook:
 
     def _text(self, string: ElementTree.Element) -> str:
         """A string's plain text or formatted runs, without the phonetic hints that may follow."""
-        return _unescaped("".join(part.findtext(f"{self._tag}t", "") for part in (string, *string.findall(f"{self._tag}r"))))
+        runs = (string, *string.findall(f"{self._tag}r"))
+        return _unescaped("".join(run.findtext(f"{self._tag}t", "") for run in runs))
 
     def _format_codes(self, part: str | None) -> list[str]:
         styles = self._tree(part) if part else ElementTree.Element("styleSheet")
         own = {int(item.attrib["numFmtId"]): item.attrib["formatCode"] for item in styles.findall("{*}numFmts/*")}
         codes = BUILT_IN_FORMATS | own
-        return [codes.get(int(style.get("numFmtId", 0)), "General") for style in styles.findall("{*}cellXfs/*")] or ["General"]
+        used = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/*")]
+        return [codes.get(format_id, "General") for format_id in used or [0]]
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that ``part`` links to, by the link's id."""

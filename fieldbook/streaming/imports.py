@@ -25,6 +25,8 @@ from fieldbook.streaming.live_tables import LiveTable, StreamJob, start_batches
 # The stream is one run that never ends, so its id bears no date.
 LANDING_RUN = "landing"
 
+FILES_PER_BATCH = 100_000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -37,7 +39,9 @@ def arrivals(spark: SparkSession, folder: Folder, files_per_batch: int) -> DataF
     return files.load(folder.location).select(below_base.alias("source_path"))
 
 
-def watch_folders(run: ImportRun, inbox: Inbox, files_per_batch: int = 100_000, every: str | None = None) -> StreamingQuery:
+def watch_folders(
+    run: ImportRun, inbox: Inbox, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+) -> StreamingQuery:
     """Load each of the inbox's entries without hooks as soon as its file has landed.
 
     Senders must give a file its name only when it is whole. The run's ledger makes each load happen
@@ -51,7 +55,8 @@ def watch_folders(run: ImportRun, inbox: Inbox, files_per_batch: int = 100_000,
         present = without_nulls(locate(waiting, inbox.folders), "n_bytes")
         # Spark's file source reports neither empty files nor names that start with a dot or underscore.
         unreported = (F.col("n_bytes") == 0) | F.col("source_path").rlike("(^|/)[._]")
-        landed = lookup(present, batch.groupBy("source_path").count(), ["source_path"]).where(F.isnotnull("count") | unreported)
+        reported = batch.groupBy("source_path").agg(F.lit(True).alias("reported"))
+        landed = lookup(present, reported, ["source_path"]).where(F.col("reported") | unreported)
         run.load(replace(inbox, entries=checkpoint(waiting.join(landed, "import_id", "left_semi"))))
         with run.warehouse.change() as change:
             run.log_errors(change)
@@ -74,7 +79,9 @@ def stream_file_import(
     """
     inbox = Inbox.open(spark, data_dir, folders)
     run = ImportRun(warehouse or Warehouse.scratch(spark), LANDING_RUN, as_of)
-    watch_folders(run, inbox).awaitTermination()
+    # A backlog is worked off in several batches, so that a stop does not cost all of it.
+    files_per_batch = min(FILES_PER_BATCH, 1 + inbox.entries.count() * 2 // 3)
+    watch_folders(run, inbox, files_per_batch).awaitTermination()
     final = run.warehouse.snapshot()
     stored = union_all(final.table(name, "run_id string, import_id bigint") for name in inbox.targets)
     counts = stored.where(F.col("run_id") == run.run_id).groupBy("import_id").count()
@@ -114,6 +121,7 @@ def track_loads(audit_stream: DataFrame, error_stream: DataFrame) -> StreamJob:
     return StreamJob(without_nulls(sightings, "file_name"), LOAD_STATES)
 
 
-def stream_import_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_import_monitor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the audit and error logs through :func:`track_loads` and return the table of states."""
-    return track_loads(*[replay(spark, data_dir, name) for name in LOG_TABLES]).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return track_loads(*[replay(warehouse, data_dir, name) for name in LOG_TABLES]).catch_up(warehouse)

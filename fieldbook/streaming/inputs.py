@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.runtime import scratch_folder
 from fieldbook.sources.tables import read_table, schema_of, table_path
+from fieldbook.sources.warehouse import Warehouse
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, with the declared schema of table ``name``."""
-    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch or 1000).parquet(folder)
-
-
-def replay(spark: SparkSession, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches``. A table of fewer files is first cut into more."""
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
-        folder = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return table_stream(spark, folder, name, math.ceil(n_files / n_batches))
+    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def replay(warehouse: Warehouse, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about ``n_batches``. A table of fewer files is first cut into more.
+
+    The warehouse remembers the folder, so that a job that is resumed finds the same files.
+    """
+    spark, mark = warehouse.spark, f"replay of {name}"
+    with warehouse.change() as change:
+        if mark not in change.marks:
+            table = read_table(spark, data_dir, name)
+            if len(table.inputFiles()) >= n_batches:
+                change.marks[mark] = table_path(data_dir, name)
+            else:
+                change.marks[mark] = f"{warehouse.root}/streams/{name}-{uuid.uuid4().hex}"
+                rows_per_file = math.ceil(table.count() / n_batches)
+                table.write.option("maxRecordsPerFile", rows_per_file).parquet(change.marks[mark])
+    n_files = len(spark.read.schema(schema_of(name)).parquet(change.marks[mark]).inputFiles())
+    return table_stream(spark, change.marks[mark], name, math.ceil(n_files / n_batches))

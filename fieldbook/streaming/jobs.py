@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import lookup, without_nulls
 from fieldbook.plans.jobs.load import UNIDENTIFIED_EXPORT_TABLE, is_recently_due
-from fieldbook.plans.jobs.matching import WAVE_KEY, with_prices
+from fieldbook.plans.jobs.matching import WAVE_KEY, price_list, with_prices
 from fieldbook.runtime import checkpoint, materialize, run_together
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
 from fieldbook.sources.tables import read_tables
-from fieldbook.sources.warehouse import Change
+from fieldbook.sources.warehouse import Change, Warehouse
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob
 
@@ -54,10 +54,11 @@ def price_new_jobs(
     revise the price. Rows without a job id go to a side table.
     """
     held = materialize(stored.where(is_recently_due(as_of, lookback_days)).select("job_id").distinct(), "held")
+    prices = materialize(price_list(rate_cards, overrides), "prices")
 
     def apply(change: Change, batch: DataFrame) -> None:
         batch = checkpoint(batch)
-        priced = with_prices(without_nulls(batch, "job_id").drop("whole_row"), rate_cards, overrides)
+        priced = with_prices(without_nulls(batch, "job_id").drop("whole_row"), prices)
         run_together(
             change.spark,
             lambda: NEW_JOBS.upsert(change, lookup(priced, held, ["job_id"], "left_anti").drop(*WAVE_KEY)),
@@ -76,12 +77,16 @@ def track_job_states(archive_stream: DataFrame) -> StreamJob:
     return StreamJob(sightings, JOB_STATES)
 
 
-def stream_job_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_job_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replay the export through :func:`price_new_jobs` and return the table of new jobs."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     static = read_tables(spark, data_dir, "loaded_jobs", "rate_cards", "match_overrides")
-    return price_new_jobs(replay(spark, data_dir, "job_export"), *static, as_of).catch_up()
+    return price_new_jobs(replay(warehouse, data_dir, "job_export"), *static, as_of).catch_up(warehouse)
 
 
-def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_job_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the archive through :func:`track_job_states` and return the table of states."""
-    return track_job_states(replay(spark, data_dir, "export_archive")).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return track_job_states(replay(warehouse, data_dir, "export_archive")).catch_up(warehouse)

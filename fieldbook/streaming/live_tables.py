@@ -7,13 +7,15 @@ its rows, and rows of one key are merged when the table is read or compacted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.operators.tasks import run_for_effect
+from fieldbook.runtime import is_single_process, no_rows
 from fieldbook.sources.warehouse import Change, Snapshot, Warehouse
 
 # How many batches a table takes before they are merged into one folder.
@@ -22,13 +24,35 @@ COMPACT_AFTER = 24
 ApplyBatch = Callable[[Change, DataFrame], object]
 
 
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """On one machine, give a stream no more state stores than cores. Each writes files in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_single_process(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def start_batches(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Hand a stream's batches to ``handle``: ``every`` so often, or just until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    # A batch belongs to the stream's own session, where adaptive execution may be off. A union
+    # takes the session of its left side.
+    in_callers_session = no_rows(warehouse.spark, stream.schema).union
+    with _few_state_stores(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: handle(in_callers_session(batch), batch_id))
+            .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 @dataclass(frozen=True)
@@ -79,14 +103,12 @@ class StreamJob:
 
         return start_batches(self.stream, warehouse, self.table.name, handle, every)
 
-    def catch_up(self, warehouse: Warehouse | None = None) -> DataFrame:
+    def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table, stored with one row per key."""
-        spark = self.stream.sparkSession
-        warehouse = warehouse or Warehouse.scratch(spark)
         self.start(warehouse).awaitTermination()
         with warehouse.change() as change:
             if self.table.name not in change.names():
-                self._apply(change, spark.createDataFrame([], self.stream.schema))
+                self._apply(change, no_rows(warehouse.spark, self.stream.schema))
             self.table.compact(change)
         return warehouse.table(self.table.name)
 

@@ -13,17 +13,21 @@ from fieldbook.operators.joins import without_nulls
 from fieldbook.plans.scorecard.credits import job_worth, last_timecards, of_reviewing_staff
 from fieldbook.plans.scorecard.measures import quality_errors
 from fieldbook.plans.timecards.coverage import as_sessions, merge_sessions
-from fieldbook.runtime import materialize
+from fieldbook.runtime import checkpoint, materialize
 from fieldbook.settings import QUALITY_SURVEY_ID
 from fieldbook.sources.tables import read_table, read_tables
-from fieldbook.sources.warehouse import Change
+from fieldbook.sources.warehouse import Change, Warehouse
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob
 
 
 def _combined_by(combine: Callable, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """A merge that applies one aggregate function to every column but the keys."""
-    return lambda rows: rows.groupBy(*keys).agg(*[combine(name).alias(name) for name in rows.columns if name not in keys])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[combine(name).alias(name) for name in rows.columns if name not in keys])
+
+    return merge
 
 
 DAILY_MINUTES = LiveTable("daily_minutes", _combined_by(F.sum, "mgr_id", "day"))
@@ -46,7 +50,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def _for_reviewing_staff(stream: DataFrame, table: LiveTable, managers: DataFrame) -> StreamJob:
     """A job that consults the staff list only after a batch is down to one row per key."""
-    return StreamJob(stream, table, lambda change, batch: table.upsert(change, of_reviewing_staff(table.merge(batch), managers)))
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        # A join with an empty staff list would be cut short, and the stream's state never saved.
+        merged = checkpoint(table.merge(batch))
+        table.add(change, of_reviewing_staff(merged, managers))
+
+    return StreamJob(stream, table, apply)
 
 
 def total_daily_minutes(timecard_stream: DataFrame, managers: DataFrame) -> StreamJob:
@@ -57,7 +67,9 @@ def total_daily_minutes(timecard_stream: DataFrame, managers: DataFrame) -> Stre
     return _for_reviewing_staff(additions, DAILY_MINUTES, managers)
 
 
-def total_credits(timecard_stream: DataFrame, managers: DataFrame, job_export: DataFrame, rate_cards: DataFrame) -> StreamJob:
+def total_credits(
+    timecard_stream: DataFrame, managers: DataFrame, job_export: DataFrame, rate_cards: DataFrame
+) -> StreamJob:
     """Keep each reviewer's credits. A job's credits move when somebody else closes it later.
 
     One table holds each job's last timecard. A batch finds the jobs that change hands, and adds
@@ -101,7 +113,9 @@ def current_credits(totals: DataFrame) -> DataFrame:
     )
 
 
-def count_quality_errors(export_stream: DataFrame, managers: DataFrame, quality_survey_id: int = QUALITY_SURVEY_ID) -> StreamJob:
+def count_quality_errors(
+    export_stream: DataFrame, managers: DataFrame, quality_survey_id: int = QUALITY_SURVEY_ID
+) -> StreamJob:
     """Keep each reviewer's number of errors, and the latest, per whole calendar quarter."""
     running = (
         without_nulls(quality_errors(export_stream, quality_survey_id), "mgr_id", "job_date")
@@ -116,23 +130,30 @@ def track_work_sessions(timecard_stream: DataFrame) -> StreamJob:
     return StreamJob(as_sessions(timecard_stream), WORK_SESSIONS)
 
 
-def stream_reviewer_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reviewer_minutes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the timecards through :func:`total_daily_minutes` and return the totals."""
-    return total_daily_minutes(replay(spark, data_dir, "timecards"), read_table(spark, data_dir, "managers")).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    managers = read_table(spark, data_dir, "managers")
+    return total_daily_minutes(replay(warehouse, data_dir, "timecards"), managers).catch_up(warehouse)
 
 
-def stream_reviewer_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reviewer_credits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the timecards through :func:`total_credits` and return the totals."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     static = read_tables(spark, data_dir, "managers", "job_export", "rate_cards")
-    return current_credits(total_credits(replay(spark, data_dir, "timecards"), *static).catch_up())
+    return current_credits(total_credits(replay(warehouse, data_dir, "timecards"), *static).catch_up(warehouse))
 
 
-def stream_quality_errors(spark: SparkSession, data_dir: str, quality_survey_id: int = QUALITY_SURVEY_ID) -> DataFrame:
+def stream_quality_errors(
+    spark: SparkSession, data_dir: str, quality_survey_id: int = QUALITY_SURVEY_ID, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replay the export through :func:`count_quality_errors` and return the counts."""
-    managers = read_table(spark, data_dir, "managers")
-    return count_quality_errors(replay(spark, data_dir, "job_export"), managers, quality_survey_id).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    checks, managers = replay(warehouse, data_dir, "job_export"), read_table(spark, data_dir, "managers")
+    return count_quality_errors(checks, managers, quality_survey_id).catch_up(warehouse)
 
 
-def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_work_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the timecards through :func:`track_work_sessions` and return the sessions."""
-    return track_work_sessions(replay(spark, data_dir, "timecards")).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return track_work_sessions(replay(warehouse, data_dir, "timecards")).catch_up(warehouse)

@@ -12,7 +12,8 @@ SELECT job_id, min(exported_at) OVER (PARTITION BY job_id) AS first_seen, export
        job_status, due_date, job_pay
 FROM export_archive WHERE job_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY job_id ORDER BY exported_at DESC, job_status NULLS LAST, due_date NULLS LAST, job_pay NULLS LAST) = 1"""
+    PARTITION BY job_id ORDER BY exported_at DESC, job_status NULLS LAST, due_date NULLS LAST, job_pay NULLS LAST
+) = 1"""
 
 STREAM_REVIEWER_MINUTES_SQL = """
 SELECT mgr_id, out_stamp::DATE AS day, count(*) AS n_timecards,

@@ -29,7 +29,7 @@ BOUNDS = [
     )
 ]
 NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1e-6, -1e-6, 59, -1800, 1800, 3600.5, -90_000)]
-LENGTHS = [timedelta(seconds=seconds) for seconds in (0, 0.5, 1, 600, 600, 1800, 5400, -300, 86_400, 86_400.25, 250_000)]
+LENGTHS = [timedelta(seconds=n) for n in (0, 0.5, 1, 600, 600, 1800, 5400, -300, 86_400, 86_400.25, 250_000)]
 STATUSES = ["finalized", "Client Finalized", "EMAILED  ", " locked", "locked", "hold b", "Hold B ", "new", ""]
 PHONES = ["(000) 111-2222", "000.111.2222 home", "000-333-4444", "0005556666", "0000000000", "", "☎" * 19 + "😀😀 x"]
 JOB_IDS = [*range(60), -5, 2**40]
@@ -95,7 +95,7 @@ def tables(seed):
     near_copies = [job | {"loc_zip": "1"} for job in draw.sample(jobs, 20)]
     card_fees = ("approved_shopper_fee", "max_approved_fee", "reimbursement", "fee")
     stored_fees = ("approved_shopper_fee", "max_approved_fee", "approved_reimbursement", "client_fee")
-    export_days = ["2000-04-04", "2000-07-03", "2000-11-15", "2000-11-15 02:00", "2001-02-03", "2001-03-04", "2001-05-06"]
+    export_days = ["2000-04-04", "2000-07-03", "2000-11-15", "2000-11-15 02", "2001-02-03", "2001-03-04", "2001-05-06"]
     runs, files = [f"run {number}" for number in range(12)], ["a.csv", "A.csv", "b c.xlsx", "d", ""]
     return {
         "job_export": draw.with_repeats(jobs + near_copies),

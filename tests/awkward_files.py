@@ -51,13 +51,16 @@ class Office:
 def tables():
     office = Office()
     count = "INSERT INTO load_totals SELECT 'seen', count(*) FROM {}"
-    staff_sheet = [["mgr_id", "first_name", "last_name", "is_reviewer"], [], ["1", " Bo "], ["70", "😀" * 8, "a,\nb", "1"]]
-    job = '{},1,10,{},2000-11-01,,2000-11-20 10:00:00,locked,"",x"y," a,""b""\\\r\n\r\nc ",-0.5,,007,1.10,1,2,3,{},,,00123,'
-    export = "\r\n".join(["﻿header", job.format(900, 1, "1" * 30), "", job.format(900, "", ""), job.format("", 2, "")])
+    staff_sheet = [STAFF_HEADER.strip().split(","), [], ["1", " Bo "], ["70", "😀" * 8, "a,\nb", "1"]]
+    job = '{},1,10,{},2000-11-01,,2000-11-20 10:00:00,locked,"",x"y," a,""b""\\\r\n\r\nc "'
+    job += ",-0.5,,007,1.10,1,2,3,{},,,00123,"
+    jobs = [job.format(900, 1, "1" * 30), "", job.format(900, "", ""), job.format("", 2, "")]
+    export = "\r\n".join(["\N{BOM}header", *jobs])
     office.send("a/staff.csv", STAFF_HEADER + "1,Al,,1\n2,Kim,x,\n1,Ann,y,1", "managers")
     office.send("a/staff.xlsx", xlsx(text_rows(staff_sheet)), "managers", "XLSX", after=count.format("managers"))
     office.send("a/_hidden.csv", TIMECARD_HEADER + "1,1,2000-04-02 02:30:00,2000-11-14\r\n,,,\r\n", "timecards")
-    office.send("a/[x]* 100%+{y}.gz", TIMECARD_HEADER + "\n\n2,2,2000-11-14,2000-11-14 10:00:00\n\n", "timecards", "txt")
+    spaced_out = TIMECARD_HEADER + "\n\n2,2,2000-11-14,2000-11-14 10:00:00\n\n"
+    office.send("a/[x]* 100%+{y}.gz", spaced_out, "timecards", "txt")
     office.send("a/staff.csv", None, "managers", before="truncate table Managers", after=count.format("timecards"))
     office.send("a/staff.csv", None, "managers", before="TRUNCATE TABLE managers", after=count.format("nowhere"))
     office.send("a/staff.csv", None, "managers", before=" \n", after="")
@@ -69,15 +72,17 @@ def tables():
     office.send("b/empty.csv", None, "timecards")
     office.send("b/empty.csv", None, "timecards", "xlsx")
     office.send("b/empty.csv", None, None)
-    office.send("b/header.xlsx", "﻿\n" + TIMECARD_HEADER, "timecards", "xlsx ")
+    office.send("b/header.xlsx", "\ufeff\n" + TIMECARD_HEADER, "timecards", "xlsx ")
     office.send("b/header.xlsx", None, "Timecards", before="TRUNCATE TABLE timecards")
     numbers = ["+1", " 1", "1.0", "1e3", "١", "9223372036854775808", "-9223372036854775808", '"1\n"', "-", "00"]
     times = ["2000-02-30", "2000-2-3", "2000-02-03T10:00:00", "2000-02-03 24:00:00", "2000-02-03 10:00", "0000-01-01"]
     lines = [f"{number},,," for number in numbers] + [f",,{time},2000-02-29" for time in times]
     office.send("c/times.csv", TIMECARD_HEADER + "\n".join(lines), "timecards")
     amounts = ["1.234", ".5", "9999999.99", "10000000", "-0.1", '"1,5"']
-    office.send("c/cards.csv", "h\n" + "".join(f"1,,,,,,,,{amount},2147483648,SSS\n" for amount in amounts), "rate_cards")
-    office.send("c/cards.txt", "h\n7,1,10,1,1,2,3,4.5,6,,\n7,1,10,1,1,2,3,4.5,6,,\n8,,,,,,,,,1,s ", "rate_cards", remote=True)
+    bad_cards = "".join(f"1,,,,,,,,{amount},2147483648,SSS\n" for amount in amounts)
+    office.send("c/cards.csv", "h\n" + bad_cards, "rate_cards")
+    good_cards = "7,1,10,1,1,2,3,4.5,6,,\n" * 2 + "8,,,,,,,,,1,s "
+    office.send("c/cards.txt", "h\n" + good_cards, "rate_cards", remote=True)
     office.send("c/cards.csv", None, "rate_cards", remote=True)
     office.send("jobs", export, "job_export")
     office.send("c/jobs.csv", export + "\n1,2", "job_export", remote=True)

@@ -1,13 +1,18 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldbook.runtime import build_session
 from fieldbook.sources.warehouse import Warehouse
 from tests import awkward, awkward_files
 from tests.support import write_tables
 
+# Comparing all pairs of rows, calling Python once per row, and sorting a whole table in one task.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -64,3 +70,25 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plans of all that a test writes, checkpoints or collects. None may be unable to scale."""
+    recorded = []
+
+    def record(owner, action, rows_of):
+        original = getattr(owner, action)
+
+        def recording(self, *arguments, **options):
+            recorded.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("checkpoint", "collect"):
+        record(type(spark.range(0)), action, lambda rows: rows)
+    yield recorded
+    for plan in recorded:
+        assert not UNSCALABLE.search(plan), plan

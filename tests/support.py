@@ -31,7 +31,8 @@ ARROW_TYPES = {
 def arrow_table(name, rows):
     """Rows are dicts, or tuples in column order. Columns that a row leaves out are null."""
     schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in COLUMNS[name].items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_tables(folder, **tables):

@@ -11,19 +11,25 @@ from tests.support import assert_matches_sql
 
 def stated_sql(job):
     module = f"{job.__module__.rpartition('.')[0]}.sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+    return None
 
 
 STATED = {name: job for name, job in find_jobs().items() if stated_sql(job)}
 STEPS = [name for name, job in STATED.items() if job.__module__.endswith(".steps")]
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in STEPS])
-def test_job(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), stated_sql(STATED[name]), data_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_dir, plans, name):
+    assert_matches_sql(STATED[name](spark, awkward_dir), stated_sql(STATED[name]), awkward_dir)
+
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_tables(spark, sample_dir, name):
+    assert_matches_sql(STATED[name](spark, sample_dir), stated_sql(STATED[name]), sample_dir)
 
-@pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
-@pytest.mark.parametrize("name", STEPS)
-def test_single_step(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), stated_sql(STATED[name]), data_dir)
+
+@pytest.mark.parametrize("name", [name for name in STATED if name not in STEPS])
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(STATED[name](spark, empty_dir), stated_sql(STATED[name]), empty_dir)

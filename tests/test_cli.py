@@ -15,7 +15,8 @@ def test_help_lists_every_job(capsys):
 
 def test_job_takes_its_options_and_changes_the_named_warehouse(small_dir, warehouse, tmp_path):
     def load(output, *options):
-        main(["load_new_jobs", "--data-dir", small_dir, "--warehouse", warehouse.root, "--output", str(output), *options])
+        places = ["--data-dir", small_dir, "--warehouse", warehouse.root, "--output", str(output)]
+        main(["load_new_jobs", *places, *options])
         return pq.read_table(output)["job_id"].to_pylist()
 
     appended = load(tmp_path / "first", "--as-of", "now")

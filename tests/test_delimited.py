@@ -19,7 +19,7 @@ def parse(content):
 
 
 def test_text_stays_as_written():
-    content = '﻿"h",i\r\n\r\n a ,"b,""c""\r\n\r\nd",\\,007,5" nail\n""\n,'.encode()
+    content = '\ufeff"h",i\r\n\r\n a ,"b,""c""\r\n\r\nd",\\,007,5" nail\n""\n,'.encode()
     assert parse(content) == [["h", "i"], [" a ", 'b,"c"\r\n\r\nd', "\\", "007", '5" nail'], [""], ["", ""]]
 
 
@@ -37,8 +37,9 @@ def test_reader_agrees_with_the_model(pieces):
 @pytest.mark.parametrize("part_bytes", [1, 7, 50])
 def test_parts_add_up_to_the_whole_file_wherever_blocks_begin(spark, tmp_path, part_bytes):
     draw = random.Random(part_bytes)
-    openings = ["", "", "﻿", "\n" * 60, "﻿\r\n"]
-    files = [(draw.choice(openings) + "".join(draw.choices(PIECES, k=draw.randrange(120)))).encode() for _ in range(150)]
+    openings = ["", "", "\ufeff", "\n" * 60, "\ufeff\r\n"]
+    bodies = ["".join(draw.choices(PIECES, k=draw.randrange(120))) for _ in range(150)]
+    files = [(draw.choice(openings) + body).encode() for body in bodies]
     for number, content in enumerate(files):
         (tmp_path / str(number)).write_bytes(content)
     entries = spark.range(len(files)).selectExpr(
@@ -46,7 +47,9 @@ def test_parts_add_up_to_the_whole_file_wherever_blocks_begin(spark, tmp_path, p
     )
     rows = read_rows(entries, SourceFolders(tmp_path), ReadOptions(part_bytes=part_bytes)).collect()
     rows.sort(key=lambda row: (row.import_id, row.part, row.position))
-    expected = [(number, index == 0, cells) for number, file in enumerate(files) for index, cells in enumerate(csv_rows(file))]
+    expected = [
+        (number, index == 0, cells) for number, file in enumerate(files) for index, cells in enumerate(csv_rows(file))
+    ]
     assert [(row.import_id, row.position == 0, row.cells) for row in rows] == expected
     assert len({(row.import_id, row.part) for row in rows}) > len(files)
 

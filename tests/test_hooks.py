@@ -3,7 +3,7 @@
 import pytest
 
 from fieldbook.plans.imports.delivery import Inbox
-from fieldbook.plans.imports.hooks import HookError, run_hook
+from fieldbook.plans.imports.hooks import HookError, HookRunner
 from fieldbook.plans.imports.importer import import_run, manifest_import
 from fieldbook.plans.imports.table_loads import rate_card_refresh
 from tests.awkward_files import Office
@@ -38,7 +38,7 @@ def contents(warehouse):
 )
 def test_hook_runs_as_written(stocked, sql, expected):
     with stocked.change() as change:
-        run_hook(sql, stocked, change, {})
+        HookRunner(stocked).run(sql, change)
     assert contents(stocked) == expected
 
 
@@ -57,9 +57,20 @@ def test_hook_runs_as_written(stocked, sql, expected):
 )
 def test_failed_hook_leaves_nothing_behind(spark, stocked, sql):
     with pytest.raises(HookError), stocked.change() as change:
-        run_hook(sql, stocked, change, {})
+        HookRunner(stocked).run(sql, change)
     assert contents(stocked) == [[1, 2], [9]]
-    assert [database.name for database in spark.catalog.listDatabases()] == [spark.catalog.currentDatabase()] == ["default"]
+    assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_table_that_a_hook_creates_is_kept(stocked):
+    hooks = HookRunner(stocked)
+    with stocked.change() as change:
+        hooks.run("CREATE TABLE backup AS SELECT * FROM stock", change)
+        hooks.run("INSERT INTO tally SELECT * FROM backup", change)
+        hooks.run("TRUNCATE TABLE backup", change)
+        hooks.run("INSERT INTO tally SELECT count(*) FROM backup", change)
+    assert contents(stocked) == [[1, 2], [0, 1, 2, 9]]
 
 
 def test_hook_sees_the_sessions_functions_but_not_views_that_hide_its_tables(spark, stocked):
@@ -67,14 +78,15 @@ def test_hook_sees_the_sessions_functions_but_not_views_that_hide_its_tables(spa
     for name in ("stock", "tally"):
         spark.range(50).createOrReplaceTempView(name)
     with stocked.change() as change:
-        run_hook("INSERT INTO tally SELECT doubled(id) FROM stock", stocked, change, {})
+        HookRunner(stocked).run("INSERT INTO tally SELECT doubled(id) FROM stock", change)
     assert contents(stocked) == [[1, 2], [2, 4, 9]]
     assert spark.table("stock").count() == spark.table("tally").count() == 50
 
 
 def test_the_job_load_can_be_a_hook(spark, tmp_path, warehouse):
     export = "header\n5,1,10,1" + "," * 19
-    office = Office().send("jobs.csv", export, "job_export", before="TRUNCATE TABLE job_export", after="CALL load_new_jobs()")
+    hooks = {"before": "TRUNCATE TABLE job_export", "after": "CALL load_new_jobs()"}
+    office = Office().send("jobs.csv", export, "job_export", **hooks)
     data_dir = write_tables(tmp_path / "tables", job_export=[(4,)], rate_cards=[(7, 1, 10, 1)], **office.tables())
     warehouse.with_copies(data_dir, "job_export", "rate_cards", "match_overrides", "loaded_jobs")
     assert manifest_import(spark, data_dir, warehouse=warehouse).first().status == "loaded"

@@ -28,6 +28,10 @@ def delivered(data_dir, name):
     return [row[1:] for row in model_of(data_dir).accepted(name)]
 
 
+def status(failed_stage):
+    return "failed" if failed_stage else "loaded"
+
+
 def sizes(tables):
     return [(name, len(rows), len(set(rows))) for name, rows in tables.items()]
 
@@ -43,7 +47,7 @@ def test_import_gives_the_models_outcomes_tables_and_logs(spark, data_dir, wareh
     assert_same_rows(
         importer.manifest_import(spark, data_dir, warehouse=warehouse),
         [
-            (e.import_id, e.name, e.target_table, "failed" if failed else "loaded", failed, 0 if failed else e.n_records)
+            (e.import_id, e.name, e.target_table, status(failed), failed, 0 if failed else e.n_records)
             for e, failed, _ in outcomes
         ],
     )
@@ -71,6 +75,13 @@ def test_import_gives_the_models_outcomes_tables_and_logs(spark, data_dir, wareh
     assert warehouse.snapshot().version == version
 
 
+def test_a_manifest_that_is_loaded_in_steps_gives_the_same_tables(spark, awkward_dir, warehouse):
+    importer.import_run(spark, warehouse=warehouse).load(Inbox.open(spark, awkward_dir), entries_per_step=11)
+    for name, rows in model_of(awkward_dir).run()[1].items():
+        assert_same_rows(warehouse.table(name), rows)
+    assert warehouse.table("import_ledger").select("began_at").distinct().count() == 3
+
+
 def test_restart_ends_like_one_import(spark, data_dir):
     assert_same_rows(rehearsals.import_restart(spark, data_dir), sizes(model_of(data_dir).run()[1]))
 
@@ -85,7 +96,7 @@ def test_hook_rehearsal_shows_each_entrys_effect(spark, data_dir):
         for entry in filter(runs_hooks, model.entries):
             before, (failed, _) = size(entry), entry.load(database)
             total = sum(n_rows for _, n_rows in database.table("load_totals").fetchall())
-            expected.append((entry.import_id, entry.target_table, "failed" if failed else "loaded", before, size(entry), total))
+            expected.append((entry.import_id, entry.target_table, status(failed), before, size(entry), total))
     assert_same_rows(rehearsals.import_hooks(spark, data_dir), expected)
 
 
@@ -165,7 +176,8 @@ def test_timecards_are_appended_as_they_are(spark, data_dir, warehouse):
 
 
 def test_rate_cards_are_replaced(spark, data_dir, warehouse):
-    assert_same_rows(table_loads.rate_card_refresh(spark, data_dir, warehouse=warehouse), delivered(data_dir, "rate_cards"))
+    refreshed = table_loads.rate_card_refresh(spark, data_dir, warehouse=warehouse)
+    assert_same_rows(refreshed, delivered(data_dir, "rate_cards"))
     assert_same_rows(warehouse.table("rate_cards"), delivered(data_dir, "rate_cards"))
     assert_rejections_are_logged(warehouse, data_dir, "rate_cards")
 
@@ -174,7 +186,8 @@ def test_staff_lists_are_merged_once(spark, data_dir, warehouse):
     old = {row[0]: row for row in tuples(data_dir, "managers")}
     merged = old | {row[0]: row for row in delivered(data_dir, "managers")}
     expected = [
-        (*row, "inserted" if key not in old else "unchanged" if row == old[key] else "updated") for key, row in merged.items()
+        (*row, "inserted" if key not in old else "unchanged" if row == old[key] else "updated")
+        for key, row in merged.items()
     ]
     assert_same_rows(table_loads.staff_upsert(spark, data_dir, warehouse=warehouse), expected)
     assert_rejections_are_logged(warehouse, data_dir, "managers")
@@ -224,7 +237,7 @@ def test_landed_files_are_loaded_by_the_stream(spark, data_dir, warehouse):
     outcomes, tables = model_of(data_dir).run(lambda entry: entry.problem != "missing" and not runs_hooks(entry))
     assert_same_rows(
         stream_file_import(spark, data_dir, warehouse=warehouse),
-        [(e.import_id, e.target_table, *(("failed", 0) if failed else ("loaded", e.n_records))) for e, failed, _ in outcomes],
+        [(e.import_id, e.target_table, status(failed), 0 if failed else e.n_records) for e, failed, _ in outcomes],
     )
     for name, rows in tables.items():
         assert_same_rows(warehouse.table(name), rows)
@@ -249,9 +262,11 @@ def test_records_as_read(spark, sample_dir, step, keep):
 
 def test_steps_that_check_files(spark, awkward_dir):
     entries = model_of(awkward_dir).entries
-    assert_same_rows(steps.file_record_counts(spark, awkward_dir), [(e.import_id, e.source_path, e.n_records) for e in entries])
+    counts = [(entry.import_id, entry.source_path, entry.n_records) for entry in entries]
+    assert_same_rows(steps.file_record_counts(spark, awkward_dir), counts)
     verdicts = Counter((entry.reader, entry.verdict) for entry in entries)
-    assert_same_rows(steps.verdicts_by_reader(spark, awkward_dir).drop("n_records"), [(*key, n) for key, n in verdicts.items()])
+    by_reader = steps.verdicts_by_reader(spark, awkward_dir).drop("n_records")
+    assert_same_rows(by_reader, [(*key, n) for key, n in verdicts.items()])
     cards = [(e.import_id, *values) for e in entries if e.target_table == "rate_cards" for values in e.fitting]
     assert_same_rows(steps.typed_records(spark, awkward_dir), cards)
     rejected = [(entry.import_id,) for entry in entries if entry.verdict not in ("ready", "empty")]
@@ -268,5 +283,6 @@ def test_steps_that_load_files(spark, awkward_dir):
     assert_same_rows(steps.sizes_after_plain_loads(spark, awkward_dir), sizes(tables))
     stages = Counter(["run_start", "run_end", *(stage for _, _, events in outcomes for stage in events)])
     assert_same_rows(steps.plain_load_funnel(spark, awkward_dir).drop("n_rows"), stages.items())
-    assert_same_rows(steps.sizes_after_refreshes(spark, awkward_dir), sizes(model.run(lambda entry: entry.sql_before)[1]))
+    _, refreshed = model.run(lambda entry: entry.sql_before)
+    assert_same_rows(steps.sizes_after_refreshes(spark, awkward_dir), sizes(refreshed))
     assert_same_rows(steps.totals_after_hooks(spark, awkward_dir), model.run(lambda e: e.sql_after)[1]["load_totals"])

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from fieldbook.plans.insights import staffing
 from fieldbook.plans.insights.lateness import late_report_risk
 from fieldbook.plans.insights.review_times import QUANTILES, learned_review_minutes, review_time_quantiles
 from fieldbook.plans.insights.shoppers import distinct_shoppers
@@ -35,7 +36,8 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
     for key, minutes in rows:
         for name, share in QUANTILES.items():
             n = len(minutes)
-            assert estimates[key][name] in [m for rank, m in enumerate(minutes, 1) if abs(rank - share * n) <= n / 100 + 1]
+            near = [value for rank, value in enumerate(minutes, 1) if abs(rank - share * n) <= n / 100 + 1]
+            assert estimates[key][name] in near
 
 
 @on_all_tables
@@ -84,7 +86,8 @@ def test_late_jobs_get_higher_risks(spark, data_dir):
     assert all(0 <= row.risk <= 1 for row in scores)
     if len(scores) >= 500:
         punctual = sorted(row.risk for row in scores if not row.was_late)
-        beaten = [bisect.bisect_left(punctual, row.risk) + bisect.bisect(punctual, row.risk) for row in scores if row.was_late]
+        late = [row.risk for row in scores if row.was_late]
+        beaten = [bisect.bisect_left(punctual, risk) + bisect.bisect_right(punctual, risk) for risk in late]
         assert statistics.mean(beaten) / 2 / len(punctual) >= 0.58
 
 
@@ -106,6 +109,16 @@ def test_forecast_beats_repeating_the_last_fortnight(spark, data_dir):
         assert error <= 0.95 * sum(abs(last - actual) for _, actual, last in rows)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2, 3])
+def test_speed_factors_recover_a_known_pace_with_and_without_broadcasts(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(staffing, "MAX_BROADCAST_ROWS", broadcast_limit)
+    counts = {(1, 10): 5, (1, 30): 3, (2, 10): 2, (2, 30): 4, (3, 30): 1}
+    rows = [(pace, level, n, pace * level * n) for (pace, level), n in counts.items()]
+    pairs = spark.createDataFrame(rows, "mgr_id bigint, survey_id bigint, n_timecards bigint, minutes bigint")
+    fitted = by_key(staffing.fit_speed_factors(pairs, n_passes=6), "mgr_id")
+    assert [fitted[pace].factor / fitted[1].factor for pace in (2, 3)] == pytest.approx([2, 3], rel=1e-3)
+
+
 def test_no_model_sees_the_outcomes_that_it_predicts(spark, sample_dir, tmp_path):
     def with_longer_timecards(since):
         rows = table_rows(sample_dir, "timecards")
@@ -121,7 +134,8 @@ def test_no_model_sees_the_outcomes_that_it_predicts(spark, sample_dir, tmp_path
                 row["report_date"] += timedelta(days=30)
         return rows[::-1]
 
-    late = variant_of(sample_dir, tmp_path / "late", **{name: with_later_reports(name) for name in ("job_export", "loaded_jobs")})
+    delayed = {name: with_later_reports(name) for name in ("job_export", "loaded_jobs")}
+    late = variant_of(sample_dir, tmp_path / "late", **delayed)
     for model, changed_dir in (
         (learned_review_minutes, with_longer_timecards("2000-10-15")),
         (reviewer_workload_forecast, with_longer_timecards("2000-11-01")),

@@ -38,7 +38,12 @@ def office_dir(tmp_path_factory):
         tmp_path_factory.mktemp("office"),
         job_export=[(job_id, *wave) for job_id, (wave, _) in MATCHES.items()] + [(13, 1, 10, 1)],
         rate_cards=[(*card, *map(Decimal, (1, 2, 3, card[0]))) for card in cards],
-        match_overrides=[("wave", 4, 40, 6, 47), ("wave", 4, 40, 7, 48), ("client", 5, None, None, 54), ("client", 6, None, None, 99)],
+        match_overrides=[
+            ("wave", 4, 40, 6, 47),
+            ("wave", 4, 40, 7, 48),
+            ("client", 5, None, None, 54),
+            ("client", 6, None, None, 99),
+        ],
         loaded_jobs=[{"job_id": job_id, "due_date": due} for job_id, due in stored_dues.items()],
     )
 
@@ -50,7 +55,8 @@ def test_cards_worked_out_by_hand(spark, office_dir):
 
 
 @pytest.mark.parametrize(
-    "options, held", [({}, {1, 2}), ({"as_of": at("2000-11-14 23:59")}, {1, 2, 3}), ({"lookback_days": None}, {1, 2, 3, 4})]
+    "options, held",
+    [({}, {1, 2}), ({"as_of": at("2000-11-14 23:59")}, {1, 2, 3}), ({"lookback_days": None}, {1, 2, 3, 4})],
 )
 def test_guard_looks_at_stored_due_dates(spark, office_dir, options, held):
     assert {row.job_id for row in load_new_jobs(spark, office_dir, **options).collect()} == MATCHES.keys() - held
@@ -108,4 +114,5 @@ def test_backfill_resumes_without_loading_an_export_twice(spark, awkward_dir, wa
         job_load_backfill(spark, awkward_dir, exports_per_step=2, warehouse=warehouse)
     assert warehouse.table("rebuilt_jobs").select("exported_at").distinct().count() == 4
     for _ in range(2):
-        assert_matches_sql(job_load_backfill(spark, awkward_dir, warehouse=warehouse), JOB_LOAD_BACKFILL_SQL, awkward_dir)
+        rebuilt = job_load_backfill(spark, awkward_dir, warehouse=warehouse)
+        assert_matches_sql(rebuilt, JOB_LOAD_BACKFILL_SQL, awkward_dir)

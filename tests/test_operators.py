@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.components import with_component
 from fieldbook.operators.dedup import first_per_key
-from fieldbook.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, having_key, lacking_key, lookup
+from fieldbook.operators.joins import having_key, lacking_key, lookup
 from fieldbook.operators.ranking import mean_and_median, with_ranks
 from fieldbook.operators.sequences import Series
 from tests.support import assert_same_rows, configured, final_plan
@@ -20,14 +20,16 @@ def test_lookup_matches_nulls_only_on_request(spark):
     rows = spark.createDataFrame([(0,), (0,), (1,), (None,)], "key bigint")
     table = spark.createDataFrame([(0, "zero"), (None, "null")], "key bigint, label string")
     assert_same_rows(lookup(rows, table, ["key"]), [(0, "zero"), (0, "zero"), (1, None), (None, None)])
-    assert_same_rows(lookup(rows, table, ["key"], "inner", nulls_match=True), [(0, "zero"), (0, "zero"), (None, "null")])
+    with_nulls = lookup(rows, table, ["key"], "inner", nulls_match=True)
+    assert_same_rows(with_nulls, [(0, "zero"), (0, "zero"), (None, "null")])
     assert_same_rows(having_key(rows, table, ["key"]), [(0,), (0,)])
     assert_same_rows(lacking_key(rows, table, ["key"]), [(1,), (None,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, how):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key", "hash(id) AS load")
+    ids = spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key", "hash(id) AS load")
     table = rows.groupBy("key").count()
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",
@@ -39,13 +41,6 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, ho
         assert "skew=true" not in final_plan(rows.join(table, "key", how).groupBy("key").sum())
 
 
-def test_only_a_counted_few_rows_are_broadcast(spark):
-    table = spark.range(10)
-    with configured(spark, NO_BROADCAST):
-        assert "Broadcast" in final_plan(spark.range(99).join(broadcast_if_few(table, MAX_BROADCAST_ROWS), "id"))
-        assert "Broadcast" not in final_plan(spark.range(99).join(broadcast_if_few(table, MAX_BROADCAST_ROWS + 1), "id"))
-
-
 def test_first_per_key_thins_a_group_before_the_shuffle(spark):
     rows = spark.createDataFrame([(1, 5), (1, None), (None, 2), (None, 3), (None, 3)], "key int, value int")
     first = first_per_key(rows, ["key"], [F.desc_nulls_last("value")])
@@ -60,7 +55,8 @@ def test_series_gives_the_same_for_any_segments(spark, segment_width):
         key: [(at, draw.randint(-9, 9)) for at in sorted(draw.sample(range(300), size))]
         for key, size in (("hot", 200), ("sparse", 12), ("single", 1), (None, 30))
     }
-    rows = spark.createDataFrame([(key, *row) for key, group in groups.items() for row in group], "key string, at int, n int")
+    flat = [(key, *row) for key, group in groups.items() for row in group]
+    rows = spark.createDataFrame(flat, "key string, at int, n int")
     series = Series(["key"], ["at"], F.floor(F.col("at") / segment_width))
     result = series.with_preceding(series.with_running_total(rows, "n", "total"), F.col("n"), 3, "earlier")
     expected = []
@@ -90,7 +86,8 @@ def test_mean_and_median(spark):
     groups = {size: draw.choices([0, 1, 2, 3, 10**6, -4], k=size) for size in range(1, 30)}
     counts = [(key, *count) for key, values in groups.items() for count in Counter(values).items()]
     result = mean_and_median(spark.createDataFrame(counts, "key int, value bigint, count bigint"), ["key"], "value")
-    assert_same_rows(result, [(key, key, statistics.fmean(v), float(statistics.median(v))) for key, v in groups.items()])
+    expected = [(n, n, statistics.fmean(values), float(statistics.median(values))) for n, values in groups.items()]
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 10_000])

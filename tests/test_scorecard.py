@@ -6,8 +6,16 @@ from decimal import Decimal
 import pytest
 
 from fieldbook.functions.periods import Period, error_periods, work_periods
+from fieldbook.plans.scorecard.credits import SCORECARD_TABLES
 from fieldbook.plans.scorecard.history import scorecard_weekly_history
-from fieldbook.plans.scorecard.scorecard import CostRates, reviewer_cost_ranking, reviewer_scorecard
+from fieldbook.plans.scorecard.scorecard import (
+    CostRates,
+    ScorecardRules,
+    reviewer_cost_ranking,
+    reviewer_scorecard,
+    staff_measures,
+)
+from fieldbook.sources.tables import read_tables
 from tests.support import assert_same_rows, at, by_key, write_tables
 
 
@@ -85,9 +93,17 @@ def test_clock_and_quality_survey_are_parameters(spark, office_dir):
     assert (rows[1].minutes_wtd, rows[1].minutes_lw, rows[1].errors_ytd) == (0, 40, None)
 
 
+def test_weeks_may_start_on_monday_and_ratios_be_whole(spark, office_dir):
+    rules = ScorecardRules(first_weekday=calendar.MONDAY, whole_ratios=True)
+    tables = read_tables(spark, office_dir, *SCORECARD_TABLES)
+    rows = by_key(staff_measures(*tables, at("2000-11-15 14:30"), rules), "mgr_id")
+    assert (rows[1].minutes_lw, rows[1].ratio_wtd, rows[2].ratio_mtd, rows[2].ratio_wtd) == (10, 1, 0, 0)
+
+
 def test_costs_follow_the_rates(spark, office_dir):
     costed = reviewer_cost_ranking(spark, office_dir, rates=CostRates(per_error=Decimal(10), per_hour=Decimal(30)))
-    assert_same_rows(costed.select("mgr_id", *costed.columns[-4:]), [(1, 20, 0, 20, 2), (2, 0, 30, 30, 3), (3, 0, 0, 0, 1)])
+    expected = [(1, 20, 0, 20, 2), (2, 0, 30, 30, 3), (3, 0, 0, 0, 1)]
+    assert_same_rows(costed.select("mgr_id", *costed.columns[-4:]), expected)
 
 
 def test_running_a_week_again_replaces_just_that_week(spark, office_dir, warehouse, tmp_path):

@@ -11,7 +11,14 @@ from fieldbook.sources.tables import read_tables
 from fieldbook.streaming import imports, jobs, live_tables, scorecard, sql
 from fieldbook.streaming.inputs import table_stream
 from tests.awkward_files import Office
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stopped_at_publish, table_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    stopped_at_publish,
+    table_rows,
+    write_tables,
+)
 
 # Each job's streamed tables, its static tables, and what it must end with.
 STREAMS = {
@@ -36,7 +43,8 @@ def test_stream_survives_being_stopped_around_a_publish(spark, awkward_dir, ware
             random.Random(0).shuffle(rows)
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(name, rows[third::3]), tmp_path / name / f"{third}.parquet")
-        inputs = [table_stream(spark, str(tmp_path / name), name) for name in streamed] + read_tables(spark, awkward_dir, *static)
+        inputs = [table_stream(spark, str(tmp_path / name), name) for name in streamed]
+        inputs += read_tables(spark, awkward_dir, *static)
         return (build(*inputs, AS_OF) if build is jobs.price_new_jobs else build(*inputs)).catch_up(warehouse)
 
     with stopped_at_publish(warehouse, 1, published=False):
@@ -44,19 +52,32 @@ def test_stream_survives_being_stopped_around_a_publish(spark, awkward_dir, ware
     with stopped_at_publish(warehouse, 2, published=True):
         deliver_and_resume(1)
     table = deliver_and_resume(2)
-    assert_matches_sql(scorecard.current_credits(table) if build is scorecard.total_credits else table, expected, awkward_dir)
+    report = scorecard.current_credits(table) if build is scorecard.total_credits else table
+    assert_matches_sql(report, expected, awkward_dir)
     if build is jobs.price_new_jobs:
-        assert_matches_sql(warehouse.table("export_rows_without_id"), "FROM job_export WHERE job_id IS NULL", awkward_dir)
+        set_aside = warehouse.table("export_rows_without_id")
+        assert_matches_sql(set_aside, "FROM job_export WHERE job_id IS NULL", awkward_dir)
 
 
-def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
-    sessions = scorecard.track_work_sessions(table_stream(spark, str(tmp_path), "timecards")).catch_up()
+def test_a_replay_takes_several_batches_and_can_be_resumed(spark, awkward_dir, warehouse):
+    with stopped_at_publish(warehouse, 3):
+        jobs.stream_job_state(spark, awkward_dir, warehouse)
+    assert warehouse.mark("batches in job_states") == 1
+    assert_matches_sql(jobs.stream_job_state(spark, awkward_dir, warehouse), sql.STREAM_JOB_STATE_SQL, awkward_dir)
+    assert warehouse.mark("batches in job_states") == 3
+
+
+def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path, warehouse):
+    (tmp_path / "feed").mkdir()
+    stream = table_stream(spark, str(tmp_path / "feed"), "timecards")
+    sessions = scorecard.track_work_sessions(stream).catch_up(warehouse)
     assert sessions.isEmpty() and "session_end" in sessions.columns
 
 
 def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse):
     office = Office().send("a.csv", "h\n1,1,,\n1,1,,", "timecards").send("bad.csv", "h\n1,1,,\nx", "timecards")
-    office.send("b.csv", "h\n2,2,,", "timecards", remote=True).send("a.csv", None, "timecards").send("c.csv", "", "timecards")
+    office.send("b.csv", "h\n2,2,,", "timecards", remote=True)
+    office.send("a.csv", None, "timecards").send("c.csv", "", "timecards")
     data_dir = write_tables(tmp_path / "tables", **office.tables())
     local, remote = tmp_path / "local", tmp_path / "remote"
 
@@ -68,11 +89,13 @@ def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse):
 
     with stopped_at_publish(warehouse, 2, published=True):
         land_and_resume(local, "a.csv", "bad.csv")
-    with stopped_at_publish(warehouse, 3, published=False):
+    # The replayed batch has only its errors left to log; the second change is the new file's load.
+    with stopped_at_publish(warehouse, 2, published=False):
         land_and_resume(remote, "far/b.csv")
     assert warehouse.table("timecards").count() == 4
     assert land_and_resume(local).count() == 4
     outcomes = land_and_resume(local, "c.csv").drop("target_table")
-    assert_same_rows(outcomes, [(1, "loaded", 2), (2, "failed", 0), (3, "loaded", 1), (4, "loaded", 2), (5, "loaded", 0)])
+    expected = [(1, "loaded", 2), (2, "failed", 0), (3, "loaded", 1), (4, "loaded", 2), (5, "loaded", 0)]
+    assert_same_rows(outcomes, expected)
     assert_same_rows(warehouse.table("timecards").select("job_id"), [(1,)] * 4 + [(2,)])
     assert_same_rows(warehouse.table("load_errors").select("file_name", "row_index"), [("bad.csv", 2)])

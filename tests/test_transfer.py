@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from fieldbook.operators.ranges import range_conditions
 from fieldbook.plans.imports.transfer import remote_file_fetch
 from fieldbook.sources.database import Database
 from fieldbook.sources.files import lay_out
@@ -19,7 +20,8 @@ def files_in(folder):
 def test_fetch_replaces_older_copies_and_touches_nothing_else(spark, tmp_path):
     office = Office().send("a.csv", "new", "t", remote=True).send("b.csv", None, "t", remote=True)
     office.send("c.csv", "first", "t", remote=True).send("sub/c.csv", "second", "t", remote=True)
-    office.manifest += [(5, None, "c.csv", None, "csv", True, "far/sub/"), (6, None, "a.csv", "../", "csv", True, "far/")]
+    office.manifest.append((5, None, "c.csv", None, "csv", True, "far/sub/"))
+    office.manifest.append((6, None, "a.csv", "../", "csv", True, "far/"))
     data_dir = write_tables(tmp_path / "tables", **office.tables())
     local, remote = tmp_path / "local", tmp_path / "remote"
     lay_out(read_table(spark, data_dir, "landing_files"), str(remote))
@@ -59,7 +61,7 @@ def database(spark):
 def test_rows_bind_by_position_and_every_range_is_read_back(spark, database):
     database.append(spark.range(4500).selectExpr("-id AS amount", "id AS code"), "amounts")
     expected = [(None, 0), *((-number, number) for number in range(4500))]
-    assert_same_rows(database.read("amounts", "code", [-10, -3000, -10]), expected)
+    assert_same_rows(database.read("amounts", range_conditions("code", [-10, -3000, -10])), expected)
 
 
 def test_a_refused_row_leaves_the_database_as_it_was(spark, database):

@@ -33,7 +33,8 @@ def test_a_write_that_fails_midway_changes_no_table(spark, warehouse):
         change.append("b", spark.range(1))
         change.marks["progress"] = 1
         change.replace("a", spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"))
-    assert (warehouse.snapshot().names(), warehouse.mark("progress"), ids(warehouse.table("a"))) == (["a"], None, [0, 1])
+    assert (warehouse.snapshot().names(), warehouse.mark("progress")) == (["a"], None)
+    assert ids(warehouse.table("a")) == [0, 1]
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse):

@@ -129,7 +129,9 @@ def test_legacy_cells_of_every_kind_on_the_active_sheet():
     }
 
 
-@pytest.mark.parametrize("reader, sound", [(LegacyWorkbook, legacy_sample()), (Workbook, xlsx(text_rows(["ab"])))], ids=["xls", "xlsx"])
+@pytest.mark.parametrize(
+    "reader, sound", [(LegacyWorkbook, legacy_sample()), (Workbook, xlsx(text_rows(["ab"])))], ids=["xls", "xlsx"]
+)
 def test_damage_is_always_reported_as_damage(reader, sound):
     # The files are corrupted at random for the test.
     draw, n_rejected = random.Random(0), 0
@@ -145,7 +147,8 @@ def test_damage_is_always_reported_as_damage(reader, sound):
 
 
 def test_legacy_workbooks_load_on_request(spark, tmp_path, warehouse):
-    numbers = [record(0x0203, "3Hd", 1, column, column // 2, value) for column, value in enumerate([7, 8, 36845, 36845.5])]
+    values = [7, 8, 36845, 36845.5]
+    numbers = [record(0x0203, "3Hd", 1, column, column // 2, value) for column, value in enumerate(values)]
     office = Office().send("old.xls", xls([record(0x0203, "3Hd", 0, 3, 0, 1), *numbers]), "timecards", "xls")
     data_dir = write_tables(tmp_path / "tables", **office.tables())
     assert manifest_import(spark, data_dir).first().failed_stage == "convert"

@@ -7,11 +7,14 @@ from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
 
 def _links(**targets):
-    items = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    link = '<Relationship Id="{}" Type="{}/{}" Target="{}"/>'
+    items = "".join(link.format(key, LINKS, *target) for key, target in targets.items())
+    return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
 
 def xlsx(sheet_data, strings="", formats=(), from_1904=False):
@@ -24,7 +27,8 @@ def xlsx(sheet_data, strings="", formats=(), from_1904=False):
         "_rels/.rels": _links(book=("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">
             <workbookPr date1904="{str(from_1904).lower()}"/><bookViews><workbookView activeTab="1"/></bookViews>
-            <sheets><sheet name="Notes" sheetId="2" r:id="notes"/><sheet name="R&amp;D" sheetId="1" r:id="data"/></sheets>
+            <sheets><sheet name="Notes" sheetId="2" r:id="notes"/>
+            <sheet name="R&amp;D" sheetId="1" r:id="data"/></sheets>
             </workbook>""",
         "xl/_rels/workbook.xml.rels": _links(
             data=("worksheet", "/xl/sheets/a.xml"),
@@ -35,7 +39,8 @@ def xlsx(sheet_data, strings="", formats=(), from_1904=False):
         "xl/sheets/a.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
         "xl/sheets/b.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{text_rows([["not this"]])}</sheetData></worksheet>',
         "xl/texts.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
-        "xl/looks.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/looks.xml": f"""<styleSheet xmlns="{MAIN}">
+            <numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -77,9 +82,11 @@ def xls(cell_records, setting_records=()):
     links = [-3, -2, -2, *range(4, 11), -2]
     directory = [("Root Entry", 3, 4096), ("Workbook", 0, len(stream))]
     sectors = [
-        bytes.fromhex("d0cf11e0a1b11ae1") + struct.pack("<22xHH10xii4x6i", 9, 6, 1, 1, 4096, 2, 1, -2, 0, 0) + b"\xff" * 432,
+        struct.pack("<8s22xHH10xii4x6i", SIGNATURE, 9, 6, 1, 1, 4096, 2, 1, -2, 0, 0) + b"\xff" * 432,
         struct.pack(f"<{len(links)}i", *links),
-        b"".join(struct.pack("<64sH50xiQ", name.encode("utf-16-le"), 2 * len(name) + 2, *rest) for name, *rest in directory),
+        b"".join(
+            struct.pack("<64sH50xiQ", name.encode("utf-16-le"), 2 * len(name) + 2, *place) for name, *place in directory
+        ),
         struct.pack("<64i", *range(1, 64), -2),
     ]
     return b"".join(sector.ljust(512, b"\0") for sector in sectors) + stream.ljust(4096, b"\0")
