@@ -166,6 +166,15 @@ class Warehouse:
                     action(change)
                 change.marks[step] = True
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or abandoned changes refer to, if any do."""
+        latest, data = self.snapshot(), self._path(f"{self.root}/data")
+        in_use = {folder for name in latest.names() for folder in latest.folders(name)}
+        paths = [status.getPath() for status in self._files.listStatus(data)] if self._files.exists(data) else []
+        # A folder of a later version may belong to a change that is still being made.
+        settled = {path.toString() for path in paths if int(path.getName().partition("-")[0]) <= latest.version}
+        return sorted(settled - in_use)
+
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder of this warehouse a name that is not yet taken."""
         target = self._path(destination)

@@ -37,6 +37,15 @@ def test_a_write_that_fails_midway_changes_no_table(spark, warehouse):
     assert ids(warehouse.table("a")) == [0, 1]
 
 
+def test_replaced_folders_are_listed_as_unused_but_pending_ones_are_not(spark, warehouse):
+    assert warehouse.unused_folders() == []
+    for _ in range(2):
+        with warehouse.change() as change:
+            change.replace("a", spark.range(2))
+            assert warehouse.unused_folders() == []
+    assert warehouse.unused_folders() == warehouse.snapshot(1).folders("a")
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse):
     with pytest.raises(ConcurrentChange), warehouse.change() as slower:
         slower.marks["slower"] = True
