@@ -18,14 +18,19 @@ _ROWS_PER_BATCH = 4096
 
 
 def map_partitions(rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples that ``produce`` yields for each task's rows. They stream back in small Arrow batches."""
+    """The tuples that ``produce`` yields for each task's rows. They stream back in small Arrow batches.
+
+    A tuple may end early; its remaining columns are null.
+    """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         produced = produce(row for batch in batches for row in batch.to_pylist())
         for chunk in itertools.batched(produced, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+            given = list(itertools.zip_longest(*chunk))
+            absent = [pa.nulls(len(chunk), data_type) for data_type in arrow_schema.types[len(given) :]]
+            yield pa.record_batch(given + absent, schema=arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)
 

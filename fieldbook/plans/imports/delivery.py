@@ -17,10 +17,11 @@ from fieldbook.functions.measures import or_zero
 from fieldbook.functions.text import run_on
 from fieldbook.operators.joins import lookup
 from fieldbook.plans.imports.manifest import resolve_entries
-from fieldbook.runtime import materialize, run_together
-from fieldbook.sources.files import ReadOptions, lay_out, read_rows
+from fieldbook.runtime import SHORT_METHODS, configured, materialize
+from fieldbook.sources.copies import lay_out
+from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import SourceFolders
-from fieldbook.sources.tables import read_table
+from fieldbook.sources.tables import read_table, read_tables
 from fieldbook.sources.targets import FAULT_TYPE, Target, per_target, read_targets
 
 # For each verdict that rejects an entry: the stage at which its load fails, and who objects.
@@ -49,15 +50,15 @@ class Inbox:
     targets: dict[str, Target]
     options: ReadOptions = ReadOptions()
 
+    @classmethod
+    def of(cls, manifest: DataFrame, folders: SourceFolders, target_columns: DataFrame) -> Inbox:
+        return cls(resolve_entries(manifest), folders, read_targets(target_columns))
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> Inbox:
         """The whole manifest of a data folder."""
-        folders, targets = run_together(
-            spark,
-            lambda: source_folders(spark, data_dir, folders),
-            lambda: read_targets(read_table(spark, data_dir, "target_columns")),
-        )
-        return cls(resolve_entries(read_table(spark, data_dir, "import_manifest")), folders, targets)
+        manifest, target_columns = read_tables(spark, data_dir, "import_manifest", "target_columns")
+        return cls.of(manifest, source_folders(spark, data_dir, folders), target_columns)
 
     def where(self, condition: Column | str) -> Inbox:
         return replace(self, entries=self.entries.where(condition))
@@ -80,8 +81,9 @@ def _error_columns() -> dict[str, Column]:
     """Why an entry is rejected, from its verdict and from what reading found. All null for a sound file."""
     verdict = F.col("verdict")
     fault = F.concat_ws(": ", "first_bad.fault.column_name", _looked_up(FAULT_WORDING, "first_bad.fault.reason"))
+    others = F.when(F.col("n_bad") > 1, F.format_string(" (the first of %d bad records)", "n_bad"))
     message = (
-        F.when(verdict == "bad_records", fault)
+        F.when(verdict == "bad_records", run_on(fault, others))
         .when(verdict == "unknown_target", run_on(F.lit("no target table named "), "target_table"))
         .otherwise(F.col("detail"))
     )
@@ -107,7 +109,8 @@ class Delivery:
         self.inbox = inbox
         fault = F.when(F.col("position") > 0, per_target(inbox.targets, Target.first_fault_sql, FAULT_TYPE))
         rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no", "formats")
-        self._rows = materialize(rows.withColumn("fault", fault), "delivery")
+        with configured(rows.sparkSession, SHORT_METHODS):
+            self._rows = materialize(rows.withColumn("fault", fault), "delivery")
 
     @cached_property
     def entries(self) -> DataFrame:

@@ -58,11 +58,12 @@ class ImportRun:
         self.run_id = run_id
         self._spark = warehouse.spark
         self._hooks = HookRunner(warehouse, procedures)
-        self._mark = f"import run {run_id}"
-        self._as_of, self._started = as_of, time.monotonic()
+        self._mark, self._clock_mark = f"import run {run_id}", f"clock of {run_id}"
+        last_logged = datetime.fromisoformat(warehouse.mark(self._clock_mark) or as_of.isoformat())
+        self._as_of, self._started = max(as_of, last_logged), time.monotonic()
 
     def now(self) -> datetime:
-        """The time for the logs: the run's clock, advanced by the time that has passed since."""
+        """The time for the logs: the run's clock, which goes on from where a stopped run left it."""
         return self._as_of + timedelta(seconds=time.monotonic() - self._started)
 
     def is_finished(self) -> bool:
@@ -183,6 +184,7 @@ class ImportRun:
     def _settle(self, change: Change, entries: DataFrame) -> None:
         context = {"run_id": F.lit(self.run_id), "settled_at": stamp(self.now()), "version": F.lit(change.version)}
         change.append(run_log.LEDGER_TABLE, entries.select("began_at", *run_log.OUTCOME_COLUMNS).withColumns(context))
+        change.marks[self._clock_mark] = self.now().isoformat()
 
 
 def import_run(spark: SparkSession, as_of: datetime = AS_OF, warehouse: Warehouse | None = None) -> ImportRun:

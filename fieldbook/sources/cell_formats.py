@@ -40,6 +40,8 @@ BUILT_IN_FORMATS = {
     45: "mm:ss",
     46: "[h]:mm:ss",
     47: "mm:ss.0",
+    # Dates whose look depends on the language.
+    **dict.fromkeys([*range(27, 37), *range(50, 59)], "m/d/yyyy"),
 }
 
 # A format is a row of tokens: fields that show the value, and literal text, spacing or colours.

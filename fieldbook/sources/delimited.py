@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.tasks import flat_map, map_partitions, run_for_effect, spread
 from fieldbook.runtime import ship_with_tasks
-from fieldbook.sources.folders import BUFFER_BYTES, Folder, SourceFolders
+from fieldbook.sources.folders import BUFFER_BYTES, UNAVAILABLE, Folder, SourceFolders
 
 ship_with_tasks(__name__)
 
@@ -75,17 +75,21 @@ _PROBE = "has_text boolean, row_start bigint, row_start_if_quoted bigint, ends_q
 def split_at_rows(files: DataFrame, folders: SourceFolders, block_bytes: int, n_tasks: int) -> DataFrame:
     """Cut files into ranges of whole rows, from ``part`` to ``part_end``, of about ``block_bytes``.
 
-    The range that starts at 0 holds the file's first row.
+    The range that starts at 0 holds the file's first row. A file that cannot be probed stays whole.
     """
 
     def probe(import_id: int, is_remote: bool, source_path: str, block: int) -> Iterator[tuple]:
-        with folders.of(is_remote).open(source_path) as file:
-            yield import_id, block, *_probe(file, block, block_bytes)
+        try:
+            with folders.of(is_remote).open(source_path) as file:
+                yield import_id, block, *_probe(file, block, block_bytes)
+        except UNAVAILABLE:
+            yield import_id, block
 
     offsets = F.sequence(F.lit(0).cast("bigint"), F.col("n_bytes") - 1, F.lit(block_bytes).cast("bigint"))
     blocks = files.select("import_id", "is_remote", "source_path", F.explode(offsets).alias("block"))
     blocks = spread(blocks, "import_id", "block", at_least=n_tasks)
-    in_file = Window.partitionBy("import_id").orderBy("block")
+    whole_file = Window.partitionBy("import_id")
+    in_file = whole_file.orderBy("block")
     # A block that ends alike under both assumptions settles the state; those after it keep or flip it.
     since_settled = Window.partitionBy("import_id", "n_settled").orderBy("block")
     first_row = F.when(F.col("starts_quoted"), F.col("row_start_if_quoted")).otherwise(F.col("row_start"))
@@ -95,10 +99,11 @@ def split_at_rows(files: DataFrame, folders: SourceFolders, block_bytes: int, n_
         .withColumn("n_flips", F.count_if("ends_quoted").over(since_settled))
         .withColumn("starts_quoted", F.lag("n_flips").over(in_file).bitwiseAND(1) == 1)
         .withColumn("after_text", F.bool_or("has_text").over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("import_id", F.when(F.col("block") == 0, 0).when(F.col("after_text"), first_row).alias("part"))
+        .withColumn("may_cut", F.col("after_text") & F.bool_and(F.isnotnull("row_start")).over(whole_file))
+        .select("import_id", F.when(F.col("block") == 0, 0).when(F.col("may_cut"), first_row).alias("part"))
         .where("part IS NOT NULL")
     )
-    next_start = F.lead("part").over(Window.partitionBy("import_id").orderBy("part"))
+    next_start = F.lead("part").over(whole_file.orderBy("part"))
     return starts.join(files, "import_id").withColumn("part_end", F.coalesce(next_start, "n_bytes"))
 
 

@@ -6,22 +6,22 @@ into parts, and the parts are spread over the cluster by their size.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.measures import or_zero
-from fieldbook.operators.tasks import flat_map, run_for_effect, spread
-from fieldbook.runtime import checkpoint, scratch_folder, ship_with_tasks
+from fieldbook.operators.tasks import flat_map, spread
+from fieldbook.runtime import checkpoint, ship_with_tasks
 from fieldbook.sources.cell_formats import displayed
 from fieldbook.sources.delimited import read_csv, split_at_rows
-from fieldbook.sources.folders import BUFFER_BYTES, Folder, SourceFolders, stays_inside
+from fieldbook.sources.folders import UNAVAILABLE, SourceFolders
 from fieldbook.sources.legacy_workbooks import LEGACY_SIGNATURE, LegacyWorkbook
 from fieldbook.sources.workbooks import DAMAGE, Workbook, as_table
 
@@ -35,15 +35,15 @@ _WORKBOOK_COST = 20
 _SMALLEST_USEFUL_PART = 4 << 20
 
 _FILE = "import_id bigint, target_table string, reader string, is_remote boolean, source_path string"
-_ROW = "cells array<string>, sheet_name string, row_no int, problem string, detail string"
+_ROW = "position bigint, cells array<string>, problem string, detail string, sheet_name string, row_no int"
 
 
 @dataclass(frozen=True)
 class ReadOptions:
     """How files are read.
 
-    A CSV file is cut into parts of at most about ``part_bytes``. With ``as_displayed`` a workbook's cells have
-    their formats applied. With ``legacy_workbooks`` binary xls files are read rather than rejected.
+    A CSV file is cut into parts of at most about ``part_bytes``. With ``as_displayed`` a workbook's
+    cells have their formats applied. With ``legacy_workbooks`` binary xls files are read, not rejected.
     """
 
     part_bytes: int = 32 << 20
@@ -52,19 +52,6 @@ class ReadOptions:
     legacy_workbooks: bool = False
 
 
-def lay_out(landing_files: DataFrame, location: str | None = None) -> SourceFolders:
-    """Write each row's ``content`` to its ``path`` below ``location``, by default a scratch folder."""
-    folders = SourceFolders(location or scratch_folder(landing_files.sparkSession, "landing"))
-
-    def write(path: str, content: bytes) -> Iterator[tuple]:
-        with folders.local.draft_of(path) as draft, folders.local.create(draft) as file:
-            file.write(content)
-        yield (path,)
-
-    run_for_effect(flat_map(spread(landing_files.select("path", "content"), "path"), write, "path string"))
-    return folders
-
-
 def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
     """Each entry's file with its size, ``n_bytes``, which is null if the file is missing."""
 
@@ -75,41 +62,6 @@ def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
     return flat_map(spread(files, "import_id"), measure, f"{_FILE}, n_bytes bigint")
 
 
-def _fingerprint(folder: Folder, path: str, copy: pa.NativeFile | None = None) -> tuple[int, str]:
-    """A file's size and SHA-256 digest. Its bytes also go to ``copy``, if there is one."""
-    digest = hashlib.sha256()
-    with folder.open(path) as file:
-        while chunk := file.read(BUFFER_BYTES):
-            digest.update(chunk)
-            if copy is not None:
-                copy.write(chunk)
-        return file.tell(), digest.hexdigest()
-
-
-def fetch(files: DataFrame, folders: SourceFolders) -> DataFrame:
-    """Read each remote ``source_path`` and, if the row ``stays``, put a copy at its ``local_path``.
-
-    A copy gets its name only after it has been read back and found equal. The ``status`` is
-    ``fetched``, or ``refused`` for a local path that names no file inside the local folder.
-    """
-
-    def copy(import_id: int, source_path: str, local_path: str, stays: bool) -> Iterator[tuple]:
-        if not stays_inside(local_path):
-            yield import_id, "refused", None, None
-        elif not stays:
-            yield import_id, "fetched", *_fingerprint(folders.remote, source_path)
-        else:
-            with folders.local.draft_of(local_path) as draft:
-                with folders.local.create(draft) as file:
-                    fingerprint = _fingerprint(folders.remote, source_path, file)
-                if _fingerprint(folders.local, draft) != fingerprint:
-                    raise OSError(f"the copy of {source_path} differs from the original")
-            yield import_id, "fetched", *fingerprint
-
-    copies = spread(files.select("import_id", "source_path", "local_path", "stays"), "import_id")
-    return flat_map(copies, copy, "import_id bigint, status string, n_bytes bigint, sha256 string")
-
-
 def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) -> DataFrame:
     """The ranges of bytes to read, spread over as many tasks as their total size calls for."""
     files = checkpoint(locate(entries, folders))
@@ -125,26 +77,42 @@ def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) ->
         large = files.where(divisible_bytes > part_bytes)
         parts = parts.unionByName(split_at_rows(large, folders, part_bytes, n_tasks))
     # Sorted by target, the staged rows let a reader of one target skip the pages of the others.
-    return spread(parts.drop("n_bytes"), at_least=n_tasks).sortWithinPartitions("target_table", "import_id", "part")
+    return spread(parts, at_least=n_tasks).sortWithinPartitions("target_table", "import_id", "part")
+
+
+def _problem(kind: str, detail: str) -> tuple:
+    return None, None, kind, detail
 
 
 def _csv_rows(file: pa.NativeFile, start: int, end: int, options: ReadOptions) -> Iterator[tuple]:
     rows = itertools.islice(read_csv(file, start, end), 1 if options.headers_only else None)
-    for position, cells in enumerate(rows, 1 if start else 0):
-        yield position, cells, None, None, None, None
+    return enumerate(rows, 1 if start else 0)
 
 
-def _workbook_rows(file: pa.NativeFile, options: ReadOptions) -> Iterator[tuple]:
-    content = file.read()
+def _workbook_rows(content: bytes, options: ReadOptions) -> Iterator[tuple]:
     is_legacy = options.legacy_workbooks and content.startswith(LEGACY_SIGNATURE)
     try:
         book = LegacyWorkbook(content) if is_legacy else Workbook(content)
         for position, (row_no, cells, formats) in enumerate(as_table(book.rows())):
             if position == 0 or not options.headers_only:
                 shown = list(map(displayed, cells, formats)) if options.as_displayed else cells
-                yield position, shown, book.sheet_name, row_no, None, None
+                yield position, shown, None, None, book.sheet_name, row_no
     except DAMAGE as damage:
-        yield None, None, None, None, "unreadable", f"not a sound workbook: {damage}"
+        yield _problem("unreadable", f"not a sound workbook: {damage}")
+
+
+def _part_rows(part: SimpleNamespace, folders: SourceFolders, options: ReadOptions) -> Iterator[tuple]:
+    """The rows of one part of a file, as the columns of ``_ROW``."""
+    try:
+        with folders.of(part.is_remote).open(part.source_path) as file:
+            if file.size() != part.n_bytes:
+                yield _problem("missing", f"the file at {part.source_path} is still being written")
+            elif part.reader == "csv":
+                yield from _csv_rows(file, part.part, part.part_end, options)
+            else:
+                yield from _workbook_rows(file.read(), options)
+    except UNAVAILABLE:
+        yield _problem("missing", f"the file at {part.source_path} cannot be opened")
 
 
 def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions = ReadOptions()) -> DataFrame:
@@ -157,13 +125,12 @@ def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions =
     Damage may show only after some of a workbook's rows, which then have to be disregarded.
     """
 
-    def read(import_id, target_table, reader, is_remote, source_path, part, part_end) -> Iterator[tuple]:
-        if part_end is None:
-            yield import_id, target_table, part, None, None, None, None, "missing", f"no file at {source_path}"
-            return
-        with folders.of(is_remote).open(source_path) as file:
-            for row in _csv_rows(file, part, part_end, options) if reader == "csv" else _workbook_rows(file, options):
-                yield import_id, target_table, part, *row
+    def read(**columns) -> Iterator[tuple]:
+        part = SimpleNamespace(**columns)
+        origin = (part.import_id, part.target_table, part.part)
+        if part.n_bytes is None:
+            return iter([origin + _problem("missing", f"no file at {part.source_path}")])
+        return (origin + row for row in _part_rows(part, folders, options))
 
-    schema = f"import_id bigint, target_table string, part bigint, position bigint, {_ROW}"
+    schema = f"import_id bigint, target_table string, part bigint, {_ROW}"
     return flat_map(_parts(entries, folders, options), read, schema)

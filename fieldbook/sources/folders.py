@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 
 BUFFER_BYTES = 1 << 20
 
+# Errors that concern one file and that a retry would not cure. All others fail the task.
+UNAVAILABLE = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
+
 _MAX_NAME_BYTES = 255
 
 
@@ -57,7 +60,7 @@ class Folder:
 
     def size(self, path: str) -> int | None:
         """The file's size in bytes, or None if the folder has no such file to offer."""
-        with suppress(PermissionError):
+        with suppress(*UNAVAILABLE):
             if stays_inside(path) and (info := self._files.get_file_info(self.resolve(path))).type == FileType.File:
                 return info.size
         return None

@@ -167,7 +167,7 @@ class Warehouse:
                 change.marks[step] = True
 
     def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions or abandoned changes refer to, if any do."""
+        """The folders of replaced tables and abandoned changes. Only readers of old versions need them."""
         latest, data = self.snapshot(), self._path(f"{self.root}/data")
         in_use = {folder for name in latest.names() for folder in latest.folders(name)}
         paths = [status.getPath() for status in self._files.listStatus(data)] if self._files.exists(data) else []

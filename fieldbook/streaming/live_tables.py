@@ -7,15 +7,14 @@ its rows, and rows of one key are merged when the table is read or compacted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.operators.tasks import run_for_effect
-from fieldbook.runtime import is_single_process, no_rows
+from fieldbook.runtime import configured, is_single_process, no_rows
 from fieldbook.sources.warehouse import Change, Snapshot, Warehouse
 
 # How many batches a table takes before they are merged into one folder.
@@ -24,17 +23,12 @@ COMPACT_AFTER = 24
 ApplyBatch = Callable[[Change, DataFrame], object]
 
 
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     """On one machine, give a stream no more state stores than cores. Each writes files in every batch."""
+    if not is_single_process(spark):
+        return {}
     setting = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    if is_single_process(spark):
-        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    return {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}
 
 
 def start_batches(
@@ -45,7 +39,7 @@ def start_batches(
     # A batch belongs to the stream's own session, where adaptive execution may be off. A union
     # takes the session of its left side.
     in_callers_session = no_rows(warehouse.spark, stream.schema).union
-    with _few_state_stores(stream.sparkSession):
+    with configured(stream.sparkSession, _state_settings(stream.sparkSession)):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: handle(in_callers_session(batch), batch_id))

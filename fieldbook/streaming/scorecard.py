@@ -73,7 +73,8 @@ def total_credits(
     """Keep each reviewer's credits. A job's credits move when somebody else closes it later.
 
     One table holds each job's last timecard. A batch finds the jobs that change hands, and adds
-    their worth to the new holder's totals and takes it from the old one's, in the same step.
+    their worth to the new holder's totals and takes it from the old one's, in the same step. It
+    scans the jobs' narrow rows to do so, but writes only what has changed.
     """
     worth = materialize(job_worth(job_export, rate_cards).drop("n_rows"), "worth")
 

@@ -1,5 +1,4 @@
 import os
-import re
 from pathlib import Path
 
 import pytest
@@ -8,10 +7,7 @@ from pyspark.sql import DataFrameWriter
 from fieldbook.runtime import build_session
 from fieldbook.sources.warehouse import Warehouse
 from tests import awkward, awkward_files
-from tests.support import write_tables
-
-# Comparing all pairs of rows, calling Python once per row, and sorting a whole table in one task.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
+from tests.support import UNSCALABLE, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldbook.sources.delimited import read_csv, write_csv_files
+from fieldbook.sources.delimited import read_csv, split_at_rows, write_csv_files
 from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import Folder, SourceFolders
 from tests.import_model import csv_rows
@@ -18,6 +18,12 @@ def parse(content):
     return list(read_csv(pa.BufferReader(content), 0, len(content)))
 
 
+def numbered_entries(spark, n_files):
+    return spark.range(n_files).selectExpr(
+        "id AS import_id", "'t' AS target_table", "'csv' AS reader", "false AS is_remote", "string(id) AS source_path"
+    )
+
+
 def test_text_stays_as_written():
     content = '\ufeff"h",i\r\n\r\n a ,"b,""c""\r\n\r\nd",\\,007,5" nail\n""\n,'.encode()
     assert parse(content) == [["h", "i"], [" a ", 'b,"c"\r\n\r\nd', "\\", "007", '5" nail'], [""], ["", ""]]
@@ -42,10 +48,8 @@ def test_parts_add_up_to_the_whole_file_wherever_blocks_begin(spark, tmp_path, p
     files = [(draw.choice(openings) + body).encode() for body in bodies]
     for number, content in enumerate(files):
         (tmp_path / str(number)).write_bytes(content)
-    entries = spark.range(len(files)).selectExpr(
-        "id AS import_id", "'t' AS target_table", "'csv' AS reader", "false AS is_remote", "string(id) AS source_path"
-    )
-    rows = read_rows(entries, SourceFolders(tmp_path), ReadOptions(part_bytes=part_bytes)).collect()
+    options = ReadOptions(part_bytes=part_bytes)
+    rows = read_rows(numbered_entries(spark, len(files)), SourceFolders(tmp_path), options).collect()
     rows.sort(key=lambda row: (row.import_id, row.part, row.position))
     expected = [
         (number, index == 0, cells) for number, file in enumerate(files) for index, cells in enumerate(csv_rows(file))
@@ -54,6 +58,21 @@ def test_parts_add_up_to_the_whole_file_wherever_blocks_begin(spark, tmp_path, p
     assert len({(row.import_id, row.part) for row in rows}) > len(files)
 
 
+def test_a_file_that_grows_or_goes_after_it_was_found_stops_no_other(spark, tmp_path):
+    for name in "012":
+        (tmp_path / name).write_text("header\n")
+    rows = read_rows(numbered_entries(spark, 3), SourceFolders(tmp_path))
+    (tmp_path / "0").write_text("header\nhalf a rec")
+    (tmp_path / "1").unlink()
+    assert {row.import_id: row.problem for row in rows.collect()} == {0: "missing", 1: "missing", 2: None}
+
+
+def test_a_large_file_that_cannot_be_probed_stays_whole(spark, tmp_path):
+    gone = numbered_entries(spark, 1).selectExpr("*", "1000L AS n_bytes")
+    parts = split_at_rows(gone, SourceFolders(tmp_path), block_bytes=100, n_tasks=1)
+    assert parts.select("part", "part_end").collect() == [(0, 1000)]
+
+
 def test_written_files_read_back_in_order(spark, tmp_path):
     lines = [[str(number), ' a,"b"\r\n', "", "\\"] for number in range(50)]
     rows = [("in/full.csv", number, cells) for number, cells in enumerate(lines)][::-1] + [("empty.csv", None, None)]

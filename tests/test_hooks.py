@@ -110,6 +110,8 @@ def test_import_that_is_stopped_at_every_change_ends_the_same(spark, tmp_path, w
         assert_same_rows(warehouse.table(name), rows)
     for name in ("load_audit", "load_errors", "run_summaries"):
         assert warehouse.table(name).count() == uninterrupted.warehouse.table(name).count()
+    stages = [event.stage for event in warehouse.table("load_audit").orderBy("seq").collect()]
+    assert (stages[0], stages[-1]) == ("run_start", "run_end")
 
 
 @pytest.mark.parametrize("content, n_cards", [("header\nnot a card", 1), ("header only", 0)])

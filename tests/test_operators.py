@@ -11,7 +11,8 @@ from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import having_key, lacking_key, lookup
 from fieldbook.operators.ranking import mean_and_median, with_ranks
 from fieldbook.operators.sequences import Series
-from tests.support import assert_same_rows, configured, final_plan
+from fieldbook.runtime import configured
+from tests.support import assert_same_rows, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

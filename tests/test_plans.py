@@ -1,17 +1,25 @@
 """What the main jobs' plans must look like for them to hold on large tables."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldbook.plans.imports.conversion import workbooks_to_csv
+from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import manifest_import
+from fieldbook.plans.imports.transfer import remote_file_fetch
+from fieldbook.plans.insights.shoppers import shopper_account_groups
 from fieldbook.plans.jobs.load import load_new_jobs
 from fieldbook.plans.scorecard.scorecard import reviewer_scorecard
+from fieldbook.runtime import configured
+from fieldbook.sources.files import ReadOptions, read_rows
 from tests.awkward_files import Office
-from tests.conftest import UNSCALABLE
-from tests.support import configured, final_plan, write_tables
+from tests.support import UNSCALABLE, final_plan, write_tables
 
 
 @pytest.fixture
@@ -54,3 +62,20 @@ def test_import_takes_no_more_queries_for_more_files(spark, tmp_path, plans):
         return len(plans)
 
     assert queries_for(1) == queries_for(200)
+
+
+def test_code_for_tasks_loads_where_the_package_is_not_installed(spark, awkward_dir, tmp_path, monkeypatch):
+    frame, shipped = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recording(rows, function, schema):
+        shipped.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    inbox = Inbox.open(spark, awkward_dir)
+    read_rows(inbox.entries, inbox.folders, ReadOptions(part_bytes=100))
+    for job in (remote_file_fetch, workbooks_to_csv, shopper_account_groups):
+        job(spark, awkward_dir)
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'fieldbook' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)

@@ -5,8 +5,8 @@ from py4j.protocol import Py4JJavaError
 
 from fieldbook.operators.ranges import range_conditions
 from fieldbook.plans.imports.transfer import remote_file_fetch
+from fieldbook.sources.copies import lay_out
 from fieldbook.sources.database import Database
-from fieldbook.sources.files import lay_out
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.tables import read_table
 from tests.awkward_files import Office
