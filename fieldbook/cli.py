@@ -10,6 +10,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from fieldbook import plans, streaming
 from fieldbook.runtime import build_session
-from fieldbook.sources.folders import SourceFolders
+from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
@@ -27,6 +28,13 @@ def clock(text: str) -> datetime:
     return datetime.now() if text == "now" else datetime.fromisoformat(text)
 
 
+def existing_folder(location: str) -> str:
+    """A mistyped folder would otherwise make an import record every file as missing."""
+    if not Folder(location).exists():
+        raise argparse.ArgumentTypeError(f"there is no folder at {location}")
+    return location
+
+
 def number_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
@@ -70,8 +78,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if name == "warehouse":
             parser.add_argument("--warehouse", help="the folder of the tables to change (default: scratch copies)")
         elif name == "folders":
-            parser.add_argument("--local-folder", help="the base of local paths (default: the table landing_files)")
-            parser.add_argument("--remote-folder", help="the base of remote paths (default: the local folder)")
+            for side, default in (("local", "the table landing_files"), ("remote", "the local folder")):
+                about = f"the base of {side} paths (default: {default})"
+                parser.add_argument(f"--{side}-folder", type=existing_folder, help=about)
         elif parameter.annotation in _OPTIONS:
             flag = f"--{name.replace('_', '-')}"
             default = "now" if name == "as_of" else parameter.default
@@ -83,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fieldbook", description="Run one of the back office's data jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
-        about = inspect.getdoc(job)
+        about = re.sub(":func:|`", "", inspect.getdoc(job))
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     options = vars(parser.parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")

@@ -24,6 +24,10 @@ from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.tables import read_table, read_tables
 from fieldbook.sources.targets import FAULT_TYPE, Target, per_target, read_targets
 
+# The entry that brought a typed record, and its order in the file. No target may use these names.
+ENTRY = "_import_id"
+PLACE = "_place_in_file"
+
 # For each verdict that rejects an entry: the stage at which its load fails, and who objects.
 FAILED_STAGES = {"missing": "fetch", "unreadable": "convert", "unknown_target": "load", "bad_records": "load"}
 ERROR_SOURCES = {"missing": "transfer", "unreadable": "workbook", "unknown_target": "manifest", "bad_records": "reader"}
@@ -41,6 +45,11 @@ def source_folders(spark: SparkSession, data_dir: str, folders: SourceFolders |
     return folders or lay_out(read_table(spark, data_dir, "landing_files"))
 
 
+def by_entry(records: DataFrame) -> DataFrame:
+    """Typed records as reports show them: the entry's ``import_id``, then the target's columns."""
+    return records.select(F.col(ENTRY).alias("import_id"), "*").drop(ENTRY, PLACE)
+
+
 @dataclass(frozen=True)
 class Inbox:
     """Manifest entries, the folders that hold their files and the targets that they are meant for."""
@@ -92,7 +101,7 @@ def _error_columns() -> dict[str, Column]:
         "source": _looked_up(ERROR_SOURCES, "verdict"),
         "message": message,
         "row_index": F.when(verdict == "bad_records", F.col("row_index")),
-        "raw_record": F.when(verdict == "bad_records", F.to_json("first_bad.cells")),
+        "raw_record": F.when(verdict == "bad_records", F.col("first_bad.raw_record")),
     }
 
 
@@ -108,9 +117,11 @@ class Delivery:
     def __init__(self, inbox: Inbox):
         self.inbox = inbox
         fault = F.when(F.col("position") > 0, per_target(inbox.targets, Target.first_fault_sql, FAULT_TYPE))
-        rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no", "formats")
+        rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no")
+        # A bad record is staged as text as well, so that judging the files need not read any cells.
+        checked = rows.withColumn("fault", fault).withColumn("raw_record", F.expr("nvl2(fault, to_json(cells), NULL)"))
         with configured(rows.sparkSession, SHORT_METHODS):
-            self._rows = materialize(rows.withColumn("fault", fault), "delivery")
+            self._rows = materialize(checked, "delivery")
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -139,7 +150,7 @@ class Delivery:
         parts = self._rows.groupBy("import_id", "part").agg(
             F.expr("count_if(position > 0)").alias("n_records"),
             F.count("fault").alias("n_bad"),
-            F.expr("min(if(fault IS NULL, NULL, struct(position, fault, cells)))").alias("first_bad"),
+            F.expr("min(if(fault IS NULL, NULL, struct(position, fault, raw_record)))").alias("first_bad"),
             F.max("problem").alias("problem"),
             F.max("detail").alias("detail"),
         )
@@ -154,14 +165,15 @@ class Delivery:
         )
 
     def fitting(self, target: str) -> DataFrame:
-        """Every record that fits a target, typed, with its ``import_id``, ``part`` and ``position``."""
+        """Every record that fits a target, typed, after the columns ``ENTRY`` and ``PLACE``."""
         records = self._rows.where(F.col("target_table") == target).where("position > 0 AND fault IS NULL")
-        return records.selectExpr("import_id", "part", "position", *self.inbox.targets[target].values_sql())
+        origin = (f"import_id AS {ENTRY}", f"struct(part, position) AS {PLACE}")
+        return records.selectExpr(*origin, *self.inbox.targets[target].values_sql())
 
     def accepted(self, target: str, entries: DataFrame | None = None) -> DataFrame:
         """:meth:`fitting` for those entries, by default of all, whose files are sound throughout."""
         sound = (self.entries if entries is None else entries).where("verdict = 'ready'")
-        return lookup(self.fitting(target), sound.select("import_id"), ["import_id"], "left_semi")
+        return lookup(self.fitting(target), sound.select(F.col("import_id").alias(ENTRY)), [ENTRY], "left_semi")
 
     def bad_records(self) -> DataFrame:
         """The records that do not fit, each with its ``record_no`` in its file, ``cells`` and ``faults``."""

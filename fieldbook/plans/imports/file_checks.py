@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators.joins import lookup
-from fieldbook.plans.imports.delivery import Delivery, Inbox
+from fieldbook.plans.imports.delivery import Delivery, Inbox, by_entry
 from fieldbook.plans.imports.run_log import QUARANTINE_TABLE
 from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import SourceFolders
@@ -41,7 +41,7 @@ def export_csv_read(
     """Every good record of the export's CSV files, typed. Bad ones are quarantined, not their files."""
     delivery = Delivery(Inbox.open(spark, data_dir, folders).for_targets("job_export").where("reader = 'csv'"))
     quarantine(delivery, warehouse or Warehouse.scratch(spark))
-    return delivery.fitting("job_export").drop("part", "position")
+    return by_entry(delivery.fitting("job_export"))
 
 
 def _plain(name: Column) -> Column:

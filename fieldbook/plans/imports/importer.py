@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldbook.functions.clock import stamp
+from fieldbook.operators.joins import union_all
 from fieldbook.operators.ranges import ranges_of
 from fieldbook.plans.imports import run_log
-from fieldbook.plans.imports.delivery import Delivery, Inbox
+from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox
 from fieldbook.plans.imports.hooks import HookError, HookRunner, Procedures, tables_in_reach
 from fieldbook.plans.jobs.load import load_stored_export
 from fieldbook.runtime import run_together
@@ -32,6 +33,9 @@ from fieldbook.sources.files import ReadOptions
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.warehouse import Change, Warehouse
 
+# Stored with each loaded row, like its entry, but no column of its table.
+RUN = "_run_id"
+
 # About how many entries are read and published together, and so how much work a stop can cost.
 ENTRIES_PER_STEP = 1_000_000
 
@@ -77,12 +81,24 @@ class ImportRun:
         """The inbox's entries that this run has neither loaded nor rejected."""
         return inbox.entries.join(self.logged(run_log.LEDGER_TABLE), "import_id", "left_anti")
 
+    def without_loaded(self, inbox: Inbox) -> Inbox:
+        """What is left of an inbox for another attempt after this run."""
+        loaded = self.logged(run_log.LEDGER_TABLE).where("failed_stage IS NULL")
+        return replace(inbox, entries=inbox.entries.join(loaded, "import_id", "left_anti"))
+
     def outcomes(self) -> DataFrame:
         """What became of each entry so far."""
         rows_loaded = F.when(F.isnull("failed_stage"), F.col("n_records")).otherwise(0).alias("rows_loaded")
         ledger = self.logged(run_log.LEDGER_TABLE)
         return ledger.select("import_id", "name", "target_table", run_log.status(), "failed_stage", rows_loaded)
 
+    def stored_rows(self, tables: Iterable[str]) -> DataFrame:
+        """For each entry that has rows in the tables, ``n_rows`` as counted there."""
+        latest = self.warehouse.snapshot()
+        origins = union_all(latest.table(name, f"{RUN} string, {ENTRY} bigint") for name in tables)
+        own = origins.where(F.col(RUN) == self.run_id)
+        return own.groupBy(F.col(ENTRY).alias("import_id")).agg(F.count("*").alias("n_rows"))
+
     def run(self, inbox: Inbox) -> ImportRun:
         """Import a whole inbox, or what a stopped run left of it. A finished run does nothing."""
         if not self.is_finished():
@@ -158,7 +174,7 @@ class ImportRun:
                     self._run_hook(change, "pre_sql", entry.sql_before)
                 if entry.failed_stage:
                     raise _EntryFailed()
-                records = delivery.fitting(entry.target_table).where(F.col("import_id") == entry.import_id)
+                records = delivery.fitting(entry.target_table).where(F.col(ENTRY) == entry.import_id)
                 run_together(
                     self._spark,
                     lambda: self._append(change, entry.target_table, records),
@@ -179,7 +195,7 @@ class ImportRun:
             ) from error
 
     def _append(self, change: Change, table: str, records: DataFrame) -> None:
-        change.append(table, records.drop("part", "position").withColumn("run_id", F.lit(self.run_id)))
+        change.append(table, records.drop(PLACE).withColumn(RUN, F.lit(self.run_id)))
 
     def _settle(self, change: Change, entries: DataFrame) -> None:
         context = {"run_id": F.lit(self.run_id), "settled_at": stamp(self.now()), "version": F.lit(change.version)}
@@ -187,13 +203,16 @@ class ImportRun:
         change.marks[self._clock_mark] = self.now().isoformat()
 
 
-def import_run(spark: SparkSession, as_of: datetime = AS_OF, warehouse: Warehouse | None = None) -> ImportRun:
-    """The day's import into a warehouse, by default an empty scratch one.
+def import_run(
+    spark: SparkSession, as_of: datetime = AS_OF, warehouse: Warehouse | None = None, attempt: int = 1
+) -> ImportRun:
+    """An attempt at the day's import into a warehouse, by default an empty scratch one.
 
     A hook ``CALL load_new_jobs()`` runs the job load on the warehouse's tables, as part of its entry.
     """
     procedures = {"load_new_jobs": partial(load_stored_export, as_of=as_of)}
-    return ImportRun(warehouse or Warehouse.scratch(spark), run_log.run_id_of("import", as_of), as_of, procedures)
+    run_id = run_log.run_id_of("import" if attempt == 1 else f"import-attempt-{attempt}", as_of)
+    return ImportRun(warehouse or Warehouse.scratch(spark), run_id, as_of, procedures)
 
 
 def manifest_import(
@@ -203,13 +222,19 @@ def manifest_import(
     folders: SourceFolders | None = None,
     warehouse: Warehouse | None = None,
     legacy_workbooks: bool = False,
+    attempt: int = 1,
 ) -> DataFrame:
     """Import the whole manifest and return each entry's outcome. A failed entry stops no other.
 
-    Binary xls workbooks are rejected unless ``legacy_workbooks`` is set.
+    Once files have been corrected, the next ``attempt`` of the same day takes just the entries that
+    no earlier one loaded. Binary xls workbooks are rejected unless ``legacy_workbooks`` is set.
     """
     inbox = replace(Inbox.open(spark, data_dir, folders), options=ReadOptions(legacy_workbooks=legacy_workbooks))
-    return import_run(spark, as_of, warehouse).run(inbox).outcomes()
+    run = import_run(spark, as_of, warehouse).run(inbox)
+    for number in range(2, attempt + 1):
+        inbox = run.without_loaded(inbox)
+        run = import_run(spark, as_of, run.warehouse, number).run(inbox)
+    return run.outcomes()
 
 
 def import_audit_trail(

@@ -11,7 +11,7 @@ from fieldbook.functions.text import file_stem
 from fieldbook.operators.joins import union_all, without_nulls
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.conversion import workbooks_to_csv
-from fieldbook.plans.imports.delivery import Delivery, Inbox
+from fieldbook.plans.imports.delivery import PLACE, Delivery, Inbox, by_entry
 from fieldbook.plans.imports.importer import ImportRun, import_run
 from fieldbook.plans.imports.manifest import resolve_entries
 from fieldbook.plans.imports.rehearsals import TOTALS_TABLE, target_sizes
@@ -67,17 +67,17 @@ def csv_records(spark: SparkSession, data_dir: str, folders: SourceFolders | Non
 
 
 def workbook_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """:func:`csv_records` for the workbooks."""
+    """The workbooks' records before any check, with their cells as JSON, and the files' problems."""
     return _records_as_read(Inbox.open(spark, data_dir, folders).where("reader = 'workbook'"))
 
 
 def remote_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """:func:`csv_records` for the remote files of either format, read where they lie."""
+    """The records and problems of the remote files of either format, read where they lie."""
     return _records_as_read(Inbox.open(spark, data_dir, folders).where("is_remote"))
 
 
 def converted_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """:func:`csv_records` for the CSV files into which the workbooks convert."""
+    """The records of the CSV files into which the workbooks convert, as they read back."""
     output = scratch_folder(spark, "csv")
     files = without_nulls(workbooks_to_csv(spark, data_dir, folders, output), "csv_path").selectExpr(
         "import_id", "string(NULL) AS target_table", "'csv' AS reader", "false AS is_remote", "csv_path AS source_path"
@@ -100,7 +100,7 @@ def typed_records(
     spark: SparkSession, data_dir: str, table: str = "rate_cards", folders: SourceFolders | None = None
 ) -> DataFrame:
     """The records that fit a table, bound by position, with its types and defaults."""
-    return Delivery(Inbox.open(spark, data_dir, folders).for_targets(table)).fitting(table).drop("part", "position")
+    return by_entry(Delivery(Inbox.open(spark, data_dir, folders).for_targets(table)).fitting(table))
 
 
 def enlarged_table(
@@ -109,7 +109,7 @@ def enlarged_table(
     """A scratch copy of a table after its sound files have been appended."""
     delivery = Delivery(Inbox.open(spark, data_dir, folders).for_targets(table))
     with Warehouse.scratch(spark).with_copies(data_dir, table).change() as change:
-        change.append(table, delivery.accepted(table))
+        change.append(table, delivery.accepted(table).drop(PLACE))
         return change.table(table)
 
 

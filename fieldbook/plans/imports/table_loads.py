@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.plans.imports import run_log
-from fieldbook.plans.imports.delivery import Delivery, Inbox
+from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, by_entry
 from fieldbook.plans.jobs.load import append_new_jobs, with_job_table
 from fieldbook.plans.jobs.matching import read_price_list
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
 from fieldbook.sources.folders import SourceFolders
-from fieldbook.sources.tables import COLUMNS
 from fieldbook.sources.warehouse import Change, Warehouse
 
 
@@ -48,7 +47,7 @@ def timecard_file_load(
     """Append the delivered timecards as they are, repeats included, and return them with their entry."""
 
     def append(change: Change, delivery: Delivery) -> DataFrame:
-        return change.append("timecards", delivery.accepted("timecards")).select("import_id", *COLUMNS["timecards"])
+        return by_entry(change.append("timecards", delivery.accepted("timecards").drop(PLACE)))
 
     warehouse = (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, "timecards")
     return load_table(Inbox.open(spark, data_dir, folders), "timecards", warehouse, as_of, append)
@@ -65,7 +64,7 @@ def rate_card_refresh(
 
     def refresh(change: Change, delivery: Delivery) -> DataFrame:
         if not delivery.entries.where("failed_stage IS NULL").isEmpty():
-            change.replace("rate_cards", delivery.accepted("rate_cards"))
+            change.replace("rate_cards", delivery.accepted("rate_cards").drop(PLACE))
         return change.table("rate_cards")
 
     warehouse = (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, "rate_cards")
@@ -75,7 +74,7 @@ def rate_card_refresh(
 def merge_staff(managers: DataFrame, records: DataFrame) -> DataFrame:
     """The staff after each id's last delivered record has replaced its row, with each row's ``change``."""
     details = F.struct(*[column for column in managers.columns if column != "mgr_id"])
-    latest = first_per_key(records, ["mgr_id"], [F.desc("import_id"), F.desc("part"), F.desc("position")])
+    latest = first_per_key(records, ["mgr_id"], [F.desc(ENTRY), F.desc(PLACE)])
     change = F.when(F.isnull("old"), "inserted").when(F.col("old") != F.col("new"), "updated").otherwise("unchanged")
     return (
         managers.select("mgr_id", details.alias("old"))
@@ -116,7 +115,7 @@ def export_files_to_jobs(
     prices = read_price_list(spark, data_dir)
 
     def reload(change: Change, delivery: Delivery) -> DataFrame:
-        change.replace("job_export", delivery.accepted("job_export"))
+        change.replace("job_export", delivery.accepted("job_export").drop(PLACE))
         return append_new_jobs(change, change.table("job_export"), prices, as_of, lookback_days)
 
     warehouse = with_job_table(spark, data_dir, warehouse)

@@ -24,6 +24,15 @@ LEARN_BEFORE = datetime(2000, 10, 15)
 # mean counts as much as the prediction from the wider groups.
 SIMILAR_JOBS = {("pay_band",): 20, ("estimate_band",): 20, ("survey_id",): 4, ("survey_id", "pay_band"): 20}
 
+_COVERAGE = ["survey_id", "has_wave", "wave_id"]
+
+
+def _coverage(keys: tuple[str, ...]) -> list[Column]:
+    """One wave of a survey or all of them, in columns that are the same for both kinds."""
+    has_wave = "wave_id" in keys
+    wave = F.col("wave_id") if has_wave else F.lit(0).cast("bigint")
+    return [part.alias(name) for name, part in zip(_COVERAGE, (F.col("survey_id"), F.lit(has_wave), wave))]
+
 
 def card_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's estimate beside the mean and median review minutes of the jobs that it covers.
@@ -31,15 +40,13 @@ def card_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     Cards with the same coverage have the same jobs, so the figures are computed per coverage.
     """
     timecards, job_export, rate_cards = read_tables(spark, data_dir, "timecards", "job_export", "rate_cards")
-    coverages = {keys: F.array(*keys).alias("coverage") for keys in cards_by_coverage(rate_cards)}
-    cards = union_all(
-        without_nulls(cards, *keys).select("card_id", "est_minutes", coverages[keys])
-        for keys, cards in cards_by_coverage(rate_cards).items()
-    )
-    covered = job_export.select("job_id", F.explode(F.array(*coverages.values())).alias("coverage")).distinct()
-    histogram = lookup(covered, review_minutes(timecards), ["job_id"], "inner").groupBy("coverage", "minutes").count()
-    figures = mean_and_median(materialize(histogram, "minutes"), ["coverage"], "minutes")
-    return lookup(cards, figures, ["coverage"], "inner").select(
+    by_coverage = cards_by_coverage(rate_cards)
+    cards = union_all(part.select("card_id", "est_minutes", *_coverage(keys)) for keys, part in by_coverage.items())
+    coverages = F.inline(F.array(*[F.struct(*_coverage(keys)) for keys in by_coverage]))
+    covered = without_nulls(job_export.select("job_id", coverages), *_COVERAGE).distinct()
+    histogram = lookup(covered, review_minutes(timecards), ["job_id"], "inner").groupBy(*_COVERAGE, "minutes").count()
+    figures = mean_and_median(materialize(histogram, "minutes"), _COVERAGE, "minutes")
+    return lookup(cards, figures, _COVERAGE, "inner").select(
         "card_id",
         F.col("n").alias("n_jobs"),
         "est_minutes",

@@ -115,5 +115,5 @@ def profile(table: DataFrame) -> DataFrame:
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`profile` of the export."""
+    """Each export column's nulls, empty and longest text, and approximate number of distinct values."""
     return profile(read_table(spark, data_dir, "job_export"))

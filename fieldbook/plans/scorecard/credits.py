@@ -19,6 +19,9 @@ from fieldbook.sources.tables import read_tables
 
 SCORECARD_TABLES = ("managers", "timecards", "job_export", "rate_cards")
 
+# All that credits need to know of an export row.
+CREDIT_COLUMNS = ("job_id", "survey_id", "wave_id", "job_status")
+
 
 def reviewing_staff(managers: DataFrame) -> DataFrame:
     return managers.where(F.col("is_reviewer") == 1).drop("is_reviewer")
@@ -63,7 +66,7 @@ def job_worth(job_export: DataFrame, rate_cards: DataFrame) -> DataFrame:
     Cards are added up before the join, so no export row is multiplied. ``n_rows`` counts the export
     rows that give a credit; jobs without one are left out.
     """
-    rows = without_nulls(job_export, "job_id", "survey_id").select("job_id", "survey_id", "wave_id", "job_status")
+    rows = without_nulls(job_export, "job_id", "survey_id").select(*CREDIT_COLUMNS)
     totals = F.expr("struct(count(*) AS n, count_if(release_flag = 1) AS released, sum(est_minutes) AS minutes)")
     for name, (keys, cards) in zip(("wave", "survey"), cards_by_coverage(rate_cards).items()):
         rows = lookup(rows, cards.groupBy(*keys).agg(totals.alias(name)), keys)
@@ -87,12 +90,16 @@ def credited_jobs(timecards: DataFrame, job_export: DataFrame, rate_cards: DataF
     return last_timecards(timecards).join(job_worth(job_export, rate_cards), "job_id")
 
 
+def reviewed_rows(managers: DataFrame, timecards: DataFrame, job_export: DataFrame) -> DataFrame:
+    """The export rows of the jobs that a reviewer closed, with the job's last timecard."""
+    holders = of_reviewing_staff(last_timecards(timecards), managers)
+    return lookup(job_export.select(*CREDIT_COLUMNS), holders, ["job_id"], "inner")
+
+
 def reviewer_job_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's credits one by one, for tracing a figure back to its jobs and rate cards."""
     managers, timecards, job_export, rate_cards = read_tables(spark, data_dir, *SCORECARD_TABLES)
-    holders = of_reviewing_staff(last_timecards(timecards), managers)
-    covered = with_covering_cards(job_export.select("job_id", "survey_id", "wave_id", "job_status"), rate_cards)
-    return lookup(covered, holders, ["job_id"], "inner").select(
+    return with_covering_cards(reviewed_rows(managers, timecards, job_export), rate_cards).select(
         "job_id", "mgr_id", "out_stamp", "card_id", "est_minutes", is_finished().alias("finished")
     )
 

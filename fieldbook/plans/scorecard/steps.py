@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.clock import day_of, days_since, stamp
 from fieldbook.functions.measures import has_finished_status, is_finished, worked_minutes
 from fieldbook.functions.periods import WEEK, after_month_end, error_periods, week_of, weeks_after, work_periods
 from fieldbook.functions.text import folded
-from fieldbook.operators.joins import lookup
 from fieldbook.operators.ranking import with_ranks
 from fieldbook.plans.scorecard import credits, measures
 from fieldbook.plans.scorecard.scorecard import staff_measures, without_costs
@@ -59,7 +58,7 @@ def timecard_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_timecards(spark, data_dir).withColumn("minutes", worked_minutes())
 
 
-def _minutes_by(spark: SparkSession, data_dir: str, **keys) -> DataFrame:
+def _minutes_by(spark: SparkSession, data_dir: str, **keys: Column) -> DataFrame:
     groups = timecard_minutes(spark, data_dir).groupBy(*[key.alias(name) for name, key in keys.items()])
     return groups.agg(F.count("*").alias("n_timecards"), F.sum("minutes").alias("minutes"))
 
@@ -139,15 +138,13 @@ def job_closers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export rows of the jobs that a reviewer closed."""
-    managers, job_export = read_tables(spark, data_dir, "managers", "job_export")
-    holders = credits.of_reviewing_staff(job_closers(spark, data_dir), managers)
-    return lookup(job_export.select("job_id", "survey_id", "wave_id", "job_status"), holders, ["job_id"], "inner")
+    return credits.reviewed_rows(*read_tables(spark, data_dir, "managers", "timecards", "job_export"))
 
 
 def covering_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row with every card that gives it an estimate."""
     job_export, rate_cards = read_tables(spark, data_dir, "job_export", "rate_cards")
-    return credits.with_covering_cards(job_export.select("job_id", "survey_id", "wave_id", "job_status"), rate_cards)
+    return credits.with_covering_cards(job_export.select(*credits.CREDIT_COLUMNS), rate_cards)
 
 
 def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +155,10 @@ def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finished_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which statuses count as finished under which release flag, and how many credits that decides."""
+    job_export, rate_cards = read_tables(spark, data_dir, "job_export", "rate_cards")
+    pairs = credits.with_covering_cards(job_export.groupBy("survey_id", "wave_id", "job_status").count(), rate_cards)
     rule = [folded("job_status").alias("status"), "release_flag", is_finished().alias("finished")]
-    return covering_cards(spark, data_dir).groupBy(*rule).agg(F.count("*").alias("n_pairs"))
+    return pairs.groupBy(*rule).agg(F.sum("count").alias("n_pairs"))
 
 
 # Totals for all managers, reviewers or not.

@@ -18,6 +18,7 @@ import re
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
 _ENDS_OUTSIDE_QUOTES = re.compile(rb'(?:[^"]++|%b)*+\Z' % _QUOTING)
 _FIRST_ROW = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTING)
 
+_PROBE = "has_text boolean, row_start bigint, row_start_if_quoted bigint, ends_quoted boolean, stays_quoted boolean"
+
 
 def read_csv(file: pa.NativeFile, start: int, end: int) -> Iterator[list[str]]:
     """The cells of each row between two row boundaries. Empty lines are no rows; nothing is trimmed."""
@@ -52,26 +55,29 @@ def _next_line_start(file: pa.NativeFile, offset: int) -> int:
     return file.size()
 
 
+def _just_quoting(lines: bytes) -> bytes:
+    """The quotes and the byte before each, which is all that decides where quoted cells start and end."""
+    codes = np.frombuffer(lines, np.uint8)
+    is_quote = codes == ord('"')
+    return codes[is_quote | np.roll(is_quote, -1)].tobytes()
+
+
 def _probe(file: pa.NativeFile, block: int, block_bytes: int) -> tuple:
     """What the lines that start in a block do to the quoting, as the columns of ``_PROBE``."""
     start, end = _next_line_start(file, block), _next_line_start(file, block + block_bytes)
     lines = file.read_at(end - start, start)
     if start == 0:
         lines = lines.removeprefix(codecs.BOM_UTF8)
-    reopened = b'"' + lines
-    rest_of_row = _FIRST_ROW.match(reopened)
+    rest_of_row, quoting = _FIRST_ROW.match(b'"' + lines), _just_quoting(lines)
     return (
         bool(lines.strip(b"\r\n")),
         start,
         start + rest_of_row.end() - 1 if rest_of_row else None,
-        not _ENDS_OUTSIDE_QUOTES.match(lines),
-        not _ENDS_OUTSIDE_QUOTES.match(reopened),
+        not _ENDS_OUTSIDE_QUOTES.match(quoting),
+        not _ENDS_OUTSIDE_QUOTES.match(b'"' + quoting),
     )
 
 
-_PROBE = "has_text boolean, row_start bigint, row_start_if_quoted bigint, ends_quoted boolean, stays_quoted boolean"
-
-
 def split_at_rows(files: DataFrame, folders: SourceFolders, block_bytes: int, n_tasks: int) -> DataFrame:
     """Cut files into ranges of whole rows, from ``part`` to ``part_end``, of about ``block_bytes``.
 

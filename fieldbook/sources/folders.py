@@ -50,6 +50,9 @@ class Folder:
         """What the full path of each of its files starts with."""
         return posixpath.join(self._base, "")
 
+    def exists(self) -> bool:
+        return self._files.get_file_info(self._base).type == FileType.Directory
+
     def make(self) -> None:
         self._files.create_dir(self._base)
 

@@ -14,7 +14,7 @@ from fieldbook.operators.joins import lookup, union_all, without_nulls
 from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import ImportRun
 from fieldbook.plans.monitoring.runs import LOAD_KEY, LOG_TABLES
-from fieldbook.runtime import checkpoint
+from fieldbook.runtime import checkpoint, configured, is_single_process
 from fieldbook.settings import AS_OF
 from fieldbook.sources.files import locate
 from fieldbook.sources.folders import Folder, SourceFolders
@@ -45,7 +45,7 @@ def watch_folders(
     """Load each of the inbox's entries without hooks as soon as its file has landed.
 
     Senders must give a file its name only when it is whole. The run's ledger makes each load happen
-    exactly once, also when a batch is replayed.
+    exactly once, also when a batch is replayed. See :func:`listing_settings` for the session.
     """
     inbox = inbox.where("NOT runs_hooks")
     run.start(inbox)
@@ -66,6 +66,13 @@ def watch_folders(
     return start_batches(stream, run.warehouse, run.run_id, load, every)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for as long as folders are watched. Without them each file of a batch gets a task to list it."""
+    if is_single_process(spark):
+        return {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(FILES_PER_BATCH)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def stream_file_import(
     spark: SparkSession,
     data_dir: str,
@@ -81,12 +88,10 @@ def stream_file_import(
     run = ImportRun(warehouse or Warehouse.scratch(spark), LANDING_RUN, as_of)
     # A backlog is worked off in several batches, so that a stop does not cost all of it.
     files_per_batch = min(FILES_PER_BATCH, 1 + inbox.entries.count() * 2 // 3)
-    watch_folders(run, inbox, files_per_batch).awaitTermination()
-    final = run.warehouse.snapshot()
-    stored = union_all(final.table(name, "run_id string, import_id bigint") for name in inbox.targets)
-    counts = stored.where(F.col("run_id") == run.run_id).groupBy("import_id").count()
-    outcomes = run.outcomes().join(counts, "import_id", "left")
-    return outcomes.select("import_id", "target_table", "status", or_zero("count").alias("rows_loaded"))
+    with configured(spark, listing_settings(spark)):
+        watch_folders(run, inbox, files_per_batch).awaitTermination()
+    outcomes = run.outcomes().join(run.stored_rows(inbox.targets), "import_id", "left")
+    return outcomes.select("import_id", "target_table", "status", or_zero("n_rows").alias("rows_loaded"))
 
 
 def _merge_loads(sightings: DataFrame) -> DataFrame:

@@ -23,3 +23,9 @@ def test_job_takes_its_options_and_changes_the_named_warehouse(small_dir, wareho
     assert set(appended) == {row["job_id"] for row in table_rows(small_dir, "job_export")}
     assert warehouse.table("loaded_jobs").count() == len(table_rows(small_dir, "loaded_jobs")) + len(appended)
     assert set(load(tmp_path / "second", "--lookback-days", "none")) <= {None}
+
+
+def test_a_mistyped_folder_is_refused_before_anything_runs(small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["nightly_run", "--data-dir", small_dir, "--local-folder", str(tmp_path / "typo")])
+    assert "there is no folder" in capsys.readouterr().err

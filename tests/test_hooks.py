@@ -1,4 +1,6 @@
-"""Hooks, and imports that are stopped and resumed."""
+"""Hooks, and imports that are stopped, resumed or repeated."""
+
+from datetime import date
 
 import pytest
 
@@ -114,6 +116,32 @@ def test_import_that_is_stopped_at_every_change_ends_the_same(spark, tmp_path, w
     assert (stages[0], stages[-1]) == ("run_start", "run_end")
 
 
+def test_a_target_may_have_any_column_names_and_further_types(spark, tmp_path, warehouse):
+    columns = {"cells": "boolean", "position": "date", "import_id": "decimal(5)", "run_id": "double", "a.`b": "tinyint"}
+    office = Office().send("a.csv", "h\ntrue,2000-02-29,12,1.5,-128", "odd", before="TRUNCATE TABLE odd")
+    office.send("a.csv", None, "odd").send("b.csv", "h\ntrue,2000-02-29,1.5,,", "odd")
+    definition = [("odd", ordinal, *column, None, True) for ordinal, column in enumerate(columns.items(), 1)]
+    data_dir = write_tables(tmp_path / "tables", **office.tables() | {"target_columns": definition})
+    manifest_import(spark, data_dir, warehouse=warehouse)
+    assert warehouse.table("odd").columns == list(columns)
+    assert_same_rows(warehouse.table("odd"), [(True, date(2000, 2, 29), 12, 1.5, -128)] * 2)
+    [error] = warehouse.table("load_errors").collect()
+    assert error.message == "import_id: not a value of the column's type"
+    assert error.raw_record == '["true","2000-02-29","1.5","",""]'
+
+
+def test_another_attempt_loads_only_what_failed_before(spark, tmp_path, warehouse):
+    def attempt(number, second_file):
+        office = Office().send("a.csv", "h\n1,,,", "timecards").send("b.csv", second_file, "timecards")
+        data_dir = write_tables(tmp_path / f"tables {number}", **office.tables())
+        return manifest_import(spark, data_dir, warehouse=warehouse, attempt=number).select("import_id", "status")
+
+    assert_same_rows(attempt(1, "h\nx,,,"), [(1, "loaded"), (2, "failed")])
+    assert_same_rows(attempt(2, "h\n2,,,"), [(2, "loaded")])
+    assert_same_rows(attempt(3, "h\n2,,,"), [])
+    assert_same_rows(warehouse.table("timecards").select("job_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("content, n_cards", [("header\nnot a card", 1), ("header only", 0)])
 def test_rate_cards_stay_unless_a_file_is_sound(spark, tmp_path, content, n_cards):
     data_dir = write_tables(tmp_path, rate_cards=[(1,)], **Office().send("cards.csv", content, "rate_cards").tables())

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from fieldbook.operators.ranges import range_conditions
 from fieldbook.plans.imports.transfer import remote_file_fetch
-from fieldbook.sources.copies import lay_out
+from fieldbook.sources.copies import lay_out, mirror
 from fieldbook.sources.database import Database
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.tables import read_table
@@ -34,6 +34,15 @@ def test_fetch_replaces_older_copies_and_touches_nothing_else(spark, tmp_path):
     assert not (tmp_path / "a.csv").exists()
 
 
+def test_a_site_is_mirrored_with_its_folders(spark, tmp_path):
+    site, copy = tmp_path / "site", tmp_path / "copy"
+    (site / "out bound").mkdir(parents=True)
+    for path in ("top.csv", "out bound/100%.csv"):
+        (site / path).write_text(path)
+    assert mirror(spark, f"file://{site}", str(copy)) == str(copy)
+    assert files_in(copy) == files_in(site)
+
+
 def test_an_interrupted_write_leaves_the_old_file(tmp_path):
     (tmp_path / "a").write_text("old")
     folder = Folder(tmp_path)
