@@ -7,6 +7,8 @@ number of target tables, not of files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,7 +19,7 @@ from fieldbook.functions.measures import or_zero
 from fieldbook.functions.text import run_on
 from fieldbook.operators.joins import lookup
 from fieldbook.plans.imports.manifest import resolve_entries
-from fieldbook.runtime import SHORT_METHODS, configured, materialize
+from fieldbook.runtime import SHORT_METHODS, configured, scratch_folder, temporary_folder, write_and_read
 from fieldbook.sources.copies import lay_out
 from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import SourceFolders
@@ -114,14 +116,15 @@ def _records_before_part() -> Column:
 class Delivery:
     """The rows of an inbox's files, staged with the first ``fault`` of each record."""
 
-    def __init__(self, inbox: Inbox):
+    def __init__(self, inbox: Inbox, folder: str | None = None):
         self.inbox = inbox
+        self._folder = folder or scratch_folder(inbox.entries.sparkSession, "delivery")
         fault = F.when(F.col("position") > 0, per_target(inbox.targets, Target.first_fault_sql, FAULT_TYPE))
         rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no")
         # A bad record is staged as text as well, so that judging the files need not read any cells.
         checked = rows.withColumn("fault", fault).withColumn("raw_record", F.expr("nvl2(fault, to_json(cells), NULL)"))
         with configured(rows.sparkSession, SHORT_METHODS):
-            self._rows = materialize(checked, "delivery")
+            self._rows = write_and_read(checked, f"{self._folder}/rows")
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -143,7 +146,7 @@ class Delivery:
             "n_bad": F.when(is_read & is_known, or_zero("n_bad")),
         }
         judged = files.withColumn("verdict", verdict).withColumns(counts | _error_columns())
-        return materialize(judged.drop("problem", "detail", "first_bad"), "verdicts")
+        return write_and_read(judged.drop("problem", "detail", "first_bad"), f"{self._folder}/verdicts")
 
     def _findings(self) -> DataFrame:
         """What reading found, for each entry whose file is not empty."""
@@ -190,3 +193,10 @@ class Delivery:
             "cells",
             per_target(self.inbox.targets, Target.all_faults_sql, f"array<{FAULT_TYPE}>").alias("faults"),
         )
+
+
+@contextmanager
+def staged(inbox: Inbox) -> Iterator[Delivery]:
+    """A delivery for a load. Its staged copy, which is as large as the files, goes when the block ends."""
+    with temporary_folder(inbox.entries.sparkSession, "delivery") as folder:
+        yield Delivery(inbox, folder)

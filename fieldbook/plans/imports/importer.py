@@ -24,7 +24,7 @@ from fieldbook.functions.clock import stamp
 from fieldbook.operators.joins import union_all
 from fieldbook.operators.ranges import ranges_of
 from fieldbook.plans.imports import run_log
-from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox
+from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, staged
 from fieldbook.plans.imports.hooks import HookError, HookRunner, Procedures, tables_in_reach
 from fieldbook.plans.jobs.load import load_stored_export
 from fieldbook.runtime import run_together
@@ -123,7 +123,9 @@ class ImportRun:
         """Settle the inbox's entries that this run has not settled yet, a range of ids at a time."""
         self.start(inbox)
         for step in ranges_of(self.unsettled(inbox), "import_id", entries_per_step):
-            self._load_step(replace(inbox, entries=step))
+            began_at = self.now()
+            with staged(replace(inbox, entries=step)) as delivery:
+                self._load_delivery(delivery, began_at)
 
     def finish(self) -> None:
         """Write the entries' events, the errors, the run's end and its summary."""
@@ -144,9 +146,7 @@ class ImportRun:
         failures = run_log.error_rows(self.logged(run_log.LEDGER_TABLE), self.run_id)
         change.append(run_log.ERROR_TABLE, failures.join(self.logged(run_log.ERROR_TABLE), "import_id", "left_anti"))
 
-    def _load_step(self, inbox: Inbox) -> None:
-        began_at = self.now()
-        delivery = Delivery(inbox)
+    def _load_delivery(self, delivery: Delivery, began_at: datetime) -> None:
         entries = delivery.entries.withColumn("began_at", stamp(began_at))
         waiting = entries.where("NOT runs_hooks")
         # One row per target table: the first entry without hooks that has rows for it.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.plans.imports import run_log
-from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, by_entry
+from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, by_entry, staged
 from fieldbook.plans.jobs.load import append_new_jobs, with_job_table
 from fieldbook.plans.jobs.matching import read_price_list
 from fieldbook.runtime import run_together
@@ -27,9 +27,8 @@ def load_table(
     inbox: Inbox, table: str, warehouse: Warehouse, as_of: datetime, apply: Callable[[Change, Delivery], DataFrame]
 ) -> DataFrame:
     """Check a table's files, then publish what ``apply`` does with them along with the rejections."""
-    delivery = Delivery(inbox.for_targets(table))
-    rejections = run_log.error_rows(delivery.entries, run_log.run_id_of(table, as_of))
-    with warehouse.change() as change:
+    with staged(inbox.for_targets(table)) as delivery, warehouse.change() as change:
+        rejections = run_log.error_rows(delivery.entries, run_log.run_id_of(table, as_of))
         change.create(table, inbox.targets[table].schema)
         result, _ = run_together(
             warehouse.spark, lambda: apply(change, delivery), lambda: change.append(run_log.ERROR_TABLE, rejections)

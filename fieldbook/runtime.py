@@ -25,6 +25,7 @@ SESSION_DEFAULTS = SHORT_METHODS | {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A night's jobs generate several hundred classes, and a stream needs the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -80,6 +81,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared scratch space, which is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and forget how they were made."""
     shared_root(rows.sparkSession)
@@ -88,10 +100,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and joins see the true size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as they lie there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

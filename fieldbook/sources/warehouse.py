@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldbook.functions.text import sql_name
-from fieldbook.runtime import no_rows, scratch_folder
+from fieldbook.runtime import no_rows, scratch_folder, write_and_read
 from fieldbook.sources.tables import read_table, table_path
 
 
@@ -101,11 +101,11 @@ class Change(Snapshot):
         self.create(name, rows.schema)
         schema = self.schema(name)
         own = [f"CAST({sql_name(f.name)} AS {f.dataType.simpleString()}) AS {sql_name(f.name)}" for f in schema]
-        stored = rows.selectExpr(*own, *[sql_name(column) for column in rows.columns if column not in schema.names])
+        extra = [sql_name(column) for column in rows.columns if column not in schema.names]
         folder = self.new_folder()
-        stored.write.parquet(folder)
+        stored = write_and_read(rows.selectExpr(*own, *extra), folder)
         self.attach(name, folder)
-        return self.spark.read.schema(stored.schema).parquet(folder)
+        return stored
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but the table keeps no other rows. ``rows`` may come from the table."""

@@ -13,6 +13,7 @@ from fieldbook.functions.measures import or_zero
 from fieldbook.operators.joins import lookup, union_all, without_nulls
 from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import ImportRun
+from fieldbook.plans.imports.run_log import ERROR_TABLE, LEDGER_TABLE
 from fieldbook.plans.monitoring.runs import LOAD_KEY, LOG_TABLES
 from fieldbook.runtime import checkpoint, configured, is_single_process
 from fieldbook.settings import AS_OF
@@ -20,7 +21,7 @@ from fieldbook.sources.files import locate
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.warehouse import Warehouse
 from fieldbook.streaming.inputs import replay
-from fieldbook.streaming.live_tables import LiveTable, StreamJob, start_batches
+from fieldbook.streaming.live_tables import LiveTable, StreamJob, live_log, start_batches
 
 # The stream is one run that never ends, so its id bears no date.
 LANDING_RUN = "landing"
@@ -60,6 +61,8 @@ def watch_folders(
         run.load(replace(inbox, entries=checkpoint(waiting.join(landed, "import_id", "left_semi"))))
         with run.warehouse.change() as change:
             run.log_errors(change)
+            for log in (LEDGER_TABLE, ERROR_TABLE):
+                live_log(log).compact_if_due(change)
 
     watched = {folder.location: folder for folder in (inbox.folders.local, inbox.folders.remote)}
     stream = union_all(arrivals(run.warehouse.spark, folder, files_per_batch) for folder in watched.values())

@@ -16,7 +16,7 @@ from fieldbook.settings import AS_OF, LOOKBACK_DAYS
 from fieldbook.sources.tables import read_tables
 from fieldbook.sources.warehouse import Change, Warehouse
 from fieldbook.streaming.inputs import replay
-from fieldbook.streaming.live_tables import LiveTable, StreamJob
+from fieldbook.streaming.live_tables import LiveTable, StreamJob, live_log
 
 STATE_COLUMNS = ("job_status", "due_date", "job_pay")
 
@@ -37,6 +37,7 @@ def _latest_state(states: DataFrame) -> DataFrame:
 
 
 NEW_JOBS = LiveTable("new_jobs", _lowest_card)
+SET_ASIDE = live_log(UNIDENTIFIED_EXPORT_TABLE)
 JOB_STATES = LiveTable("job_states", _latest_state)
 
 
@@ -62,7 +63,7 @@ def price_new_jobs(
         run_together(
             change.spark,
             lambda: NEW_JOBS.upsert(change, lookup(priced, held, ["job_id"], "left_anti").drop(*WAVE_KEY)),
-            lambda: change.append(UNIDENTIFIED_EXPORT_TABLE, batch.where("job_id IS NULL").select("whole_row.*")),
+            lambda: SET_ASIDE.add(change, batch.where("job_id IS NULL").select("whole_row.*")),
         )
 
     needed = export_stream.selectExpr("job_id", *WAVE_KEY, "if(job_id IS NULL, struct(*), NULL) AS whole_row")

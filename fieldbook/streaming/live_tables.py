@@ -65,15 +65,23 @@ class LiveTable:
     def add(self, change: Change, merged: DataFrame) -> DataFrame:
         """Upsert rows that are already down to one per key, and return them as they were stored."""
         stored = change.append(self.name, merged)
-        self.compact(change, beyond=COMPACT_AFTER)
+        self.compact_if_due(change)
         return stored
 
+    def compact_if_due(self, change: Change) -> None:
+        self.compact(change, beyond=COMPACT_AFTER)
+
     def compact(self, change: Change, beyond: int = 1) -> None:
         """Store one row per key, if the table has more than ``beyond`` folders."""
         if len(change.folders(self.name)) > beyond:
             change.replace(self.name, self.read(change))
 
 
+def live_log(name: str) -> LiveTable:
+    """A table that keeps all its rows, so that compacting only gathers them in fewer files."""
+    return LiveTable(name, merge=lambda rows: rows)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the table that it keeps. By default each batch is upserted as it is."""

@@ -50,7 +50,8 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1), **awkward_files.tables())
+    tables = awkward.tables(seed=1) | awkward_files.tables()
+    return write_tables(tmp_path_factory.mktemp("awkward"), rows_per_group=40, **tables)
 
 
 @pytest.fixture(scope="session")

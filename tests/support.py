@@ -39,11 +39,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(named, schema)
 
 
-def write_tables(folder, **tables):
+def write_tables(folder, rows_per_group=None, **tables):
     """A data folder with the given rows. All other tables are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in COLUMNS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(folder, name))
+        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(folder, name), row_group_size=rows_per_group)
     return str(folder)
 
 

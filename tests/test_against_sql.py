@@ -6,8 +6,20 @@ import importlib.util
 import pytest
 
 from fieldbook.cli import find_jobs
+from fieldbook.runtime import configured
 from tests.support import assert_matches_sql
 
+# Small tables treated like large ones: read in several splits, never broadcast, and split where skewed.
+SCATTERED = {
+    "spark.sql.files.maxPartitionBytes": "4k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+}
+
 
 def stated_sql(job):
     module = f"{job.__module__.rpartition('.')[0]}.sql"
@@ -33,3 +45,12 @@ def test_on_realistic_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", [name for name in STATED if name not in STEPS])
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(STATED[name](spark, empty_dir), stated_sql(STATED[name]), empty_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["reviewer_scorecard", "load_new_jobs", "jobs_upsert", "review_handoffs", "feed_health", "shopper_account_groups"],
+)
+def test_result_does_not_depend_on_the_partitioning(spark, awkward_dir, name):
+    with configured(spark, SCATTERED):
+        assert_matches_sql(STATED[name](spark, awkward_dir), stated_sql(STATED[name]), awkward_dir)

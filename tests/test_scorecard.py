@@ -1,9 +1,12 @@
 """The scorecard on a case worked out by hand, and its calendar."""
 
 import calendar
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fieldbook.functions.periods import Period, error_periods, work_periods
 from fieldbook.plans.scorecard.credits import SCORECARD_TABLES
@@ -124,3 +127,12 @@ def test_periods_on_a_sunday_at_the_start_of_a_year():
     assert work_periods(at("2000-01-02"), calendar.MONDAY)["wtd"] == Period(at("1999-12-27"), at("2000-01-02"))
     assert work_periods(at("2000-02-10"))["mtd"].end == at("2000-02-29")
     assert error_periods(at("2000-02-10"))["q2"] == Period(at("2000-04-01"), at("2000-06-30"))
+
+
+@settings(deadline=None, database=None)
+@given(st.datetimes(at("1900-01-01"), at("2100-01-01")), st.sampled_from(calendar.Day))
+def test_this_week_holds_the_clock_and_starts_a_day_after_last_week_ends(as_of, first_weekday):
+    periods = work_periods(as_of, first_weekday)
+    assert periods["wtd"].start <= as_of <= periods["wtd"].end
+    assert periods["wtd"].start.weekday() == first_weekday
+    assert periods["wtd"].start - periods["lw"].end == timedelta(days=1)

@@ -74,7 +74,8 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path, warehou
     assert sessions.isEmpty() and "session_end" in sessions.columns
 
 
-def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse):
+def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(live_tables, "COMPACT_AFTER", 2)
     office = Office().send("a.csv", "h\n1,1,,\n1,1,,", "timecards").send("bad.csv", "h\n1,1,,\nx", "timecards")
     office.send("b.csv", "h\n2,2,,", "timecards", remote=True)
     office.send("a.csv", None, "timecards").send("c.csv", "", "timecards")

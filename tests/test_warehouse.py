@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from fieldbook.runtime import materialize, shared_root
+from fieldbook.runtime import materialize, shared_root, temporary_folder, write_and_read
+from fieldbook.sources.folders import Folder
 from fieldbook.sources.warehouse import ConcurrentChange, UnknownTable, Warehouse
 from tests.support import assert_same_rows, table_rows
 
@@ -75,6 +76,14 @@ def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_temporary_folder_goes_with_its_block_and_takes_nothing_else(spark):
+    kept = materialize(spark.range(3), "test")
+    with temporary_folder(spark, "test") as folder:
+        write_and_read(kept, folder)
+        assert Folder(folder).exists()
+    assert not Folder(folder).exists() and kept.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
