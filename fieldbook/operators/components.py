@@ -9,6 +9,7 @@ their ends, which saves most of the last steps.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,11 @@ ship_with_tasks(__name__)
 # How many Arrow batches of edges a task holds in memory at a time.
 _BATCHES_AT_ONCE = 100
 
+# The more edges a task sees, the further it can follow them, so a shrinking graph goes to ever fewer tasks.
+EDGES_PER_TASK = 500_000
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each with."""
     lowest = np.arange(n_nodes)
     while (lowest[left] != lowest[right]).any():
@@ -40,7 +44,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
-        lowest = _lowest_connected(*np.split(np.argsort(by_hash)[ends], 2), len(nodes))
+        lowest = lowest_connected(*np.split(np.argsort(by_hash)[ends], 2), len(nodes))
         yield pa.record_batch({"node": nodes[by_hash], "merged_into": nodes[by_hash][lowest]})
 
 
@@ -57,14 +61,15 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return merged.withColumn(column, F.coalesce("_successor", column)).drop("_successor")
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add a ``component`` that is equal for exactly those values of ``node`` that ``edges`` connect.
 
     ``edges`` has two columns of whole numbers, which are never null.
     """
     steps = []
     edges = checkpoint(edges.toDF("a", "b").where("a <> b"))
-    while not edges.isEmpty():
+    while n_edges := edges.count():
+        edges = edges.coalesce(math.ceil(n_edges / edges_per_task))
         steps.append(merges := checkpoint(_merges(edges, seed=len(steps))))
         contracted = _follow(_follow(edges, "a", merges), "b", merges).where("a <> b")
         edges = checkpoint(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

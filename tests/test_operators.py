@@ -100,6 +100,7 @@ def test_components_follow_long_chains_and_wide_stars(spark, edges_per_batch):
     random.Random(1).shuffle(edges)
     nodes = spark.createDataFrame([(node,) for node in ids], "node bigint")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        labels = dict(with_component(nodes, "node", spark.createDataFrame(edges, "x bigint, y bigint")).collect())
+        links = spark.createDataFrame(edges, "x bigint, y bigint")
+        labels = dict(with_component(nodes, "node", links, edges_per_task=100).collect())
     assert all(len({labels[node] for node in group}) == 1 for group in groups)
     assert len(set(labels.values())) == len(groups)
