@@ -1,17 +1,14 @@
 """Byte-pair encoding and decoding with the same results as the tokenizers library.
 
 That library supplies the file's normalisation and its splitting into words, which depend on its own Unicode tables. The
-merging is done here, on a contiguous array of ranks, and so is the decoding.
+merging is done by ``merges``, on contiguous arrays of ranks, and the decoding here.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
 import json
 import re
-import struct
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,68 +16,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from fieldbook.llm.arrays import list_array, offsets_of, slices, struct_array
-from fieldbook.llm.vocabularies import Remembered, read_tokenizer_file
+from fieldbook.llm.merges import Merges
+from fieldbook.llm.vocabularies import read_tokenizer_file
 from fieldbook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-Ranks = dict[tuple[str, str], int]
-
-# Scanning is quadratic, so a word with more parts than this takes a heap.
-_SHORT_WORD = 64
-_NO_MERGE = sys.maxsize
 _SLICE_BYTES = 1 << 20
 
+# A task forgets the chunks that it has encoded once they take about so many characters.
+_REMEMBERED_CHARS = 12_000_000
+_CHARS_PER_ENTRY = 10
+
 # The characters that Unicode counts as white space. No word reaches from a chunk of them and the rest into the next.
 _WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
 
-
-def merge_by_scanning(word: str, n_parts: int, ranks: Ranks) -> list[str]:
-    """The tokens of a word whose parts are its first ``n_parts`` characters, the last with any suffix.
-
-    ``pending[i]`` is the rank of the merge that would delete the boundary ``bounds[i + 1]``. The lowest rank goes
-    first, the leftmost among equal ones, and only the ranks on either side of it change.
-    """
-    bounds, rank_of = [*range(n_parts), len(word)], ranks.get
-    pending = [rank_of(pair, _NO_MERGE) for pair in itertools.pairwise([*word[: n_parts - 1], word[n_parts - 1 :]])]
-    while pending and (lowest := min(pending)) != _NO_MERGE:
-        at = pending.index(lowest)
-        del bounds[at + 1], pending[at]
-        start, end = bounds[at], bounds[at + 1]
-        if at:
-            pending[at - 1] = rank_of((word[bounds[at - 1] : start], word[start:end]), _NO_MERGE)
-        if at < len(pending):
-            pending[at] = rank_of((word[start:end], word[end : bounds[at + 2]]), _NO_MERGE)
-    return [word[start:end] for start, end in itertools.pairwise(bounds)]
-
-
-def merge_by_heap(word: str, n_parts: int, ranks: Ranks) -> list[str]:
-    """The same as :func:`merge_by_scanning`, in time that grows little faster than the word."""
-    end_of = dict(itertools.pairwise([*range(n_parts), len(word)]))
-    start_of, pending = {end: start for start, end in end_of.items()}, []
-
-    def offer(boundary: int) -> None:
-        if boundary in start_of and boundary in end_of:
-            start, end = start_of[boundary], end_of[boundary]
-            if (rank := ranks.get((word[start:boundary], word[boundary:end]))) is not None:
-                heapq.heappush(pending, (rank, start, boundary, end))
-
-    for boundary in range(1, n_parts):
-        offer(boundary)
-    while pending:
-        _, start, boundary, end = heapq.heappop(pending)
-        if end_of.get(start) == boundary and end_of[boundary] == end:
-            del start_of[boundary], end_of[boundary]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]
+# A printable byte is written as the character with its number, and the others, in order, as those from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE}
+_BYTE_OF |= {chr(code): byte for code, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}), 0x100)}
 
 
 def _read_settings(tokenizer: str) -> bytes:
@@ -92,7 +52,8 @@ def _read_settings(tokenizer: str) -> bytes:
     options += [token[name] for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     options += [settings["normalizer"] and token["normalized"] for token in settings["added_tokens"]]
     options += ['"add_prefix_space": true' in json.dumps(settings["pre_tokenizer"])]
-    has_bytes = model["type"] == "BPE" and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+    ends = "", model.get("end_of_word_suffix") or ""
+    has_bytes = model["type"] == "BPE" and all(byte + end in model["vocab"] for byte in _BYTE_OF for end in ends)
     if any(options) or not has_bytes or decoder["type"] != "ByteLevel":
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
     return content
@@ -106,33 +67,52 @@ class _Codec:
         model = settings["model"]
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._find_added = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, reverse=True))) or '(?!)'})")
-        self._ids, self._suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        characters = [chr(code) for code in range(ord(max(_BYTE_OF)) + 1)]
+        self._inner, self._final = (np.array([ids.get(c + end, 0) for c in characters]) for end in ("", suffix))
         without_vocabulary = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         stages = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalize = stages.normalizer.normalize_str if stages.normalizer else str
         self._split = stages.pre_tokenizer.pre_tokenize_str
-        self._chunks = Remembered(self._encode_chunk)
+        self._packed: dict[str, bytes] = {}
+        self._n_remembered = 0
 
         self._is_verbatim = settings["decoder"] is not None
-        tokens = {number: token for token, number in (self._ids | self._added).items()}
+        tokens = {number: token for token, number in (ids | self._added).items()}
         spellings = map(_bytes_of if self._is_verbatim else str.encode, tokens.values())
         self._known, self._spellings = pa.array(list(tokens), pa.int64()), pa.array(spellings, pa.binary())
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for piece in self._find_added.split(chunk):
-            if piece in self._added:
-                ids.append(self._added[piece])
-                continue
-            for word, _ in self._split(self._normalize(piece)):
-                merge = merge_by_scanning if len(word) <= _SHORT_WORD else merge_by_heap
-                ids += map(self._ids.__getitem__, merge(word + self._suffix, len(word), self._ranks))
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_plain(self, pieces: list[str]) -> list[bytes]:
+        """The packed ids of pieces of text that hold no added token."""
+        split = [self._split(self._normalize(piece)) for piece in pieces]
+        words = [word for own in split for word, _ in own]
+        offsets = offsets_of(list(map(len, words)))
+        characters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        parts = self._inner[characters]
+        parts[offsets[1:] - 1] = self._final[characters[offsets[1:] - 1]]
+        tokens, offsets = self._merges.apply(parts, offsets)
+        packed, bounds = tokens.astype("<u4").tobytes(), 4 * offsets[offsets_of(list(map(len, split)))]
+        return [packed[start:end] for start, end in itertools.pairwise(bounds.tolist())]
+
+    def _chunks_of(self, text: str) -> list[str]:
+        plain, *rest = self._find_added.split(text)
+        chunks = _CHUNK.findall(plain)
+        for added, plain in itertools.batched(rest, 2):
+            chunks += [added, *_CHUNK.findall(plain)]
+        return chunks
 
     def pack(self, texts: pa.Array) -> list[bytes]:
-        return [b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text or ""))) for text in texts.to_pylist()]
+        """The packed ids of each text. A chunk that has been met before is not encoded again."""
+        if not 0 < self._n_remembered < _REMEMBERED_CHARS:
+            self._packed = {token: number.to_bytes(4, "little") for token, number in self._added.items()}
+            self._n_remembered = 0
+        chunks = [self._chunks_of(text or "") for text in texts.to_pylist()]
+        new = list(set(itertools.filterfalse(self._packed.__contains__, itertools.chain.from_iterable(chunks))))
+        self._packed.update(zip(new, self._encode_plain(new)))
+        self._n_remembered += sum(map(len, new)) + _CHARS_PER_ENTRY * len(new)
+        return [b"".join(map(self._packed.__getitem__, own)) for own in chunks]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return _unpack(self.pack(texts))
@@ -150,12 +130,6 @@ class _Codec:
         return struct_array(packed_ids=pa.array(packed, pa.binary()), decoded=self.decode(_unpack(packed)))
 
 
-# A printable byte is written as the character with its number, and the others, in order, as those from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE}
-_BYTE_OF |= {chr(code): byte for code, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}), 0x100)}
-
-
 def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
 

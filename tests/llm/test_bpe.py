@@ -3,28 +3,46 @@ import itertools
 import json
 import struct
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fieldbook.llm import bpe
+from fieldbook.llm.arrays import offsets_of
+from fieldbook.llm.merges import SHORT_WORD, Merges
 from fieldbook.llm.queries import document_tokens
 from fieldbook.llm.vocabularies import read_tokenizer_file
 from tests.llm.support import DOCUMENTS, collect_with_clashes, numbered, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
 
-PARTS = ["".join(letters) for size in (1, 2) for letters in itertools.product("ab", repeat=size)]
+TOKENS = ["".join(letters) for size in range(1, 5) for letters in itertools.product("ab", repeat=size)]
 
 
 def library(name):
     return Tokenizer.from_buffer(read_tokenizer_file(name))
 
 
-@given(st.text("ab", min_size=1, max_size=40), st.lists(st.tuples(*[st.sampled_from(PARTS)] * 2), unique=True))
-def test_scanning_and_the_heap_merge_alike(word, merges):
-    ranks = {pair: rank for rank, pair in enumerate(merges)}
-    assert bpe.merge_by_scanning(word, len(word), ranks) == bpe.merge_by_heap(word, len(word), ranks)
+def plain_merge(word, rules):
+    parts = list(word)
+    while found := [(rules.index(pair), at) for at, pair in enumerate(itertools.pairwise(parts)) if pair in rules]:
+        _, at = min(found)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=20) | st.text("ab", min_size=SHORT_WORD - 1), max_size=6),
+    st.lists(st.tuples(*[st.sampled_from(TOKENS[:6])] * 2), unique=True),
+)
+def test_short_and_long_words_merge_by_rank(words, rules):
+    merges = Merges([tuple(map(TOKENS.index, (left, right, left + right))) for left, right in rules])
+    parts = np.array([TOKENS.index(letter) for letter in "".join(words)], np.int64)
+    tokens, offsets = merges.apply(parts, offsets_of([len(word) for word in words]))
+    found = [[TOKENS[token] for token in tokens[start:end]] for start, end in itertools.pairwise(offsets)]
+    assert found == [plain_merge(word, rules) for word in words]
 
 
 def test_sample_matches_the_library(spark, sample_dir, sample_table, plans):
