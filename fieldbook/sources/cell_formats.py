@@ -1,63 +1,25 @@
-"""The number formats of workbook cells: which mean a date, and how a value shows in them (US English)."""
+"""The number formats of workbook cells that mean a date, and the text of such a cell."""
 
 from __future__ import annotations
 
 import math
 import re
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from fieldbook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The display format of true and false, in the notation of number formats.
-BOOLEAN_FORMAT = '"TRUE";"TRUE";"FALSE"'
+# The ids of the date and time formats that the standard predefines.
+BUILT_IN_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
-# The number formats that the standard predefines, by id.
-BUILT_IN_FORMATS = {
-    0: "General",
-    1: "0",
-    2: "0.00",
-    3: "#,##0",
-    4: "#,##0.00",
-    9: "0%",
-    10: "0.00%",
-    11: "0.00E+00",
-    14: "m/d/yyyy",
-    15: "d-mmm-yy",
-    16: "d-mmm",
-    17: "mmm-yy",
-    18: "h:mm AM/PM",
-    19: "h:mm:ss AM/PM",
-    20: "h:mm",
-    21: "h:mm:ss",
-    22: "m/d/yyyy h:mm",
-    37: "#,##0 ;(#,##0)",
-    38: "#,##0 ;[Red](#,##0)",
-    39: "#,##0.00;(#,##0.00)",
-    40: "#,##0.00;[Red](#,##0.00)",
-    45: "mm:ss",
-    46: "[h]:mm:ss",
-    47: "mm:ss.0",
-    # Dates whose look depends on the language.
-    **dict.fromkeys([*range(27, 37), *range(50, 59)], "m/d/yyyy"),
-}
-
-# A format is a row of tokens: fields that show the value, and literal text, spacing or colours.
-_TOKEN = re.compile(
-    r'"[^"]*"|[\\_*].|\[[^\]]*\]|general|am/pm|y+|m+|d+|h+|s+|\.?[#0?][#0?,]*(?:\.[#0?]+,*)?(?:e[+-]0+)?|.',
-    re.IGNORECASE | re.DOTALL,
-)
-_DATE_FIELD = re.compile(r"\[?(y+|m+|d+|h+|s+)\]?", re.IGNORECASE)
-_NUMBER_FIELD = re.compile(r"(?=\.?[#0?])([#0?,]*?)(?:\.([#0?]+))?(,*)(?:e[+-](0+))?", re.IGNORECASE)
-
-# The General format has room for this many characters.
-_GENERAL_WIDTH = 11
+# Quoted and escaped text, padding, and whatever stands in brackets but for elapsed time.
+_NO_FIELD = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE | re.DOTALL)
+_DATE_FIELD = re.compile("[ymdhs]", re.IGNORECASE)
 
 
 def is_date_format(code: str) -> bool:
-    return any(map(_DATE_FIELD.fullmatch, _TOKEN.findall(code)))
+    return bool(_DATE_FIELD.search(_NO_FIELD.sub("", code)))
 
 
 def date_text(serial: str, from_1904: bool) -> str:
@@ -69,91 +31,3 @@ def date_text(serial: str, from_1904: bool) -> str:
         return (origin + timedelta(seconds=math.floor(days * 86_400 + 0.5))).isoformat(" ")
     except (OverflowError, ValueError):
         return serial
-
-
-def displayed(text: str, code: str | None) -> str:
-    """A cell's text as its format shows it. Fractions, conditions and elapsed times stay as they are."""
-    if code is None or re.search(r"[#0?]/[#0-9?]|\[[<>=]|\[[hms]+\]", code, re.IGNORECASE):
-        return text
-    sections = [[]]
-    for token in _TOKEN.findall(code):
-        if token == ";":
-            sections.append([])
-        else:
-            sections[-1].append(token)
-    try:
-        if is_date_format(code):
-            return _show_date(datetime.fromisoformat(text), sections[0])
-        number = Decimal(f"{float(text):.15g}")
-        own_section = sections[1:2] if number < 0 else sections[2:3] if number == 0 else []
-        sign = "-" if number < 0 and not own_section else ""
-        return sign + _show_number(abs(number), (own_section or sections)[0])
-    except (ValueError, ArithmeticError):
-        return text
-
-
-def _literal(token: str) -> str:
-    if token.startswith("[$"):
-        return token[2:-1].partition("-")[0]
-    return {'"': token[1:-1], "\\": token[1:], "_": " ", "*": "", "[": ""}.get(token[0], token)
-
-
-def _show_date(moment: datetime, tokens: list[str]) -> str:
-    fields = [token.lower() for token in tokens]
-    hour = (moment.hour % 12 or 12) if "am/pm" in fields else moment.hour
-    numbers = {"m": moment.month, "d": moment.day, "h": hour, "s": moment.second}
-    names = {"yy": "%y", "yyyy": "%Y", "mmm": "%b", "mmmm": "%B", "ddd": "%a", "dddd": "%A", "am/pm": "%p"}
-    letters = "".join(field[0] if _DATE_FIELD.fullmatch(field) else " " for field in fields)
-
-    def show(index: int, field: str) -> str:
-        if field in names:
-            return moment.strftime(names[field])
-        if letters[index] not in numbers:
-            return _literal(tokens[index])
-        # An "m" means minutes after hours or before seconds, and the month elsewhere.
-        in_time = letters[:index].rstrip().endswith("h") or letters[index + 1 :].lstrip().startswith("s")
-        return str(moment.minute if field[0] == "m" and in_time else numbers[field[0]]).zfill(len(field))
-
-    return "".join(show(index, field) for index, field in enumerate(fields))
-
-
-def _show_number(number: Decimal, tokens: list[str]) -> str:
-    number *= 100 ** tokens.count("%")
-    if len(list(filter(_NUMBER_FIELD.fullmatch, tokens))) > 1:
-        return _show_in_groups(f"{number:.0f}", tokens)
-
-    def show(token: str) -> str:
-        field = _NUMBER_FIELD.fullmatch(_general_field(number) if token.lower() in ("general", "@") else token)
-        return _show_digits(number, *field.groups("")) if field else _literal(token)
-
-    return "".join(map(show, tokens))
-
-
-def _show_in_groups(digits: str, tokens: list[str]) -> str:
-    """Deal digits out from the right, as in the format of a phone number."""
-    shown = list(map(_literal, tokens))
-    first, *others = [index for index, token in enumerate(tokens) if _NUMBER_FIELD.fullmatch(token)]
-    for index in reversed(others):
-        width = len(tokens[index])
-        digits, shown[index] = digits[:-width], digits[-width:].zfill(tokens[index].count("0"))
-    shown[first] = digits.zfill(tokens[first].count("0"))
-    return "".join(shown)
-
-
-def _general_field(number: Decimal) -> str:
-    if number and not 2 - _GENERAL_WIDTH <= number.adjusted() < _GENERAL_WIDTH:
-        return "0.#####E+00"
-    return ("0." + "#" * (_GENERAL_WIDTH - 2 - max(0, number.adjusted()))).rstrip(".")
-
-
-def _show_digits(number: Decimal, whole_field: str, decimal_field: str, thousands: str, exponent_field: str) -> str:
-    with localcontext(rounding=ROUND_HALF_UP):
-        written = format(number / 1000 ** len(thousands), f".{len(decimal_field)}{'E' if exponent_field else 'f'}")
-    digits, _, power = written.partition("E")
-    whole, _, decimals = digits.partition(".")
-    whole = whole.lstrip("0").zfill(whole_field.count("0"))
-    if "," in whole_field:
-        whole = re.sub(r"(?<=\d)(?=(\d{3})+$)", ",", whole)
-    decimals = decimals.rstrip("0").ljust(decimal_field.count("0"), "0")
-    exponent = f"E{int(power) if number else 0:+0{len(exponent_field) + 1}d}" if power else ""
-    return whole + (f".{decimals}" if decimals else "") + exponent

@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from fieldbook.functions.measures import or_zero
 from fieldbook.operators.tasks import flat_map, spread
 from fieldbook.runtime import checkpoint, ship_with_tasks
-from fieldbook.sources.cell_formats import displayed
 from fieldbook.sources.delimited import read_csv, split_at_rows
 from fieldbook.sources.folders import UNAVAILABLE, SourceFolders
-from fieldbook.sources.legacy_workbooks import LEGACY_SIGNATURE, LegacyWorkbook
-from fieldbook.sources.workbooks import DAMAGE, Workbook, as_table
+from fieldbook.sources.workbooks import DamagedWorkbook, Workbook, as_table
 
 ship_with_tasks(__name__)
 
@@ -40,16 +38,10 @@ _ROW = "position bigint, cells array<string>, problem string, detail string, she
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """How files are read.
-
-    A CSV file is cut into parts of at most about ``part_bytes``. With ``as_displayed`` a workbook's
-    cells have their formats applied. With ``legacy_workbooks`` binary xls files are read, not rejected.
-    """
+    """How files are read. A CSV file is cut into parts of at most about ``part_bytes``."""
 
     part_bytes: int = 32 << 20
     headers_only: bool = False
-    as_displayed: bool = False
-    legacy_workbooks: bool = False
 
 
 def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
@@ -90,14 +82,12 @@ def _csv_rows(file: pa.NativeFile, start: int, end: int, options: ReadOptions) -
 
 
 def _workbook_rows(content: bytes, options: ReadOptions) -> Iterator[tuple]:
-    is_legacy = options.legacy_workbooks and content.startswith(LEGACY_SIGNATURE)
     try:
-        book = LegacyWorkbook(content) if is_legacy else Workbook(content)
-        for position, (row_no, cells, formats) in enumerate(as_table(book.rows())):
+        book = Workbook(content)
+        for position, (row_no, cells) in enumerate(as_table(book.rows())):
             if position == 0 or not options.headers_only:
-                shown = list(map(displayed, cells, formats)) if options.as_displayed else cells
-                yield position, shown, None, None, book.sheet_name, row_no
-    except DAMAGE as damage:
+                yield position, cells, None, None, book.sheet_name, row_no
+    except DamagedWorkbook as damage:
         yield _problem("unreadable", f"not a sound workbook: {damage}")
 
 

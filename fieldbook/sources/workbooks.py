@@ -7,30 +7,32 @@ rows are passed on as they are parsed.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
-import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from typing import Any
 from xml.etree import ElementTree
 
 from fieldbook.runtime import ship_with_tasks
-from fieldbook.sources.cell_formats import BOOLEAN_FORMAT, BUILT_IN_FORMATS, date_text, is_date_format
+from fieldbook.sources.cell_formats import BUILT_IN_DATE_FORMATS, date_text, is_date_format
 
 ship_with_tasks(__name__)
 
-# What decoding the bytes of a damaged workbook raises.
-DAMAGE = (
+# What the archive and XML readers raise on bad bytes. Only their own calls are guarded against these.
+_DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
-    struct.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
-    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -40,8 +42,38 @@ _MAX_ROWS = 1_048_576
 
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
-# A sheet's rows: each row's number, and the text and display format of its cells by column from 0.
-SheetRows = Iterator[tuple[int, dict[int, tuple[str, str | None]]]]
+# A sheet's rows: each row's number, and the text of its cells by column from 0.
+SheetRows = Iterator[tuple[int, dict[int, str]]]
+
+
+class DamagedWorkbook(Exception):
+    """The file breaks the rules of the format. Any other error while reading it is not the sender's fault."""
+
+
+@contextmanager
+def _decoding() -> Iterator[None]:
+    try:
+        yield
+    except _DECODING_ERRORS as error:
+        raise DamagedWorkbook(error) from error
+
+
+def _parsed(parse: Callable[[str], Any], text: str) -> Any:
+    try:
+        return parse(text)
+    except (ValueError, OverflowError) as error:
+        raise DamagedWorkbook(f"{text!r} is not a possible value") from error
+
+
+def _referred(things: Sequence | Mapping, key: int | str | None, kind: str) -> Any:
+    try:
+        return things[key]
+    except LookupError as error:
+        raise DamagedWorkbook(f"there is no {kind} {key}") from error
+
+
+def _to_the_second(moment: str) -> str:
+    return (datetime.fromisoformat(moment).replace(tzinfo=None) + timedelta(seconds=0.5)).isoformat(" ", "seconds")
 
 
 def _unescaped(text: str) -> str:
@@ -59,72 +91,74 @@ def _column_index(address: str) -> int:
 
 
 class Workbook:
-    """An xlsx file, opened at its active sheet."""
-
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := self._archive.testzip():
-            raise ValueError(f"the part {damaged} is damaged")
-        main = dict(self._related("").values())["officeDocument"]
+    """An xlsx file, opened at the sheet of the given name, or else at its active sheet."""
+
+    def __init__(self, content: bytes, sheet_name: str | None = None):
+        with _decoding():
+            self._archive = zipfile.ZipFile(io.BytesIO(content))
+            if damaged := self._archive.testzip():
+                raise DamagedWorkbook(f"the part {damaged} is damaged")
+        main = _referred(dict(self._related("").values()), "officeDocument", "part")
         book = self._tree(main)
         self._tag = book.tag.removesuffix("workbook")
         related = self._related(main)
-        sheets = book.findall("{*}sheets/{*}sheet")
-        sheet = sheets[int(self._setting(book, "workbookView", "activeTab") or 0)]
-        [link] = [value for key, value in sheet.attrib.items() if key.endswith("}id")]
-        self.sheet_name = _unescaped(sheet.attrib["name"])
-        self._sheet = related[link][1]
+        sheets = {_unescaped(sheet.get("name", "")): sheet for sheet in book.findall("{*}sheets/{*}sheet")}
+        active = _parsed(int, self._setting(book, "workbookView", "activeTab") or "0")
+        self.sheet_name = sheet_name or _referred(list(sheets), active, "sheet")
+        attributes = _referred(sheets, self.sheet_name, "sheet").attrib
+        link = next((value for key, value in attributes.items() if key.endswith("}id")), None)
+        _, self._sheet = _referred(related, link, "link")
         self._from_1904 = self._setting(book, "workbookPr", "date1904") in ("1", "true")
         parts = dict(related.values())
         self._strings = list(map(self._text, self._elements(parts.get("sharedStrings"), "si")))
-        self._styles = [(code, is_date_format(code)) for code in self._format_codes(parts.get("styles"))]
+        self._is_date_style = self._date_styles(parts.get("styles"))
 
     def rows(self) -> SheetRows:
         number = 0
         for row in self._elements(self._sheet, "row"):
-            number, column, cells = int(row.get("r", number + 1)), -1, {}
+            number, column, cells = _parsed(int, row.get("r", number + 1)), -1, {}
             for cell in row.findall(f"{self._tag}c"):
                 column = _column_index(address) if (address := cell.get("r")) else column + 1
                 if not (0 <= column < _MAX_COLUMNS and 0 < number <= _MAX_ROWS):
-                    raise ValueError(f"a cell of row {number} lies outside the sheet")
+                    raise DamagedWorkbook(f"a cell of row {number} lies outside the sheet")
                 cells[column] = self._cell(cell)
             yield number, cells
 
-    def _cell(self, cell: ElementTree.Element) -> tuple[str, str | None]:
+    def _cell(self, cell: ElementTree.Element) -> str:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{self._tag}v")
         if kind == "inlineStr":
-            return "".join(map(self._text, cell.findall(f"{self._tag}is"))), None
+            return "".join(map(self._text, cell.findall(f"{self._tag}is")))
         if not stored:
-            return "", None
+            return ""
         if kind == "s":
-            return self._strings[int(stored)], None
-        if kind not in ("n", "d"):
-            return _unescaped(stored), BOOLEAN_FORMAT if kind == "b" else None
-        code, is_date = self._styles[int(cell.get("s", 0))]
+            return _referred(self._strings, _parsed(int, stored), "string")
         if kind == "d":
-            moment = datetime.fromisoformat(stored).replace(tzinfo=None) + timedelta(seconds=0.5)
-            return moment.isoformat(" ", "seconds"), code
-        return date_text(stored, self._from_1904) if is_date else stored, code
+            return _parsed(_to_the_second, stored)
+        if kind != "n":
+            return _unescaped(stored)
+        is_date = _referred(self._is_date_style, _parsed(int, cell.get("s", "0")), "style")
+        return date_text(stored, self._from_1904) if is_date else stored
 
     def _text(self, string: ElementTree.Element) -> str:
         """A string's plain text or formatted runs, without the phonetic hints that may follow."""
         runs = (string, *string.findall(f"{self._tag}r"))
         return _unescaped("".join(run.findtext(f"{self._tag}t", "") for run in runs))
 
-    def _format_codes(self, part: str | None) -> list[str]:
+    def _date_styles(self, part: str | None) -> list[bool]:
+        """For each style of cell, whether it shows numbers as dates."""
         styles = self._tree(part) if part else ElementTree.Element("styleSheet")
-        own = {int(item.attrib["numFmtId"]): item.attrib["formatCode"] for item in styles.findall("{*}numFmts/*")}
-        codes = BUILT_IN_FORMATS | own
-        used = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/*")]
-        return [codes.get(format_id, "General") for format_id in used or [0]]
+        is_date = dict.fromkeys(map(str, BUILT_IN_DATE_FORMATS), True)
+        for own in styles.findall("{*}numFmts/*"):
+            is_date[own.get("numFmtId")] = is_date_format(own.get("formatCode", ""))
+        return [is_date.get(style.get("numFmtId", "0"), False) for style in styles.findall("{*}cellXfs/*")] or [False]
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that ``part`` links to, by the link's id."""
         folder, name = posixpath.split(part)
         return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            link.get("Id", ""): (
+                posixpath.basename(link.get("Type", "")),
+                posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/"),
             )
             for link in self._tree(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
@@ -133,27 +167,28 @@ class Workbook:
         return next((found.get(attribute) for found in book.iter(self._tag + element)), None)
 
     def _tree(self, part: str) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(part))
+        with _decoding():
+            return ElementTree.fromstring(self._archive.read(part))
 
     def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
         """The elements of one name in a large part, each forgotten once it has been used."""
         if part is None:
             return
         wanted = self._tag + name
-        with self._archive.open(part) as stream:
+        with _decoding(), self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == wanted:
                     yield element
                     element.clear()
 
 
-def as_table(rows: SheetRows) -> Iterator[tuple[int, tuple[str, ...], tuple[str | None, ...]]]:
-    """The number, texts and formats of each row that has a value.
+def as_table(rows: SheetRows) -> Iterator[tuple[int, list[str]]]:
+    """The number and the texts of each row that has a value.
 
     The first such row is the header. The others are as wide, or reach to their last value.
     """
     header_width = 0
     for number, cells in rows:
-        if width := max((column + 1 for column, (text, _) in cells.items() if text), default=0):
+        if width := max((column + 1 for column, text in cells.items() if text), default=0):
             header_width = header_width or width
-            yield number, *zip(*(cells.get(column, ("", None)) for column in range(max(width, header_width))))
+            yield number, [cells.get(column, "") for column in range(max(width, header_width))]

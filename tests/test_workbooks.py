@@ -1,21 +1,18 @@
 import random
-import struct
+from unittest import mock
 
 import pytest
 
-from fieldbook.plans.imports.conversion import workbook_displayed_text
 from fieldbook.plans.imports.importer import manifest_import
-from fieldbook.sources.cell_formats import BOOLEAN_FORMAT, displayed, is_date_format
-from fieldbook.sources.legacy_workbooks import LegacyWorkbook
-from fieldbook.sources.workbooks import DAMAGE, Workbook, as_table
+from fieldbook.sources.cell_formats import is_date_format
+from fieldbook.sources.workbooks import DamagedWorkbook, Workbook, as_table
 from tests.awkward_files import Office
-from tests.import_model import csv_rows
-from tests.support import assert_same_rows, at, write_tables
-from tests.workbook_files import record, section, text_rows, xls, xlsx
+from tests.support import assert_same_rows, write_tables
+from tests.workbook_files import text_rows, xlsx
 
 
 def table(book):
-    return {number: list(cells) for number, cells, _ in as_table(book.rows())}
+    return dict(as_table(book.rows()))
 
 
 def test_cells_of_every_kind_on_the_active_sheet():
@@ -56,101 +53,33 @@ def test_letters_in_literals_and_colours_make_no_date():
     assert not any(map(is_date_format, ["General", '0 "days"', r"0\h", "[Red]0.0", "0.00E+00", "@", "[$USD] 0"]))
 
 
-@pytest.mark.parametrize(
-    "text, code, shown",
-    [
-        (" 007 ", None, " 007 "),
-        ("0.30000000000000004", "General", "0.3"),
-        ("-0.33333333333333331", "General", "-0.333333333"),
-        ("0", "General", "0"),
-        ("12345678901", "General", "12345678901"),
-        ("123456789012", "General", "1.23457E+11"),
-        ("2.675", "0.00", "2.68"),
-        ("0.5", "#.0#", ".5"),
-        ("123", "00000", "00123"),
-        ("1234567.5", "#,##0", "1,234,568"),
-        ("1234567", '0.0,,"M"', "1.2M"),
-        ("-1234.5", r'"$"#,##0.00_);[Red]\("$"#,##0.00\)', "($1,234.50)"),
-        ("0", '0;-0;"none"', "none"),
-        ("5", "[$€-407] 0.00", "€ 5.00"),
-        ("0.125", "0.0%", "12.5%"),
-        ("0.00012345", "0.00E+00", "1.23E-04"),
-        ("1112222", "(000) 000-0000", "(000) 111-2222"),
-        ("1.5", "# ?/?", "1.5"),
-        ("1", BOOLEAN_FORMAT, "TRUE"),
-        ("0", BOOLEAN_FORMAT, "FALSE"),
-        ("2000-03-05 14:07:09", "m/d/yyyy h:mm", "3/5/2000 14:07"),
-        ("2000-03-05 14:07:09", r"yyyy\-mm\-dd\ hh:mm:ss", "2000-03-05 14:07:09"),
-        ("2000-03-05 00:07:09", 'dddd, mmm d "at" h:mm AM/PM', "Sunday, Mar 5 at 12:07 AM"),
-        ("2000-03-05 14:07:09", "mm:ss", "07:09"),
-    ],
-)
-def test_displayed_text(text, code, shown):
-    assert displayed(text, code) == shown
-
-
-def test_workbooks_convert_to_csv_as_displayed(spark, tmp_path):
-    values = '<row><c s="1"><v>1234.5</v></c><c s="2"><v>36845.5</v></c><c t="b"><v>1</v></c></row>'
-    office = Office().send("in/fees.xlsx", xlsx(text_rows(["abc"]) + values, formats=["#,##0.00", 15]), "t", "xlsx")
-    data_dir = write_tables(tmp_path / "tables", **office.tables())
-    report = workbook_displayed_text(spark, data_dir, output_dir=str(tmp_path / "out"))
-    assert_same_rows(report, [(1, "converted", "in/fees.csv", 1, 3, 21)])
-    assert csv_rows((tmp_path / "out/in/fees.csv").read_bytes()) == [["a", "b", "c"], ["1,234.50", "15-Nov-00", "TRUE"]]
-
-
-def legacy_sample():
-    strings = [
-        record(0x00FC, "IIHBH2s4xHB2s", 2, 2, 2, 8, 1, b"ab", 3, 0, b"\xe9t"),
-        record(0x003C, "B2s", 1, "€".encode("utf-16-le")),
-    ]
-    cells = [
-        record(0x00FD, "3HI", 0, 0, 0, 0),
-        record(0x00FD, "3HI", 0, 1, 0, 1),
-        record(0x0204, "4HB2s", 0, 3, 0, 2, 0, b"in"),
-        record(0x00BD, "HHHiHiHiH", 2, 0, 0, -7 << 2 | 2, 0, 1234 << 2 | 3, 0, 0x3FF80000, 2),
-        record(0x0203, "3Hd", 2, 3, 1, 36845.5),
-        section(record(0x0203, "3Hd", 9, 9, 0, 1.0)),
-        record(0x0205, "3HBB", 3, 0, 0, 1, 0),
-        record(0x0006, "3H8s8x", 3, 1, 0, bytes([2, 0, 0x2A, 0, 0, 0, 255, 255])),
-        record(0x0006, "3H8s8x", 3, 2, 0, bytes([0, 0, 0, 0, 0, 0, 255, 255])),
-        record(0x0207, "HB3s", 3, 0, b"sum"),
-        record(0x0006, "3H8s8x", 3, 3, 0, struct.pack("<d", 0.25)),
-    ]
-    return xls(cells, strings)
-
-
-def test_legacy_cells_of_every_kind_on_the_active_sheet():
-    book = LegacyWorkbook(legacy_sample())
-    assert book.sheet_name == "Data"
-    assert table(book) == {
-        1: ["ab", "ét€", "", "in"],
-        3: ["-7", "12.34", "1.5", "2000-11-15 12:00:00"],
-        4: ["1", "#N/A", "sum", "0.25"],
-    }
-
-
-@pytest.mark.parametrize(
-    "reader, sound", [(LegacyWorkbook, legacy_sample()), (Workbook, xlsx(text_rows(["ab"])))], ids=["xls", "xlsx"]
-)
-def test_damage_is_always_reported_as_damage(reader, sound):
+def test_damage_is_always_reported_as_damage():
     # The files are corrupted at random for the test.
-    draw, n_rejected = random.Random(0), 0
+    draw, n_rejected, sound = random.Random(0), 0, xlsx(text_rows(["ab"]))
     for _ in range(1500):
         content = bytearray(sound)
         for _ in range(4):
             content[draw.randrange(min(2600, len(content)))] = draw.randrange(256)
         try:
-            table(reader(bytes(content)))
-        except DAMAGE:
+            table(Workbook(bytes(content)))
+        except DamagedWorkbook:
             n_rejected += 1
     assert n_rejected > 100
 
 
-def test_legacy_workbooks_load_on_request(spark, tmp_path, warehouse):
-    values = [7, 8, 36845, 36845.5]
-    numbers = [record(0x0203, "3Hd", 1, column, column // 2, value) for column, value in enumerate(values)]
-    office = Office().send("old.xls", xls([record(0x0203, "3Hd", 0, 3, 0, 1), *numbers]), "timecards", "xls")
-    data_dir = write_tables(tmp_path / "tables", **office.tables())
-    assert manifest_import(spark, data_dir).first().failed_stage == "convert"
-    manifest_import(spark, data_dir, warehouse=warehouse, legacy_workbooks=True)
-    assert_same_rows(warehouse.table("timecards"), [(7, 8, at("2000-11-15"), at("2000-11-15 12:00"))])
+@pytest.mark.parametrize("cell", ['<c t="s"><v>7</v></c>', '<c s="x"><v>1</v></c>', '<c t="d"><v>noon</v></c>', "<c>"])
+def test_impossible_cells_are_damage(cell):
+    with pytest.raises(DamagedWorkbook):
+        table(Workbook(xlsx(f"<row>{cell}</row>")))
+
+
+def test_an_error_in_the_reader_is_not_blamed_on_the_file():
+    with mock.patch.object(Workbook, "_cell", side_effect=KeyError), pytest.raises(KeyError):
+        table(Workbook(xlsx(text_rows(["ab"]))))
+
+
+def test_a_binary_xls_file_gets_an_error_row(spark, tmp_path, warehouse):
+    # Made up for the test: the signature of an xls file and nothing else.
+    office = Office().send("old.xls", bytes.fromhex("d0cf11e0a1b11ae1") + bytes(504), "timecards", "xls")
+    manifest_import(spark, write_tables(tmp_path / "tables", **office.tables()), warehouse=warehouse)
+    assert_same_rows(warehouse.table("load_errors").select("file_name", "stage"), [("old.xls", "convert")])

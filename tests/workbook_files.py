@@ -1,7 +1,6 @@
 """Assembling workbooks for tests."""
 
 import io
-import struct
 import zipfile
 from xml.sax.saxutils import escape, quoteattr
 
@@ -52,41 +51,3 @@ def xlsx(sheet_data, strings="", formats=(), from_1904=False):
 def text_rows(rows):
     cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
     return "".join(f"<row>{''.join(cell.format(escape(text)) for text in row)}</row>" for row in rows)
-
-
-def record(kind, layout="", *fields):
-    payload = struct.pack(f"<{layout}", *fields)
-    return struct.pack("<HH", kind, len(payload)) + payload
-
-
-def section(*records):
-    return record(0x0809, "H14x", 0x0600) + b"".join(records) + record(0x000A)
-
-
-def xls(cell_records, setting_records=()):
-    """A small binary workbook whose second sheet is active. Style 0 is general, and style 1 a date."""
-    notes = section(record(0x0203, "3Hd", 0, 0, 0, 99.0))
-
-    def head(offset):
-        return section(
-            record(0x003D, "10xH6x", 1),
-            record(0x041E, "HHB10s", 164, 10, 0, b"yyyy-mm-dd"),
-            *[record(0x00E0, "2xH16x", code) for code in (0, 164)],
-            record(0x0085, "I2xBB5s", offset, 5, 0, b"Notes"),
-            record(0x0085, "I2xBB4s", offset + len(notes), 4, 0, b"Data"),
-            *setting_records,
-        )
-
-    stream = head(len(head(0))) + notes + section(*cell_records)
-    # Sector 0 holds the links, 1 the directory, 2 the links of the small sectors, and 3 to 10 those.
-    links = [-3, -2, -2, *range(4, 11), -2]
-    directory = [("Root Entry", 3, 4096), ("Workbook", 0, len(stream))]
-    sectors = [
-        struct.pack("<8s22xHH10xii4x6i", SIGNATURE, 9, 6, 1, 1, 4096, 2, 1, -2, 0, 0) + b"\xff" * 432,
-        struct.pack(f"<{len(links)}i", *links),
-        b"".join(
-            struct.pack("<64sH50xiQ", name.encode("utf-16-le"), 2 * len(name) + 2, *place) for name, *place in directory
-        ),
-        struct.pack("<64i", *range(1, 64), -2),
-    ]
-    return b"".join(sector.ljust(512, b"\0") for sector in sectors) + stream.ljust(4096, b"\0")
