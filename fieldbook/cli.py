@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 
 from fieldbook import plans, streaming
 from fieldbook.runtime import build_session
+from fieldbook.sources.delimited import Dialect
+from fieldbook.sources.files import ReadOptions
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.warehouse import Warehouse
 
@@ -81,6 +83,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             for side, default in (("local", "the table landing_files"), ("remote", "the local folder")):
                 about = f"the base of {side} paths (default: {default})"
                 parser.add_argument(f"--{side}-folder", type=existing_folder, help=about)
+        elif name == "options":
+            parser.add_argument("--sep", default=",", help="what separates the cells of CSV files (default: a comma)")
+            parser.add_argument("--encoding", default="utf-8", help="that of the CSV files (default: %(default)s)")
+            parser.add_argument("--header", default=True, help="whether files start with one", **_OPTIONS["bool"])
+            parser.add_argument("--sheet", help="the sheet to read in each workbook (default: the active one)")
         elif parameter.annotation in _OPTIONS:
             flag = f"--{name.replace('_', '-')}"
             default = "now" if name == "as_of" else parameter.default
@@ -101,6 +108,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--remote-folder needs --local-folder")
     if local:
         options["folders"] = SourceFolders(local, remote)
+    if "sep" in options:
+        dialect = Dialect(options.pop("sep"), options.pop("encoding"))
+        options["options"] = ReadOptions(dialect, options.pop("header"), options.pop("sheet"))
     spark = build_session()
     if options.get("warehouse"):
         options["warehouse"] = Warehouse(spark, options["warehouse"])

@@ -15,19 +15,35 @@ from fieldbook.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ROWS_PER_BATCH = 4096
+_CHARS_PER_BATCH = 4 << 20
 
 
-def map_partitions(rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
+def _chunks(tuples: Iterable[tuple], bulky: int | None) -> Iterator[list[tuple]]:
+    chunk, n_chars = [], 0
+    for values in tuples:
+        chunk.append(values)
+        n_chars += 0 if bulky is None else len(values[bulky] or "")
+        if len(chunk) == _ROWS_PER_BATCH or n_chars >= _CHARS_PER_BATCH:
+            yield chunk
+            chunk, n_chars = [], 0
+    if chunk:
+        yield chunk
+
+
+def map_partitions(
+    rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[tuple]], schema: str, bulky: str | None = None
+) -> DataFrame:
     """The tuples that ``produce`` yields for each task's rows. They stream back in small Arrow batches.
 
-    A tuple may end early; its remaining columns are null.
+    A tuple may end early; its remaining columns are null. ``bulky`` names a column whose values may be
+    so long that a batch must hold fewer of them.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         produced = produce(row for batch in batches for row in batch.to_pylist())
-        for chunk in itertools.batched(produced, _ROWS_PER_BATCH):
+        for chunk in _chunks(produced, bulky and arrow_schema.get_field_index(bulky)):
             given = list(itertools.zip_longest(*chunk))
             absent = [pa.nulls(len(chunk), data_type) for data_type in arrow_schema.types[len(given) :]]
             yield pa.record_batch(given + absent, schema=arrow_schema)
@@ -35,9 +51,11 @@ def map_partitions(rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable
     return rows.mapInArrow(run, spark_schema)
 
 
-def flat_map(rows: DataFrame, produce: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def flat_map(
+    rows: DataFrame, produce: Callable[..., Iterable[tuple]], schema: str, bulky: str | None = None
+) -> DataFrame:
     """The tuples that ``produce`` yields for each row, whose columns are its keyword arguments."""
-    return map_partitions(rows, lambda task_rows: (out for row in task_rows for out in produce(**row)), schema)
+    return map_partitions(rows, lambda task_rows: (out for row in task_rows for out in produce(**row)), schema, bulky)
 
 
 def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:

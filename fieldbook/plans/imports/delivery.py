@@ -2,7 +2,7 @@
 
 All files are read and checked in one pass and staged in the shared folder. Whatever is loaded later
 comes from that copy, so it is exactly what was checked, and the number of Spark jobs depends on the
-number of target tables, not of files.
+number of target tables, not of files. A mere check stages no cells but those of bad records.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.measures import or_zero
@@ -21,10 +21,10 @@ from fieldbook.operators.joins import lookup
 from fieldbook.plans.imports.manifest import resolve_entries
 from fieldbook.runtime import SHORT_METHODS, configured, scratch_folder, temporary_folder, write_and_read
 from fieldbook.sources.copies import lay_out
-from fieldbook.sources.files import ReadOptions, read_rows
+from fieldbook.sources.files import ReadOptions, numbered_records, read_rows, records_before_part
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.tables import read_table, read_tables
-from fieldbook.sources.targets import FAULT_TYPE, Target, per_target, read_targets
+from fieldbook.sources.targets import ENCODING_FAULT, FAULT_TYPE, Target, per_target, read_targets
 
 # The entry that brought a typed record, and its order in the file. No target may use these names.
 ENTRY = "_import_id"
@@ -35,6 +35,7 @@ FAILED_STAGES = {"missing": "fetch", "unreadable": "convert", "unknown_target":
 ERROR_SOURCES = {"missing": "transfer", "unreadable": "workbook", "unknown_target": "manifest", "bad_records": "reader"}
 
 FAULT_WORDING = {
+    "encoding": "bytes that the file's encoding does not allow",
     "width": "wrong number of cells",
     "type": "not a value of the column's type",
     "length": "longer than the column allows",
@@ -62,14 +63,16 @@ class Inbox:
     options: ReadOptions = ReadOptions()
 
     @classmethod
-    def of(cls, manifest: DataFrame, folders: SourceFolders, target_columns: DataFrame) -> Inbox:
-        return cls(resolve_entries(manifest), folders, read_targets(target_columns))
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> Inbox:
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        folders: SourceFolders | None = None,
+        options: ReadOptions = ReadOptions(),
+    ) -> Inbox:
         """The whole manifest of a data folder."""
-        manifest, target_columns = read_tables(spark, data_dir, "import_manifest", "target_columns")
-        return cls.of(manifest, source_folders(spark, data_dir, folders), target_columns)
+        manifest, columns = read_tables(spark, data_dir, "import_manifest", "target_columns")
+        return cls(resolve_entries(manifest), source_folders(spark, data_dir, folders), read_targets(columns), options)
 
     def where(self, condition: Column | str) -> Inbox:
         return replace(self, entries=self.entries.where(condition))
@@ -107,10 +110,79 @@ def _error_columns() -> dict[str, Column]:
     }
 
 
-def _records_before_part() -> Column:
-    """For one row per part of a file, with its ``n_records``: how many the earlier parts hold."""
-    earlier = Window.partitionBy("import_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return or_zero(F.sum("n_records").over(earlier))
+def _checked_rows(inbox: Inbox) -> DataFrame:
+    """The files' rows with the first ``fault`` of each record. Bad bytes are a fault even in a header."""
+    misfit = per_target(inbox.targets, Target.first_fault_sql, FAULT_TYPE)
+    fault = F.when(F.col("is_garbled"), F.expr(ENCODING_FAULT)).when(F.col("position") > 0, misfit)
+    rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no")
+    # A bad record is kept as text as well, so that judging staged files need not read any cells.
+    return rows.withColumn("fault", fault).withColumn("raw_record", F.expr("nvl2(fault, to_json(cells), NULL)"))
+
+
+def _findings(rows: DataFrame) -> DataFrame:
+    """What reading found, for each entry whose file is not empty."""
+    parts = rows.groupBy("import_id", "part").agg(
+        F.expr("count_if(position > 0)").alias("n_records"),
+        F.count("fault").alias("n_bad"),
+        F.expr("min(if(fault IS NULL, NULL, struct(position, fault, raw_record)))").alias("first_bad"),
+        F.max("problem").alias("problem"),
+        F.max("detail").alias("detail"),
+    )
+    return (
+        parts.withColumn("row_index", records_before_part() + F.col("first_bad.position"))
+        .groupBy("import_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
+            *[F.min(name).alias(name) for name in ("problem", "detail", "row_index")],
+            F.min_by("first_bad", "row_index").alias("first_bad"),
+        )
+    )
+
+
+def _judge(inbox: Inbox, rows: DataFrame, folder: str) -> DataFrame:
+    files = inbox.entries.join(_findings(rows), "import_id", "left")
+    is_read, is_known = F.isnull("problem"), inbox.has_known_target()
+    verdict = (
+        F.when(~is_read, F.col("problem"))
+        .when(~is_known, "unknown_target")
+        .when(F.col("n_bad") > 0, "bad_records")
+        .when(F.col("n_records") > 0, "ready")
+        .otherwise("empty")
+    )
+    counts = {
+        "n_records": F.when(is_read, or_zero("n_records")),
+        "n_bad": F.when(is_read & is_known, or_zero("n_bad")),
+    }
+    judged = files.withColumn("verdict", verdict).withColumns(counts | _error_columns())
+    return write_and_read(judged.drop("problem", "detail", "first_bad"), folder)
+
+
+def verdicts(inbox: Inbox) -> DataFrame:
+    """The inbox's entries with their ``verdict`` and numbers of records and of bad ones, counted while reading.
+
+    A rejected entry also has its ``failed_stage`` and the columns of its row in the error log.
+    """
+    spark = inbox.entries.sparkSession
+    with configured(spark, SHORT_METHODS):
+        return _judge(inbox, _checked_rows(inbox), scratch_folder(spark, "verdicts"))
+
+
+def _stage(rows: DataFrame, folder: str) -> DataFrame:
+    with configured(rows.sparkSession, SHORT_METHODS):
+        return write_and_read(rows, folder)
+
+
+def _bad_among(rows: DataFrame, targets: dict[str, Target]) -> DataFrame:
+    misfits = per_target(targets, Target.all_faults_sql, f"array<{FAULT_TYPE}>")
+    faults = F.when(F.col("is_garbled"), F.array("fault")).otherwise(misfits).alias("faults")
+    records = numbered_records(rows, "fault.ordinal IS NOT NULL")
+    return records.select("import_id", "target_table", "record_no", "cells", faults)
+
+
+def bad_records(inbox: Inbox) -> DataFrame:
+    """The records that do not fit, each with its ``record_no`` in its file, ``cells`` and ``faults``."""
+    rows = _checked_rows(inbox).withColumn("cells", F.expr("nvl2(fault, cells, NULL)")).drop("raw_record")
+    return _bad_among(_stage(rows, scratch_folder(rows.sparkSession, "faults")), inbox.targets)
 
 
 class Delivery:
@@ -119,53 +191,12 @@ class Delivery:
     def __init__(self, inbox: Inbox, folder: str | None = None):
         self.inbox = inbox
         self._folder = folder or scratch_folder(inbox.entries.sparkSession, "delivery")
-        fault = F.when(F.col("position") > 0, per_target(inbox.targets, Target.first_fault_sql, FAULT_TYPE))
-        rows = read_rows(inbox.entries, inbox.folders, inbox.options).drop("sheet_name", "row_no")
-        # A bad record is staged as text as well, so that judging the files need not read any cells.
-        checked = rows.withColumn("fault", fault).withColumn("raw_record", F.expr("nvl2(fault, to_json(cells), NULL)"))
-        with configured(rows.sparkSession, SHORT_METHODS):
-            self._rows = write_and_read(checked, f"{self._folder}/rows")
+        self._rows = _stage(_checked_rows(inbox), f"{self._folder}/rows")
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The inbox's entries with their ``verdict`` and numbers of records and of bad ones.
-
-        A rejected entry also has its ``failed_stage`` and the columns of its row in the error log.
-        """
-        files = self.inbox.entries.join(self._findings(), "import_id", "left")
-        is_read, is_known = F.isnull("problem"), self.inbox.has_known_target()
-        verdict = (
-            F.when(~is_read, F.col("problem"))
-            .when(~is_known, "unknown_target")
-            .when(F.col("n_bad") > 0, "bad_records")
-            .when(F.col("n_records") > 0, "ready")
-            .otherwise("empty")
-        )
-        counts = {
-            "n_records": F.when(is_read, or_zero("n_records")),
-            "n_bad": F.when(is_read & is_known, or_zero("n_bad")),
-        }
-        judged = files.withColumn("verdict", verdict).withColumns(counts | _error_columns())
-        return write_and_read(judged.drop("problem", "detail", "first_bad"), f"{self._folder}/verdicts")
-
-    def _findings(self) -> DataFrame:
-        """What reading found, for each entry whose file is not empty."""
-        parts = self._rows.groupBy("import_id", "part").agg(
-            F.expr("count_if(position > 0)").alias("n_records"),
-            F.count("fault").alias("n_bad"),
-            F.expr("min(if(fault IS NULL, NULL, struct(position, fault, raw_record)))").alias("first_bad"),
-            F.max("problem").alias("problem"),
-            F.max("detail").alias("detail"),
-        )
-        return (
-            parts.withColumn("row_index", _records_before_part() + F.col("first_bad.position"))
-            .groupBy("import_id")
-            .agg(
-                *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
-                *[F.min(name).alias(name) for name in ("problem", "detail", "row_index")],
-                F.min_by("first_bad", "row_index").alias("first_bad"),
-            )
-        )
+        """The :func:`verdicts` on the staged files."""
+        return _judge(self.inbox, self._rows, f"{self._folder}/verdicts")
 
     def fitting(self, target: str) -> DataFrame:
         """Every record that fits a target, typed, after the columns ``ENTRY`` and ``PLACE``."""
@@ -179,20 +210,8 @@ class Delivery:
         return lookup(self.fitting(target), sound.select(F.col("import_id").alias(ENTRY)), [ENTRY], "left_semi")
 
     def bad_records(self) -> DataFrame:
-        """The records that do not fit, each with its ``record_no`` in its file, ``cells`` and ``faults``."""
-        parts = (
-            self._rows.groupBy("import_id", "part")
-            .agg(F.expr("count_if(position > 0)").alias("n_records"), F.count("problem").alias("n_problems"))
-            .withColumn("n_before", _records_before_part())
-            .where("n_problems = 0")
-        )
-        return lookup(self._rows.where("fault.ordinal IS NOT NULL"), parts, ["import_id", "part"], "inner").select(
-            "import_id",
-            "target_table",
-            (F.col("n_before") + F.col("position")).alias("record_no"),
-            "cells",
-            per_target(self.inbox.targets, Target.all_faults_sql, f"array<{FAULT_TYPE}>").alias("faults"),
-        )
+        """The :func:`bad_records` of the staged files."""
+        return _bad_among(self._rows, self.inbox.targets)
 
 
 @contextmanager

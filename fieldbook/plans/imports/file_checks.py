@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators.joins import lookup
-from fieldbook.plans.imports.delivery import Delivery, Inbox, by_entry
+from fieldbook.plans.imports.delivery import Delivery, Inbox, bad_records, by_entry, verdicts
 from fieldbook.plans.imports.run_log import QUARANTINE_TABLE
 from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import SourceFolders
@@ -14,23 +14,31 @@ from fieldbook.sources.targets import Target, per_target
 from fieldbook.sources.warehouse import Warehouse
 
 
-def import_dry_run(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
+def import_dry_run(
+    spark: SparkSession, data_dir: str, folders: SourceFolders | None = None, options: ReadOptions = ReadOptions()
+) -> DataFrame:
     """Each entry's numbers of records and of bad ones, and whether its file is ready to be loaded."""
-    return Delivery(Inbox.open(spark, data_dir, folders)).entries.select("import_id", "n_records", "n_bad", "verdict")
+    return verdicts(Inbox.open(spark, data_dir, folders, options)).select("import_id", "n_records", "n_bad", "verdict")
 
 
-def quarantine(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
-    """Make a delivery's bad records, with their file and all their cells, the quarantine table."""
-    paths = delivery.inbox.entries.select("import_id", "source_path")
+def quarantine(records: DataFrame, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
+    """Make an inbox's bad records, with their file and all their cells, the quarantine table."""
+    paths = inbox.entries.select("import_id", "source_path")
     with warehouse.change() as change:
-        return change.replace(QUARANTINE_TABLE, lookup(delivery.bad_records(), paths, ["import_id"]))
+        return change.replace(QUARANTINE_TABLE, lookup(records, paths, ["import_id"]))
 
 
 def import_quarantine(
-    spark: SparkSession, data_dir: str, folders: SourceFolders | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folders: SourceFolders | None = None,
+    warehouse: Warehouse | None = None,
+    options: ReadOptions = ReadOptions(),
 ) -> DataFrame:
     """Quarantine the records that do not fit, and list every fault for the file's sender to correct."""
-    records = quarantine(Delivery(Inbox.open(spark, data_dir, folders)), warehouse or Warehouse.scratch(spark))
+    inbox = Inbox.open(spark, data_dir, folders, options)
+    checked = inbox.where(inbox.has_known_target())
+    records = quarantine(bad_records(checked), checked, warehouse or Warehouse.scratch(spark))
     faults = records.select("import_id", "record_no", F.inline("faults"), "cells")
     return faults.withColumn("value", F.expr("nullif(get(cells, ordinal - 1), '')")).drop("cells")
 
@@ -40,7 +48,7 @@ def export_csv_read(
 ) -> DataFrame:
     """Every good record of the export's CSV files, typed. Bad ones are quarantined, not their files."""
     delivery = Delivery(Inbox.open(spark, data_dir, folders).for_targets("job_export").where("reader = 'csv'"))
-    quarantine(delivery, warehouse or Warehouse.scratch(spark))
+    quarantine(delivery.bad_records(), delivery.inbox, warehouse or Warehouse.scratch(spark))
     return by_entry(delivery.fitting("job_export"))
 
 

@@ -29,6 +29,7 @@ from fieldbook.plans.imports.hooks import HookError, HookRunner, Procedures, tab
 from fieldbook.plans.jobs.load import load_stored_export
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF
+from fieldbook.sources.files import ReadOptions
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.warehouse import Change, Warehouse
 
@@ -221,13 +222,14 @@ def manifest_import(
     folders: SourceFolders | None = None,
     warehouse: Warehouse | None = None,
     attempt: int = 1,
+    options: ReadOptions = ReadOptions(),
 ) -> DataFrame:
     """Import the whole manifest and return each entry's outcome. A failed entry stops no other.
 
     Once files have been corrected, the next ``attempt`` of the same day takes just the entries that
     no earlier one loaded. Binary xls workbooks are rejected as unreadable.
     """
-    inbox = Inbox.open(spark, data_dir, folders)
+    inbox = Inbox.open(spark, data_dir, folders, options)
     run = import_run(spark, as_of, warehouse).run(inbox)
     for number in range(2, attempt + 1):
         inbox = run.without_loaded(inbox)

@@ -6,21 +6,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldbook.functions.text import file_stem
 from fieldbook.operators.joins import union_all, without_nulls
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.conversion import workbooks_to_csv
-from fieldbook.plans.imports.delivery import PLACE, Delivery, Inbox, by_entry
+from fieldbook.plans.imports.delivery import PLACE, Delivery, Inbox, by_entry, verdicts
 from fieldbook.plans.imports.importer import ImportRun, import_run
 from fieldbook.plans.imports.manifest import resolve_entries
 from fieldbook.plans.imports.rehearsals import TOTALS_TABLE, target_sizes
 from fieldbook.plans.imports.transfer import copy_to_database
 from fieldbook.runtime import scratch_folder
 from fieldbook.settings import AS_OF
-from fieldbook.sources.files import read_rows
+from fieldbook.sources.files import ReadOptions, read_records
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.targets import TargetColumn
 from fieldbook.sources.warehouse import Warehouse
 
 
@@ -56,24 +58,47 @@ def specimen_row(spark: SparkSession, data_dir: str, table: str = "rate_cards")
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(1)
 
 
-def _records_as_read(inbox: Inbox) -> DataFrame:
-    rows = read_rows(inbox.entries, inbox.folders).where("position IS DISTINCT FROM 0")
-    return rows.select("import_id", F.to_json("cells").alias("cells"), "problem")
+def _records_as_read(inbox: Inbox, schema: str | None = None) -> DataFrame:
+    """With a ``schema``, the cells fill its columns by position, and one that is no value of its type is null."""
+    records = read_records(inbox.entries, inbox.folders, inbox.options)
+    if schema is None:
+        return records
+    fields = enumerate(StructType.fromDDL(schema), 1)
+    values = [TargetColumn(ordinal, field.name, field.dataType.simpleString()).value_sql() for ordinal, field in fields]
+    return records.selectExpr("import_id", "record_no", *values, "problem")
 
 
-def csv_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """The CSV files' records before any check, with their cells as JSON, and the files' problems."""
-    return _records_as_read(Inbox.open(spark, data_dir, folders).where("reader = 'csv'"))
+def csv_records(
+    spark: SparkSession,
+    data_dir: str,
+    folders: SourceFolders | None = None,
+    options: ReadOptions = ReadOptions(),
+    schema: str | None = None,
+) -> DataFrame:
+    """The CSV files' numbered records before any check, as cells or in a schema, and the files' problems."""
+    return _records_as_read(Inbox.open(spark, data_dir, folders, options).where("reader = 'csv'"), schema)
 
 
-def workbook_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """The workbooks' records before any check, with their cells as JSON, and the files' problems."""
-    return _records_as_read(Inbox.open(spark, data_dir, folders).where("reader = 'workbook'"))
+def workbook_records(
+    spark: SparkSession,
+    data_dir: str,
+    folders: SourceFolders | None = None,
+    options: ReadOptions = ReadOptions(),
+    schema: str | None = None,
+) -> DataFrame:
+    """The sound workbooks' numbered records before any check, as cells or in a schema, and the others' problems."""
+    return _records_as_read(Inbox.open(spark, data_dir, folders, options).where("reader = 'workbook'"), schema)
 
 
-def remote_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """The records and problems of the remote files of either format, read where they lie."""
-    return _records_as_read(Inbox.open(spark, data_dir, folders).where("is_remote"))
+def remote_records(
+    spark: SparkSession,
+    data_dir: str,
+    folders: SourceFolders | None = None,
+    options: ReadOptions = ReadOptions(),
+    schema: str | None = None,
+) -> DataFrame:
+    """The numbered records and the problems of the remote files of either format, read where they lie."""
+    return _records_as_read(Inbox.open(spark, data_dir, folders, options).where("is_remote"), schema)
 
 
 def converted_records(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
@@ -87,13 +112,13 @@ def converted_records(spark: SparkSession, data_dir: str, folders: SourceFolders
 
 def file_record_counts(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
     """How many records each entry's file holds."""
-    return Delivery(Inbox.open(spark, data_dir, folders)).entries.select("import_id", "source_path", "n_records")
+    return verdicts(Inbox.open(spark, data_dir, folders)).select("import_id", "source_path", "n_records")
 
 
 def verdicts_by_reader(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
     """How the files of each format fare."""
-    verdicts = Delivery(Inbox.open(spark, data_dir, folders)).entries.groupBy("reader", "verdict")
-    return verdicts.agg(F.count("*").alias("n_entries"), F.sum("n_records").alias("n_records"))
+    kinds = verdicts(Inbox.open(spark, data_dir, folders)).groupBy("reader", "verdict")
+    return kinds.agg(F.count("*").alias("n_entries"), F.sum("n_records").alias("n_records"))
 
 
 def typed_records(
@@ -117,8 +142,7 @@ def expected_errors(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folders: SourceFolders | None = None
 ) -> DataFrame:
     """The rows that the files as they stand would add to the error log."""
-    verdicts = Delivery(Inbox.open(spark, data_dir, folders)).entries
-    return run_log.error_rows(verdicts, run_log.run_id_of("import", as_of))
+    return run_log.error_rows(verdicts(Inbox.open(spark, data_dir, folders)), run_log.run_id_of("import", as_of))
 
 
 def errors_to_date(

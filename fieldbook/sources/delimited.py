@@ -1,7 +1,9 @@
-"""CSV files: reading them in parallel parts, and writing them under given names.
+"""CSV files: parsing them with Spark's string functions, cutting large ones into parts, and writing them.
 
-Spark's CSV source gives a file to a single task as soon as cells may hold line breaks, and reports
-neither a record's position nor how many cells it had. An import needs all three.
+Spark's CSV source gives a file to a single task as soon as cells may hold line breaks, skips some file
+names, and reports neither a record's position nor how many cells it had. An import needs all of that, so
+tasks hand over whole blocks of text, and :meth:`Dialect.records` and :meth:`Dialect.cells` parse them
+in the JVM.
 
 Whether a line break ends a record depends on every quote before it. So tasks first probe each block
 of a large file under both assumptions, that it starts inside a quoted cell and that it does not.
@@ -15,12 +17,12 @@ import csv
 import io
 import itertools
 import re
-import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.operators.tasks import flat_map, map_partitions, run_for_effect, spread
@@ -29,20 +31,81 @@ from fieldbook.sources.folders import BUFFER_BYTES, UNAVAILABLE, Folder, SourceF
 
 ship_with_tasks(__name__)
 
-# A quote opens a quoted cell only as the cell's first character; anywhere else it is ordinary text.
-_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
-_ENDS_OUTSIDE_QUOTES = re.compile(rb'(?:[^"]++|%b)*+\Z' % _QUOTING)
-_FIRST_ROW = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTING)
+# Stands for each byte that is not valid in a file's encoding.
+UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
+
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 _PROBE = "has_text boolean, row_start bigint, row_start_if_quoted bigint, ends_quoted boolean, stays_quoted boolean"
 
 
-def read_csv(file: pa.NativeFile, start: int, end: int) -> Iterator[list[str]]:
-    """The cells of each row between two row boundaries. Empty lines are no rows; nothing is trimmed."""
-    csv.field_size_limit(sys.maxsize)
-    stream = pa.BufferedInputStream(file.get_stream(start, end - start), BUFFER_BYTES)
-    text = io.TextIOWrapper(stream, "utf-8" if start else "utf-8-sig", errors="replace", newline="")
-    return filter(None, csv.reader(text))
+@dataclass(frozen=True)
+class Dialect:
+    """How a CSV file is written.
+
+    A quote opens a quoted cell only as the cell's first character; anywhere else it is ordinary text.
+    Empty lines are no rows, and nothing is trimmed.
+    """
+
+    sep: str = ","
+    encoding: str = "utf-8"
+
+    def __post_init__(self):
+        if len(self.sep) != 1 or not self.sep.isascii() or self.sep in '"\r\n':
+            raise ValueError("sep must be one ASCII character other than a quote or a line break")
+        if (syntax := f'{self.sep}"\r\n').encode(self.encoding) != syntax.encode():
+            raise ValueError(f"{self.encoding} does not write ASCII characters as single bytes")
+
+    @property
+    def _sep(self) -> str:
+        return re.escape(self.sep)
+
+    def decode(self, data: bytes, is_first: bool) -> tuple[str, bool]:
+        """The text of a block, and whether any of its bytes had to be replaced."""
+        data = data.removeprefix(codecs.BOM_UTF8) if is_first else data
+        try:
+            return data.decode(self.encoding), False
+        except UnicodeDecodeError:
+            return data.decode(self.encoding, "replace"), True
+
+    def records(self, text: str) -> Column:
+        """The rows of a block of text, each as it was written."""
+        row = rf'(?:[^"\r\n]++|(?<![^{self._sep}\r\n])"{_QUOTED_TEXT}"?+|")++'
+        return F.regexp_extract_all(text, F.lit(row), 0)
+
+    def cells(self, record: str) -> Column:
+        """The texts of the cells of one of the :meth:`records`."""
+        quoted, quote = f'"({_QUOTED_TEXT})"?+', F.lit('"')
+
+        def unquoted(cell: Column) -> Column:
+            inside = F.replace(F.regexp_extract(cell, rf"\A{quoted}", 1), F.lit('""'), quote)
+            after = F.regexp_replace(cell, rf"\A{quoted}", "")
+            return F.when(cell.startswith(quote), F.concat(inside, after)).otherwise(cell)
+
+        cell = F.lit(rf"{self._sep}((?:{quoted})?+[^{self._sep}]*+)")
+        with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(self.sep), record), cell, 1), unquoted)
+        return F.when(F.contains(record, quote), with_quotes).otherwise(F.split(record, self._sep))
+
+    def _quoting(self) -> str:
+        return rf'(?<![^{self._sep}\r\n])"{_QUOTED_TEXT}"|(?<=[^{self._sep}\r\n])"'
+
+    def first_row(self, lines: bytes) -> re.Match | None:
+        """Everything up to the first line feed outside quotes."""
+        return re.match(rf'(?:[^"\n]++|{self._quoting()})*+\n'.encode(), lines)
+
+    def ends_quoted(self, lines: bytes) -> bool:
+        return not re.fullmatch(rf'(?:[^"]++|{self._quoting()})*+'.encode(), lines)
+
+
+def header_end(file: pa.NativeFile, dialect: Dialect) -> int:
+    """A row boundary soon after the file's first row."""
+    size = 1 << 12
+    while size < file.size():
+        lines = file.read_at(size, 0).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+        if header := dialect.first_row(lines):
+            return size - len(lines) + header.end()
+        size *= 2
+    return file.size()
 
 
 def _next_line_start(file: pa.NativeFile, offset: int) -> int:
@@ -62,23 +125,25 @@ def _just_quoting(lines: bytes) -> bytes:
     return codes[is_quote | np.roll(is_quote, -1)].tobytes()
 
 
-def _probe(file: pa.NativeFile, block: int, block_bytes: int) -> tuple:
+def _probe(file: pa.NativeFile, block: int, block_bytes: int, dialect: Dialect) -> tuple:
     """What the lines that start in a block do to the quoting, as the columns of ``_PROBE``."""
     start, end = _next_line_start(file, block), _next_line_start(file, block + block_bytes)
     lines = file.read_at(end - start, start)
     if start == 0:
         lines = lines.removeprefix(codecs.BOM_UTF8)
-    rest_of_row, quoting = _FIRST_ROW.match(b'"' + lines), _just_quoting(lines)
+    rest_of_row, quoting = dialect.first_row(b'"' + lines), _just_quoting(lines)
     return (
         bool(lines.strip(b"\r\n")),
         start,
         start + rest_of_row.end() - 1 if rest_of_row else None,
-        not _ENDS_OUTSIDE_QUOTES.match(quoting),
-        not _ENDS_OUTSIDE_QUOTES.match(b'"' + quoting),
+        dialect.ends_quoted(quoting),
+        dialect.ends_quoted(b'"' + quoting),
     )
 
 
-def split_at_rows(files: DataFrame, folders: SourceFolders, block_bytes: int, n_tasks: int) -> DataFrame:
+def split_at_rows(
+    files: DataFrame, folders: SourceFolders, block_bytes: int, n_tasks: int, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Cut files into ranges of whole rows, from ``part`` to ``part_end``, of about ``block_bytes``.
 
     The range that starts at 0 holds the file's first row. A file that cannot be probed stays whole.
@@ -87,7 +152,7 @@ def split_at_rows(files: DataFrame, folders: SourceFolders, block_bytes: int, n_
     def probe(import_id: int, is_remote: bool, source_path: str, block: int) -> Iterator[tuple]:
         try:
             with folders.of(is_remote).open(source_path) as file:
-                yield import_id, block, *_probe(file, block, block_bytes)
+                yield import_id, block, *_probe(file, block, block_bytes, dialect)
         except UNAVAILABLE:
             yield import_id, block
 

@@ -1,25 +1,25 @@
 """Reading every file that a manifest lists, whatever its format, in one Spark job.
 
 The manifest stays a DataFrame throughout: tasks find out which files exist, large CSV files are cut
-into parts, and the parts are spread over the cluster by their size.
+into parts, and the parts are spread over the cluster by their size. Python only fetches the text of a
+CSV part, as one value; its records and cells are parsed in the JVM.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.measures import or_zero
+from fieldbook.operators.joins import lookup, union_all
 from fieldbook.operators.tasks import flat_map, spread
-from fieldbook.runtime import checkpoint, ship_with_tasks
-from fieldbook.sources.delimited import read_csv, split_at_rows
+from fieldbook.runtime import checkpoint, materialize, ship_with_tasks
+from fieldbook.sources.delimited import UNDECODABLE, Dialect, header_end, split_at_rows
 from fieldbook.sources.folders import UNAVAILABLE, SourceFolders
 from fieldbook.sources.workbooks import DamagedWorkbook, Workbook, as_table
 
@@ -33,25 +33,40 @@ _WORKBOOK_COST = 20
 _SMALLEST_USEFUL_PART = 4 << 20
 
 _FILE = "import_id bigint, target_table string, reader string, is_remote boolean, source_path string"
-_ROW = "position bigint, cells array<string>, problem string, detail string, sheet_name string, row_no int"
+
+# What a task finds in a part: a block of CSV text, a problem, or a row of a workbook.
+_FINDING = """text string, has_bad_bytes boolean, problem string, detail string,
+              sheet_position bigint, sheet_cells array<string>, sheet_name string, row_no int"""
 
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """How files are read. A CSV file is cut into parts of at most about ``part_bytes``."""
+    """How files are read.
+
+    Without ``header``, a file's first row is a record too. ``sheet`` names the sheet to read in place of
+    a workbook's active one. A CSV file is cut into parts of at most about ``part_bytes``.
+    """
 
+    dialect: Dialect = Dialect()
+    header: bool = True
+    sheet: str | None = None
     part_bytes: int = 32 << 20
     headers_only: bool = False
 
 
 def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
-    """Each entry's file with its size, ``n_bytes``, which is null if the file is missing."""
+    """Each entry's file with its size, ``n_bytes``, which is null if the file is missing.
+
+    Entries that have that column already are not looked up again.
+    """
 
     def measure(**entry) -> Iterator[tuple]:
         yield *entry.values(), folders.of(entry["is_remote"]).size(entry["source_path"])
 
-    files = entries.select("import_id", "target_table", "reader", "is_remote", "source_path")
-    return flat_map(spread(files, "import_id"), measure, f"{_FILE}, n_bytes bigint")
+    columns = ["import_id", "target_table", "reader", "is_remote", "source_path"]
+    if "n_bytes" in entries.columns:
+        return entries.select(*columns, "n_bytes")
+    return flat_map(spread(entries.select(columns), "import_id"), measure, f"{_FILE}, n_bytes bigint")
 
 
 def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) -> DataFrame:
@@ -63,11 +78,11 @@ def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) ->
     total_cost, largest = files.agg(or_zero(F.sum(cost)), or_zero(F.max(divisible_bytes))).first()
     n_tasks = math.ceil(total_cost / _TASK_COST)
     share_of_core = total_cost // entries.sparkSession.sparkContext.defaultParallelism
-    part_bytes = min(options.part_bytes, max(_SMALLEST_USEFUL_PART, share_of_core // 2))
+    part_bytes = min(options.part_bytes, max(_SMALLEST_USEFUL_PART, share_of_core * 3 // 2))
     parts = files.where(divisible_bytes <= part_bytes).selectExpr("*", "0L AS part", "n_bytes AS part_end")
     if largest > part_bytes:
         large = files.where(divisible_bytes > part_bytes)
-        parts = parts.unionByName(split_at_rows(large, folders, part_bytes, n_tasks))
+        parts = parts.unionByName(split_at_rows(large, folders, part_bytes, n_tasks, options.dialect))
     # Sorted by target, the staged rows let a reader of one target skip the pages of the others.
     return spread(parts, at_least=n_tasks).sortWithinPartitions("target_table", "import_id", "part")
 
@@ -76,29 +91,25 @@ def _problem(kind: str, detail: str) -> tuple:
     return None, None, kind, detail
 
 
-def _csv_rows(file: pa.NativeFile, start: int, end: int, options: ReadOptions) -> Iterator[tuple]:
-    rows = itertools.islice(read_csv(file, start, end), 1 if options.headers_only else None)
-    return enumerate(rows, 1 if start else 0)
-
-
 def _workbook_rows(content: bytes, options: ReadOptions) -> Iterator[tuple]:
     try:
-        book = Workbook(content)
+        book = Workbook(content, options.sheet)
         for position, (row_no, cells) in enumerate(as_table(book.rows())):
             if position == 0 or not options.headers_only:
-                yield position, cells, None, None, book.sheet_name, row_no
+                yield None, None, None, None, position, cells, book.sheet_name, row_no
     except DamagedWorkbook as damage:
         yield _problem("unreadable", f"not a sound workbook: {damage}")
 
 
-def _part_rows(part: SimpleNamespace, folders: SourceFolders, options: ReadOptions) -> Iterator[tuple]:
-    """The rows of one part of a file, as the columns of ``_ROW``."""
+def _findings(part: SimpleNamespace, folders: SourceFolders, options: ReadOptions) -> Iterator[tuple]:
+    """What one part of a file holds, as the columns of ``_FINDING``."""
     try:
         with folders.of(part.is_remote).open(part.source_path) as file:
             if file.size() != part.n_bytes:
                 yield _problem("missing", f"the file at {part.source_path} is still being written")
             elif part.reader == "csv":
-                yield from _csv_rows(file, part.part, part.part_end, options)
+                end = header_end(file, options.dialect) if options.headers_only else part.part_end
+                yield options.dialect.decode(file.read_at(end - part.part, part.part), is_first=part.part == 0)
             else:
                 yield from _workbook_rows(file.read(), options)
     except UNAVAILABLE:
@@ -109,10 +120,12 @@ def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions =
     """One row for each row of each entry's file, with the entry's id and target and the row's ``cells``.
 
     ``part`` and ``position`` order a file's rows. The header is at position 0, and each part counts
-    its records from 1. A workbook's rows also have their ``sheet_name`` and ``row_no``.
+    its records from 1. A row ``is_garbled`` if it has bytes that its encoding does not allow. A
+    workbook's rows also have their ``sheet_name`` and ``row_no``.
 
     A file that is ``missing`` or ``unreadable`` gives a row with that ``problem`` and its ``detail``.
-    Damage may show only after some of a workbook's rows, which then have to be disregarded.
+    Damage may show only after some of a workbook's rows, which then have to be disregarded;
+    :func:`read_records` does that.
     """
 
     def read(**columns) -> Iterator[tuple]:
@@ -120,7 +133,51 @@ def read_rows(entries: DataFrame, folders: SourceFolders, options: ReadOptions =
         origin = (part.import_id, part.target_table, part.part)
         if part.n_bytes is None:
             return iter([origin + _problem("missing", f"no file at {part.source_path}")])
-        return (origin + row for row in _part_rows(part, folders, options))
-
-    schema = f"import_id bigint, target_table string, part bigint, {_ROW}"
-    return flat_map(_parts(entries, folders, options), read, schema)
+        return (origin + finding for finding in _findings(part, folders, options))
+
+    schema = f"import_id bigint, target_table string, part bigint, {_FINDING}"
+    found = flat_map(_parts(entries, folders, options), read, schema, bulky="text")
+    records = F.posexplode_outer(options.dialect.records("text")).alias("index", "record")
+    is_past_header = (F.col("part") > 0) | F.lit(not options.header)
+    rows = (
+        found.select(*found.drop("text").columns, records)
+        .where("record IS NOT NULL OR has_bad_bytes IS NULL")
+        .select(
+            *["import_id", "target_table", "part"],
+            (F.coalesce("sheet_position", "index") + is_past_header.cast("int")).alias("position"),
+            F.coalesce("sheet_cells", options.dialect.cells("record")).alias("cells"),
+            (F.col("has_bad_bytes") & F.col("record").contains(UNDECODABLE)).eqNullSafe(True).alias("is_garbled"),
+            *["problem", "detail", "sheet_name", "row_no"],
+        )
+    )
+    return rows.where("position = 0 OR problem IS NOT NULL") if options.headers_only else rows
+
+
+def records_before_part() -> Column:
+    """For one row per part of a file, with its ``n_records``: how many the earlier parts hold."""
+    earlier = Window.partitionBy("import_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return or_zero(F.sum("n_records").over(earlier))
+
+
+def numbered_records(rows: DataFrame, wanted: Column | str = "true") -> DataFrame:
+    """The ``wanted`` records among stored rows, with their ``record_no``. A file with a problem has none."""
+    parts = (
+        rows.groupBy("import_id", "part")
+        .agg(F.expr("count_if(position > 0)").alias("n_records"), F.count("problem").alias("n_problems"))
+        .withColumn("n_problems", F.sum("n_problems").over(Window.partitionBy("import_id")))
+        .where("n_problems = 0")
+        .select("import_id", "part", records_before_part().alias("n_before"))
+    )
+    records = lookup(rows.where("position > 0").where(wanted), parts, ["import_id", "part"], "inner")
+    return records.withColumn("record_no", F.col("n_before") + F.col("position")).drop("n_before")
+
+
+def read_records(entries: DataFrame, folders: SourceFolders, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """Each file's records with their ``record_no`` and ``cells``, or else one row with the file's ``problem``.
+
+    A record with bytes that its encoding does not allow has the problem ``encoding``.
+    """
+    rows = materialize(read_rows(entries, folders, options), "rows")
+    garbled = F.when(F.col("is_garbled"), "encoding").alias("problem")
+    problems = rows.where("problem IS NOT NULL").groupBy("import_id").agg(F.min("problem").alias("problem"))
+    return union_all([numbered_records(rows).select("import_id", "record_no", "cells", garbled), problems])

@@ -34,6 +34,10 @@ def _fault(ordinal: int, column_name: str | None, reason: str) -> str:
     return f"named_struct('ordinal', {ordinal}, 'column_name', {name}, 'reason', '{reason}')"
 
 
+# The fault of a row with bytes that its file's encoding does not allow.
+ENCODING_FAULT = _fault(0, None, "encoding")
+
+
 @dataclass(frozen=True)
 class TargetColumn:
     ordinal: int

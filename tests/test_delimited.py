@@ -1,21 +1,35 @@
 import random
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldbook.sources.delimited import read_csv, split_at_rows, write_csv_files
+from fieldbook.plans.imports import file_checks, steps
+from fieldbook.plans.imports.importer import manifest_import
+from fieldbook.sources.delimited import Dialect, split_at_rows, write_csv_files
 from fieldbook.sources.files import ReadOptions, read_rows
 from fieldbook.sources.folders import Folder, SourceFolders
+from tests.awkward_files import Office
 from tests.import_model import csv_rows
+from tests.support import assert_same_rows, write_tables
 
 # Made up for the tests: strung together at random, these give every kind of malformed CSV.
 PIECES = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", " ", "\\", "😀", "\0"]
 
 
-def parse(content):
-    return list(read_csv(pa.BufferReader(content), 0, len(content)))
+@pytest.fixture(scope="module")
+def parse(spark, tmp_path_factory):
+    """Reads some files, and gives the rows of each."""
+
+    def read(*contents, **options):
+        folder = tmp_path_factory.mktemp("files")
+        for number, content in enumerate(contents):
+            (folder / str(number)).write_bytes(content)
+        entries = numbered_entries(spark, len(contents))
+        rows = sorted(read_rows(entries, SourceFolders(folder), ReadOptions(**options)).collect())
+        return [[row.cells for row in rows if row.import_id == number] for number in range(len(contents))]
+
+    return read
 
 
 def numbered_entries(spark, n_files):
@@ -24,20 +38,55 @@ def numbered_entries(spark, n_files):
     )
 
 
-def test_text_stays_as_written():
+def test_text_stays_as_written(parse):
     content = '\ufeff"h",i\r\n\r\n a ,"b,""c""\r\n\r\nd",\\,007,5" nail\n""\n,'.encode()
-    assert parse(content) == [["h", "i"], [" a ", 'b,"c"\r\n\r\nd', "\\", "007", '5" nail'], [""], ["", ""]]
+    assert parse(content)[0] == [["h", "i"], [" a ", 'b,"c"\r\n\r\nd', "\\", "007", '5" nail'], [""], ["", ""]]
+
+
+def test_a_cell_may_be_of_any_length(parse):
+    assert parse(b'"' + b"x\n" * 2_000_000 + b'"')[0] == [["x\n" * 2_000_000]]
+
+
+@settings(deadline=None, database=None, max_examples=5)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40), min_size=40, max_size=40))
+def test_reader_agrees_with_the_model(parse, files):
+    contents = ["".join(pieces).encode() for pieces in files]
+    assert parse(*contents) == list(map(csv_rows, contents))
+
+
+@pytest.mark.parametrize("sep", ";|\t^")
+def test_other_separators_and_encodings(parse, sep):
+    content = 'a,b;"c;\nd"\né;"€"\n;'.replace(";", sep).encode("cp1252")
+    expected = [["a,b", f"c{sep}\nd"], ["é", "€"], ["", ""]]
+    assert parse(content, dialect=Dialect(sep, "cp1252"), part_bytes=4) == [expected]
+
+
+@pytest.mark.parametrize("dialect", [{"sep": '"'}, {"sep": "::"}, {"encoding": "utf-16"}])
+def test_impossible_dialects_are_refused(dialect):
+    with pytest.raises(ValueError):
+        Dialect(**dialect)
+
+
+def test_a_long_header_is_read_alone(parse):
+    name = "x\n" * 5000
+    assert parse(f'\n\n"{name}",b\n'.encode() + b"1,2\n" * 9000, headers_only=True) == [[[name, "b"]]]
 
 
-def test_a_cell_may_be_of_any_length():
-    assert parse(b'"' + b"x\n" * 2_000_000 + b'"') == [["x\n" * 2_000_000]]
+def test_bad_bytes_are_a_fault_unless_the_encoding_allows_them(spark, tmp_path, warehouse):
+    office = Office().send("a.csv", "h\n1,a,b,1\n2,René,b,1".encode("cp1252"), "managers")
+    office.send("b.csv", "Prénom\n3,a,b,1".encode("cp1252"), "managers")
+    office.send("c.csv", "h\n4,\N{REPLACEMENT CHARACTER},b,1", "managers")
+    data_dir = write_tables(tmp_path / "tables", **office.tables())
+    assert [row.failed_stage for row in sorted(manifest_import(spark, data_dir).collect())] == ["load", "load", None]
+    assert_same_rows(file_checks.import_quarantine(spark, data_dir), [(1, 2, 0, None, "encoding", None)])
+    manifest_import(spark, data_dir, warehouse=warehouse, options=ReadOptions(Dialect(encoding="cp1252")))
+    assert warehouse.table("managers").where("mgr_id = 2").first().first_name == "René"
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(PIECES), max_size=40))
-def test_reader_agrees_with_the_model(pieces):
-    content = "".join(pieces).encode()
-    assert parse(content) == csv_rows(content)
+def test_a_scan_takes_a_schema_and_files_without_a_header(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **Office().send("a.csv", "1,x\n,y\nz", "t").tables())
+    records = steps.csv_records(spark, data_dir, options=ReadOptions(header=False), schema="n int, s string")
+    assert_same_rows(records, [(1, 1, 1, "x", None), (1, 2, None, "y", None), (1, 3, None, None, None)])
 
 
 @pytest.mark.parametrize("part_bytes", [1, 7, 50])
@@ -77,5 +126,5 @@ def test_written_files_read_back_in_order(spark, tmp_path):
     lines = [[str(number), ' a,"b"\r\n', "", "\\"] for number in range(50)]
     rows = [("in/full.csv", number, cells) for number, cells in enumerate(lines)][::-1] + [("empty.csv", None, None)]
     write_csv_files(spark.createDataFrame(rows, "path string, position int, cells array<string>"), Folder(tmp_path))
-    assert parse((tmp_path / "in/full.csv").read_bytes()) == lines
+    assert csv_rows((tmp_path / "in/full.csv").read_bytes()) == lines
     assert (tmp_path / "empty.csv").read_bytes() == b""

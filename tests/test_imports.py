@@ -1,6 +1,5 @@
 """The import jobs against a model that loads one file after another."""
 
-import json
 import re
 from collections import Counter
 from dataclasses import replace
@@ -254,10 +253,10 @@ def test_landed_files_are_loaded_by_the_stream(spark, data_dir, warehouse):
 )
 def test_records_as_read(spark, sample_dir, step, keep):
     entries = list(filter(keep, model_of(sample_dir).entries))
-    expected = [(entry.import_id, None, *record) for entry in entries for record in entry.records]
-    expected += [(entry.import_id, entry.problem) for entry in entries if entry.problem]
+    expected = [(e.import_id, None, n, *record) for e in entries for n, record in enumerate(e.records, 1)]
+    expected += [(entry.import_id, entry.problem, None) for entry in entries if entry.problem]
     rows = step(spark, sample_dir).collect()
-    assert_same_rows([(row.import_id, row.problem, *json.loads(row.cells or "[]")) for row in rows], expected)
+    assert_same_rows([(row.import_id, row.problem, row.record_no, *(row.cells or [])) for row in rows], expected)
 
 
 def test_steps_that_check_files(spark, awkward_dir):

@@ -3,6 +3,7 @@ from unittest import mock
 
 import pytest
 
+from fieldbook.plans.imports import steps
 from fieldbook.plans.imports.importer import manifest_import
 from fieldbook.sources.cell_formats import is_date_format
 from fieldbook.sources.workbooks import DamagedWorkbook, Workbook, as_table
@@ -83,3 +84,18 @@ def test_a_binary_xls_file_gets_an_error_row(spark, tmp_path, warehouse):
     office = Office().send("old.xls", bytes.fromhex("d0cf11e0a1b11ae1") + bytes(504), "timecards", "xls")
     manifest_import(spark, write_tables(tmp_path / "tables", **office.tables()), warehouse=warehouse)
     assert_same_rows(warehouse.table("load_errors").select("file_name", "stage"), [("old.xls", "convert")])
+
+
+def test_a_workbook_that_is_damaged_halfway_gives_no_records(spark, tmp_path):
+    # The sheet's XML is broken on purpose after many sound rows.
+    office = Office().send("cut.xlsx", xlsx(text_rows(["ab"] * 2000) + "<row><c>"), "t", "xlsx", remote=True)
+    data_dir = write_tables(tmp_path, **office.tables())
+    for scan in (steps.workbook_records, steps.remote_records):
+        assert_same_rows(scan(spark, data_dir), [(1, None, None, "unreadable")])
+
+
+def test_a_sheet_can_be_chosen_by_name():
+    content = xlsx(text_rows(["ab"]))
+    assert table(Workbook(content, "R&D")) == {1: ["a", "b"]}
+    with pytest.raises(DamagedWorkbook, match="no sheet Sales"):
+        Workbook(content, "Sales")
