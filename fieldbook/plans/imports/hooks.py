@@ -3,10 +3,10 @@
 A hook runs in a scratch database in which the tables that it names stand in for the warehouse's.
 What it leaves there becomes part of the pending change, and is published or dropped with it.
 
-``TRUNCATE`` and ``INSERT`` name the one table that they write. They read all others through views,
-and nothing is copied. Any other statement, such as a ``BEGIN ... END`` script or an insert that
-reads its own target, gets a copy of each table that it names. ``CALL name()`` runs a Python
-procedure on the pending change instead.
+Tables that a hook only reads are views, and cost nothing. A single ``TRUNCATE`` or ``INSERT`` writes
+to an empty stand-in for its target, so nothing is copied and it may read the table that it replaces.
+Any other statement, such as a ``BEGIN ... END`` script, gets a copy of each table that it writes.
+``CALL name()`` runs a Python procedure on the pending change instead.
 
 Tables that a hook names together with their database lie outside the warehouse, and what it does
 to them cannot be undone.
@@ -20,8 +20,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 from pyspark.sql import SparkSession
 
 from fieldbook.functions.text import sql_name, sql_string
@@ -31,23 +30,37 @@ from fieldbook.sources.warehouse import Change, UnknownTable, Warehouse
 Procedures = Mapping[str, Callable[[Change], object]]
 
 _CALL = re.compile(r"\s*CALL\s+(?P<name>\w+)\s*(\(\s*\))?[\s;]*", re.IGNORECASE)
-_SINGLE_WRITE = re.compile(
-    r"\s*(TRUNCATE|INSERT\s+OVERWRITE|(?P<adds>INSERT\s+INTO))\s+(TABLE\s+)?+`?(?P<table>\w+)`?(?=[\s(;]|\Z)",
-    re.IGNORECASE,
+_COMMENT_OR_STRING = re.compile(r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_WRITTEN_TABLE = re.compile(
+    r"\b(?P<verb>INTO|OVERWRITE|TABLE|EXISTS)\s+(?:TABLE\s+)?+`?(?P<table>\w++)`?+(?!\s*\.)", re.IGNORECASE
 )
+_SINGLE_WRITE = re.compile(r"\s*(TRUNCATE|INSERT|WITH\b.*\bINSERT)\b", re.IGNORECASE | re.DOTALL)
+_STAND_IN = "rows_written_by_hook"
+
+# The classes of SQLSTATE for lost connections, lack of resources, cancelled work, storage and internal errors.
+_STATES_OF_THE_SYSTEM = ("08", "40", "53", "57", "58", "82", "HY", "KD", "XX")
 
 
 class HookError(Exception):
-    """A hook failed. The change that it ran in must not be published."""
+    """A hook failed by its own fault. The change that it ran in must not be published."""
 
 
-def _mentions(sql: str, table: str) -> int:
-    return len(re.findall(rf"(?<!\w){re.escape(table)}(?!\w)", sql, re.IGNORECASE))
+def _code_of(sql: str) -> str:
+    """The statement with spaces in place of its comments and strings."""
+    return _COMMENT_OR_STRING.sub(lambda skipped: " " * len(skipped[0]), sql)
 
 
 def tables_in_reach(sql: str | None, tables: Iterable[str]) -> set[str]:
     """Those of the tables that a hook might read or write."""
-    return {table for table in tables if sql and (_CALL.fullmatch(sql) or _mentions(sql, table))}
+    if _CALL.fullmatch(_code_of(sql or "")):
+        return set(tables)
+    return {table for table in tables if re.search(rf"(?<!\w){re.escape(table)}(?!\w)", sql or "", re.IGNORECASE)}
+
+
+def _would_recur(error: PySparkException) -> bool:
+    """Whether an error lies in the statement or its data, rather than in the cluster."""
+    state = error.getSqlState() or "XX"
+    return isinstance(error, (AnalysisException, PythonException)) or not state.startswith(_STATES_OF_THE_SYSTEM)
 
 
 class HookRunner:
@@ -58,57 +71,81 @@ class HookRunner:
         self._procedures = procedures or {}
 
     def run(self, sql: str | None, change: Change) -> None:
-        """A blank hook does nothing. One that fails raises :class:`HookError`."""
+        """A blank hook does nothing, and a faulty one raises :class:`HookError`.
+
+        A cancelled job, or a failure of storage or executors, is raised as it is: the hook may well
+        succeed when it is run again.
+        """
         if not sql or sql.isspace():
             return
-        call, write = _CALL.fullmatch(sql), _SINGLE_WRITE.match(sql)
+        code = _code_of(sql)
+        if call := _CALL.fullmatch(code):
+            self._call(call["name"], change)
+            return
         named = {table.lower(): table for table in tables_in_reach(sql, change.names())}
-        written = write and named.get(write["table"].lower())
+        writes = list(_WRITTEN_TABLE.finditer(code))
+        written = [named.get(write["table"].lower()) for write in writes]
+        if len(writes) == 1 and written[0] and _SINGLE_WRITE.match(code):
+            redirected = sql[: writes[0].start("table")] + _STAND_IN + sql[writes[0].end("table") :]
+            folder = self._run_single_write(redirected, change, named.values(), written[0])
+            if writes[0]["verb"].upper() != "INTO":
+                change.truncate(written[0])
+            change.attach(written[0], folder)
+        else:
+            self._run_on_copies(sql, change, named.values(), set(filter(None, written)))
+
+    def _call(self, name: str, change: Change) -> None:
+        if name not in self._procedures:
+            raise HookError(f"there is no procedure named {name}")
+        try:
+            self._procedures[name](change)
+        except UnknownTable as error:
+            raise HookError(str(error)) from error
+
+    def _execute(self, sql: str) -> None:
         try:
-            if call and call["name"] in self._procedures:
-                self._procedures[call["name"]](change)
-            elif call:
-                raise HookError(f"there is no procedure named {call['name']}")
-            elif written and _mentions(sql, written) == 1:
-                self._run_single_write(sql, change, named.values(), written, keeps_rows=bool(write["adds"]))
-            else:
-                self._run_on_copies(sql, change, named.values())
-        except (PySparkException, Py4JJavaError, UnknownTable) as error:
-            reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-            raise HookError(str(reason).strip().partition("\n")[0]) from error
-
-    def _run_single_write(self, sql: str, change: Change, named: Iterable[str], written: str, keeps_rows: bool) -> None:
-        """The written table starts empty, and its files then join or replace those of the real one."""
-        folder = change.new_folder()
-        with self._scratch_database(folder):
-            for table in set(named) - {written}:
-                change.seen_from(self._session).table(table).createOrReplaceTempView(sql_name(table))
-            self._create_like(change, written)
-            self._session.sql(sql)
-            kept = change.new_folder()
-            self._warehouse.move(f"{folder}/{written.lower()}", kept)
-        if not keeps_rows:
-            change.truncate(written)
-        change.attach(written, kept)
-
-    def _run_on_copies(self, sql: str, change: Change, named: Collection[str]) -> None:
+            if (answer := self._session.sql(sql)).columns:
+                run_for_effect(answer)
+        except PySparkException as error:
+            if not _would_recur(error):
+                raise
+            raise HookError(str(error).strip().partition("\n")[0]) from error
+
+    def _run_single_write(self, sql: str, change: Change, named: Iterable[str], written: str) -> str:
+        """Returns the folder of the rows that the statement writes."""
+        database, kept = change.new_folder(), change.new_folder()
+        with self._scratch_database(database):
+            self._show(change, tables_in_reach(sql, named))
+            self._create_like(change, written, _STAND_IN)
+            self._execute(sql)
+            self._warehouse.move(f"{database}/{_STAND_IN}", kept)
+        return kept
+
+    def _run_on_copies(self, sql: str, change: Change, named: Iterable[str], written: Collection[str]) -> None:
         """Every table in the scratch database, also one that the hook creates, replaces the real one."""
         with self._scratch_database(change.new_folder()):
-            for table in named:
-                self._create_like(change, table)
+            self._show(change, set(named).difference(written))
+            for table in written:
+                self._create_like(change, table, table)
                 change.seen_from(self._session).table(table).write.insertInto(sql_name(table))
-            if (answer := self._session.sql(sql)).columns:
-                run_for_effect(answer)
+            self._execute(sql)
             left = {table.name: table.name for table in self._session.catalog.listTables() if not table.isTemporary}
-            for table in (left | {table.lower(): table for table in named}).values():
+            for name, table in (left | {table.lower(): table for table in written}).items():
+                if name not in left:
+                    raise HookError(f"a hook may change the rows of {table}, but not drop it")
                 rows = self._session.table(sql_name(table))
-                if table in named and rows.schema != change.schema(table):
+                if table in written and rows.schema != change.schema(table):
                     raise HookError(f"a hook may change the rows of {table}, but not its columns")
                 change.replace(table, rows)
 
-    def _create_like(self, change: Change, table: str) -> None:
-        self._session.catalog.dropTempView(table)
-        self._session.sql(f"CREATE TABLE {sql_name(table)} ({change.schema(table).toDDL()}) USING parquet")
+    def _show(self, change: Change, tables: Iterable[str]) -> None:
+        # Spark would let a statement write through a view of bare files, but not through a filter.
+        for table in tables:
+            change.seen_from(self._session).table(table).where("true").createOrReplaceTempView(sql_name(table))
+
+    def _create_like(self, change: Change, table: str, name: str) -> None:
+        self._session.catalog.dropTempView(name)
+        self._session.sql(f"CREATE TABLE {sql_name(name)} ({change.schema(table).toDDL()}) USING parquet")
 
     @cached_property
     def _session(self) -> SparkSession:
