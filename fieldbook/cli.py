@@ -30,13 +30,6 @@ def clock(text: str) -> datetime:
     return datetime.now() if text == "now" else datetime.fromisoformat(text)
 
 
-def existing_folder(location: str) -> str:
-    """A mistyped folder would otherwise make an import record every file as missing."""
-    if not Folder(location).exists():
-        raise argparse.ArgumentTypeError(f"there is no folder at {location}")
-    return location
-
-
 def number_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
@@ -74,7 +67,7 @@ def _is_job(signature: inspect.Signature) -> bool:
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    parser.add_argument("--data-dir", required=True, help="the folder that holds the tables")
+    parser.add_argument("--data-dir", required=True, help="the folder or warehouse that holds the tables")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "warehouse":
@@ -82,7 +75,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         elif name == "folders":
             for side, default in (("local", "the table landing_files"), ("remote", "the local folder")):
                 about = f"the base of {side} paths (default: {default})"
-                parser.add_argument(f"--{side}-folder", type=existing_folder, help=about)
+                parser.add_argument(f"--{side}-folder", help=about)
         elif name == "options":
             parser.add_argument("--sep", default=",", help="what separates the cells of CSV files (default: a comma)")
             parser.add_argument("--encoding", default="utf-8", help="that of the CSV files (default: %(default)s)")
@@ -106,12 +99,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     local, remote = options.pop("local_folder", None), options.pop("remote_folder", None)
     if remote and not local:
         parser.error("--remote-folder needs --local-folder")
+    spark = build_session()
+    # A mistyped folder would otherwise make an import record every file as missing.
+    for location in filter(None, (local, remote)):
+        if not Folder(location).exists():
+            parser.error(f"there is no folder at {location}")
     if local:
         options["folders"] = SourceFolders(local, remote)
     if "sep" in options:
         dialect = Dialect(options.pop("sep"), options.pop("encoding"))
         options["options"] = ReadOptions(dialect, options.pop("header"), options.pop("sheet"))
-    spark = build_session()
     if options.get("warehouse"):
         options["warehouse"] = Warehouse(spark, options["warehouse"])
     result = job(spark, **options)

@@ -33,3 +33,12 @@ def ranges_of(rows: DataFrame, column: str, rows_per_range: int) -> list[DataFra
     n_ranges = math.ceil(rows.count() / rows_per_range)
     conditions = range_conditions(column, even_cuts(rows, column, n_ranges)) if n_ranges else []
     return [rows.where(condition) for condition in conditions]
+
+
+def ranges_by_weight(rows: DataFrame, column: str, weight: str, per_range: int) -> list[DataFrame]:
+    """A bounded number of rows, in ascending ranges whose ``weight`` adds up to about ``per_range``."""
+    weights = F.coalesce(weight, F.lit(0))
+    n_ranges = math.ceil((rows.agg(F.sum(weights)).first()[0] or 0) / per_range)
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = rows.agg(F.percentile(column, shares, weights)).first()[0] if shares else []
+    return [rows.where(condition) for condition in range_conditions(column, list(map(math.floor, cuts)))]

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.measures import or_zero
 from fieldbook.functions.text import run_on, without_extension
-from fieldbook.operators.joins import lookup, union_all, without_nulls
+from fieldbook.operators.joins import having_key, lacking_key, lookup, union_all, without_nulls
 from fieldbook.plans.imports.delivery import source_folders
 from fieldbook.plans.imports.manifest import resolve_entries
 from fieldbook.runtime import materialize, scratch_folder
 from fieldbook.sources.delimited import write_csv_files
 from fieldbook.sources.files import read_rows
-from fieldbook.sources.folders import Folder, SourceFolders
+from fieldbook.sources.folders import Folder, SourceFolders, plain_path
 from fieldbook.sources.tables import read_table
 
 
@@ -36,7 +36,8 @@ def workbook_cells(spark: SparkSession, data_dir: str, folders: SourceFolders |
 def sheets_to_csv(entries: DataFrame, sheet_rows: DataFrame, output: Folder) -> DataFrame:
     """Write each sound workbook's rows as a CSV file named after it, and count what the file holds.
 
-    If several workbooks share a name, the last entry's file stays, as if they ran in turn.
+    If several workbooks share a name, the last entry's file stays, as if they ran in turn. An entry
+    whose file would lie outside the output folder gets the status ``refused``.
     """
     rows = materialize(sheet_rows.select("import_id", "position", "cells", "problem"), "sheets")
     sizes = {
@@ -55,11 +56,11 @@ def sheets_to_csv(entries: DataFrame, sheet_rows: DataFrame, output: Folder) ->
         F.when(is_sound, run_on("file_path", without_extension("file_name"), F.lit(".csv"))).alias("csv_path"),
         *[F.when(is_sound, or_zero(name)).alias(name) for name in sizes],
     )
-    report = materialize(report, "conversions")
-    files = without_nulls(report, "csv_path").groupBy(F.col("csv_path").alias("path"))
-    files = files.agg(F.max("import_id").alias("import_id"))
-    write_csv_files(union_all([lookup(rows, files, ["import_id"], "inner"), files]), output)
-    return report
+    report = materialize(report.withColumn("path", plain_path("csv_path")), "conversions")
+    files = without_nulls(report, "path").groupBy("path").agg(F.max("import_id").alias("import_id"))
+    refused = write_csv_files(union_all([lookup(rows, files, ["import_id"], "inner"), files]), output)
+    unwritten = having_key(report, refused, ["path"]).select("import_id", F.lit("refused").alias("status"))
+    return union_all([lacking_key(report, refused, ["path"]).drop("path"), unwritten])
 
 
 def workbooks_to_csv(

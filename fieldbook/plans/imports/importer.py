@@ -4,14 +4,16 @@ The effect is that of loading the entries one after another by ``import_id``. En
 only append, so their order does not matter and they are loaded together. An entry with hooks gets
 a change of its own, after the earlier entries of the tables that it can reach.
 
-Each change also adds its entries' outcomes to a ledger. A run that is started again skips what the
-ledger holds, so no entry is lost or loaded twice, wherever the run was stopped.
+Each change also adds its entries' outcomes to a ledger, and their events and errors to the logs. A run
+that is started again skips what the ledger holds, so no entry is lost or loaded twice, wherever the
+run was stopped. An entry's ``begin`` is published before its file is read, so the logs of a stopped
+run show how far each file got.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -20,24 +22,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldbook.functions.clock import stamp
 from fieldbook.operators.joins import union_all
-from fieldbook.operators.ranges import ranges_of
+from fieldbook.operators.ranges import ranges_by_weight, ranges_of
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, staged
 from fieldbook.plans.imports.hooks import HookError, HookRunner, Procedures, tables_in_reach
 from fieldbook.plans.jobs.load import load_stored_export
+from fieldbook.plans.monitoring.runs import error_line
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF
-from fieldbook.sources.files import ReadOptions
+from fieldbook.sources.files import ReadOptions, locate
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.warehouse import Change, Warehouse
 
 # Stored with each loaded row, like its entry, but no column of its table.
 RUN = "_run_id"
 
-# About how many entries are read and published together, and so how much work a stop can cost.
-ENTRIES_PER_STEP = 1_000_000
+# About how much is read and published together, and so how much work a stop can cost.
+ENTRIES_PER_STEP = 100_000
+BYTES_PER_CORE_AND_STEP = 256 << 20
 
 
 class _EntryFailed(Exception):
@@ -78,8 +81,15 @@ class ImportRun:
         return self.warehouse.table(table).where(F.col("run_id") == self.run_id)
 
     def unsettled(self, inbox: Inbox) -> DataFrame:
-        """The inbox's entries that this run has neither loaded nor rejected."""
-        return inbox.entries.join(self.logged(run_log.LEDGER_TABLE), "import_id", "left_anti")
+        """The inbox's entries that this run has neither loaded nor rejected.
+
+        An id that the run has settled for another file or target is an error, not an entry to skip.
+        """
+        delivery = F.struct("file_name", "target_table")
+        settled = self.logged(run_log.LEDGER_TABLE).select("import_id", delivery.alias("settled"))
+        clash = F.raise_error(F.format_string(f"{self.run_id} has used import_id %d for another file", "import_id"))
+        is_new = F.when(F.isnull("settled"), True).when(F.col("settled") != delivery, clash)
+        return inbox.entries.join(settled, "import_id", "left").where(is_new).drop("settled")
 
     def without_loaded(self, inbox: Inbox) -> Inbox:
         """What is left of an inbox for another attempt after this run."""
@@ -100,54 +110,63 @@ class ImportRun:
         return own.groupBy(F.col(ENTRY).alias("import_id")).agg(F.count("*").alias("n_rows"))
 
     def run(self, inbox: Inbox) -> ImportRun:
-        """Import a whole inbox, or what a stopped run left of it. A finished run does nothing."""
-        if not self.is_finished():
-            self.load(inbox)
-            self.finish()
+        """Import what is left of an inbox, also after a stop or when entries have been added since the run ended."""
+        self.load(inbox)
+        self.finish()
         return self
 
     def start(self, inbox: Inbox) -> None:
-        """Create the tables that are missing and log the run's start, unless that has been done."""
-        if self.warehouse.mark(self._mark):
-            return
+        """Create the tables that are missing, and log the run's start unless that has been done."""
         with self.warehouse.change() as change:
             for name, target in inbox.targets.items():
                 change.create(name, target.schema)
             for name, schema in run_log.SCHEMAS.items():
                 change.create(name, StructType.fromDDL(schema))
-            start = run_log.run_event(self._spark, self.run_id, "run_start", self._as_of)
-            change.append(run_log.AUDIT_TABLE, start.withColumn("seq", F.lit(1)))
-            change.marks[self._mark] = "started"
+            if self._mark not in change.marks:
+                self.log(change, run_log.run_event(self._spark, "run_start", self._as_of))
+                change.marks[self._mark] = "started"
 
-    def load(self, inbox: Inbox, entries_per_step: int = ENTRIES_PER_STEP) -> None:
+    def load(self, inbox: Inbox, entries_per_step: int = ENTRIES_PER_STEP, bytes_per_step: int | None = None) -> None:
         """Settle the inbox's entries that this run has not settled yet, a range of ids at a time."""
         self.start(inbox)
-        for step in ranges_of(self.unsettled(inbox), "import_id", entries_per_step):
-            began_at = self.now()
-            with staged(replace(inbox, entries=step)) as delivery:
-                self._load_delivery(delivery, began_at)
+        bytes_per_step = bytes_per_step or BYTES_PER_CORE_AND_STEP * self._spark.sparkContext.defaultParallelism
+        for entries in ranges_of(self.unsettled(inbox), "import_id", entries_per_step):
+            for step in ranges_by_weight(locate(entries, inbox.folders), "import_id", "n_bytes", bytes_per_step):
+                self.begin(step)
+                with staged(replace(inbox, entries=step)) as delivery:
+                    self._load_delivery(delivery)
+
+    def begin(self, entries: DataFrame) -> None:
+        """Log that work on some entries starts, unless it had started before a stop."""
+        new = entries.join(self.logged(run_log.AUDIT_TABLE).where("stage = 'begin'"), "import_id", "left_anti")
+        if not new.isEmpty():
+            with self.warehouse.change() as change:
+                self.log(change, run_log.entry_event(new, "begin", self.now(), F.lit(1).alias("step_no")))
+                change.marks[self._mark] = "started"
 
     def finish(self) -> None:
-        """Write the entries' events, the errors, the run's end and its summary."""
-        ledger, ended_at = self.logged(run_log.LEDGER_TABLE), self.now()
-        end = run_log.run_event(self._spark, self.run_id, "run_end", ended_at)
-        events = run_log.in_sequence(run_log.entry_events(ledger).unionByName(end), first=2)
+        """Log the run's end and store its summary, unless nothing has happened since that was last done."""
+        if self.is_finished():
+            return
+        ended_at = self.now()
+        summary = run_log.summary(self.logged(run_log.LEDGER_TABLE), self.run_id, ended_at)
         with self.warehouse.change() as change:
+            change.create(run_log.SUMMARY_TABLE, summary.schema)
+            others = change.table(run_log.SUMMARY_TABLE).where(F.col("run_id") != self.run_id)
             run_together(
                 self._spark,
-                lambda: change.append(run_log.AUDIT_TABLE, events),
-                lambda: self.log_errors(change),
-                lambda: change.append(run_log.SUMMARY_TABLE, run_log.summary(ledger, self.run_id, ended_at)),
+                lambda: self.log(change, run_log.run_event(self._spark, "run_end", ended_at)),
+                lambda: change.replace(run_log.SUMMARY_TABLE, others.unionByName(summary)),
             )
             change.marks[self._mark] = "finished"
 
-    def log_errors(self, change: Change) -> None:
-        """Add the failures that the error log does not have yet."""
-        failures = run_log.error_rows(self.logged(run_log.LEDGER_TABLE), self.run_id)
-        change.append(run_log.ERROR_TABLE, failures.join(self.logged(run_log.ERROR_TABLE), "import_id", "left_anti"))
+    def log(self, change: Change, events: DataFrame) -> None:
+        """Add events to the audit log. A change takes one such call."""
+        change.append(run_log.AUDIT_TABLE, run_log.audit_rows(events, self.run_id, change.version))
+        change.marks[self._clock_mark] = self.now().isoformat()
 
-    def _load_delivery(self, delivery: Delivery, began_at: datetime) -> None:
-        entries = delivery.entries.withColumn("began_at", stamp(began_at))
+    def _load_delivery(self, delivery: Delivery) -> None:
+        entries = delivery.entries
         waiting = entries.where("NOT runs_hooks")
         # One row per target table: the first entry without hooks that has rows for it.
         first_ids = dict(waiting.where("verdict = 'ready'").groupBy("target_table").min("import_id").collect())
@@ -162,29 +181,34 @@ class ImportRun:
 
     def _load_together(self, delivery: Delivery, entries: DataFrame, tables: Iterable[str]) -> None:
         """Settle entries without hooks in one change, with one write per table."""
+        times = dict.fromkeys(("pre_sql", "load"), self.now())
         with self.warehouse.change() as change:
             appends = [partial(self._append, change, table, delivery.accepted(table, entries)) for table in tables]
-            run_together(self._spark, partial(self._settle, change, entries), *appends)
+            run_together(self._spark, *appends, *self._settlements(change, entries))
+            times |= dict.fromkeys(("imported", "post_sql"), self.now())
+            self.log(change, run_log.events_after_begin(entries, times, self.now()))
 
     def _load_alone(self, delivery: Delivery, outcome: DataFrame, entry: Row) -> None:
-        """Settle an entry with hooks. If anything fails, only the failure is published."""
+        """Settle an entry with hooks. If anything fails, only the failure and the way there are published."""
+        times = {"pre_sql": self.now()}
         try:
             with self.warehouse.change() as change:
                 if entry.failed_stage not in ("fetch", "convert"):
                     self._run_hook(change, "pre_sql", entry.sql_before)
+                times["load"] = self.now()
                 if entry.failed_stage:
                     raise _EntryFailed()
                 records = delivery.fitting(entry.target_table).where(F.col(ENTRY) == entry.import_id)
-                run_together(
-                    self._spark,
-                    lambda: self._append(change, entry.target_table, records),
-                    lambda: self._settle(change, outcome),
-                )
+                to_ledger, _ = self._settlements(change, outcome)
+                run_together(self._spark, partial(self._append, change, entry.target_table, records), to_ledger)
+                times |= dict.fromkeys(("imported", "post_sql"), self.now())
                 self._run_hook(change, "post_sql", entry.sql_after)
+                self.log(change, run_log.events_after_begin(outcome, times, self.now()))
         except _EntryFailed as failure:
-            findings = {name: F.lit(value) for name, value in failure.findings.items()}
+            outcome = outcome.withColumns({name: F.lit(value) for name, value in failure.findings.items()})
             with self.warehouse.change() as change:
-                self._settle(change, outcome.withColumns(findings))
+                events = run_log.events_after_begin(outcome, times, self.now())
+                run_together(self._spark, partial(self.log, change, events), *self._settlements(change, outcome))
 
     def _run_hook(self, change: Change, stage: str, sql: str | None) -> None:
         try:
@@ -197,10 +221,14 @@ class ImportRun:
     def _append(self, change: Change, table: str, records: DataFrame) -> None:
         change.append(table, records.drop(PLACE).withColumn(RUN, F.lit(self.run_id)))
 
-    def _settle(self, change: Change, entries: DataFrame) -> None:
-        context = {"run_id": F.lit(self.run_id), "settled_at": stamp(self.now()), "version": F.lit(change.version)}
-        change.append(run_log.LEDGER_TABLE, entries.select("began_at", *run_log.OUTCOME_COLUMNS).withColumns(context))
-        change.marks[self._clock_mark] = self.now().isoformat()
+    def _settlements(self, change: Change, outcomes: DataFrame) -> tuple[Callable, Callable]:
+        """The writes of some outcomes to the ledger, and of the failures among them to the error log."""
+        context = {"run_id": F.lit(self.run_id), "version": F.lit(change.version)}
+        ledger_rows = outcomes.select(*run_log.OUTCOME_COLUMNS).withColumns(context)
+        return (
+            partial(change.append, run_log.LEDGER_TABLE, ledger_rows),
+            partial(change.append, run_log.ERROR_TABLE, run_log.error_rows(outcomes, self.run_id)),
+        )
 
 
 def import_run(
@@ -249,6 +277,19 @@ def import_audit_trail(
     return audit.where("import_id IS NOT NULL").select("import_id", "step_no", "stage", "n_rows")
 
 
+def file_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    folders: SourceFolders | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Import the whole manifest and return what became of each file, with the error as the run's notice words it."""
+    ledger = import_run(spark, as_of, warehouse).run(Inbox.open(spark, data_dir, folders)).logged(run_log.LEDGER_TABLE)
+    error = F.when(F.isnotnull("failed_stage"), error_line()).alias("error")
+    return ledger.select("import_id", "file_name", run_log.status(), "failed_stage", "n_records", error)
+
+
 def import_notice(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""The logs of an import run, derived from the outcomes of its entries."""
+"""The rows of an import run's logs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.clock import stamp
+from fieldbook.functions.clock import stamp, stamp_sql
 from fieldbook.operators.joins import without_nulls
 from fieldbook.plans.monitoring.runs import as_notice
 from fieldbook.sources.tables import schema_of
@@ -18,7 +18,7 @@ ERROR_TABLE = "load_errors"
 SUMMARY_TABLE = "run_summaries"
 QUARANTINE_TABLE = "import_quarantine"
 
-# What the ledger keeps of an entry's outcome, besides its run, times and version of the warehouse.
+# What the ledger keeps of an entry's outcome, besides its run and version of the warehouse.
 OUTCOME_COLUMNS = {
     "import_id": "bigint",
     "name": "string",
@@ -26,6 +26,7 @@ OUTCOME_COLUMNS = {
     "target_table": "string",
     "has_pre_sql": "boolean",
     "has_post_sql": "boolean",
+    "runs_hooks": "boolean",
     "n_records": "bigint",
     "failed_stage": "string",
     "row_index": "bigint",
@@ -36,11 +37,14 @@ OUTCOME_COLUMNS = {
 _OUTCOME_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in OUTCOME_COLUMNS.items())
 
 SCHEMAS = {
-    LEDGER_TABLE: f"run_id string, began_at timestamp_ntz, settled_at timestamp_ntz, version bigint, {_OUTCOME_SCHEMA}",
+    LEDGER_TABLE: f"run_id string, version bigint, {_OUTCOME_SCHEMA}",
     AUDIT_TABLE: f"{schema_of('load_audit')}, import_id bigint, step_no int",
     ERROR_TABLE: f"{schema_of('load_errors')}, import_id bigint",
 }
 
+# The columns of the audit log that only some events fill.
+_ENTRY_COLUMNS = ("import_id", "name", "file_name", "n_rows", "step_no")
+
 # An entry's events in order, each with the condition under which the entry reaches it.
 _EVENTS = {
     "begin": "true",
@@ -76,30 +80,28 @@ def error_rows(outcomes: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def entry_events(ledger: DataFrame) -> DataFrame:
-    """The stages that each entry went through, numbered from 1 in ``step_no``."""
+def entry_event(entries: DataFrame, stage: str, moment: datetime, *columns: str | Column) -> DataFrame:
+    """The same event for each entry."""
+    event = F.lit(stage).alias("stage"), stamp(moment).alias("logged_at")
+    return entries.select("import_id", "name", "file_name", *event, *columns)
+
+
+def events_after_begin(outcomes: DataFrame, times: dict[str, datetime], ended_at: datetime) -> DataFrame:
+    """The further stages that each entry went through, numbered in ``step_no``, at the ``times`` of those stages."""
     reached = ", ".join(f"if({condition}, '{stage}', NULL)" for stage, condition in _EVENTS.items())
-    return ledger.selectExpr("*", f"posexplode(array_compact(array({reached}))) AS (n_before, stage)").selectExpr(
-        "run_id",
-        "if(stage = 'begin', began_at, settled_at) AS logged_at",
-        "name",
-        "file_name",
-        "stage",
+    moments = " ".join(f"WHEN '{stage}' THEN {stamp_sql(times.get(stage, ended_at))}" for stage in _EVENTS)
+    stages = outcomes.selectExpr("*", f"posexplode(array_compact(array({reached}))) AS (n_before, stage)")
+    return stages.where("n_before > 0").selectExpr(
+        *["import_id", "name", "file_name", "stage"],
+        f"CASE stage {moments} END AS logged_at",
         "if(stage = 'imported', n_records, NULL) AS n_rows",
-        "import_id",
         "n_before + 1 AS step_no",
     )
 
 
-def run_event(spark: SparkSession, run_id: str, stage: str, moment: datetime) -> DataFrame:
-    """An event of the run itself, in the columns of :func:`entry_events`."""
-    nulls = {"name": "string", "file_name": "string", "n_rows": "bigint", "import_id": "bigint", "step_no": "int"}
-    return spark.range(1, numPartitions=1).select(
-        F.lit(run_id).alias("run_id"),
-        stamp(moment).alias("logged_at"),
-        F.lit(stage).alias("stage"),
-        *[F.expr(f"CAST(NULL AS {data_type}) AS {name}") for name, data_type in nulls.items()],
-    )
+def run_event(spark: SparkSession, stage: str, moment: datetime) -> DataFrame:
+    """An event of the run itself."""
+    return spark.range(1, numPartitions=1).select(F.lit(stage).alias("stage"), stamp(moment).alias("logged_at"))
 
 
 def summary(ledger: DataFrame, run_id: str, ended_at: datetime) -> DataFrame:
@@ -114,7 +116,11 @@ def summary(ledger: DataFrame, run_id: str, ended_at: datetime) -> DataFrame:
     )
 
 
-def in_sequence(events: DataFrame, first: int) -> DataFrame:
-    """Add a ``seq`` that rises with time from ``first`` on. It has gaps, so that tasks need not agree."""
-    ordered = events.orderBy("logged_at", F.asc_nulls_last("import_id"), "step_no")
-    return ordered.withColumn("seq", F.monotonically_increasing_id() + first)
+def audit_rows(events: DataFrame, run_id: str, version: int) -> DataFrame:
+    """The events of one change, which are those of one step at most, as rows of the audit log.
+
+    ``seq`` starts from the change's version, so it rises through the run, with gaps.
+    """
+    absent = [f"NULL AS {name}" for name in _ENTRY_COLUMNS if name not in events.columns]
+    ordered = events.selectExpr("*", *absent).coalesce(1).sortWithinPartitions("logged_at", "import_id", "step_no")
+    return ordered.withColumns({"run_id": F.lit(run_id), "seq": F.monotonically_increasing_id() + (version << 32)})

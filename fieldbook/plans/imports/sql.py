@@ -22,7 +22,7 @@ FROM {_ENTRIES} LEFT JOIN landing_files ON path = source_path WHERE is_remote"""
 
 EXPORT_DATABASE_APPEND_SQL = "SELECT * FROM job_export"
 
-STAFF_DATABASE_APPEND_SQL = "SELECT * FROM managers"
+TIMECARD_DATABASE_APPEND_SQL = "SELECT * FROM timecards"
 
 _RESOLVED = f"import_manifest JOIN ({MANIFEST_SOURCES_SQL}) USING (import_id)"
 

@@ -158,9 +158,9 @@ def _rehearse(spark: SparkSession, inbox: Inbox) -> ImportRun:
     return run
 
 
-def sizes_after_plain_loads(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """How large empty targets get from the entries without hooks. A file with a fault adds nothing."""
-    inbox = Inbox.open(spark, data_dir, folders).where("NOT runs_hooks")
+def sizes_after_import(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
+    """How large empty targets get from the whole manifest. An entry with a fault in its file or hooks adds nothing."""
+    inbox = Inbox.open(spark, data_dir, folders)
     return target_sizes(_rehearse(spark, inbox).warehouse, inbox)
 
 
@@ -175,15 +175,15 @@ def totals_after_hooks(spark: SparkSession, data_dir: str, folders: SourceFolder
     return _rehearse(spark, Inbox.open(spark, data_dir, folders).where("has_post_sql")).warehouse.table(TOTALS_TABLE)
 
 
-def plain_load_funnel(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
-    """How many events of each stage an import of the entries without hooks leaves in the audit log."""
-    run = import_run(spark).run(Inbox.open(spark, data_dir, folders).where("NOT runs_hooks"))
+def load_funnel(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
+    """How many events of each stage an import of the whole manifest leaves in the audit log."""
+    run = import_run(spark).run(Inbox.open(spark, data_dir, folders))
     stages = run.logged(run_log.AUDIT_TABLE).groupBy("stage")
     return stages.agg(F.count("*").alias("n_events"), F.sum("n_rows").alias("n_rows"))
 
 
-def staff_database_append(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "managers"
+def timecard_database_append(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "timecards"
 ) -> DataFrame:
-    """Try the way to a database with the smallest table: append the staff list and read it back."""
-    return copy_to_database(read_table(spark, data_dir, "managers"), url, table)
+    """Append all timecards to a database's table, as payroll needs them, and read them back."""
+    return copy_to_database(read_table(spark, data_dir, "timecards"), url, table)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import posixpath
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from contextlib import suppress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fieldbook.operators.tasks import flat_map, run_for_effect, spread
 from fieldbook.runtime import scratch_folder, ship_with_tasks
@@ -31,17 +29,6 @@ def lay_out(landing_files: DataFrame, location: str | None = None) -> SourceFold
     return folders
 
 
-def mirror(spark: SparkSession, site: str, location: str | None = None) -> str:
-    """Copy a folder that Spark can read but Arrow cannot, such as ``ftp://host/outbound``, and say where to.
-
-    Spark's file source passes over empty files and names that start with a dot or an underscore.
-    """
-    base = posixpath.join(urlsplit(site).path or "/", "")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(site)
-    full_path = F.regexp_replace("path", r"\A\w+:(//[^/]*)?", "")
-    return lay_out(files.withColumn("path", F.substr(full_path, F.lit(len(base) + 1))), location).local.location
-
-
 def _fingerprint(folder: Folder, path: str, copy: pa.NativeFile | None = None) -> tuple[int, str]:
     """A file's size and SHA-256 digest. Its bytes also go to ``copy``, if there is one."""
     digest = hashlib.sha256()
@@ -53,6 +40,17 @@ def _fingerprint(folder: Folder, path: str, copy: pa.NativeFile | None = None) -
         return file.tell(), digest.hexdigest()
 
 
+def file_digests(entries: DataFrame, folders: SourceFolders) -> DataFrame:
+    """The ``sha256`` of each entry's source file, unless that has gone."""
+
+    def digest(import_id: int, is_remote: bool, source_path: str) -> Iterator[tuple]:
+        with suppress(*UNAVAILABLE):
+            yield import_id, _fingerprint(folders.of(is_remote), source_path)[1]
+
+    files = spread(entries.select("import_id", "is_remote", "source_path"), "import_id")
+    return flat_map(files, digest, "import_id bigint, sha256 string")
+
+
 def _verified_copy(folders: SourceFolders, source_path: str, local_path: str) -> tuple[int, str]:
     with folders.local.draft_of(local_path) as draft:
         with folders.local.create(draft) as file:

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.operators.tasks import flat_map, map_partitions, run_for_effect, spread
-from fieldbook.runtime import ship_with_tasks
-from fieldbook.sources.folders import BUFFER_BYTES, UNAVAILABLE, Folder, SourceFolders
+from fieldbook.operators.tasks import flat_map, map_partitions, spread
+from fieldbook.runtime import materialize, ship_with_tasks
+from fieldbook.sources.folders import BUFFER_BYTES, UNAVAILABLE, Folder, SourceFolders, stays_inside
 
 ship_with_tasks(__name__)
 
@@ -178,17 +178,27 @@ def split_at_rows(
     return starts.join(files, "import_id").withColumn("part_end", F.coalesce(next_start, "n_bytes"))
 
 
-def write_csv_files(rows: DataFrame, folder: Folder) -> None:
+def _write_file(folder: Folder, path: str, lines: Iterator[dict]) -> bool:
+    if not stays_inside(path):
+        return False
+    try:
+        with folder.draft_of(path) as draft, io.TextIOWrapper(folder.create(draft), "utf-8", newline="") as text:
+            csv.writer(text).writerows(line["cells"] for line in lines if line["cells"])
+    except (*UNAVAILABLE, FileExistsError):
+        return False
+    return True
+
+
+def write_csv_files(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write one file per ``path`` with its rows' ``cells`` in order of ``position``, whole or not at all.
 
-    A row with null cells stands for an empty file. A file is written by one task.
+    A row with null cells stands for an empty file. A file is written by one task. Returns the paths
+    that may not be used, which stop no other file.
     """
 
     def write(task_rows: Iterator[dict]) -> Iterator[tuple]:
-        for path, lines in itertools.groupby(task_rows, lambda row: row["path"]):
-            with folder.draft_of(path) as draft, io.TextIOWrapper(folder.create(draft), "utf-8", newline="") as text:
-                csv.writer(text).writerows(line["cells"] for line in lines if line["cells"])
-            yield (path,)
+        files = itertools.groupby(task_rows, lambda row: row["path"])
+        return ((path,) for path, lines in files if not _write_file(folder, path, lines))
 
     in_order = rows.select("path", "position", "cells").repartition("path").sortWithinPartitions("path", "position")
-    run_for_effect(map_partitions(in_order, write, "path string"))
+    return materialize(map_partitions(in_order, write, "path string"), "refused")

@@ -32,7 +32,7 @@ _WORKBOOK_COST = 20
 
 _SMALLEST_USEFUL_PART = 4 << 20
 
-_FILE = "import_id bigint, target_table string, reader string, is_remote boolean, source_path string"
+_FILE_COLUMNS = ["import_id", "target_table", "reader", "is_remote", "source_path", "n_bytes"]
 
 # What a task finds in a part: a block of CSV text, a problem, or a row of a workbook.
 _FINDING = """text string, has_bad_bytes boolean, problem string, detail string,
@@ -55,7 +55,7 @@ class ReadOptions:
 
 
 def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
-    """Each entry's file with its size, ``n_bytes``, which is null if the file is missing.
+    """Add the size of each entry's file as it is now, ``n_bytes``, which is null if the file is missing.
 
     Entries that have that column already are not looked up again.
     """
@@ -63,15 +63,15 @@ def locate(entries: DataFrame, folders: SourceFolders) -> DataFrame:
     def measure(**entry) -> Iterator[tuple]:
         yield *entry.values(), folders.of(entry["is_remote"]).size(entry["source_path"])
 
-    columns = ["import_id", "target_table", "reader", "is_remote", "source_path"]
     if "n_bytes" in entries.columns:
-        return entries.select(*columns, "n_bytes")
-    return flat_map(spread(entries.select(columns), "import_id"), measure, f"{_FILE}, n_bytes bigint")
+        return entries
+    schema = f"{entries.schema.toNullable().toDDL()}, n_bytes bigint"
+    return checkpoint(flat_map(spread(entries, "import_id"), measure, schema))
 
 
 def _parts(entries: DataFrame, folders: SourceFolders, options: ReadOptions) -> DataFrame:
     """The ranges of bytes to read, spread over as many tasks as their total size calls for."""
-    files = checkpoint(locate(entries, folders))
+    files = locate(entries, folders).select(_FILE_COLUMNS)
     is_csv = F.col("reader") == "csv"
     cost = F.col("n_bytes") * F.when(is_csv, 1).otherwise(_WORKBOOK_COST) + _OPEN_COST
     divisible_bytes = or_zero(F.when(is_csv & F.lit(not options.headers_only), F.col("n_bytes")))

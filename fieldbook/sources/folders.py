@@ -15,6 +15,8 @@ from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbook.runtime import ship_with_tasks
 
@@ -26,20 +28,34 @@ BUFFER_BYTES = 1 << 20
 UNAVAILABLE = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 _MAX_NAME_BYTES = 255
+_DETOUR = r"(?<![^/])\./+|(?<=/)/+"
+
+
+def plain_path(column: str) -> Column:
+    """A path without ``./`` and doubled slashes, so that the spellings of one file's path compare equal."""
+    return F.regexp_replace(column, _DETOUR, "")
 
 
 def stays_inside(path: str) -> bool:
-    """Whether ``path`` is a plain relative path, which cannot lead out of a folder."""
-    names = path.split("/")
+    """Whether ``path`` is the relative path of a file, which cannot lead out of a folder."""
+    names = re.sub(_DETOUR, "", path).split("/")
     is_possible = "\0" not in path and all(len(name.encode()) <= _MAX_NAME_BYTES for name in names)
     return is_possible and {"", ".", ".."}.isdisjoint(names)
 
 
+def _on_default_file_system(location: str) -> str:
+    """A location in full. Without a scheme it means what it would mean to Spark."""
+    if re.match(r"[\w+]+:/", location) or (spark := SparkSession.getActiveSession()) is None:
+        return location
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 class Folder:
     """A mounted folder, or one in HDFS or an object store, with the files in and below it."""
 
     def __init__(self, location: str):
-        self.location = str(location)
+        self.location = _on_default_file_system(str(location))
         if re.match(r"(?!file:)[\w+]+://", self.location):
             self._files, self._base = FileSystem.from_uri(re.sub(r"\As3a://", "s3://", self.location))
         else:

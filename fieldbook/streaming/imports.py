@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.functions.measures import or_zero
-from fieldbook.operators.joins import lookup, union_all, without_nulls
+from fieldbook.operators.joins import having_key, union_all, without_nulls
 from fieldbook.plans.imports.delivery import Inbox
 from fieldbook.plans.imports.importer import ImportRun
-from fieldbook.plans.imports.run_log import ERROR_TABLE, LEDGER_TABLE
+from fieldbook.plans.imports.run_log import SCHEMAS
 from fieldbook.plans.monitoring.runs import LOAD_KEY, LOG_TABLES
-from fieldbook.runtime import checkpoint, configured, is_single_process
+from fieldbook.runtime import configured, is_single_process
 from fieldbook.settings import AS_OF
 from fieldbook.sources.files import locate
-from fieldbook.sources.folders import Folder, SourceFolders
+from fieldbook.sources.folders import Folder, SourceFolders, plain_path
 from fieldbook.sources.warehouse import Warehouse
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob, live_log, start_batches
@@ -28,16 +28,33 @@ LANDING_RUN = "landing"
 
 FILES_PER_BATCH = 100_000
 
+# A sweep looks up the file of every entry that is still waiting, so only every so many batches do one.
+BATCHES_PER_SWEEP = 10
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arrivals(spark: SparkSession, folder: Folder, files_per_batch: int) -> DataFrame:
-    """A stream of the ``source_path`` of each file that lands in or below a folder. No file is read."""
+    """A stream of the ``landed_path`` of each file that lands in or below a folder. No file is read."""
     folder.make()
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     below_base = F.substr("path", F.instr("path", folder.prefix) + len(folder.prefix))
-    return files.load(folder.location).select(below_base.alias("source_path"))
+    return files.load(folder.location).select(below_base.alias("landed_path"))
+
+
+def _load_present(run: ImportRun, inbox: Inbox, entries: DataFrame, condition: str = "true") -> None:
+    """Load those of the entries whose file is there and meets the condition."""
+    run.load(replace(inbox, entries=without_nulls(locate(entries, inbox.folders), "n_bytes").where(condition)))
+    with run.warehouse.change() as change:
+        for log in SCHEMAS:
+            live_log(log).compact_if_due(change)
+
+
+def sweep(run: ImportRun, inbox: Inbox) -> None:
+    """Load the files that Spark's file source never reports: empty ones, and names that start with ``.`` or ``_``."""
+    inbox = inbox.where("NOT runs_hooks")
+    _load_present(run, inbox, run.unsettled(inbox), "n_bytes = 0 OR source_path RLIKE '(^|/)[._]|[.]_COPYING_$'")
 
 
 def watch_folders(
@@ -46,27 +63,26 @@ def watch_folders(
     """Load each of the inbox's entries without hooks as soon as its file has landed.
 
     Senders must give a file its name only when it is whole. The run's ledger makes each load happen
-    exactly once, also when a batch is replayed. See :func:`listing_settings` for the session.
+    exactly once, also when a batch is replayed. A stream that runs ``every`` so often also does a
+    :func:`sweep` from time to time; one that just catches up leaves that to its caller. See
+    :func:`listing_settings` for the session.
     """
-    inbox = inbox.where("NOT runs_hooks")
+    spark, inbox = run.warehouse.spark, inbox.where("NOT runs_hooks")
     run.start(inbox)
 
-    def load(batch: DataFrame, _: int) -> None:
-        waiting = run.unsettled(inbox)
-        present = without_nulls(locate(waiting, inbox.folders), "n_bytes")
-        # Spark's file source reports neither empty files nor names that start with a dot or underscore.
-        unreported = (F.col("n_bytes") == 0) | F.col("source_path").rlike("(^|/)[._]")
-        reported = batch.groupBy("source_path").agg(F.lit(True).alias("reported"))
-        landed = lookup(present, reported, ["source_path"]).where(F.col("reported") | unreported)
-        run.load(replace(inbox, entries=checkpoint(waiting.join(landed, "import_id", "left_semi"))))
-        with run.warehouse.change() as change:
-            run.log_errors(change)
-            for log in (LEDGER_TABLE, ERROR_TABLE):
-                live_log(log).compact_if_due(change)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if not (reported := without_nulls(batch, "landed_path")).isEmpty():
+            waiting = run.unsettled(inbox).withColumn("landed_path", plain_path("source_path"))
+            _load_present(run, inbox, having_key(waiting, reported, ["landed_path"]))
+        if every and batch_id % BATCHES_PER_SWEEP == 0:
+            sweep(run, inbox)
 
     watched = {folder.location: folder for folder in (inbox.folders.local, inbox.folders.remote)}
-    stream = union_all(arrivals(run.warehouse.spark, folder, files_per_batch) for folder in watched.values())
-    return start_batches(stream, run.warehouse, run.run_id, load, every)
+    streams = [arrivals(spark, folder, files_per_batch) for folder in watched.values()]
+    if every:
+        # One row at every trigger makes a batch start even when no file is reported.
+        streams.append(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load())
+    return start_batches(union_all(streams), run.warehouse, f"{run.run_id}-live" if every else run.run_id, load, every)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -93,6 +109,7 @@ def stream_file_import(
     files_per_batch = min(FILES_PER_BATCH, 1 + inbox.entries.count() * 2 // 3)
     with configured(spark, listing_settings(spark)):
         watch_folders(run, inbox, files_per_batch).awaitTermination()
+    sweep(run, inbox)
     outcomes = run.outcomes().join(run.stored_rows(inbox.targets), "import_id", "left")
     return outcomes.select("import_id", "target_table", "status", or_zero("n_rows").alias("rows_loaded"))
 

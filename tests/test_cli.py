@@ -25,7 +25,7 @@ def test_job_takes_its_options_and_changes_the_named_warehouse(small_dir, wareho
     assert set(load(tmp_path / "second", "--lookback-days", "none")) <= {None}
 
 
-def test_a_mistyped_folder_is_refused_before_anything_runs(small_dir, tmp_path, capsys):
+def test_a_mistyped_folder_is_refused_before_anything_runs(spark, small_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["nightly_run", "--data-dir", small_dir, "--local-folder", str(tmp_path / "typo")])
     assert "there is no folder" in capsys.readouterr().err

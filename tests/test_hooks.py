@@ -1,6 +1,8 @@
 """Hooks, and imports that are stopped, resumed or repeated."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -35,6 +37,9 @@ def contents(warehouse):
         ("INSERT OVERWRITE stock SELECT * FROM tally", [[9], [9]]),
         ("/* nightly */ INSERT INTO stock VALUES (5)", [[1, 2, 5], [9]]),
         ("BEGIN INSERT INTO tally SELECT * FROM stock; TRUNCATE TABLE stock; END", [[], [1, 2, 9]]),
+        ("INSERT OVERWRITE stock SELECT stock.id FROM stock WHERE id > 1", [[2], [9]]),
+        ("WITH low AS (SELECT * FROM stock WHERE id < 2) INSERT OVERWRITE TABLE stock SELECT * FROM low", [[1], [9]]),
+        ("INSERT INTO tally SELECT length('insert into stock') -- truncate table stock", [[1, 2], [9, 17]]),
         ("SELECT assert_true(count(*) = 2) FROM stock", [[1, 2], [9]]),
     ],
 )
@@ -53,6 +58,7 @@ def test_hook_runs_as_written(stocked, sql, expected):
         "DROP TABLE stock",
         "ALTER TABLE stock ADD COLUMN note string",
         "INSERT OVERWRITE tally SELECT if(id = 1, id, raise_error('no')) FROM stock",
+        "INSERT OVERWRITE stock SELECT 2 div (id - 2) FROM stock",
         "BEGIN TRUNCATE TABLE stock; TRUNCATE TABLE nowhere; END",
         "SELECT assert_true(count(*) = 0) FROM stock",
     ],
@@ -65,6 +71,57 @@ def test_failed_hook_leaves_nothing_behind(spark, stocked, sql):
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT count(*) FROM stock",
+        "-- nightly\nINSERT INTO stock SELECT max(id) FROM stock",
+        "BEGIN TRUNCATE TABLE tally; INSERT INTO tally SELECT * FROM stock; END",
+    ],
+)
+def test_rows_that_a_hook_only_reads_are_not_copied(stocked, sql):
+    [original] = stocked.snapshot().folders("stock")
+    with stocked.change() as change:
+        HookRunner(stocked).run(sql, change)
+    assert original in stocked.snapshot().folders("stock")
+
+
+def test_an_import_that_is_cancelled_inside_a_hook_can_be_resumed(spark, tmp_path, warehouse):
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW workload AS SELECT * FROM range(1000000000000)")
+    hook = "INSERT INTO load_totals SELECT 'feed', max(hash(id) % 1) FROM workload"
+    data_dir = write_tables(tmp_path / "tables", **Office().send("a.csv", "h\n1,,,", "timecards", after=hook).tables())
+    execute = HookRunner._execute
+
+    def cancelled(runner, sql):
+        with ThreadPoolExecutor() as pool:
+            running = pool.submit(execute, runner, sql)
+            while not wait([running], timeout=0.3).done:
+                spark.sparkContext.cancelAllJobs()
+            running.result()
+
+    with mock.patch.object(HookRunner, "_execute", cancelled), pytest.raises(Exception, match="cancelled"):
+        manifest_import(spark, data_dir, warehouse=warehouse)
+    assert_same_rows(warehouse.table("load_audit").select("stage"), [("run_start",), ("begin",)])
+    spark.range(1).createOrReplaceTempView("workload")
+    assert manifest_import(spark, data_dir, warehouse=warehouse).first().status == "loaded"
+    assert_same_rows(warehouse.table("load_totals"), [("feed", 0)])
+    times = dict(warehouse.table("load_audit").select("stage", "logged_at").collect())
+    assert times["begin"] < times["load"] < times["imported"] <= times["post_sql"] < times["committed"]
+
+
+def test_entries_that_are_added_on_the_same_day_are_loaded(spark, tmp_path, warehouse):
+    def load(office, name):
+        return manifest_import(spark, write_tables(tmp_path / name, **office.tables()), warehouse=warehouse)
+
+    office = Office().send("a.csv", "h\n1,,,", "timecards")
+    load(office, "morning")
+    assert load(office.send("b.csv", "h\n2,,,", "timecards"), "evening").count() == 2
+    assert_same_rows(warehouse.table("timecards").select("job_id"), [(1,), (2,)])
+    assert_same_rows(warehouse.table("run_summaries").select("rows_imported"), [(2,)])
+    with pytest.raises(Exception, match="has used import_id 1 for another file"):
+        load(Office().send("c.csv", "h\n3,,,", "timecards"), "renumbered")
+
+
 def test_a_table_that_a_hook_creates_is_kept(stocked):
     hooks = HookRunner(stocked)
     with stocked.change() as change:

@@ -66,6 +66,8 @@ def test_import_gives_the_models_outcomes_tables_and_logs(spark, data_dir, wareh
         if failed
     ]
     assert_same_rows(errors.select("file_name", "stage", "row_index"), failures)
+    by_file = importer.file_outcomes(spark, data_dir, warehouse=warehouse).where("error IS NOT NULL")
+    assert_same_rows(by_file.select("file_name", "failed_stage"), [failure[:2] for failure in failures])
     [notice] = importer.import_notice(spark, data_dir, warehouse=warehouse).collect()
     assert notice[1:4] == ("Import 2000 11 15", sum(event[3] or 0 for event in trail), len(failures))
     audit = sorted(warehouse.table("load_audit").collect(), key=lambda event: event.seq)
@@ -74,11 +76,15 @@ def test_import_gives_the_models_outcomes_tables_and_logs(spark, data_dir, wareh
     assert warehouse.snapshot().version == version
 
 
-def test_a_manifest_that_is_loaded_in_steps_gives_the_same_tables(spark, awkward_dir, warehouse):
-    importer.import_run(spark, warehouse=warehouse).load(Inbox.open(spark, awkward_dir), entries_per_step=11)
-    for name, rows in model_of(awkward_dir).run()[1].items():
+@pytest.mark.parametrize("limit", ["entries_per_step", "bytes_per_step"])
+def test_a_manifest_that_is_loaded_in_steps_gives_the_same_tables(spark, awkward_dir, warehouse, limit):
+    model = model_of(awkward_dir)
+    n_bytes = sum(len(model.files.get(entry.source_path, "")) for entry in model.entries)
+    a_third = 11 if limit == "entries_per_step" else n_bytes // 3 + 1
+    importer.import_run(spark, warehouse=warehouse).load(Inbox.open(spark, awkward_dir), **{limit: a_third})
+    for name, rows in model.run()[1].items():
         assert_same_rows(warehouse.table(name), rows)
-    assert warehouse.table("import_ledger").select("began_at").distinct().count() == 3
+    assert warehouse.table("load_audit").where("stage = 'begin'").select("logged_at").distinct().count() == 3
 
 
 def test_restart_ends_like_one_import(spark, data_dir):
@@ -222,7 +228,7 @@ def test_night(spark, data_dir, warehouse, tmp_path):
 
 def test_night_that_is_stopped_at_every_stage_ends_the_same(spark, awkward_dir, warehouse, tmp_path):
     warehouse.with_copies(awkward_dir, *COLUMNS.keys() - {"load_audit", "load_errors"})
-    for _ in range(5):
+    for _ in range(6):
         with stopped_at_publish(warehouse, 2):
             nightly_run(spark, awkward_dir, warehouse=warehouse)
     scorecard = nightly_run(spark, awkward_dir, warehouse=warehouse)
@@ -278,10 +284,10 @@ def test_steps_that_load_files(spark, awkward_dir):
     model = model_of(awkward_dir)
     enlarged = tuples(awkward_dir, "job_export") + delivered(awkward_dir, "job_export")
     assert_same_rows(steps.enlarged_table(spark, awkward_dir), enlarged)
-    outcomes, tables = model.run(lambda entry: not runs_hooks(entry))
-    assert_same_rows(steps.sizes_after_plain_loads(spark, awkward_dir), sizes(tables))
+    outcomes, tables = model.run()
+    assert_same_rows(steps.sizes_after_import(spark, awkward_dir), sizes(tables))
     stages = Counter(["run_start", "run_end", *(stage for _, _, events in outcomes for stage in events)])
-    assert_same_rows(steps.plain_load_funnel(spark, awkward_dir).drop("n_rows"), stages.items())
+    assert_same_rows(steps.load_funnel(spark, awkward_dir).drop("n_rows"), stages.items())
     _, refreshed = model.run(lambda entry: entry.sql_before)
     assert_same_rows(steps.sizes_after_refreshes(spark, awkward_dir), sizes(refreshed))
     assert_same_rows(steps.totals_after_hooks(spark, awkward_dir), model.run(lambda e: e.sql_after)[1]["load_totals"])

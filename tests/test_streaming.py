@@ -5,6 +5,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from fieldbook.plans.imports.delivery import Inbox
+from fieldbook.plans.imports.importer import ImportRun
 from fieldbook.settings import AS_OF
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.tables import read_tables
@@ -88,10 +90,10 @@ def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse, monkeypa
             (folder / path).write_bytes(office.files[path])
         return imports.stream_file_import(spark, data_dir, folders=SourceFolders(local, remote), warehouse=warehouse)
 
-    with stopped_at_publish(warehouse, 2, published=True):
+    with stopped_at_publish(warehouse, 3, published=True):
         land_and_resume(local, "a.csv", "bad.csv")
-    # The replayed batch has only its errors left to log; the second change is the new file's load.
-    with stopped_at_publish(warehouse, 2, published=False):
+    # The replayed batch has only its logs left to compact. The new file's begin follows, and then its load.
+    with stopped_at_publish(warehouse, 3, published=False):
         land_and_resume(remote, "far/b.csv")
     assert warehouse.table("timecards").count() == 4
     assert land_and_resume(local).count() == 4
@@ -100,3 +102,24 @@ def test_files_are_loaded_once_as_they_land(spark, tmp_path, warehouse, monkeypa
     assert_same_rows(outcomes, expected)
     assert_same_rows(warehouse.table("timecards").select("job_id"), [(1,)] * 4 + [(2,)])
     assert_same_rows(warehouse.table("load_errors").select("file_name", "row_index"), [("bad.csv", 2)])
+    assert warehouse.table("load_audit").where("stage IN ('committed', 'failed')").count() == 5
+
+
+def test_a_hidden_name_that_lands_alone_is_loaded(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(imports, "BATCHES_PER_SWEEP", 1)
+    office = Office().send("_b.csv", None, "timecards").send(".c.csv", None, "timecards")
+    data_dir, folders = write_tables(tmp_path / "tables", **office.tables()), SourceFolders(tmp_path / "local")
+    folders.local.make()
+    (tmp_path / "local/_b.csv").write_text("h\n1,1,,")
+    outcomes = imports.stream_file_import(spark, data_dir, folders=folders, warehouse=warehouse)
+    assert_same_rows(outcomes, [(1, "timecards", "loaded", 1)])
+
+    (tmp_path / "local/.c.csv").write_text("h\n2,2,,")
+    run = ImportRun(warehouse, imports.LANDING_RUN, AS_OF)
+    query = imports.watch_folders(run, Inbox.open(spark, data_dir, folders), every="1 hour")
+    try:
+        while not query.lastProgress and not query.awaitTermination(1):
+            pass
+    finally:
+        query.stop()
+    assert warehouse.table("timecards").count() == 2

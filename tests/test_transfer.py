@@ -4,13 +4,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fieldbook.operators.ranges import range_conditions
+from fieldbook.plans.imports.conversion import workbooks_to_csv
 from fieldbook.plans.imports.transfer import remote_file_fetch
-from fieldbook.sources.copies import lay_out, mirror
+from fieldbook.sources.copies import lay_out
 from fieldbook.sources.database import Database
 from fieldbook.sources.folders import Folder, SourceFolders
 from fieldbook.sources.tables import read_table
 from tests.awkward_files import Office
 from tests.support import assert_same_rows, write_tables
+from tests.workbook_files import text_rows, xlsx
+
+REFUSED = ["refused"] * 2
 
 
 def files_in(folder):
@@ -34,13 +38,15 @@ def test_fetch_replaces_older_copies_and_touches_nothing_else(spark, tmp_path):
     assert not (tmp_path / "a.csv").exists()
 
 
-def test_a_site_is_mirrored_with_its_folders(spark, tmp_path):
-    site, copy = tmp_path / "site", tmp_path / "copy"
-    (site / "out bound").mkdir(parents=True)
-    for path in ("top.csv", "out bound/100%.csv"):
-        (site / path).write_text(path)
-    assert mirror(spark, f"file://{site}", str(copy)) == str(copy)
-    assert files_in(copy) == files_in(site)
+def test_harmless_detours_in_paths_work_and_an_unsafe_path_stops_no_other_entry(spark, tmp_path):
+    office = Office().send("a.xlsx", xlsx(text_rows(["h", "x"])), "t", "xlsx", remote=True)
+    for import_id, folder in enumerate(["./in/", "in//./", "../", "/"], 2):
+        office.manifest.append((import_id, None, "a.xlsx", folder, "xlsx", True, "./far//"))
+    data_dir = write_tables(tmp_path / "tables", **office.tables())
+    assert [row.status for row in sorted(remote_file_fetch(spark, data_dir).collect())] == ["fetched"] * 3 + REFUSED
+    report = workbooks_to_csv(spark, data_dir, output_dir=str(tmp_path / "out/csv"))
+    assert [row.status for row in sorted(report.collect())] == ["converted"] * 3 + REFUSED
+    assert files_in(tmp_path / "out") == {"csv/a.csv": "h\nx\n", "csv/in/a.csv": "h\nx\n"}
 
 
 def test_an_interrupted_write_leaves_the_old_file(tmp_path):
