@@ -27,9 +27,13 @@ def stamp(moment: datetime) -> Column:
     return F.expr(stamp_sql(moment))
 
 
+def tick_sql(column: str, length: str) -> str:
+    return f"({column} - {stamp_sql(_ORIGIN)}) div INTERVAL {length}"
+
+
 def tick(column: str, length: str) -> Column:
     """The number of the interval of ``length``, such as ``"30 MINUTE"``, that holds a timestamp."""
-    return F.expr(f"({column} - {stamp_sql(_ORIGIN)}) div INTERVAL {length}")
+    return F.expr(tick_sql(column, length))
 
 
 def date_of_day_tick(day: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,6 +78,17 @@ def error_periods(as_of: datetime) -> dict[str, Period]:
     return {"ytd": year_to_date(as_of)} | quarters
 
 
+def on_the_calendar(periods: dict[str, Period]) -> dict[str, Period]:
+    """The same periods from 00:00 on their first day through their whole last day. The year ends, too."""
+    return {
+        name: Period(
+            datetime.combine(period.start, time.min),
+            datetime.combine(period.end or date(period.start.year, 12, 31), time.max),
+        )
+        for name, period in periods.items()
+    }
+
+
 def weeks_after(column: str, week: Period) -> Column:
     """How many weeks after ``week`` a timestamp's own week comes; null in the day between weeks."""
     midnight = datetime.combine(week.start.date(), datetime.min.time())

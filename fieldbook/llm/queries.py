@@ -18,7 +18,7 @@ from fieldbook.llm.token_counts import count_tokens
 from fieldbook.llm.vector_dedup import with_vector_groups
 from fieldbook.llm.warc import read_archives, write_archives
 from fieldbook.runtime import scratch_folder
-from fieldbook.sources.tables import table_path
+from fieldbook.sources.schemas import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -33,7 +33,7 @@ from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF
 from fieldbook.sources.files import ReadOptions, locate
 from fieldbook.sources.folders import SourceFolders
-from fieldbook.sources.warehouse import Change, Warehouse
+from fieldbook.sources.warehouse import Change, Snapshot, Warehouse
 
 # Stored with each loaded row, like its entry, but no column of its table.
 RUN = "_run_id"
@@ -231,6 +231,12 @@ class ImportRun:
         )
 
 
+def target_rows(tables: Snapshot, targets: Iterable[str], name: str) -> DataFrame:
+    """Each ``target_table`` with the number of its stored rows, as ``name``."""
+    counted = F.count("*").alias(name)
+    return union_all(tables.table(target).select(F.lit(target).alias("target_table"), counted) for target in targets)
+
+
 def import_run(
     spark: SparkSession, as_of: datetime = AS_OF, warehouse: Warehouse | None = None, attempt: int = 1
 ) -> ImportRun:

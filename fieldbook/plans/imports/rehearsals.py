@@ -1,16 +1,25 @@
-"""Trying a manifest on scratch tables, to see what its hooks do and that it can be resumed."""
+"""Trying loads on scratch tables, to see what their hooks do and how they recover from failures."""
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.measures import or_zero
-from fieldbook.operators.joins import union_all
+from fieldbook.functions.clock import day_of, stamp_sql
+from fieldbook.functions.measures import or_zero, worked_minutes
+from fieldbook.operators.joins import lookup, union_all
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import Inbox
-from fieldbook.plans.imports.importer import import_run
+from fieldbook.plans.imports.hooks import HookError
+from fieldbook.plans.imports.importer import import_run, target_rows
+from fieldbook.plans.imports.table_loads import reload_table
+from fieldbook.settings import AS_OF
+from fieldbook.sources.copies import lay_out
 from fieldbook.sources.folders import SourceFolders
+from fieldbook.sources.tables import read_table
 from fieldbook.sources.warehouse import Warehouse
 
 # The table in which hooks record how many rows a feed brought.
@@ -59,6 +68,55 @@ def import_restart(spark: SparkSession, data_dir: str, folders: SourceFolders |
     return target_sizes(warehouse, inbox)
 
 
+def import_postmortem(spark: SparkSession, data_dir: str, folders: SourceFolders | None = None) -> DataFrame:
+    """Abandon an import just after its last entry has begun, and tell from its logs how far each file got."""
+    inbox, abandoned = Inbox.open(spark, data_dir, folders), import_run(spark)
+    is_last = F.col("import_id") == inbox.entries.agg(F.max("import_id")).first()[0]
+    abandoned.load(inbox.where(~is_last))
+    abandoned.begin(inbox.entries.where(is_last))
+    stored = import_run(spark, warehouse=Warehouse(spark, abandoned.warehouse.root))
+    return run_log.postmortem(stored.logged(run_log.AUDIT_TABLE), stored.logged(run_log.ERROR_TABLE))
+
+
+def import_retry(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Import the manifest, put the senders' corrected files in place, and try the failed entries again.
+
+    Returns each entry's first failure, the outcome of its last attempt, and its target's final size.
+    """
+    inbox = Inbox.open(spark, data_dir)
+    first = import_run(spark, warehouse=warehouse).run(inbox)
+    lay_out(read_table(spark, data_dir, "corrected_files"), inbox.folders.local.location)
+    second = import_run(spark, warehouse=first.warehouse, attempt=2).run(first.without_loaded(inbox))
+    failures = first.outcomes().selectExpr("import_id", "failed_stage AS first_failed_stage")
+    attempts = [first.outcomes().where("status = 'loaded'"), second.outcomes().join(failures, "import_id")]
+    last = union_all(rows.withColumn("attempt", F.lit(number)) for number, rows in enumerate(attempts, 1))
+    sizes = target_rows(first.warehouse.snapshot(), inbox.targets, "target_rows")
+    return lookup(last, sizes, ["target_table"]).select(
+        *["import_id", "target_table", "first_failed_stage", "attempt"],
+        *["status", "failed_stage", "rows_loaded", "target_rows"],
+    )
+
+
+def timecard_window_reload(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2000, 11, 3), folders: SourceFolders | None = None
+) -> DataFrame:
+    """Reload the timecards from ``since`` on, first with a hook that fails afterwards and then without.
+
+    Returns each day's rows at the start and after either reload, and its minutes at the end.
+    """
+    inbox, warehouse = Inbox.open(spark, data_dir, folders), Warehouse.scratch(spark).with_copies(data_dir, "timecards")
+    clear = f"INSERT OVERWRITE timecards SELECT * FROM timecards WHERE (in_stamp >= {stamp_sql(since)}) IS NOT TRUE"
+    states = {"n_before": warehouse.table("timecards")}
+    with suppress(HookError):
+        reload_table(inbox, "timecards", warehouse, AS_OF, clear, "TRUNCATE TABLE no_such_table")
+    states["n_after_failure"] = warehouse.table("timecards")
+    reload_table(inbox, "timecards", warehouse, AS_OF, clear)
+    states["n_after"] = warehouse.table("timecards").withColumn("minutes", worked_minutes())
+    sightings = union_all(rows.withColumn(state, F.lit(1)) for state, rows in states.items())
+    counts = [F.count(state).alias(state) for state in states]
+    return sightings.groupBy(day_of("in_stamp").alias("day")).agg(*counts, F.sum("minutes").alias("minutes_after"))
+
+
 def target_sizes(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Each target's name, number of rows and number of distinct rows."""
     final = warehouse.snapshot()

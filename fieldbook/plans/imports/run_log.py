@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.clock import stamp, stamp_sql
 from fieldbook.operators.joins import without_nulls
 from fieldbook.plans.monitoring.runs import as_notice
-from fieldbook.sources.tables import schema_of
+from fieldbook.sources.schemas import schema_of
 
 LEDGER_TABLE = "import_ledger"
 AUDIT_TABLE = "load_audit"
@@ -124,3 +124,16 @@ def audit_rows(events: DataFrame, run_id: str, version: int) -> DataFrame:
     absent = [f"NULL AS {name}" for name in _ENTRY_COLUMNS if name not in events.columns]
     ordered = events.selectExpr("*", *absent).coalesce(1).sortWithinPartitions("logged_at", "import_id", "step_no")
     return ordered.withColumns({"run_id": F.lit(run_id), "seq": F.monotonically_increasing_id() + (version << 32)})
+
+
+def postmortem(audit: DataFrame, errors: DataFrame) -> DataFrame:
+    """How far each entry of one run got and where it failed, from nothing but that run's logs."""
+    is_ending = F.col("stage").isin("committed", "failed")
+    entries = without_nulls(audit, "step_no").groupBy("import_id", "file_name")
+    progress = entries.agg(
+        F.count("*").alias("n_events"),
+        F.coalesce(F.max(F.when(is_ending, F.col("stage"))), F.lit("unfinished")).alias("state"),
+        F.max_by("stage", F.when(~is_ending, F.col("step_no"))).alias("last_stage"),
+        F.max("n_rows").alias("n_rows"),
+    )
+    return progress.join(errors.groupBy("import_id").agg(F.min("stage").alias("error_stage")), "import_id", "left")

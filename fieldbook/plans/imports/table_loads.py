@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.plans.imports import run_log
 from fieldbook.plans.imports.delivery import ENTRY, PLACE, Delivery, Inbox, by_entry, staged
+from fieldbook.plans.imports.hooks import HookRunner
 from fieldbook.plans.jobs.load import append_new_jobs, with_job_table
-from fieldbook.plans.jobs.matching import read_price_list
+from fieldbook.plans.jobs.matching import current_price_list
 from fieldbook.runtime import run_together
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
 from fieldbook.sources.folders import SourceFolders
@@ -36,6 +37,34 @@ def load_table(
         return result
 
 
+def reload_table(
+    inbox: Inbox, table: str, warehouse: Warehouse, as_of: datetime, sql_before: str, sql_after: str | None = None
+) -> None:
+    """Append a table's sound files between two hooks, of which the first usually clears what the files refill.
+
+    If a hook fails, :class:`HookError` is raised and nothing has changed.
+    """
+    hooks = HookRunner(warehouse)
+
+    def reload(change: Change, delivery: Delivery) -> DataFrame:
+        hooks.run(sql_before, change)
+        appended = change.append(table, delivery.accepted(table).drop(PLACE))
+        hooks.run(sql_after, change)
+        return appended
+
+    load_table(inbox, table, warehouse, as_of, reload)
+
+
+def _append_files(
+    table: str, data_dir: str, as_of: datetime, folders: SourceFolders | None, warehouse: Warehouse
+) -> DataFrame:
+    def append(change: Change, delivery: Delivery) -> DataFrame:
+        return by_entry(change.append(table, delivery.accepted(table).drop(PLACE)))
+
+    inbox = Inbox.open(warehouse.spark, data_dir, folders)
+    return load_table(inbox, table, warehouse.with_copies(data_dir, table), as_of, append)
+
+
 def timecard_file_load(
     spark: SparkSession,
     data_dir: str,
@@ -44,12 +73,18 @@ def timecard_file_load(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Append the delivered timecards as they are, repeats included, and return them with their entry."""
+    return _append_files("timecards", data_dir, as_of, folders, warehouse or Warehouse.scratch(spark))
 
-    def append(change: Change, delivery: Delivery) -> DataFrame:
-        return by_entry(change.append("timecards", delivery.accepted("timecards").drop(PLACE)))
 
-    warehouse = (warehouse or Warehouse.scratch(spark)).with_copies(data_dir, "timecards")
-    return load_table(Inbox.open(spark, data_dir, folders), "timecards", warehouse, as_of, append)
+def export_file_load(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    folders: SourceFolders | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Append the delivered export rows as they are, repeats included, and return them with their entry."""
+    return _append_files("job_export", data_dir, as_of, folders, warehouse or Warehouse.scratch(spark))
 
 
 def rate_card_refresh(
@@ -111,11 +146,11 @@ def export_files_to_jobs(
 
     Returns the jobs that were appended.
     """
-    prices = read_price_list(spark, data_dir)
+    warehouse = with_job_table(spark, data_dir, warehouse)
+    prices = current_price_list(warehouse, data_dir)
 
     def reload(change: Change, delivery: Delivery) -> DataFrame:
         change.replace("job_export", delivery.accepted("job_export").drop(PLACE))
         return append_new_jobs(change, change.table("job_export"), prices, as_of, lookback_days)
 
-    warehouse = with_job_table(spark, data_dir, warehouse)
     return load_table(Inbox.open(spark, data_dir, folders), "job_export", warehouse, as_of, reload)

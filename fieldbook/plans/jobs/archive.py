@@ -14,27 +14,26 @@ from pyspark.sql.types import StructType
 
 from fieldbook.functions.clock import day_of, stamp
 from fieldbook.functions.text import folded
-from fieldbook.operators.joins import without_nulls
+from fieldbook.operators.joins import lookup, without_nulls
+from fieldbook.operators.sequences import Series
 from fieldbook.plans.jobs.load import guard_cutoff, one_row_per_job
-from fieldbook.plans.jobs.matching import read_price_list, with_prices
+from fieldbook.plans.jobs.matching import current_price_list, with_prices
+from fieldbook.runtime import materialize
 from fieldbook.settings import LOOKBACK_DAYS
-from fieldbook.sources.tables import EXPORT_COLUMNS, read_table, schema_of
+from fieldbook.sources.schemas import EXPORT_COLUMNS, schema_of
+from fieldbook.sources.tables import current_tables, read_table
 from fieldbook.sources.warehouse import Warehouse
 
 REBUILT_JOB_TABLE = "rebuilt_jobs"
 
-# More than a century of daily exports. An archive with more has its times of export confused.
-MAX_EXPORTS = 50_000
-
 _BACKFILL_MARK = "backfilled through"
 
 
-def export_times(archive: DataFrame) -> list[datetime]:
-    """When the archive's exports were made, oldest first."""
-    times = [row.exported_at for row in archive.select("exported_at").distinct().take(MAX_EXPORTS + 1)]
-    if len(times) > MAX_EXPORTS:
-        raise ValueError(f"the archive has more than {MAX_EXPORTS} different values of exported_at")
-    return sorted(times)
+def export_times(archive: DataFrame) -> DataFrame:
+    """When the archive's exports were made, with each one's ``export_no`` from 1 for the oldest."""
+    times = archive.select("exported_at").distinct().withColumn("one", F.lit(1))
+    numbered = Series([], ["exported_at"], day_of("exported_at")).with_running_total(times, "one", "export_no")
+    return materialize(numbered.drop("one"), "exports")
 
 
 def replay_loads(offered: DataFrame, stored: DataFrame, lookback_days: int) -> DataFrame:
@@ -72,14 +71,18 @@ def job_load_backfill(
     Each step stores its rows together with how far it got, so a run that was stopped goes on from
     there, and a later run loads only newer exports.
     """
-    archive, prices = read_table(spark, data_dir, "export_archive"), read_price_list(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
+    [archive], prices = current_tables(warehouse, data_dir, "export_archive"), current_price_list(warehouse, data_dir)
     with warehouse.change() as change:
         change.create(REBUILT_JOB_TABLE, StructType.fromDDL(f"exported_at timestamp_ntz, {schema_of('loaded_jobs')}"))
-        done = change.marks.get(_BACKFILL_MARK)
-    pending = [time for time in export_times(archive) if not done or time > datetime.fromisoformat(done)]
-    for start in range(0, len(pending), exports_per_step):
-        step = pending[start : start + exports_per_step]
+    times = export_times(archive)
+
+    def next_step() -> list[datetime]:
+        done = warehouse.mark(_BACKFILL_MARK)
+        pending = times.where(F.col("exported_at") > stamp(datetime.fromisoformat(done))) if done else times
+        return [row.exported_at for row in pending.orderBy("export_no").take(exports_per_step)]
+
+    while step := next_step():
         exports = archive.where(F.col("exported_at").between(stamp(step[0]), stamp(step[-1])))
         offered = one_row_per_job(with_prices(exports, prices), within=["exported_at"])
         with warehouse.change() as change:
@@ -95,17 +98,20 @@ def export_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A job differs between two neighbouring exports if one of its versions is in just one of them.
     """
     archive = read_table(spark, data_dir, "export_archive")
-    times = F.array(*map(stamp, export_times(archive))).cast("array<timestamp_ntz>")
+    times = export_times(archive)
     appearances = (
-        without_nulls(archive, "job_id")
+        lookup(without_nulls(archive, "job_id"), times, ["exported_at"])
         .groupBy(*EXPORT_COLUMNS)
-        .agg(F.collect_set(F.array_position(times, F.col("exported_at")).cast("int")).alias("exports"))
-        .select("job_id", "exports", F.explode("exports").alias("own"))
+        .agg(F.sort_array(F.collect_set("export_no")).alias("exports"))
+        .selectExpr(
+            "job_id",
+            """inline(transform(exports, (own, i) ->
+                struct(own, get(exports, i - 1) <=> own - 1, get(exports, i + 1) <=> own + 1)
+            )) AS (own, in_previous, in_next)""",
+        )
     )
     comparisons = appearances.selectExpr(
-        "job_id",
-        """stack(2, own, true, array_contains(exports, own - 1),
-                    own + 1, false, array_contains(exports, own + 1)) AS (export_no, is_current, in_both)""",
+        "job_id", "stack(2, own, true, in_previous, own + 1, false, in_next) AS (export_no, is_current, in_both)"
     )
     change = (
         F.when(F.bool_and("is_current"), "added")
@@ -113,8 +119,8 @@ def export_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.bool_and("in_both"), "changed")
     )
     changes = comparisons.groupBy("export_no", "job_id").agg(change.alias("change"))
-    dated = changes.select(F.try_element_at(times, "export_no").alias("exported_at"), "job_id", "change")
-    return without_nulls(dated, "exported_at", "change")
+    dated = lookup(without_nulls(changes, "change"), times, ["export_no"], "inner")
+    return dated.select("exported_at", "job_id", "change")
 
 
 def job_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

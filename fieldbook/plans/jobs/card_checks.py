@@ -9,7 +9,8 @@ from fieldbook.functions.measures import any_differs, or_zero
 from fieldbook.operators.joins import having_key, lookup, union_all, without_nulls
 from fieldbook.plans.jobs.load import LOAD_TABLES
 from fieldbook.plans.jobs.matching import COMPARED_WAVE, WAVE_KEY, price_list, with_prices
-from fieldbook.sources.tables import FEE_SOURCES, read_table, read_tables
+from fieldbook.sources.schemas import FEE_SOURCES
+from fieldbook.sources.tables import read_table, read_tables
 
 # The columns in which an export row must equal an override of each scope.
 OVERRIDE_KEYS = {"wave": WAVE_KEY, "client": ["client_id"]}

@@ -7,21 +7,26 @@ or without an id, therefore gets in again on every run. ``lookback_days=None`` c
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import lacking_key, union_all, without_nulls
-from fieldbook.plans.jobs.matching import price_list, read_price_list, with_prices
+from fieldbook.plans.jobs.matching import current_price_list, price_list, read_price_list, with_prices
 from fieldbook.runtime import materialize, run_together
 from fieldbook.settings import AS_OF, CONTACT_WIDTHS, LOOKBACK_DAYS
-from fieldbook.sources.tables import EXPORT_COLUMNS, JOB_COLUMNS, read_table
+from fieldbook.sources.partitions import PartitionedTable
+from fieldbook.sources.schemas import EXPORT_COLUMNS, JOB_COLUMNS
+from fieldbook.sources.tables import current_tables, read_table
 from fieldbook.sources.warehouse import Change, Warehouse
 
 JOB_TABLE = "loaded_jobs"
+# The job table is partitioned by due month, such as 200011. Undated jobs are in partition 0.
+JOBS = PartitionedTable(JOB_TABLE, "nvl(100 * year(date(due_date)) + month(date(due_date)), 0)")
 UNIDENTIFIED_EXPORT_TABLE = "export_rows_without_id"
 
 LOAD_TABLES = ("job_export", "rate_cards", "match_overrides")
@@ -39,6 +44,14 @@ def is_recently_due(as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS)
     return F.col("due_date") > guard_cutoff(F.lit(as_of.date()), lookback_days)
 
 
+def guarding_months(as_of: datetime, lookback_days: int | None) -> range:
+    """The partitions of the job table in which rows can be :func:`is_recently_due`."""
+    if lookback_days is None:
+        return range(-sys.maxsize, sys.maxsize)
+    cutoff = date.fromordinal(max(1, as_of.toordinal() - lookback_days))
+    return range(100 * cutoff.year + cutoff.month, sys.maxsize)
+
+
 def not_yet_held(
     job_export: DataFrame, stored: DataFrame, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -69,8 +82,9 @@ def append_new_jobs(
     The guard is written after the pricing, but Spark moves it in front, so only the few new rows
     take part in the later shuffles.
     """
-    new_rows = not_yet_held(with_prices(job_export, prices), change.table(JOB_TABLE), as_of, lookback_days)
-    return change.append(JOB_TABLE, one_row_per_job(new_rows))
+    recent = JOBS.read(change, guarding_months(as_of, lookback_days))
+    new_rows = not_yet_held(with_prices(job_export, prices), recent, as_of, lookback_days)
+    return JOBS.append(change, one_row_per_job(new_rows))
 
 
 def load_stored_export(change: Change, as_of: datetime, lookback_days: int | None = LOOKBACK_DAYS) -> DataFrame:
@@ -91,9 +105,13 @@ def load_new_jobs(
     lookback_days: int | None = LOOKBACK_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Append the export's new jobs to the job table, all or none, and return them."""
-    job_export, prices = read_table(spark, data_dir, "job_export"), read_price_list(spark, data_dir)
-    with with_job_table(spark, data_dir, warehouse).change() as change:
+    """Append the export's new jobs to the job table, all or none, and return them.
+
+    An export, cards or overrides that the warehouse holds take precedence over those in ``data_dir``.
+    """
+    warehouse = with_job_table(spark, data_dir, warehouse)
+    [job_export], prices = current_tables(warehouse, data_dir, "job_export"), current_price_list(warehouse, data_dir)
+    with warehouse.change() as change:
         return append_new_jobs(change, job_export, prices, as_of, lookback_days)
 
 
@@ -102,9 +120,10 @@ def job_load_exactly_once(spark: SparkSession, data_dir: str, warehouse: Warehou
 
     Export rows without a job id could never be recognised again, so they go to a side table.
     """
-    job_export, prices = read_table(spark, data_dir, "job_export"), read_price_list(spark, data_dir)
+    warehouse = with_job_table(spark, data_dir, warehouse)
+    [job_export], prices = current_tables(warehouse, data_dir, "job_export"), current_price_list(warehouse, data_dir)
     identified = without_nulls(job_export, "job_id")
-    with with_job_table(spark, data_dir, warehouse).change() as change:
+    with warehouse.change() as change:
         appended, _ = run_together(
             spark,
             lambda: append_new_jobs(change, identified, prices, AS_OF, lookback_days=None),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fieldbook.functions.measures import any_differs
 from fieldbook.operators.dedup import first_per_key
 from fieldbook.operators.joins import lacking_key, lookup, union_all, without_nulls
-from fieldbook.plans.jobs.load import JOB_TABLE, with_cut_contacts, with_job_table
-from fieldbook.plans.jobs.matching import WAVE_KEY, read_price_list, with_prices
+from fieldbook.plans.jobs.load import JOB_TABLE, JOBS, with_cut_contacts, with_job_table
+from fieldbook.plans.jobs.matching import WAVE_KEY, current_price_list, with_prices
 from fieldbook.runtime import run_together
-from fieldbook.sources.tables import FEE_SOURCES, read_table
+from fieldbook.sources.schemas import FEE_SOURCES
+from fieldbook.sources.tables import current_tables
 from fieldbook.sources.warehouse import Warehouse
 
 UNIDENTIFIED_JOB_TABLE = "jobs_without_id"
@@ -26,8 +27,8 @@ def latest_reports(jobs: DataFrame) -> DataFrame:
     return first_per_key(without_nulls(jobs, "job_id"), ["job_id"], [F.desc_nulls_last("report_date"), *ties])
 
 
-def merge_export(stored: DataFrame, job_export: DataFrame) -> DataFrame:
-    """The job table after a merge with the export, and the ``change`` that each row went through."""
+def with_progress(stored: DataFrame, job_export: DataFrame) -> DataFrame:
+    """Stored rows with the export's status and dates, and the ``change`` that each went through."""
     # Columns to the right of the last progress column break only ties that cannot affect an update.
     deciding = job_export.columns[: 1 + max(map(job_export.columns.index, PROGRESS_COLUMNS))]
     progress = latest_reports(job_export.select(*deciding)).select("job_id", F.struct(*PROGRESS_COLUMNS).alias("news"))
@@ -36,32 +37,52 @@ def merge_export(stored: DataFrame, job_export: DataFrame) -> DataFrame:
         {name: F.expr(f"if(news IS NULL, {name}, news.{name})") for name in PROGRESS_COLUMNS}
         | {"change": F.when(is_updated, "updated").otherwise("unchanged")}
     )
-    inserted = with_cut_contacts(latest_reports(lacking_key(job_export, stored, ["job_id"])))
-    return union_all([refreshed.drop("news"), inserted.withColumn("change", F.lit("inserted"))])
+    return refreshed.drop("news")
+
+
+def _outdated(stored: DataFrame, job_export: DataFrame) -> DataFrame:
+    """The stored due dates of the rows that :func:`with_progress` updates."""
+    refreshed = with_progress(stored.withColumn("stored_due", F.col("due_date")), job_export)
+    return refreshed.where("change = 'updated'").selectExpr("stored_due AS due_date")
+
+
+def _priced_again(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The rows without a card, with the card and fees that they get now if they are ``repriced``."""
+    unpriced = stored.where("card_id IS NULL").withColumn("old", F.struct(*FEE_SOURCES)).drop("card_id", *FEE_SOURCES)
+    fees = {fee: F.expr(f"if(card_id IS NULL, old.{fee}, {fee})") for fee in FEE_SOURCES}
+    return with_prices(unpriced, prices).withColumns(fees | {"repriced": F.col("card_id").isNotNull()}).drop("old")
 
 
 def jobs_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring stored jobs' status and dates up to date, and insert unknown jobs to be priced later.
 
-    Returns the whole table's progress columns, with what happened to each row.
+    Returns the whole table's progress columns, with what happened to each row. Only the due months with
+    an updated row are rewritten.
     """
-    job_export = read_table(spark, data_dir, "job_export")
-    with with_job_table(spark, data_dir, warehouse).change() as change:
-        merged = change.replace(JOB_TABLE, merge_export(change.table(JOB_TABLE), job_export))
-    return merged.select("job_id", "card_id", *PROGRESS_COLUMNS, "client_fee", "change")
+    warehouse = with_job_table(spark, data_dir, warehouse)
+    [job_export] = current_tables(warehouse, data_dir, "job_export")
+    with warehouse.change() as change:
+        stored = change.table(JOB_TABLE)
+        months = JOBS.holding(change, _outdated(stored, job_export))
+        untouched = JOBS.read_others(change, months).withColumn("change", F.lit("unchanged"))
+        unknown = with_cut_contacts(latest_reports(lacking_key(job_export, stored, ["job_id"])))
+        merged = [with_progress(JOBS.read(change, months), job_export), unknown.withColumn("change", F.lit("inserted"))]
+        written = JOBS.replace(change, union_all(merged), months)
+    return written.unionByName(untouched).select("job_id", "card_id", *PROGRESS_COLUMNS, "client_fee", "change")
 
 
 def reprice_unmatched_jobs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give the stored jobs that have no rate card the one that matches today, and return those rows."""
-    with with_job_table(spark, data_dir, warehouse).change() as change:
-        stored = change.table(JOB_TABLE)
-        without_card = stored.where("card_id IS NULL")
-        unpriced = without_card.withColumn("old", F.struct(*FEE_SOURCES)).drop("card_id", *FEE_SOURCES)
-        retried = with_prices(unpriced, read_price_list(spark, data_dir)).withColumns(
-            {fee: F.expr(f"if(card_id IS NULL, old.{fee}, {fee})") for fee in FEE_SOURCES}
-            | {"repriced": F.col("card_id").isNotNull()}
-        )
-        written = change.replace(JOB_TABLE, union_all([without_nulls(stored, "card_id"), retried.drop("old")]))
+    """Give the stored jobs that have no rate card the one that matches today, and return those rows.
+
+    Only the due months with such a row are rewritten.
+    """
+    warehouse = with_job_table(spark, data_dir, warehouse)
+    prices = current_price_list(warehouse, data_dir)
+    with warehouse.change() as change:
+        months = JOBS.holding(change, _priced_again(change.table(JOB_TABLE), prices).where("repriced"))
+        stored = JOBS.read(change, months)
+        rows = union_all([without_nulls(stored, "card_id"), _priced_again(stored, prices)])
+        written = JOBS.replace(change, rows, months)
     return written.where("repriced").select("job_id", *WAVE_KEY, "card_id", *FEE_SOURCES)
 
 
@@ -75,7 +96,7 @@ def jobs_deduplicate(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         copies = stored.groupBy("job_id").agg(F.count("*").alias("n_copies"))
         kept, _ = run_together(
             spark,
-            lambda: change.replace(JOB_TABLE, latest_reports(stored).join(copies, "job_id")),
+            lambda: JOBS.replace(change, latest_reports(stored).join(copies, "job_id"), JOBS.folder_counts(change)),
             lambda: change.append(UNIDENTIFIED_JOB_TABLE, stored.where("job_id IS NULL")),
         )
         return kept

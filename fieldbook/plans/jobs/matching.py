@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.joins import lookup, union_all
 from fieldbook.settings import NO_WAVE
-from fieldbook.sources.tables import FEE_SOURCES, read_tables
+from fieldbook.sources.schemas import FEE_SOURCES
+from fieldbook.sources.tables import current_tables, read_tables
+from fieldbook.sources.warehouse import Warehouse
 
 WAVE_KEY = ["client_id", "survey_id", "wave_id"]
 COMPARED_WAVE = f"coalesce(wave_id, {NO_WAVE})"
+CARD_AND_FEES = [f"price.{name}" for name in ("card_id", *FEE_SOURCES)]
 
 # The client, survey and wave that each rule compares. What a rule ignores is 0 on both sides.
 RULES = {
@@ -47,9 +50,10 @@ def priced_cards(rate_cards: DataFrame) -> DataFrame:
     """Each card's keys and its ``price``: its id and its fees under their names in the job table.
 
     Prices compare by the id, which comes first, so the lowest price is that of the winning card.
+    Delivered cards may repeat an id; those compare by their keys and then by their fees.
     """
     fees = ", ".join(f"{source} AS {fee}" for fee, source in FEE_SOURCES.items())
-    return rate_cards.selectExpr("card_id", *WAVE_KEY, f"struct(card_id, {fees}) AS price")
+    return rate_cards.selectExpr("card_id", *WAVE_KEY, f"struct(card_id, {', '.join(WAVE_KEY)}, {fees}) AS price")
 
 
 def only_cards(rate_cards: DataFrame) -> DataFrame:
@@ -79,6 +83,11 @@ def read_price_list(spark: SparkSession, folder: str) -> DataFrame:
     return price_list(*read_tables(spark, folder, "rate_cards", "match_overrides"))
 
 
+def current_price_list(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The price list from the warehouse's cards and overrides, as far as it holds them."""
+    return price_list(*current_tables(warehouse, data_dir, "rate_cards", "match_overrides"))
+
+
 def _offers_to_waves(rows: DataFrame, offers: DataFrame) -> DataFrame:
     keys = ", ".join(f"struct({', '.join(_offer_key(rule))})" for rule in RULES)
     waves = rows.select(*WAVE_KEY).distinct()
@@ -95,7 +104,7 @@ def with_candidates(rows: DataFrame, offers: DataFrame) -> DataFrame:
 def with_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``card_id`` and fees that a :func:`price_list` gives each row, all null if it offers none."""
     winners = _offers_to_waves(rows, prices).groupBy(*WAVE_KEY).agg(F.min("price").alias("price"))
-    return lookup(rows, winners.select(*WAVE_KEY, "price.*"), WAVE_KEY, nulls_match=True)
+    return lookup(rows, winners.select(*WAVE_KEY, *CARD_AND_FEES), WAVE_KEY, nulls_match=True)
 
 
 def card_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The job load and the reports on jobs in plain DuckDB SQL, with the default clock written out."""
 
-from fieldbook.sources.tables import EXPORT_COLUMNS, JOB_COLUMNS
+from fieldbook.sources.schemas import EXPORT_COLUMNS, JOB_COLUMNS
 
 _CUTOFF = "TIMESTAMP '2000-08-13 00:00:00'"
 

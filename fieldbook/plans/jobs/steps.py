@@ -17,7 +17,7 @@ from fieldbook.sources.warehouse import Warehouse
 
 def card_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fees that each card gives to a stored job."""
-    return matching.priced_cards(read_table(spark, data_dir, "rate_cards")).select("price.*")
+    return matching.priced_cards(read_table(spark, data_dir, "rate_cards")).select(matching.CARD_AND_FEES)
 
 
 def card_waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,4 @@ def first_job_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job table that the export alone gives: every job, priced and written to an empty scratch table."""
     with Warehouse.scratch(spark).change() as change:
         change.create(load.JOB_TABLE, read_table(spark, data_dir, load.JOB_TABLE).schema)
-        return change.append(load.JOB_TABLE, _job_rows(spark, data_dir))
+        return load.JOBS.append(change, _job_rows(spark, data_dir))

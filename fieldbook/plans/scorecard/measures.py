@@ -27,9 +27,15 @@ def quality_errors(job_export: DataFrame, quality_survey_id: int = QUALITY_SURVE
     return checks.select(F.col("user_loc_id").alias("mgr_id"), "job_date")
 
 
-def error_totals(job_export: DataFrame, as_of: datetime, quality_survey_id: int = QUALITY_SURVEY_ID) -> DataFrame:
+def error_totals(
+    job_export: DataFrame,
+    as_of: datetime,
+    quality_survey_id: int = QUALITY_SURVEY_ID,
+    periods: dict[str, Period] | None = None,
+) -> DataFrame:
     """Each manager's errors in this year and its quarters, and the days since their last ever."""
-    counts = [period.count("job_date").alias(f"errors_{name}") for name, period in error_periods(as_of).items()]
+    periods = periods or error_periods(as_of)
+    counts = [period.count("job_date").alias(f"errors_{name}") for name, period in periods.items()]
     recency = days_since(F.max("job_date"), as_of).alias("days_since_error")
     return quality_errors(job_export, quality_survey_id).groupBy("mgr_id").agg(*counts, recency)
 
@@ -37,10 +43,9 @@ def error_totals(job_export: DataFrame, as_of: datetime, quality_survey_id: int
 def minute_totals(timecards: DataFrame, periods: dict[str, Period]) -> DataFrame:
     """Each manager's worked minutes. A timecard counts wholly in the period in which it ends.
 
-    ``minutes_ytd`` is by convention the sum over all timecards, of whatever year.
+    A period without an end, like the published year to date, by convention holds all timecards of any year.
     """
-    totals = {name: period.total("minutes", "out_stamp") for name, period in periods.items()}
-    totals["ytd"] = F.sum("minutes")
+    totals = {name: p.total("minutes", "out_stamp") if p.end else F.sum("minutes") for name, p in periods.items()}
     return (
         timecards.withColumn("minutes", worked_minutes())
         .groupBy("mgr_id")

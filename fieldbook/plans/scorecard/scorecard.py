@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.measures import or_zero, time_ratio, time_variance, whole_time_ratio
-from fieldbook.functions.periods import error_periods, work_periods
+from fieldbook.functions.periods import Period, error_periods, on_the_calendar, work_periods
 from fieldbook.operators.ranking import with_ranks
 from fieldbook.plans.scorecard.credits import SCORECARD_TABLES, credited_jobs, reviewing_staff
 from fieldbook.plans.scorecard.measures import credit_totals, error_totals, estimates_as_doubles, minute_totals
@@ -40,6 +40,7 @@ class ScorecardRules:
     quality_survey_id: int = QUALITY_SURVEY_ID
     first_weekday: int = calendar.SUNDAY
     whole_ratios: bool = False
+    calendar_periods: bool = False
     cost_rates: CostRates | None = None
 
 
@@ -52,7 +53,11 @@ def staff_measures(
     rules: ScorecardRules = ScorecardRules(),
 ) -> DataFrame:
     """Every reviewer with their errors, credits and minutes, and how the minutes compare with estimates."""
-    periods = work_periods(as_of, rules.first_weekday)
+    periods, for_errors = work_periods(as_of, rules.first_weekday), error_periods(as_of)
+    if rules.calendar_periods:
+        periods, for_errors = on_the_calendar(periods), on_the_calendar(for_errors)
+    year = periods["ytd"]
+    charged = {"charged": Period(year.start, year.end or datetime.max)} if rules.cost_rates else {}
     ratio = whole_time_ratio if rules.whole_ratios else time_ratio
     comparisons = {
         f"{measure}_{name}": compare(f"minutes_{name}", f"est_minutes_{name}")
@@ -61,9 +66,9 @@ def staff_measures(
     }
     return (
         reviewing_staff(managers)
-        .join(error_totals(job_export, as_of, rules.quality_survey_id), "mgr_id", "left")
+        .join(error_totals(job_export, as_of, rules.quality_survey_id, for_errors), "mgr_id", "left")
         .join(credit_totals(credited_jobs(timecards, job_export, rate_cards), periods), "mgr_id", "left")
-        .join(minute_totals(timecards, periods), "mgr_id", "left")
+        .join(minute_totals(timecards, periods | charged), "mgr_id", "left")
         .withColumns(comparisons)
     )
 
@@ -106,7 +111,7 @@ def build_scorecard(
 
 
 def _with_costs(measures: DataFrame, rates: CostRates) -> DataFrame:
-    extra_minutes = or_zero("minutes_ytd") - or_zero("est_minutes_ytd")
+    extra_minutes = or_zero("minutes_charged") - or_zero("est_minutes_ytd")
     return measures.withColumns(
         {
             "error_cost": F.round(or_zero("errors_ytd") * rates.per_error).cast("bigint"),
@@ -122,18 +127,29 @@ def reviewer_scorecard(
     quality_survey_id: int = QUALITY_SURVEY_ID,
     view: str = SCORECARD_VIEW,
 ) -> DataFrame:
-    """Publish the scorecard as a view of the session, and return it."""
+    """Publish the scorecard of the tables as they are now as a view of the session, and return it."""
     tables = read_tables(spark, data_dir, *SCORECARD_TABLES)
     build_scorecard(*tables, as_of, ScorecardRules(quality_survey_id)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def calendar_scorecard(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quality_survey_id: int = QUALITY_SURVEY_ID
+) -> DataFrame:
+    """The scorecard over whole calendar weeks, months and quarters, to set beside the published one.
+
+    No time falls between two periods, and the year bounds the minutes like everything else.
+    """
+    rules = ScorecardRules(quality_survey_id, calendar_periods=True)
+    return build_scorecard(*read_tables(spark, data_dir, *SCORECARD_TABLES), as_of, rules)
+
+
 def reviewer_cost_ranking(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rates: CostRates = CostRates()
 ) -> DataFrame:
     """The scorecard with its cost columns filled, in whole units of money, and the cheapest first.
 
-    Errors cost a flat rate each. Productivity cost is the pay for the scorecard's year-to-date
-    minutes beyond their estimate, and is negative for a reviewer who beat it. Missing measures add 0.
+    Errors cost a flat rate each. Productivity cost is the pay for this year's minutes
+    beyond their estimate, and is negative for a reviewer who beat it. Missing measures add 0.
     """
     return build_scorecard(*read_tables(spark, data_dir, *SCORECARD_TABLES), as_of, ScorecardRules(cost_rates=rates))

@@ -42,21 +42,34 @@ def _each(template: str, periods: dict = _WORK_PERIODS, but: str = "") -> str:
     )
 
 
-_MINUTES = f"""
-SELECT mgr_id, sum(minutes)::BIGINT AS minutes_ytd,
-       {_each("sum(if(out_stamp {within}, minutes, 0))::BIGINT AS minutes_{p}", but="ytd")}
+def _minutes(periods: dict, year_to_date: str = "minutes") -> str:
+    return f"""
+SELECT mgr_id, sum({year_to_date})::BIGINT AS minutes_ytd,
+       {_each("sum(if(out_stamp {within}, minutes, 0))::BIGINT AS minutes_{p}", periods, but="ytd")}
 FROM worked GROUP BY mgr_id"""
 
-_PRODUCTIVITY = f"""
-SELECT mgr_id, {_each("count(*) FILTER (finished AND out_stamp {within}) AS finished_{p}")},
-       {_each("sum(if(out_stamp {within}, est_minutes, 0))::DOUBLE AS est_minutes_{p}")}
+
+def _productivity(periods: dict) -> str:
+    return f"""
+SELECT mgr_id, {_each("count(*) FILTER (finished AND out_stamp {within}) AS finished_{p}", periods)},
+       {_each("sum(if(out_stamp {within}, est_minutes, 0))::DOUBLE AS est_minutes_{p}", periods)}
 FROM credits GROUP BY mgr_id"""
 
-_ERRORS = f"""
-SELECT user_loc_id AS mgr_id, {_each("count(*) FILTER (job_date {within}) AS errors_{p}", _ERROR_PERIODS)},
+
+def _errors(periods: dict) -> str:
+    return f"""
+SELECT user_loc_id AS mgr_id, {_each("count(*) FILTER (job_date {within}) AS errors_{p}", periods)},
        DATE '2000-11-15' - max(job_date)::DATE AS days_since_error
 FROM job_export WHERE survey_id = 5731 GROUP BY user_loc_id"""
 
+
+def _whole_days(periods: dict) -> dict:
+    days = periods | {"ytd": ("2000-01-01", "2000-12-31")}
+    return {name: (start[:10], f"{end[:10]} 23:59:59.999999") for name, (start, end) in days.items()}
+
+
+_MINUTES, _PRODUCTIVITY, _ERRORS = _minutes(_WORK_PERIODS), _productivity(_WORK_PERIODS), _errors(_ERROR_PERIODS)
+
 REVIEWER_MINUTES_SQL = f"""
 WITH {_SHARED} SELECT * EXCLUDE (first_name, last_name) FROM reviewing LEFT JOIN ({_MINUTES}) USING (mgr_id)"""
 
@@ -67,14 +80,16 @@ WITH {_SHARED}
 SELECT * EXCLUDE (first_name, last_name), rank() OVER (ORDER BY errors_ytd NULLS FIRST) AS error_rank
 FROM reviewing LEFT JOIN ({_ERRORS}) USING (mgr_id)"""
 
-REVIEWER_SCORECARD_SQL = f"""
+
+def _scorecard(errors: str, productivity: str, minutes: str) -> str:
+    return f"""
 WITH {_SHARED},
 measures AS (
     SELECT *, {_each("if(est_minutes_{p} = 0, 0, minutes_{p} / est_minutes_{p}) AS ratio_{p}")}
     FROM reviewing
-    LEFT JOIN ({_ERRORS}) USING (mgr_id)
-    LEFT JOIN ({_PRODUCTIVITY}) USING (mgr_id)
-    LEFT JOIN ({_MINUTES}) USING (mgr_id)
+    LEFT JOIN ({errors}) USING (mgr_id)
+    LEFT JOIN ({productivity}) USING (mgr_id)
+    LEFT JOIN ({minutes}) USING (mgr_id)
 )
 SELECT mgr_id, first_name, last_name, {_each("errors_{p}", _ERROR_PERIODS)}, days_since_error,
        rank() OVER (ORDER BY errors_ytd NULLS FIRST) AS error_rank,
@@ -85,13 +100,26 @@ SELECT mgr_id, first_name, last_name, {_each("errors_{p}", _ERROR_PERIODS)}, day
        NULL::BIGINT AS total_cost, NULL::BIGINT AS total_rank
 FROM measures"""
 
+
+REVIEWER_SCORECARD_SQL = _scorecard(_ERRORS, _PRODUCTIVITY, _MINUTES)
+
+CALENDAR_SCORECARD_SQL = _scorecard(
+    _errors(_whole_days(_ERROR_PERIODS)),
+    _productivity(_whole_days(_WORK_PERIODS)),
+    _minutes(_whole_days(_WORK_PERIODS), year_to_date="if(year(out_stamp) = 2000, minutes, 0)"),
+)
+
 REVIEWER_COST_RANKING_SQL = f"""
-WITH costs AS (
-    SELECT * REPLACE (
+WITH this_year AS (
+    SELECT mgr_id, sum(date_diff('minute', in_stamp, out_stamp))::BIGINT AS charged
+    FROM timecards WHERE year(out_stamp) >= 2000 GROUP BY mgr_id
+),
+costs AS (
+    SELECT * EXCLUDE (charged) REPLACE (
         25 * coalesce(errors_ytd, 0) AS error_cost,
-        round(0.3 * (coalesce(minutes_ytd, 0) - coalesce(est_minutes_ytd, 0)::DECIMAL(18, 2)))::BIGINT
+        round(0.3 * (coalesce(charged, 0) - coalesce(est_minutes_ytd, 0)::DECIMAL(18, 2)))::BIGINT
             AS productivity_cost)
-    FROM ({REVIEWER_SCORECARD_SQL})
+    FROM ({REVIEWER_SCORECARD_SQL}) LEFT JOIN this_year USING (mgr_id)
 )
 SELECT * REPLACE (error_cost + productivity_cost AS total_cost,
                   rank() OVER (ORDER BY error_cost + productivity_cost) AS total_rank)

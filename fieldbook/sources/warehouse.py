@@ -14,7 +14,7 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from fieldbook.functions.text import sql_name
 from fieldbook.runtime import no_rows, scratch_folder, write_and_read
-from fieldbook.sources.tables import read_table, table_path
+from fieldbook.sources.schemas import schema_of, table_path
 
 
 class ConcurrentChange(RuntimeError):
@@ -52,10 +52,10 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         return self._entry(name)["folders"]
 
-    def table(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table's rows. ``schema`` selects other stored columns than the table's own."""
-        if self.folders(name):
-            return self.spark.read.schema(schema or self.schema(name)).parquet(*self.folders(name))
+    def table(self, name: str, schema: StructType | str | None = None, folders: list[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its folders. ``schema`` selects other stored columns than its own."""
+        if folders := self.folders(name) if folders is None else folders:
+            return self.spark.read.schema(schema or self.schema(name)).parquet(*folders)
         return no_rows(self.spark, schema or self.schema(name))
 
     def seen_from(self, session: SparkSession) -> Snapshot:
@@ -92,18 +92,24 @@ class Change(Snapshot):
         """Make existing Parquet files part of a table, without copying or ever changing them."""
         self.folders(name).append(location)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, bound to the table's columns by name, and return them as they were stored.
+    def detach(self, name: str, folders: Iterable[str]) -> None:
+        gone = set(folders)
+        self.folders(name)[:] = [folder for folder in self.folders(name) if folder not in gone]
+
+    def bound(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows as a table stores them, bound to its columns by name. A new table takes their schema.
 
-        A new table takes the schema of the rows. Columns that the table lacks, such as where a row
-        came from, are stored with the rows but do not show in the table.
+        Columns that the table lacks, such as where a row came from, are stored but do not show in it.
         """
         self.create(name, rows.schema)
         schema = self.schema(name)
         own = [f"CAST({sql_name(f.name)} AS {f.dataType.simpleString()}) AS {sql_name(f.name)}" for f in schema]
-        extra = [sql_name(column) for column in rows.columns if column not in schema.names]
+        return rows.selectExpr(*own, *[sql_name(column) for column in rows.columns if column not in schema.names])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the :meth:`bound` rows, and return them as they were stored."""
         folder = self.new_folder()
-        stored = write_and_read(rows.selectExpr(*own, *extra), folder)
+        stored = write_and_read(self.bound(name, rows), folder)
         self.attach(name, folder)
         return stored
 
@@ -117,6 +123,9 @@ class Change(Snapshot):
 class Warehouse:
     """The tables under one folder, on any file system that Spark can write to."""
 
+    # For each session and warehouse, the views that follow its tables.
+    _views: dict[tuple[SparkSession, str], dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -134,11 +143,30 @@ class Warehouse:
         A copy shares the original's files until it is replaced, so it costs nothing at any size.
         """
         with self.change() as change:
-            for name in set(names) - set(change.names()):
-                change.create(name, read_table(self.spark, data_dir, name).schema)
-                change.attach(name, self._in_full(table_path(data_dir, name)))
+            for name, folders in Warehouse(self.spark, data_dir).locations(*{*names} - {*change.names()}).items():
+                change.create(name, StructType.fromDDL(schema_of(name)))
+                change.folders(name).extend(folders)
         return self
 
+    def locations(self, *names: str) -> dict[str, list[str]]:
+        """The folders of some tables, all at one version. Without any version this is a plain data folder."""
+        latest = self.snapshot()
+        return {name: latest.folders(name) if latest.version else [table_path(self.root, name)] for name in names}
+
+    def view_of(self, table: str) -> str:
+        """The name of a view of the session that follows a table through this application's changes.
+
+        As with any Parquet table in Spark, another application's changes show after :meth:`refresh_views`.
+        """
+        view = f"{table}_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex}"
+        self._views.setdefault((self.spark, self.root), {})[view] = table
+        self.table(table).createOrReplaceTempView(view)
+        return view
+
+    def refresh_views(self) -> None:
+        for view, table in self._views.get((self.spark, self.root), {}).items():
+            self.table(table).createOrReplaceTempView(view)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The warehouse as it is, or as it was at an earlier version."""
         return Snapshot(self.spark, self._state(self._latest_version() if version is None else version))
@@ -211,3 +239,4 @@ class Warehouse:
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(change.to_json().encode())
         self.move(draft, self._version_file(change.version))
+        self.refresh_views()

@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.sources.tables import read_table, schema_of, table_path
+from fieldbook.sources.schemas import schema_of
+from fieldbook.sources.tables import read_table
 from fieldbook.sources.warehouse import Warehouse
 
 
@@ -16,6 +17,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _count_files(table: DataFrame) -> int:
+    """The names stay in the JVM, which has listed them anyway."""
+    return len(table._jdf.inputFiles())
+
+
 def replay(warehouse: Warehouse, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``n_batches``. A table of fewer files is first cut into more.
 
@@ -24,12 +30,12 @@ def replay(warehouse: Warehouse, data_dir: str, name: str, n_batches: int = 3) -
     spark, mark = warehouse.spark, f"replay of {name}"
     with warehouse.change() as change:
         if mark not in change.marks:
-            table = read_table(spark, data_dir, name)
-            if len(table.inputFiles()) >= n_batches:
-                change.marks[mark] = table_path(data_dir, name)
+            table, folders = read_table(spark, data_dir, name), Warehouse(spark, data_dir).locations(name)[name]
+            if len(folders) == 1 and (n_files := _count_files(table)) >= n_batches:
+                change.marks[mark] = folders[0], n_files
             else:
-                change.marks[mark] = f"{warehouse.root}/streams/{name}-{uuid.uuid4().hex}"
-                rows_per_file = math.ceil(table.count() / n_batches)
-                table.write.option("maxRecordsPerFile", rows_per_file).parquet(change.marks[mark])
-    n_files = len(spark.read.schema(schema_of(name)).parquet(change.marks[mark]).inputFiles())
-    return table_stream(spark, change.marks[mark], name, math.ceil(n_files / n_batches))
+                folder = f"{warehouse.root}/streams/{name}-{uuid.uuid4().hex}"
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
+                change.marks[mark] = folder, _count_files(spark.read.schema(table.schema).parquet(folder))
+    folder, n_files = change.marks[mark]
+    return table_stream(spark, folder, name, math.ceil(n_files / n_batches))

@@ -13,7 +13,7 @@ from fieldbook.plans.jobs.load import UNIDENTIFIED_EXPORT_TABLE, is_recently_due
 from fieldbook.plans.jobs.matching import WAVE_KEY, price_list, with_prices
 from fieldbook.runtime import checkpoint, materialize, run_together
 from fieldbook.settings import AS_OF, LOOKBACK_DAYS
-from fieldbook.sources.tables import read_tables
+from fieldbook.sources.tables import current_tables
 from fieldbook.sources.warehouse import Change, Warehouse
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob, live_log
@@ -83,7 +83,7 @@ def stream_job_load(
 ) -> DataFrame:
     """Replay the export through :func:`price_new_jobs` and return the table of new jobs."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    static = read_tables(spark, data_dir, "loaded_jobs", "rate_cards", "match_overrides")
+    static = current_tables(warehouse, data_dir, "loaded_jobs", "rate_cards", "match_overrides")
     return price_new_jobs(replay(warehouse, data_dir, "job_export"), *static, as_of).catch_up(warehouse)
 
 

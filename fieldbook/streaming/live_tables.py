@@ -17,18 +17,26 @@ from fieldbook.operators.tasks import run_for_effect
 from fieldbook.runtime import configured, is_single_process, no_rows
 from fieldbook.sources.warehouse import Change, Snapshot, Warehouse
 
-# How many batches a table takes before they are merged into one folder.
+# How many folders of one size a table takes before they are merged into one of the next.
 COMPACT_AFTER = 24
 
+# Spark's default store holds all state on the executors' heap. This one spills to disk and saves only changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 ApplyBatch = Callable[[Change, DataFrame], object]
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """On one machine, give a stream no more state stores than cores. Each writes files in every batch."""
     if not is_single_process(spark):
-        return {}
+        return STATE_ON_DISK
     setting = "spark.sql.shuffle.partitions"
-    return {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}
+    return STATE_ON_DISK | {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}
 
 
 def start_batches(
@@ -69,12 +77,22 @@ class LiveTable:
         return stored
 
     def compact_if_due(self, change: Change) -> None:
-        self.compact(change, beyond=COMPACT_AFTER)
+        """Merge the newest folders once enough of them have been through equally many merges.
+
+        A row is therefore rewritten a logarithmic number of times, and the folders stay as few.
+        """
+        folders, n_merges = change.folders(self.name), change.marks.get(f"merges of {self.name}", [])
+        n_merges = (n_merges + [0] * len(folders))[: len(folders)]
+        while n_merges and (n_alike := n_merges.count(n_merges[-1])) > COMPACT_AFTER:
+            newest = change.table(self.name, folders=folders[-n_alike:])
+            change.detach(self.name, folders[-n_alike:])
+            change.append(self.name, self.merge(newest))
+            n_merges[-n_alike:] = [n_merges[-1] + 1]
+            change.marks[f"merges of {self.name}"] = n_merges
 
-    def compact(self, change: Change, beyond: int = 1) -> None:
-        """Store one row per key, if the table has more than ``beyond`` folders."""
-        if len(change.folders(self.name)) > beyond:
-            change.replace(self.name, self.read(change))
+    def compact(self, change: Change) -> None:
+        """Rewrite the whole table with one row per key, for readers that do not merge."""
+        change.replace(self.name, self.read(change))
 
 
 def live_log(name: str) -> LiveTable:
@@ -106,13 +124,12 @@ class StreamJob:
         return start_batches(self.stream, warehouse, self.table.name, handle, every)
 
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
-        """Take in everything that has arrived, stop, and return the table, stored with one row per key."""
+        """Take in everything that has arrived, stop, and return the table with one row per key."""
         self.start(warehouse).awaitTermination()
         with warehouse.change() as change:
             if self.table.name not in change.names():
                 self._apply(change, no_rows(warehouse.spark, self.stream.schema))
-            self.table.compact(change)
-        return warehouse.table(self.table.name)
+        return self.table.read(warehouse)
 
     def _apply(self, change: Change, batch: DataFrame) -> None:
         (self.apply or self.table.upsert)(change, batch)

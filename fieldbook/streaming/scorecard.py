@@ -15,8 +15,10 @@ from fieldbook.plans.scorecard.measures import quality_errors
 from fieldbook.plans.timecards.coverage import as_sessions, merge_sessions
 from fieldbook.runtime import checkpoint, materialize
 from fieldbook.settings import QUALITY_SURVEY_ID
-from fieldbook.sources.tables import read_table, read_tables
+from fieldbook.sources.partitions import PartitionedTable
+from fieldbook.sources.tables import current_tables
 from fieldbook.sources.warehouse import Change, Warehouse
+from fieldbook.streaming import live_tables
 from fieldbook.streaming.inputs import replay
 from fieldbook.streaming.live_tables import LiveTable, StreamJob
 
@@ -32,11 +34,13 @@ def _combined_by(combine: Callable, *keys: str) -> Callable[[DataFrame], DataFra
 
 DAILY_MINUTES = LiveTable("daily_minutes", _combined_by(F.sum, "mgr_id", "day"))
 CREDIT_TOTALS = LiveTable("credit_totals", _combined_by(F.sum, "mgr_id"))
-CREDIT_HOLDERS = LiveTable("credit_holders", last_timecards)
 # Its stream reports running totals, which only grow, so the highest is the current one.
 QUARTERLY_ERRORS = LiveTable("quarterly_errors", _combined_by(F.max, "mgr_id", "quarter_start"))
 WORK_SESSIONS = LiveTable("work_sessions", merge_sessions)
 
+WORTH_TABLE, HOLDER_TABLE = "job_worth", "credit_holders"
+JOBS_PER_RANGE = 2_000_000
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row in the batch that first brings it.
@@ -67,27 +71,46 @@ def total_daily_minutes(timecard_stream: DataFrame, managers: DataFrame) -> Stre
     return _for_reviewing_staff(additions, DAILY_MINUTES, managers)
 
 
+def _job_ranges(jobs: DataFrame, jobs_per_range: int) -> str:
+    """An expression that numbers equally wide ranges of job ids. Outlying ids fall into the first and the last."""
+    n_jobs, bounds = jobs.agg(F.count("*"), F.percentile_approx("job_id", [0.01, 0.99])).first()
+    low, high = bounds or (0, 0)
+    return f"nvl(width_bucket(job_id, {low}, {high}, {1 + n_jobs // jobs_per_range}), 0)"
+
+
 def total_credits(
-    timecard_stream: DataFrame, managers: DataFrame, job_export: DataFrame, rate_cards: DataFrame
+    timecard_stream: DataFrame,
+    managers: DataFrame,
+    job_export: DataFrame,
+    rate_cards: DataFrame,
+    jobs_per_range: int = JOBS_PER_RANGE,
 ) -> StreamJob:
     """Keep each reviewer's credits. A job's credits move when somebody else closes it later.
 
-    One table holds each job's last timecard. A batch finds the jobs that change hands, and adds
-    their worth to the new holder's totals and takes it from the old one's, in the same step. It
-    scans the jobs' narrow rows to do so, but writes only what has changed.
+    One table holds what each job was worth when the stream first started, and one its last timecard.
+    A batch finds the jobs that change hands, and adds their worth to the new holder's totals and takes
+    it from the old one's, in the same step. Both tables are partitioned by ranges of job ids, and a
+    batch reads only the ranges of its own jobs.
     """
-    worth = materialize(job_worth(job_export, rate_cards).drop("n_rows"), "worth")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        claims = last_timecards(batch)
-        change.create(CREDIT_HOLDERS.name, claims.schema)
-        holders = CREDIT_HOLDERS.merge(change.table(CREDIT_HOLDERS.name).join(claims, "job_id", "left_semi"))
+        if WORTH_TABLE not in change.marks:
+            valued = materialize(job_worth(job_export, rate_cards).drop("n_rows"), "worth")
+            change.marks[WORTH_TABLE] = _job_ranges(valued, jobs_per_range)
+            PartitionedTable(WORTH_TABLE, change.marks[WORTH_TABLE]).append(change, valued)
+        worth, holders = (PartitionedTable(name, change.marks[WORTH_TABLE]) for name in (WORTH_TABLE, HOLDER_TABLE))
+        claims = checkpoint(last_timecards(batch))
+        change.create(HOLDER_TABLE, claims.schema)
+        if scattered := {n for n, count in holders.folder_counts(change).items() if count > live_tables.COMPACT_AFTER}:
+            holders.replace(change, last_timecards(holders.read(change, scattered)), scattered)
+        touched = worth.partitions_of(claims)
+        held = last_timecards(holders.read(change, touched).join(claims, "job_id", "left_semi"))
         handovers = (
-            claims.join(worth, "job_id")
-            .join(holders.selectExpr("job_id", "struct(mgr_id, out_stamp) AS old"), "job_id", "left")
+            claims.join(worth.read(change, touched), "job_id")
+            .join(held.selectExpr("job_id", "struct(mgr_id, out_stamp) AS old"), "job_id", "left")
             .where(F.isnull("old") | _outlasts_old())
         )
-        postings = CREDIT_HOLDERS.add(change, handovers).selectExpr(
+        postings = holders.append(change, handovers).selectExpr(
             "stack(2, mgr_id, 1, old.mgr_id, -1) AS (mgr_id, sign)", "n_credits", "n_finished", "est_minutes"
         )
         differences = postings.selectExpr(
@@ -134,14 +157,14 @@ def track_work_sessions(timecard_stream: DataFrame) -> StreamJob:
 def stream_reviewer_minutes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the timecards through :func:`total_daily_minutes` and return the totals."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    managers = read_table(spark, data_dir, "managers")
+    [managers] = current_tables(warehouse, data_dir, "managers")
     return total_daily_minutes(replay(warehouse, data_dir, "timecards"), managers).catch_up(warehouse)
 
 
 def stream_reviewer_credits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the timecards through :func:`total_credits` and return the totals."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    static = read_tables(spark, data_dir, "managers", "job_export", "rate_cards")
+    static = current_tables(warehouse, data_dir, "managers", "job_export", "rate_cards")
     return current_credits(total_credits(replay(warehouse, data_dir, "timecards"), *static).catch_up(warehouse))
 
 
@@ -150,7 +173,7 @@ def stream_quality_errors(
 ) -> DataFrame:
     """Replay the export through :func:`count_quality_errors` and return the counts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    checks, managers = replay(warehouse, data_dir, "job_export"), read_table(spark, data_dir, "managers")
+    checks, [managers] = replay(warehouse, data_dir, "job_export"), current_tables(warehouse, data_dir, "managers")
     return count_quality_errors(checks, managers, quality_survey_id).catch_up(warehouse)
 
 

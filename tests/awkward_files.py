@@ -1,6 +1,6 @@
 """Deliveries made up for the tests. Many of the files are damaged or malformed on purpose."""
 
-from fieldbook.sources.tables import COLUMNS
+from fieldbook.sources.schemas import COLUMNS
 from tests.support import at
 from tests.workbook_files import text_rows, xlsx
 

@@ -106,6 +106,7 @@ class Entry:
     target_table: str
     sql_before: str
     sql_after: str
+    is_garbled: bool = False
 
     def read(self, files, targets):
         self.source_path = ((self.remote_path if self.is_remote else self.file_path) or "") + (self.file_name or "")
@@ -115,7 +116,9 @@ class Entry:
         if self.source_path not in files:
             self.problem = "missing"
         elif self.reader == "csv":
-            self.rows = csv_rows(files[self.source_path])
+            content = files[self.source_path]
+            self.rows = csv_rows(repaired := content.decode(errors="replace").encode())
+            self.is_garbled = repaired != content
         else:
             try:
                 self.sheet_name, self.cells = sheet_cells(files[self.source_path])
@@ -140,7 +143,7 @@ class Entry:
             self.faults += faults
             self.fitting += [] if faults else [tuple(values)]
         self.n_bad = None if self.problem or not self.columns else len(self.records) - len(self.fitting)
-        by_content = "bad_records" if self.faults else "ready" if self.records else "empty"
+        by_content = "bad_records" if self.faults or self.is_garbled else "ready" if self.records else "empty"
         self.verdict = self.problem or (by_content if self.columns else "unknown_target")
 
     def load(self, database):

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fieldbook.sources.tables import COLUMNS, table_path
+from fieldbook.sources.schemas import COLUMNS, table_path
 
 at = datetime.fromisoformat
 

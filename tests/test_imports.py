@@ -13,7 +13,7 @@ from fieldbook.plans.jobs.sql import LOAD_NEW_JOBS_SQL
 from fieldbook.plans.nightly import nightly_run
 from fieldbook.plans.scorecard.sql import REVIEWER_SCORECARD_SQL
 from fieldbook.sources.files import ReadOptions
-from fieldbook.sources.tables import COLUMNS
+from fieldbook.sources.schemas import COLUMNS
 from fieldbook.streaming.imports import stream_file_import
 from tests.import_model import csv_rows, model_of, runs_hooks
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_at_publish, table_rows, variant_of

@@ -13,7 +13,7 @@ from fieldbook.plans.insights.review_times import QUANTILES, learned_review_minu
 from fieldbook.plans.insights.shoppers import distinct_shoppers
 from fieldbook.plans.insights.staffing import reviewer_workload_forecast
 from fieldbook.plans.jobs.export_checks import export_profile, profile
-from fieldbook.sources.tables import EXPORT_COLUMNS
+from fieldbook.sources.schemas import EXPORT_COLUMNS
 from tests.support import assert_matches_sql, assert_same_rows, at, by_key, run_sql, table_rows, variant_of
 
 REVIEWED = """(SELECT job_id, sum(date_diff('minute', in_stamp, out_stamp))::BIGINT AS minutes, max(out_stamp) AS ended

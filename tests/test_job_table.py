@@ -1,14 +1,17 @@
 """The job load on a case worked out by hand, and what the jobs that change the job table leave in it."""
 
+import re
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from fieldbook.plans.jobs import maintenance
-from fieldbook.plans.jobs.archive import job_load_backfill
+from fieldbook.plans.jobs.archive import export_change_feed, job_load_backfill
 from fieldbook.plans.jobs.load import job_load_exactly_once, load_new_jobs
 from fieldbook.plans.jobs.sql import JOB_LOAD_BACKFILL_SQL
-from fieldbook.sources.tables import FEE_SOURCES, JOB_COLUMNS, read_table
+from fieldbook.sources.schemas import FEE_SOURCES, JOB_COLUMNS
+from fieldbook.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, bag, stopped_at_publish, write_tables
 
 # Each job's client, survey and wave, and the card that it must get.
@@ -116,3 +119,29 @@ def test_backfill_resumes_without_loading_an_export_twice(spark, awkward_dir, wa
     for _ in range(2):
         rebuilt = job_load_backfill(spark, awkward_dir, warehouse=warehouse)
         assert_matches_sql(rebuilt, JOB_LOAD_BACKFILL_SQL, awkward_dir)
+
+
+def test_the_guard_and_a_merge_touch_only_the_due_months_that_concern_them(spark, tmp_path, warehouse, plans):
+    due = {1: at("2000-07-31"), 2: at("2000-08-14"), 3: at("2001-01-01"), 4: None}
+    stored = [{"job_id": job_id, "due_date": day} for job_id, day in due.items()]
+    export = [*stored[:2], stored[1] | {"job_id": 3}]
+    data_dir = write_tables(tmp_path / "tables", loaded_jobs=stored, job_export=export)
+    maintenance.jobs_deduplicate(spark, data_dir, warehouse)
+
+    plans.clear()
+    assert [row.job_id for row in load_new_jobs(spark, data_dir, warehouse=warehouse).collect()] == [1]
+    assert set(re.findall(r"part_no=(\d+)", plans[0])) == {"200008", "200101"}
+
+    before = set(warehouse.snapshot().folders("loaded_jobs"))
+    merged = maintenance.jobs_upsert(spark, data_dir, warehouse).select("job_id", "change")
+    assert_same_rows(merged, [(1, "unchanged"), (1, "unchanged"), (2, "unchanged"), (3, "updated"), (4, "unchanged")])
+    [rewritten] = before - set(warehouse.snapshot().folders("loaded_jobs"))
+    assert rewritten.endswith("part_no=200101")
+
+
+def test_an_archive_may_have_any_number_of_exports(spark, tmp_path):
+    times = [at("2000-01-01") + timedelta(minutes=n) for n in range(60_000)]
+    archive = [(time, 2 if n == 50_001 else 1) for n, time in enumerate(times)]
+    expected = [(times[0], 1, "added"), (times[50_001], 1, "removed"), (times[50_001], 2, "added")]
+    expected += [(times[50_002], 1, "added"), (times[50_002], 2, "removed")]
+    assert_same_rows(export_change_feed(spark, write_tables(tmp_path, export_archive=archive)), expected)

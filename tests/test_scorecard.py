@@ -14,6 +14,7 @@ from fieldbook.plans.scorecard.history import scorecard_weekly_history
 from fieldbook.plans.scorecard.scorecard import (
     CostRates,
     ScorecardRules,
+    calendar_scorecard,
     reviewer_cost_ranking,
     reviewer_scorecard,
     staff_measures,
@@ -136,3 +137,14 @@ def test_this_week_holds_the_clock_and_starts_a_day_after_last_week_ends(as_of,
     assert periods["wtd"].start <= as_of <= periods["wtd"].end
     assert periods["wtd"].start.weekday() == first_weekday
     assert periods["wtd"].start - periods["lw"].end == timedelta(days=1)
+
+
+def test_calendar_periods_hold_a_months_last_day_and_the_weekend_gap(spark, tmp_path):
+    # Each timecard has its own power of two as minutes, so a sum tells which ones it holds.
+    ends = ["2000-11-30 23:59:59.5", "2000-11-12 09:00", "2000-11-11 20:00", "2000-12-01", "1999-12-31", "2001-01-01"]
+    timecards = [(n, 1, at(end) - timedelta(minutes=2**n), at(end)) for n, end in enumerate(ends)]
+    error = {"survey_id": 5731, "user_loc_id": 1, "job_date": at("2000-03-31 09:00")}
+    data_dir = write_tables(tmp_path, managers=[(1, "A", "A", 1)], timecards=timecards, job_export=[error])
+    measures = ["minutes_ytd", "minutes_mtd", "minutes_wtd", "minutes_lw", "errors_q1"]
+    assert reviewer_scorecard(spark, data_dir).select(measures).first() == (63, 2 + 4, 0, 0, 0)
+    assert calendar_scorecard(spark, data_dir).select(measures).first() == (1 + 2 + 4 + 8, 1 + 2 + 4, 2, 4, 1)

@@ -1,6 +1,7 @@
 """Streams that are stopped and resumed, with rows in any order, end with the same tables."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from fieldbook.settings import AS_OF
 from fieldbook.sources.folders import SourceFolders
 from fieldbook.sources.tables import read_tables
 from fieldbook.streaming import imports, jobs, live_tables, scorecard, sql
-from fieldbook.streaming.inputs import table_stream
+from fieldbook.streaming.inputs import replay, table_stream
 from tests.awkward_files import Office
 from tests.support import (
     arrow_table,
@@ -123,3 +124,40 @@ def test_a_hidden_name_that_lands_alone_is_loaded(spark, tmp_path, warehouse, mo
     finally:
         query.stop()
     assert warehouse.table("timecards").count() == 2
+
+
+def test_a_small_batch_of_timecards_reads_only_its_own_range_of_jobs(spark, tmp_path, warehouse, plans):
+    export, cards = [(job_id, 1, 1, 1) for job_id in range(1000)], [(1, 1, 1, 1)]
+    data_dir = write_tables(tmp_path / "tables", job_export=export, rate_cards=cards, managers=[(2, "B", "B", 1)])
+    (tmp_path / "feed").mkdir()
+
+    def deliver(name, timecards):
+        pq.write_table(arrow_table("timecards", timecards), tmp_path / "feed" / name)
+        static = read_tables(spark, data_dir, "managers", "job_export", "rate_cards")
+        job = scorecard.total_credits(table_stream(spark, str(tmp_path / "feed"), "timecards"), *static, 250)
+        return scorecard.current_credits(job.catch_up(warehouse))
+
+    deliver("history.parquet", [(job_id, 1, None, at("2000-01-01")) for job_id in range(1000)])
+    plans.clear()
+    totals = deliver("news.parquet", [(500, 2, None, at("2000-01-02"))])
+    assert set(re.findall(r"part_no=(\d+)", "".join(plans))) == {"3"}
+    assert len(warehouse.snapshot().folders("job_worth")) == 7
+    assert_same_rows(totals, [(2, 1, 0, None)])
+
+
+def test_remembered_timecards_are_kept_on_disk(spark, awkward_dir, warehouse):
+    [managers] = read_tables(spark, awkward_dir, "managers")
+    query = scorecard.total_daily_minutes(replay(warehouse, awkward_dir, "timecards", 1), managers).start(warehouse)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_compaction_leaves_what_it_has_merged_alone_until_there_is_more_of_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(live_tables, "COMPACT_AFTER", 2)
+    log, n_folders = live_tables.live_log("numbers"), []
+    with warehouse.change() as change:
+        for number in range(9):
+            log.add(change, spark.range(number, number + 1))
+            n_folders.append(len(change.folders("numbers")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert_same_rows(log.read(warehouse), spark.range(9))
