@@ -75,6 +75,19 @@ def joined(texts: pa.Array, end: bytes = b"") -> tuple[bytes, np.ndarray]:
     return end.join([*values, b""]), offsets_of([len(value) + len(end) for value in values])
 
 
+def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`joined`, for many short values that are not null, without a Python object for each."""
+    whole = pc.binary_join(list_array([0, len(values)], values.cast(pa.binary())), b"")[0].as_buffer()
+    return np.frombuffer(whole, np.uint8), offsets_of(pc.binary_length(values).to_numpy())
+
+
+def distinct_pieces(data: bytes, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct pieces between the offsets, and each piece's place among them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    return pieces.dictionary, pieces.indices.to_numpy()
+
+
 class Words(NamedTuple):
     """The words of some texts. In ``data``, one space follows each of them."""
 
@@ -84,9 +97,7 @@ class Words(NamedTuple):
 
     def encoded(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and each word's place among them."""
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers).dictionary_encode()
-        return words.dictionary, words.indices.to_numpy()
+        return distinct_pieces(self.data, self.offsets)
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:

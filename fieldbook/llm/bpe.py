@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with the same results as the tokenizers library.
 
-That library supplies the file's normalisation and its splitting into words, which depend on its own Unicode tables. The
-merging is done by ``merges``, on contiguous arrays of ranks, and the decoding here.
+Texts are cut into chunks at white space, and each distinct chunk is encoded once. That library supplies the file's
+normalisation and its splitting into words wherever they depend on its own Unicode tables. The merging is done by
+``merges``, on contiguous arrays of ranks, and the decoding here.
 """
 
 from __future__ import annotations
@@ -14,28 +15,38 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldbook.llm.arrays import list_array, offsets_of, slices, struct_array
+from fieldbook.llm.arrays import contents, distinct_pieces, joined, list_array, offsets_of, slices, struct_array
 from fieldbook.llm.merges import Merges
-from fieldbook.llm.vocabularies import read_tokenizer_file
+from fieldbook.llm.vocabularies import Remembered, read_tokenizer_file
 from fieldbook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-_SLICE_BYTES = 1 << 20
-
-# A task forgets the chunks that it has encoded once they take about so many characters.
-_REMEMBERED_CHARS = 12_000_000
-_CHARS_PER_ENTRY = 10
+_SLICE_BYTES = 1 << 21
 
 # The characters that Unicode counts as white space. No word reaches from a chunk of them and the rest into the next.
-_WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
+_ASCII_SPACES = b"\t\n\v\f\r "
+_OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_IS_SPACE = bytes(byte in _ASCII_SPACES for byte in range(256))
+_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _OTHER_SPACES]
+
+# The stages of a tokenizer that lower-cases and drops white space. On printable Latin-1, all Unicode tables agree.
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STAGES = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LATIN = r"^[\t-\r -~¡-ÿ]*$"
 
 # A printable byte is written as the character with its number, and the others, in order, as those from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,60 +70,90 @@ def _read_settings(tokenizer: str) -> bytes:
     return content
 
 
+def _has_word_stages(settings: dict) -> bool:
+    normalizers = (settings["normalizer"] or {}).get("normalizers", [])
+    return normalizers + settings["pre_tokenizer"].get("pretokenizers", []) == _WORD_STAGES
+
+
+def _latin_words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that ``_WORD_STAGES`` make of some chunks of Latin-1, and each chunk's first word."""
+    text = pc.binary_join(list_array([0, len(chunks)], chunks), " \0 ")[0].as_py() + " \0" * bool(len(chunks))
+    words = pa.array(regex.findall(_WORD, text.lower()), pa.binary())
+    is_end = pc.equal(words, b"\0").to_numpy(zero_copy_only=False)
+    return words.filter(~is_end), np.append(0, np.flatnonzero(is_end) - np.arange(len(chunks)))
+
+
 class _Codec:
     """One task's tokenizer."""
 
     def __init__(self, content: bytes):
         settings = json.loads(content)
         model = settings["model"]
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self._find_added = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, reverse=True))) or '(?!)'})")
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._added = {token: number.to_bytes(4, "little") for token, number in added.items()}
+        self._find_added = re.compile(("|".join(map(re.escape, sorted(added, reverse=True))) or "(?!)").encode())
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        characters = [chr(code) for code in range(ord(max(_BYTE_OF)) + 1)]
-        self._inner, self._final = (np.array([ids.get(c + end, 0) for c in characters]) for end in ("", suffix))
+        characters = sorted(_BYTE_OF, key=_BYTE_OF.get)
+        self._inner, self._final = (np.array([ids[c + end] for c in characters]) for end in ("", suffix))
         without_vocabulary = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         stages = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalize = stages.normalizer.normalize_str if stages.normalizer else str
         self._split = stages.pre_tokenizer.pre_tokenize_str
-        self._packed: dict[str, bytes] = {}
-        self._n_remembered = 0
+        self._has_word_stages, self._remembered = _has_word_stages(settings), Remembered()
 
         self._is_verbatim = settings["decoder"] is not None
-        tokens = {number: token for token, number in (ids | self._added).items()}
+        tokens = {number: token for token, number in (ids | added).items()}
         spellings = map(_bytes_of if self._is_verbatim else str.encode, tokens.values())
         self._known, self._spellings = pa.array(list(tokens), pa.int64()), pa.array(spellings, pa.binary())
 
-    def _encode_plain(self, pieces: list[str]) -> list[bytes]:
-        """The packed ids of pieces of text that hold no added token."""
-        split = [self._split(self._normalize(piece)) for piece in pieces]
-        words = [word for own in split for word, _ in own]
-        offsets = offsets_of(list(map(len, words)))
-        characters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        parts = self._inner[characters]
-        parts[offsets[1:] - 1] = self._final[characters[offsets[1:] - 1]]
+    def _library_words(self, chunks: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The bytes of the words of any chunks, and each chunk's first word."""
+        split = [self._split(self._normalize(chunk)) for chunk in chunks]
+        words = pa.array([_bytes_of(word) for own in split for word, _ in own], pa.binary())
+        return words, offsets_of(list(map(len, split)))
+
+    def _merge(self, words: pa.Array, first_words: np.ndarray) -> list[bytes]:
+        """The packed ids of each run of words."""
+        data, offsets = contents(words)
+        parts = self._inner[data]
+        parts[offsets[1:] - 1] = self._final[data[offsets[1:] - 1]]
         tokens, offsets = self._merges.apply(parts, offsets)
-        packed, bounds = tokens.astype("<u4").tobytes(), 4 * offsets[offsets_of(list(map(len, split)))]
+        packed, bounds = tokens.astype("<u4").tobytes(), 4 * offsets[first_words]
         return [packed[start:end] for start, end in itertools.pairwise(bounds.tolist())]
 
-    def _chunks_of(self, text: str) -> list[str]:
-        plain, *rest = self._find_added.split(text)
-        chunks = _CHUNK.findall(plain)
-        for added, plain in itertools.batched(rest, 2):
-            chunks += [added, *_CHUNK.findall(plain)]
-        return chunks
-
-    def pack(self, texts: pa.Array) -> list[bytes]:
+    def _pack_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+        spelled = pa.array(chunks, pa.binary()).cast(pa.string())
+        is_latin = pc.and_(pc.match_substring_regex(spelled, _LATIN), self._has_word_stages)
+        is_latin = pc.and_not(is_latin, pc.is_in(spelled, pa.array(list(self._added), pa.string())))
+        others = spelled.filter(pc.invert(is_latin)).to_pylist()
+        packed = {
+            True: iter(self._merge(*_latin_words(spelled.filter(is_latin)))),
+            False: map(self._added.get, others, self._merge(*self._library_words(others))),
+        }
+        return map(next, map(packed.get, is_latin.to_numpy(zero_copy_only=False).tolist()))
+
+    def _chunk_offsets(self, raw: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        """A chunk starts with each text and each run of white space, and an added token is a chunk of its own."""
+        data, is_space = np.frombuffer(raw, np.uint8), np.frombuffer(raw.translate(_IS_SPACE), bool)
+        starts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+        is_cut = np.zeros(len(raw) + 1, bool)
+        is_cut[starts] = ~np.isin(data[starts - 2].astype(np.int32) << 8 | data[starts - 1], _SPACE_ENDINGS)
+        is_cut[text_offsets] = True
+        for bounds in itertools.pairwise(text_offsets.tolist()):
+            for start, end in map(re.Match.span, self._find_added.finditer(raw, *bounds)):
+                is_cut[start:end] = False
+                is_cut[start] = is_cut[end] = True
+        return np.flatnonzero(is_cut)
+
+    def pack(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A chunk that has been met before is not encoded again."""
-        if not 0 < self._n_remembered < _REMEMBERED_CHARS:
-            self._packed = {token: number.to_bytes(4, "little") for token, number in self._added.items()}
-            self._n_remembered = 0
-        chunks = [self._chunks_of(text or "") for text in texts.to_pylist()]
-        new = list(set(itertools.filterfalse(self._packed.__contains__, itertools.chain.from_iterable(chunks))))
-        self._packed.update(zip(new, self._encode_plain(new)))
-        self._n_remembered += sum(map(len, new)) + _CHARS_PER_ENTRY * len(new)
-        return [b"".join(map(self._packed.__getitem__, own)) for own in chunks]
+        raw, text_offsets = joined(texts)
+        offsets = self._chunk_offsets(raw, text_offsets)
+        distinct, chunks = distinct_pieces(raw, offsets)
+        packed = pa.array(self._remembered.results(distinct, self._pack_chunks), pa.binary())
+        return pc.binary_join(list_array(np.searchsorted(offsets, text_offsets), packed.take(chunks)), b"")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return _unpack(self.pack(texts))
@@ -122,20 +163,21 @@ class _Codec:
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         bounds = offsets_of(entries.is_valid().to_numpy(zero_copy_only=False))[bounds]
         tokens = list_array(bounds, self._spellings.take(entries.drop_null()))
-        joined = pc.binary_join(tokens, b"" if self._is_verbatim else b" ")
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        texts = pc.binary_join(tokens, b"" if self._is_verbatim else b" ")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         packed = self.pack(texts)
-        return struct_array(packed_ids=pa.array(packed, pa.binary()), decoded=self.decode(_unpack(packed)))
+        return struct_array(packed_ids=packed, decoded=self.decode(_unpack(packed)))
 
 
 def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
 
 
-def _unpack(packed: list[bytes]) -> pa.ListArray:
-    return list_array(offsets_of([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), "<i4"))
+def _unpack(packed: pa.Array) -> pa.ListArray:
+    data, offsets = contents(packed)
+    return list_array(offsets // 4, data.view("<i4"))
 
 
 def _over_texts(column: str, tokenizer: str, method: Callable[[_Codec, pa.Array], pa.Array], data_type: str) -> Column:

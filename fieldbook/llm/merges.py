@@ -17,6 +17,14 @@ SHORT_WORD = 64
 # Stands before and after each word, and merges with nothing.
 _EDGE = -1
 
+_SLOT_BITS = 19
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CONTESTED = -2
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * _MULTIPLIER >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
 
 class Merges:
     """The rules, each as the ids of a left part, a right part and the token that they make, in order of rank."""
@@ -27,6 +35,9 @@ class Merges:
         self._made = np.array([made for _, _, made in rules], np.int64)
         table = sorted((left << 32 | right, rank) for (left, right), rank in self._ranks.items())
         self._pairs, self._pair_ranks = np.array([*table, (2**63 - 1, self._no_merge)]).T.copy()
+        # A hash leads straight to most pairs. The few that share a slot are found by binary search.
+        slots, self._places = _slots(self._pairs), np.full(1 << _SLOT_BITS, len(table), np.int32)
+        self._places[slots] = np.where(np.bincount(slots)[slots] > 1, _CONTESTED, np.arange(len(slots)))
 
     def apply(self, parts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of some words, and their offsets, from the ids of the words' smallest parts and theirs."""
@@ -39,7 +50,9 @@ class Merges:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
-        at = np.searchsorted(self._pairs, pairs)
+        at = self._places[_slots(pairs)]
+        contested = at == _CONTESTED
+        at[contested] = np.searchsorted(self._pairs, pairs[contested])
         return np.where(self._pairs[at] == pairs, self._pair_ranks[at], self._no_merge)
 
     def _scan(self, parts: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -2,23 +2,23 @@
 
 An Aho-Corasick automaton lists every occurrence of a vocabulary piece. Viterbi's recurrence then carries two numbers
 for each position, the best score and the number of pieces on the path that has it, so no path is stored or traced
-back.
+back. Texts are cut into *words* wherever no piece can reach across, and each distinct word is counted once.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fieldbook.llm.arrays import slices
+from fieldbook.llm.arrays import distinct_pieces, joined, offsets_of, slices
 from fieldbook.llm.vocabularies import Remembered, read_tokenizer_file
 from fieldbook.runtime import ship_with_tasks
 
@@ -26,12 +26,23 @@ ship_with_tasks(__name__)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
-_SPACE = "▁"
+# How far below the worst piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 21
+
+
+def _cuts(pieces: list[bytes], byte_fallback: bool) -> np.ndarray:
+    """For each two bytes, whether every segmentation has a boundary between them."""
+    is_cut = np.ones((256, 256), bool)
+    if not byte_fallback:
+        # Unknown characters fuse, so one side must be known, which a single byte tells only for ASCII.
+        is_known = np.isin(np.arange(256), [piece[0] for piece in pieces if len(piece) == 1])
+        is_cut = is_known[:, None] | is_known
+    is_cut[:, 0x80:0xC0] = False
+    spelled = np.frombuffer(b"\xff".join(pieces), np.uint8)
+    is_cut[spelled[:-1], spelled[1:]] = False
+    return is_cut.ravel()
 
 
 class UnigramCounter:
@@ -49,18 +60,25 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
-        # If no piece reaches from one word into the next, every path passes through the start of each word.
-        self._splits_at_words = _SPACE in scores and all(_WORD.fullmatch(piece) for piece in scores)
-        self._words = Remembered(self._count_whole)
+        self._characters = {piece for piece in scores if len(piece) == 1}
+        self._is_cut, self._remembered = _cuts([piece.encode() for piece in scores], byte_fallback), Remembered()
 
     def count(self, text: str) -> int:
-        if not self._splits_at_words:
-            return self._count_whole(text)
-        return sum(map(self._words.__getitem__, _WORD.findall(text)))
+        return int(self.count_each(pa.array([text]))[0])
+
+    def count_each(self, texts: pa.Array) -> np.ndarray:
+        raw, text_offsets = joined(texts)
+        data, is_cut = np.frombuffer(raw, np.uint8), np.zeros(len(raw) + 1, bool)
+        is_cut[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[text_offsets] = True
+        offsets = np.flatnonzero(is_cut)
+        distinct, words = distinct_pieces(raw, offsets)
+        counts = self._remembered.results(distinct, lambda new: map(self._count_whole, map(bytes.decode, new)))
+        return np.diff(offsets_of(np.array(counts, np.int64)[words])[np.searchsorted(offsets, text_offsets)])
 
     def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
         """Each match's last position with its length, score and tokens (0: unknown), by end and then by start."""
-        if all(map(self._scores.__contains__, text)):
+        if self._characters.issuperset(text):
             return self._automaton.iter(text)
         unknown = (
             (last, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else 0))
@@ -103,6 +121,6 @@ def count_tokens(column: str, model: str = PIECE_MODEL) -> Column:
         processor, counter = SentencePieceProcessor(model_proto=content), None
         for texts in (batch[part].to_pylist() for batch in batches for part in slices(batch, _SLICE_BYTES)):
             counter = counter or counter_for(processor)
-            yield pa.array([counter.count(processor.normalize(text or "")) for text in texts], pa.int64())
+            yield pa.array(counter.count_each(pa.array([processor.normalize(text or "") for text in texts])))
 
     return F.arrow_udf(run, "bigint").asNondeterministic()(F.make_valid_utf8(column))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
-from typing import Any
+
+import pyarrow as pa
 
 from fieldbook.runtime import ship_with_tasks
 
@@ -14,8 +16,8 @@ ship_with_tasks(__name__)
 # A tokenizer file is sent to every task, so a larger one is refused.
 MAX_FILE_BYTES = 1 << 26
 
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 20_000_000
+_BYTES_PER_ENTRY = 10
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -26,17 +28,17 @@ def read_tokenizer_file(path: str) -> bytes:
     return file.read_bytes()
 
 
-class Remembered(dict):
-    """A function's results by word. It holds a bounded number of short words, and starts afresh when it is full."""
+class Remembered:
+    """The results of a function that takes a list of words. It starts afresh once it holds a bounded amount of them."""
 
-    def __init__(self, compute: Callable[[str], Any]):
-        super().__init__()
-        self._compute = compute
+    def __init__(self):
+        self._results, self._size = {}, 0
 
-    def __missing__(self, word: str) -> Any:
-        result = self._compute(word)
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = result
-        return result
+    def results(self, distinct: pa.Array, compute: Callable[[list[bytes]], Iterable]) -> list:
+        if self._size >= _REMEMBERED_BYTES:
+            self._results, self._size = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        new = list(itertools.filterfalse(self._results.__contains__, words))
+        self._results.update(zip(new, compute(new)))
+        self._size += sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
+        return list(map(self._results.__getitem__, words))

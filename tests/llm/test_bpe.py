@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import json
+import random
 import struct
 
 import numpy as np
@@ -68,6 +69,17 @@ def test_odd_texts_match_the_library(spark, name):
         assert row.decoded == (row.text or "") or name == bpe.WORD_TOKENIZER
 
 
+@pytest.mark.parametrize("name", [bpe.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_chunks_end_only_where_words_do(spark, name):
+    latin = list(map(chr, range(256)))
+    pieces = [*" \t\n\x85\xa0\u2003\u2028\u3000\u0301\0'sIéß²1.", "'LL", "<|endoftext|>", "<|endof", "text|>"]
+    texts = [" ".join(f"{first}{second}a" for second in latin) for first in latin]
+    texts += ["".join(random.Random(seed).choices(pieces, k=seed % 12)) for seed in range(2000)]
+    encoded = spark.createDataFrame(numbered(texts), DOCUMENTS).select("text", bpe.encode("text", name))
+    tokenizer = library(name)
+    assert dict(encoded.collect()) == {text: tokenizer.encode(text, add_special_tokens=False).ids for text in texts}
+
+
 def test_null_and_unknown_ids_are_skipped(spark):
     ids = spark.createDataFrame([([0, None, 10**6, -1, 1],), (None,), ([],)], "ids array<bigint>")
     assert [row[0] for row in ids.select(bpe.decode("ids")).collect()] == ['! "', "", ""]

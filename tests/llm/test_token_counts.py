@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +42,11 @@ def test_a_tie_goes_to_the_longer_last_piece_not_to_fewer_pieces():
     assert UnigramCounter({"a": -1, "b": -1, "cd": -1, "abc": -2, "d": -1}, byte_fallback=False).count("abcd") == 3
 
 
+def test_no_piece_reaches_from_one_text_into_the_next():
+    counter = UnigramCounter({"a": -1, "b": -1, "ab": -1}, byte_fallback=True)
+    assert counter.count_each(pa.array(["a", "b", "", "ab", None, "éab"])).tolist() == [1, 1, 0, 1, 0, 3]
+
+
 def test_sample_matches_the_library(spark, sample_dir, sample_table, library_count, plans):
     documents = sample_table("documents", "doc_id", "text")
     expected = [(doc_id, len(text.encode()), library_count(text)) for doc_id, text in documents]
