@@ -53,6 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style")
 _DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[a-z]+")
 _ANY_BLOCK = "any block"
@@ -83,8 +84,8 @@ def text_digest(text: str) -> int:
 def _role(tag: str, attributes: str) -> str | None:
     if tag in _FURNITURE_TAGS or tag in _UNREAD:
         return FURNITURE
-    if attributes:
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    if attributes and _TELLING_ATTRIBUTE.search(attributes := attributes.lower()):
+        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return FURNITURE
         # A heading's id usually repeats its words.
