@@ -144,7 +144,7 @@ def _candidates(texts: DataFrame, window: int, anchor_length: int, store: Store)
 
 
 def _search_shards(segments: DataFrame, window: int, n_shards: int) -> DataFrame:
-    """The runs of repeated windows in distinct segments, each of which stands for some ``copies``."""
+    """The runs of repeated windows in the segments that occur once, among distinct ones with their ``copies``."""
 
     def search(shard: pa.Table) -> pa.Table:
         data, offsets = joined(shard["body"], b"\0")
@@ -161,7 +161,8 @@ def _search_shards(segments: DataFrame, window: int, n_shards: int) -> DataFrame
         starts, ends = true_runs(is_repeated)
         segment = owner_of(offsets, starts)
         first, last = (starts - offsets[segment]).astype(np.int32), (ends - 1 - offsets[segment]).astype(np.int32)
-        return pa.table({"key": shard["key"].take(segment), "first": first, "last": last})
+        runs = pa.table({"key": shard["key"].take(segment), "first": first, "last": last})
+        return runs.filter(copies[starts] == 1)
 
     shards = segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards))).groupBy("shard")
     return shards.applyInArrow(search, "key binary, first int, last int")
@@ -170,23 +171,27 @@ def _search_shards(segments: DataFrame, window: int, n_shards: int) -> DataFrame
 def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: list[int], limit: int, store: Store) -> DataFrame:
     """For texts (key, copies, body), the runs of repeated windows: the starts of the ``first`` and the ``last`` one.
 
-    Equal segments are searched once. Those of a crowded anchor are treated as texts of their own, with the next anchor
-    length. The last length is that of a window, where an anchor has a single segment, so no shard can grow large.
+    Equal segments are searched once, and an anchor needs no shard if each of its segments has a copy. The segments of a
+    crowded anchor are treated as texts of their own, with the next anchor length. The last length is that of a window,
+    where an anchor has a single segment, so no shard can grow large.
     """
     anchor_length, *longer = anchor_lengths
     candidates = _candidates(texts, window, anchor_length, store)
     copies = candidates.groupBy("anchor", "body").agg(F.sum("copies").alias("copies"))
     distinct = store(copies.withColumns({"key": digest(F.col("body")), "length": F.length("body")}))
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("n_segments"), F.sum("length").alias("n_bytes"))
-    n_bytes, most = (total or 0 for total in anchors.agg(F.sum("n_bytes"), F.max("n_segments")).first())
-    n_shards = math.ceil((n_bytes + 1) / SHARD_BYTES)
-    if most > limit and longer:
-        crowded = store(anchors.where(F.col("n_segments") > limit).select("anchor"))
-        refined = lookup(distinct, crowded, ["anchor"], "left_semi").select("key", "copies", "body")
-        found = _search_shards(lookup(distinct, crowded, ["anchor"], "left_anti"), window, n_shards)
+    sizes = F.count("*").alias("n_segments"), F.sum("length").alias("n_bytes"), F.min("copies").alias("fewest")
+    anchors = store(distinct.groupBy("anchor").agg(*sizes).where("fewest = 1"))
+    is_crowded = (F.col("n_segments") > limit) & F.lit(bool(longer))
+    n_bytes, n_crowded = anchors.agg(F.sum(F.when(~is_crowded, F.col("n_bytes"))), F.count_if(is_crowded)).first()
+    sparse, crowded = (
+        lookup(distinct, anchors.where(chosen).select("anchor"), ["anchor"], "left_semi")
+        for chosen in (~is_crowded, is_crowded)
+    )
+    copied = distinct.where("copies > 1").selectExpr("key", "0 AS first", f"length - {window} AS last")
+    found = _search_shards(sparse, window, (n_bytes or 0) // SHARD_BYTES + 1).unionByName(copied)
+    if n_crowded:
+        refined = store(crowded.select("key", "copies", "body"))
         found = found.unionByName(store(_repeated_windows(refined, window, longer, limit, store)))
-    else:
-        found = _search_shards(distinct, window, n_shards)
     places = candidates.select("key", "start", "segment")
     found = lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
     return found.selectExpr("key", "start + first AS first", "start + last AS last")
