@@ -34,11 +34,11 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
-    """A function like :func:`keep`, whose tables are removed when the block ends."""
+def workspace(spark: SparkSession, label: str, max_files: int | None = None) -> Iterator[Store]:
+    """A function like :func:`keep`, whose tables have at most ``max_files`` and are removed when the block ends."""
     with temporary_folder(spark, label) as folder:
         numbers = itertools.count()
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: write_table(rows.coalesce(max_files) if max_files else rows, f"{folder}/{next(numbers)}")
 
 
 def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int) -> Column:

@@ -82,10 +82,25 @@ class _Seating:
     n_rows: int
     n_shards: int
 
+    @property
+    def piece_bits(self) -> int:
+        return max(_MIN_PIECE_BITS, (self.n_rows // _ROWS_PER_PIECE).bit_length())
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("piece", F.shiftrightunsigned("draw", 64 - self.piece_bits))
+
+    def lined_up(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``number`` among all, from 0, by ``draw``. Only one count for each piece is collected."""
+        rows = self.in_pieces(rows)
+        counts = dict(rows.groupBy("piece").count().collect())
+        offsets = itertools.accumulate((counts.get(piece, 0) for piece in range(1 << self.piece_bits)), initial=0)
+        before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[piece]")
+        within = F.row_number().over(Window.partitionBy("piece").orderBy("draw", "node")) - 1
+        return rows.withColumn("number", before + within).drop("piece")
+
     def numbered(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Add each row's ``number`` in its group, from 0, by ``order`` and then by ``draw``."""
-        bits = max(_MIN_PIECE_BITS, (self.n_rows // _ROWS_PER_PIECE).bit_length())
-        rows, piece = rows.withColumn("piece", F.shiftright("draw", 64 - bits)), [*groups, *order, "piece"]
+        rows, piece = self.in_pieces(rows), [*groups, *order, "piece"]
         before = F.sum("count").over(Window.partitionBy(*groups).orderBy(*order, "piece")) - F.col("count")
         offsets = rows.groupBy(*piece).count().select(*piece, before.alias("before"))
         within = F.row_number().over(Window.partitionBy(*piece).orderBy("draw", "node")) - 1
@@ -93,7 +108,7 @@ class _Seating:
 
     def spread(self, nodes: DataFrame) -> DataFrame:
         shard = (F.col("number") % self.n_shards).cast("int")
-        return self.numbered(nodes, []).select("node", "draw", shard.alias("shard"))
+        return self.lined_up(nodes).select("node", "draw", shard.alias("shard"))
 
     def quotas(self, labels: DataFrame, wishes: DataFrame) -> DataFrame:
         """How many may go from each ``shard`` to each ``target``."""
@@ -123,7 +138,7 @@ class _Seating:
         seats = nodes.sparkSession.range(self.n_rows)
         seats = seats.selectExpr(f"CAST(id % {self.n_shards} AS int) AS shard", f"id DIV {self.n_shards} AS slot")
         free = seats.where(F.col("slot") >= load).withColumn("number", free_before + F.col("slot") - load)
-        unlinked = self.numbered(nodes.join(labels, "node", "left_anti"), []).join(free, "number")
+        unlinked = self.lined_up(nodes.join(labels, "node", "left_anti")).join(free, "number")
         return linked.unionByName(unlinked.select("node", "shard", "slot"))
 
 
@@ -146,7 +161,9 @@ def with_shards(
     row = unused_name(documents, "row")
     documents = keep(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     seating = _Seating(documents.count(), n_shards)
-    with workspace(documents.sparkSession, "shards") as store:
+    # A round's tables are narrow and many, so their number of files follows the rows, not the shuffle partitions.
+    n_files = max(documents.sparkSession.sparkContext.defaultParallelism, seating.n_rows // _ROWS_PER_PIECE)
+    with workspace(documents.sparkSession, "shards", n_files) as store:
         nodes, edges = _graph(documents.select("doc_id", F.col(row).alias("node")), links, store)
         labels = store(seating.spread(nodes.join(edges.select("node").distinct(), "node")))
         n_linked = labels.count()
