@@ -31,7 +31,8 @@ def replay(warehouse: Warehouse, data_dir: str, name: str, n_batches: int = 3) -
     with warehouse.change() as change:
         if mark not in change.marks:
             table, folders = read_table(spark, data_dir, name), Warehouse(spark, data_dir).locations(name)[name]
-            if len(folders) == 1 and (n_files := _count_files(table)) >= n_batches:
+            # A table of one file may be just that file, and a stream needs a folder.
+            if len(folders) == 1 and (n_files := _count_files(table)) >= max(n_batches, 2):
                 change.marks[mark] = folders[0], n_files
             else:
                 folder = f"{warehouse.root}/streams/{name}-{uuid.uuid4().hex}"

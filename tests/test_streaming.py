@@ -18,6 +18,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    at,
     stopped_at_publish,
     table_rows,
     write_tables,
