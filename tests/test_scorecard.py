@@ -106,7 +106,8 @@ def test_weeks_may_start_on_monday_and_ratios_be_whole(spark, office_dir):
 
 def test_costs_follow_the_rates(spark, office_dir):
     costed = reviewer_cost_ranking(spark, office_dir, rates=CostRates(per_error=Decimal(10), per_hour=Decimal(30)))
-    expected = [(1, 20, 0, 20, 2), (2, 0, 30, 30, 3), (3, 0, 0, 0, 1)]
+    # Reviewer 2 took 35 minutes this year against 20 estimated. The 45 minutes of last year cost nothing.
+    expected = [(1, 20, 0, 20, 3), (2, 0, 8, 8, 2), (3, 0, 0, 0, 1)]
     assert_same_rows(costed.select("mgr_id", *costed.columns[-4:]), expected)
 
 
