@@ -36,9 +36,13 @@ def ranges_of(rows: DataFrame, column: str, rows_per_range: int) -> list[DataFra
 
 
 def ranges_by_weight(rows: DataFrame, column: str, weight: str, per_range: int) -> list[DataFrame]:
-    """A bounded number of rows, in ascending ranges whose ``weight`` adds up to about ``per_range``."""
+    """A bounded number of rows, in ascending ranges whose ``weight`` adds up to about ``per_range``.
+
+    A value that fills a whole range between two others gets that range to itself.
+    """
     weights = F.coalesce(weight, F.lit(0))
     n_ranges = math.ceil((rows.agg(F.sum(weights)).first()[0] or 0) / per_range)
     shares = [number / n_ranges for number in range(1, n_ranges)]
-    cuts = rows.agg(F.percentile(column, shares, weights)).first()[0] if shares else []
-    return [rows.where(condition) for condition in range_conditions(column, list(map(math.floor, cuts)))]
+    cuts = list(map(math.floor, rows.agg(F.percentile(column, shares, weights)).first()[0])) if shares else []
+    before_heavy = [cut - 1 for cut, following in itertools.pairwise(cuts) if cut == following]
+    return [rows.where(condition) for condition in range_conditions(column, cuts + before_heavy)]
