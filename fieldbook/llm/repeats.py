@@ -183,15 +183,14 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: list[int],
     anchors = store(distinct.groupBy("anchor").agg(*sizes).where("fewest = 1"))
     is_crowded = (F.col("n_segments") > limit) & F.lit(bool(longer))
     n_bytes, n_crowded = anchors.agg(F.sum(F.when(~is_crowded, F.col("n_bytes"))), F.count_if(is_crowded)).first()
-    sparse, crowded = (
-        lookup(distinct, anchors.where(chosen).select("anchor"), ["anchor"], "left_semi")
-        for chosen in (~is_crowded, is_crowded)
-    )
+    # Stored, so that the segments' bytes are shuffled once and not for each of the two kinds.
+    searched = store(lookup(distinct, anchors.select("anchor", "n_segments"), ["anchor"], "inner"))
+    sparse = searched.where(~is_crowded).select("anchor", "key", "copies", "body")
     copied = distinct.where("copies > 1").selectExpr("key", "0 AS first", f"length - {window} AS last")
     found = _search_shards(sparse, window, (n_bytes or 0) // SHARD_BYTES + 1).unionByName(copied)
     if n_crowded:
-        refined = store(crowded.select("key", "copies", "body"))
-        found = found.unionByName(store(_repeated_windows(refined, window, longer, limit, store)))
+        crowded = searched.where(is_crowded).select("key", "copies", "body")
+        found = found.unionByName(store(_repeated_windows(crowded, window, longer, limit, store)))
     places = candidates.select("key", "start", "segment")
     found = lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
     return found.selectExpr("key", "start + first AS first", "start + last AS last")
